@@ -81,7 +81,7 @@ def table_slices(payloads: DataFrame) -> DataFrame:
         F.col("header.line_no").alias("header_line_no"),
         header.alias("header"),
         F.coalesce(F.array_size("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
-        F.array_join(F.array_prepend("data_lines.line", header), "\n").alias("table_text"),
+        F.when(header.isNotNull(), F.concat_ws("\n", header, "data_lines.line")).alias("table_text"),
     )
 
 

@@ -3,15 +3,15 @@
 WITH shaped AS (
     SELECT *,
            regexp_replace(date_text, '[\t-\r\x85\pZ]+', ' ', 'g') AS day_text,
-           CASE WHEN day_text ~ '\d\d? [A-Za-z]{3} \d{4}' THEN 'd MMM yyyy'
-                WHEN day_text ~ '\d\d?/\d\d?/\d{4}' THEN 'd/M/yyyy'
-                WHEN day_text ~ '\d\d?-\d\d?-\d{4}' THEN 'd-M-yyyy'
-                WHEN day_text ~ '\d{4}-\d\d-\d\d' THEN 'yyyy-MM-dd'
-                WHEN day_text ~ '\d\d? [A-Za-z]+ \d{4}' THEN 'd MMMM yyyy'
+           CASE WHEN regexp_full_match(day_text, '\d\d? [A-Za-z]{3} \d{4}') THEN 'd MMM yyyy'
+                WHEN regexp_full_match(day_text, '\d\d?/\d\d?/\d{4}') THEN 'd/M/yyyy'
+                WHEN regexp_full_match(day_text, '\d\d?-\d\d?-\d{4}') THEN 'd-M-yyyy'
+                WHEN regexp_full_match(day_text, '\d{4}-\d\d-\d\d') THEN 'yyyy-MM-dd'
+                WHEN regexp_full_match(day_text, '\d\d? [A-Za-z]+ \d{4}') THEN 'd MMMM yyyy'
            END AS shape,
            try_strptime(day_text, ['%d %b %Y', '%d/%m/%Y', '%d-%m-%Y', '%Y-%m-%d', '%d %B %Y'])::DATE AS own_date,
            if(year(own_date) >= 1, shape, NULL) AS own_format,
-           TRY_CAST(if(value_text ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?', value_text, NULL) AS DOUBLE) AS number
+           TRY_CAST(if(regexp_full_match(value_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), value_text, NULL) AS DOUBLE) AS number
     FROM payload_records
 ), formats AS (
     SELECT payload_id,

@@ -34,7 +34,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, inbox: str, table: Table, max_bytes: str = "256g") -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, table: Table, max_bytes: int = 256 * 2**30) -> DataFrame:
     """The Parquet files that land anywhere below a folder, at most ``max_bytes`` of them per increment."""
     reader = spark.readStream.schema(table.schema)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(inbox)
