@@ -31,13 +31,21 @@ def _is_shaped(text: Column, shape: str) -> Column:
     return text.rlike(rf"\A{shape}\z")
 
 
+def _loosely_spaced(shape: str) -> str:
+    return shape.replace(" ", r"\p{IsWhite_Space}++")
+
+
+def may_hold_date(line: Column, date_format: str) -> Column:
+    """False if no part of the line looks like a date in this format, which is quicker to learn than its fields."""
+    return line.rlike(_loosely_spaced(_SHAPES[date_format]))
+
+
 def parse_date(text: Column, date_format: str) -> Column:
     """The day that trimmed text names in this format, else null. Inner white space may repeat."""
     shape = _SHAPES[date_format]
     candidate = F.when(_is_shaped(text, shape), text)
     if " " in shape:
-        spaced = shape.replace(" ", r"\p{IsWhite_Space}++")
-        candidate = candidate.when(_is_shaped(text, spaced), squeeze(text))
+        candidate = candidate.when(_is_shaped(text, _loosely_spaced(shape)), squeeze(text))
     return F.try_to_date(candidate, date_format)
 
 

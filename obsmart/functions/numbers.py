@@ -17,8 +17,8 @@ _ROUNDS_TO_ZERO = 10.0 ** -(VALUE.scale + 1)
 
 def parse_number(text: Column) -> Column:
     """A finite double from an ASCII decimal number with optional sign and exponent, else null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def fits_value(number: Column) -> Column:

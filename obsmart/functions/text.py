@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property, in code point order.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
-BYTE_ORDER_MARK = "﻿"
-# CRLF, or one of LF, VT, FF, CR, the file, group and record separators, NEL and the two Unicode separators.
-LINE_BREAK = r"\r\n|[\n-\r\x1c-\x1e\x85  ]"
-
-
-def _starts_plain(text: Column) -> Column:
-    """True if the first character is visible ASCII. Testing this costs a fraction of trimming by a set."""
-    return text.between("!", "~")
+# The code points with the Unicode White_Space property.
+_WHITE_SPACE_POINTS = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Parts of Java regular expressions. A line ends at vertical white space (LF, VT, FF, CR, NEL, U+2028 and U+2029)
+# or at a file, group or record separator; CRLF is one break.
+_LINE_END = r"[\v\x1c-\x1e]"
+LINE_BREAK = rf"{_LINE_END}(?:(?<=\r)\n)?"
+IN_LINE = r"[^\v\x1c-\x1e]"
+# Any number of lines that ``clean_line`` leaves empty, with their breaks.
+BLANK_LINES = rf"(?:{BYTE_ORDER_MARK}*+[\p{{IsWhite_Space}}&&\V]*+{BYTE_ORDER_MARK}*+(?:{_LINE_END}|\z))*+"
 
 
 def _has_plain_ends(text: Column) -> Column:
-    return _starts_plain(text) & _starts_plain(F.substring(text, -1, 1))
+    """True if the first and the last byte are visible ASCII. Testing this costs a fraction of trimming by a set."""
+    return text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
 
 
 def strip_to_null(text: Column) -> Column:
@@ -32,7 +34,7 @@ def strip_to_null(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Text with every run of white space reduced to one blank."""
-    return F.regexp_replace(text, r"(?U)\s+", " ")
+    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
 
 
 def label(text: Column) -> Column:
@@ -40,19 +42,7 @@ def label(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
-def _clean_line(line: Column) -> Column:
+def clean_line(line: Column) -> Column:
+    """A line without outer byte order marks and trailing white space."""
     cleaned = F.rtrim(F.btrim(line, F.lit(BYTE_ORDER_MARK)), F.lit(WHITE_SPACE))
     return F.when(_has_plain_ends(line), line).otherwise(cleaned)
-
-
-def numbered_lines(text: Column) -> Column:
-    """The non-blank lines as an array of ``(line_no, line)``.
-
-    Lines lose outer byte order marks and trailing white space. Numbers start at 1 and count blank lines too,
-    so they point into the text as it was received.
-    """
-    lines = F.transform(
-        F.split(text, LINE_BREAK),
-        lambda line, index: F.struct((index + 1).alias("line_no"), _clean_line(line).alias("line")),
-    )
-    return F.filter(lines, lambda entry: entry["line"] != "")

@@ -17,8 +17,9 @@ from obsmart.functions.dates import utc_day
 from obsmart.jobs.refresh import stage_refresh
 from obsmart.jobs.reporting import publish_views
 from obsmart.operators.merge import upsert
-from obsmart.schemas import DIM_DATE, FACTS
+from obsmart.schemas import DIM_DATE
 from obsmart.sources.snapshots import Draft, Snapshot, read_folders
+from obsmart.warehouse import read_facts
 
 RUNS = "refresh_runs"
 _RUN_COLUMNS = (
@@ -51,7 +52,7 @@ def stage_month(warehouse: Snapshot, entries: DataFrame, payloads: DataFrame, mo
     received = payloads.where((F.col("received_at") >= start) & (F.col("received_at") < end))
     draft = warehouse.draft()
     counts = stage_refresh(draft, entries, received)
-    run = draft.read(FACTS.name).agg(
+    run = read_facts(draft).agg(
         F.lit(month).alias("run_month"),
         F.lit(received.count()).cast("bigint").alias("payloads"),
         F.lit(counts.inserted).cast("bigint").alias("inserted"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from obsmart.operators import dimensions
 from obsmart.operators.staging import usable_rows
-from obsmart.schemas import DIM_DATE, DIM_SERIES, ENTRIES, FACTS
+from obsmart.schemas import DIM_DATE, DIM_SERIES, ENTRIES
 from obsmart.sources.snapshots import Draft, Snapshot
+from obsmart.warehouse import read_facts
 
 
 def stage_catalogue(draft: Draft, entries: DataFrame) -> None:
@@ -39,5 +40,5 @@ def register_dates(warehouse: Snapshot, staged: DataFrame) -> Snapshot:
 
 def complete_calendar(warehouse: Snapshot, *incoming: DataFrame) -> Snapshot:
     """Give the date dimension every stored or incoming date, with year, quarter and month filled in."""
-    dates = dimensions.calendar(warehouse.read(DIM_DATE.name), warehouse.read(FACTS.name), *incoming)
+    dates = dimensions.calendar(warehouse.read(DIM_DATE.name), read_facts(warehouse), *incoming)
     return warehouse.publish(DIM_DATE.name, dates)

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from obsmart.jobs.dimensions import stage_catalogue
 from obsmart.jobs.load import commit_load
 from obsmart.jobs.reporting import look_up, publish_views
-from obsmart.operators.attempts import attempt_log, failed_requests, winning_payloads
+from obsmart.operators.attempts import failed_requests, without_superseded
 from obsmart.operators.parsing import rejected_lines, storable_observations
-from obsmart.operators.skew import without_groups
+from obsmart.operators.payloads import attempt_log
+from obsmart.operators.skew import spread, without_groups
 from obsmart.operators.staging import unknown_codes
-from obsmart.schemas import DIM_SERIES, ENTRIES, PAYLOADS
+from obsmart.schemas import DIM_SERIES, ENTRIES, PAYLOADS, require_columns
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
-from obsmart.sources.tables import read_table
+from obsmart.sources.tables import read_delivery
 from obsmart.warehouse import UpsertCounts, open_warehouse, upsert_observations
 
 logger = logging.getLogger(__name__)
@@ -33,38 +34,43 @@ class RefreshResult(NamedTuple):
     latest: Row | None
 
 
-def stage_payloads(draft: Draft, payloads: DataFrame, late_rows_lose: bool = False) -> UpsertCounts:
-    """Parse the accepted payloads and upsert them into a draft, each whole or not at all.
+def log_attempts(draft: Draft, payloads: DataFrame) -> DataFrame:
+    """Record the outcome of every attempt in ``fetch_attempts``, web pages with a preview, and return the record."""
+    return draft.log("fetch_attempts", attempt_log(payloads).hint("rebalance"))
 
-    A payload with a code that the catalogue lacks is left out and logged in ``rejected_payloads``.
+
+def first_answers(draft: Draft, payloads: DataFrame) -> DataFrame:
+    """Log the attempts, and return payloads among which each request has at most one accepted: its first.
+
+    A request whose attempts all failed is logged in ``failed_requests`` with its last error, and stops nothing.
     """
-    parsed = storable_observations(payloads.select("payload_id", "received_at", "http_status", "body"))
-    with Scratch(draft.spark) as scratch:
-        rows = scratch.table(parsed)
-        unknown = unknown_codes(rows, draft.read(DIM_SERIES.name), "payload_id")
-        sound = without_groups(rows, draft.log("rejected_payloads", unknown), "payload_id")
-        return upsert_observations(draft, sound, "payload_id", late_rows_lose)
+    attempts = log_attempts(draft, payloads)
+    draft.log("failed_requests", failed_requests(attempts))
+    return without_superseded(spread(payloads, "payload_id"), attempts)
 
 
-def stage_refresh(draft: Draft, entries: DataFrame, payloads: DataFrame) -> UpsertCounts:
-    """Write a whole refresh into a draft: first the catalogue, then each request's first accepted payload.
+def loadable_rows(draft: Draft, scratch: Scratch, payloads: DataFrame) -> DataFrame:
+    """The observations of the accepted payloads, each payload whole or not at all.
 
-    Every attempt is logged in ``fetch_attempts``, web pages with a preview. A request whose attempts all
-    failed is logged in ``failed_requests`` and stops nothing: its series keep their stored data.
+    A payload with a code that the catalogue lacks is left out and logged in ``rejected_payloads``.
     """
-    stage_catalogue(draft, entries)
-    log_attempts(draft, payloads)
-    return stage_payloads(draft, winning_payloads(payloads))
+    rows = scratch.table(storable_observations(payloads.select("payload_id", "received_at", "http_status", "body")))
+    unknown = unknown_codes(rows, draft.read(DIM_SERIES.name), "payload_id")
+    return without_groups(rows, draft.log("rejected_payloads", unknown), "payload_id")
 
 
-def log_attempts(draft: Draft, payloads: DataFrame) -> None:
-    """Record the outcome of every attempt, and the last error of every request that got no usable answer."""
-    attempts = draft.log("fetch_attempts", attempt_log(payloads))
-    draft.log("failed_requests", failed_requests(attempts))
+def stage_refresh(draft: Draft, entries: DataFrame | None, payloads: DataFrame) -> UpsertCounts:
+    """Write a whole refresh into a draft: first any catalogue entries, then each request's first accepted payload."""
+    require_columns(payloads.columns, PAYLOADS.columns, PAYLOADS.name)
+    if entries is not None:
+        stage_catalogue(draft, entries)
+    with Scratch(draft.spark) as scratch:
+        rows = loadable_rows(draft, scratch, first_answers(draft, payloads))
+        return upsert_observations(draft, rows, "payload_id")
 
 
 def refresh(
-    warehouse: Snapshot, entries: DataFrame, payloads: DataFrame, series_id: str | None = None
+    warehouse: Snapshot, entries: DataFrame | None, payloads: DataFrame, series_id: str | None = None
 ) -> RefreshResult:
     """Refresh the warehouse in one commit, publish the views over the result, and look a series up in them."""
     draft = warehouse.draft()
@@ -81,8 +87,7 @@ def run_refresh(
     spark: SparkSession, input_dir: str, warehouse_dir: str, series_id: str | None = None
 ) -> RefreshResult:
     """Refresh the warehouse at one location from the catalogue entries and the fetch log at another."""
-    entries = read_table(spark, input_dir, ENTRIES)
-    payloads = read_table(spark, input_dir, PAYLOADS, spread_by="payload_id")
+    entries, payloads = read_delivery(spark, input_dir, ENTRIES), read_delivery(spark, input_dir, PAYLOADS)
     return refresh(open_warehouse(spark, warehouse_dir), entries, payloads, series_id)
 
 

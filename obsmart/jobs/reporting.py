@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from obsmart.operators import views
 from obsmart.operators.timeseries import yearly_wide
-from obsmart.schemas import DIM_SERIES, FACTS
+from obsmart.schemas import DIM_SERIES
 from obsmart.sources.snapshots import Snapshot, open_snapshot
+from obsmart.warehouse import read_facts
 
 LATEST_VIEW = "vw_latest_value_per_series"
 CHANGE_VIEW = "vw_change_vs_prev_period"
@@ -17,7 +18,7 @@ YEARLY_EXPORT = "yearly_wide"
 
 
 def _views(warehouse: Snapshot) -> dict[str, DataFrame]:
-    facts = warehouse.read(FACTS.name)
+    facts = read_facts(warehouse)
     return {
         LATEST_VIEW: views.latest_value(warehouse.read(DIM_SERIES.name), facts),
         CHANGE_VIEW: views.change_vs_previous(facts),
@@ -53,5 +54,5 @@ def export_views(warehouse: Snapshot, export_dir: str) -> Snapshot:
 
 def export_yearly(warehouse: Snapshot, export_dir: str) -> Snapshot:
     """Write the by-year table, with a column per month. It takes the place of the previous export."""
-    wide = yearly_wide(warehouse.read(DIM_SERIES.name), warehouse.read(FACTS.name))
+    wide = yearly_wide(warehouse.read(DIM_SERIES.name), read_facts(warehouse))
     return open_snapshot(warehouse.spark, export_dir).publish(YEARLY_EXPORT, wide)

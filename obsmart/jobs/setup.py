@@ -1,4 +1,4 @@
-"""Creating a warehouse, empty or from stored tables."""
+"""Creating a warehouse, empty or from stored tables, and keeping it in shape."""
 
 from __future__ import annotations
 
@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.schemas import FACTS, STAR_SCHEMA, Table
-from obsmart.sources.snapshots import Snapshot, open_snapshot
-from obsmart.sources.tables import read_table, table_folders
-from obsmart.warehouse import replace_facts
+from obsmart.sources import files
+from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
+from obsmart.sources.tables import plain_path, read_table
+from obsmart.warehouse import read_facts, replace_facts, settle
 
 
-def initialise(
-    spark: SparkSession, warehouse_dir: str, stored_dir: str | None = None, in_place: bool = False
-) -> Snapshot:
+def initialise(spark: SparkSession, warehouse_dir: str, stored_dir: str | None = None) -> Snapshot:
     """Create those of the three tables that are absent; present ones are left untouched.
 
-    New tables take over the rows of the tables in ``stored_dir``, if one is given. With ``in_place`` nothing
-    is copied: the warehouse reads the stored files, and never changes them, until a job first writes a table.
+    New tables take over the rows of the tables in ``stored_dir``, if one is given.
     """
     current = open_snapshot(spark, warehouse_dir)
     absent = [table for table in STAR_SCHEMA if table.name not in current.tables]
@@ -29,8 +27,6 @@ def initialise(
     for table in absent:
         if stored_dir is None:
             draft.attach(table.name, table.schema)
-        elif in_place:
-            draft.attach(table.name, table.schema, table_folders(spark, stored_dir, table))
         elif table is FACTS:
             replace_facts(draft, read_table(spark, stored_dir, table))
         else:
@@ -38,6 +34,26 @@ def initialise(
     return draft.commit()
 
 
+def branch(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Snapshot:
+    """A new warehouse that starts from the tables of a data folder without copying them, to try a job out on.
+
+    It reads the folder's files, and never changes them, until a job first writes a table.
+    """
+    origin = open_snapshot(spark, data_dir)
+    draft = Draft(spark, files.absolute(spark, warehouse_dir), 1, origin.tables, origin.marks)
+    for table in STAR_SCHEMA:
+        if table.name not in draft.tables:
+            draft.attach(table.name, table.schema, [plain_path(data_dir, table)])
+    return draft.commit()
+
+
+def compact(warehouse: Snapshot) -> Snapshot:
+    """Merge what streams have appended into the fact partitions, so that reading the facts is a plain scan again."""
+    draft = warehouse.draft()
+    settle(draft)
+    return draft.commit()
+
+
 def _describe_table(rows: DataFrame, table: Table) -> DataFrame:
     columns = [
         F.struct(
@@ -56,4 +72,5 @@ def _describe_table(rows: DataFrame, table: Table) -> DataFrame:
 
 def describe(warehouse: Snapshot) -> DataFrame:
     """One row per column of the star schema: its place, its rules, and how many rows have a value in it."""
-    return reduce(DataFrame.union, [_describe_table(warehouse.read(table.name), table) for table in STAR_SCHEMA])
+    tables = [read_facts(warehouse) if table is FACTS else warehouse.read(table.name) for table in STAR_SCHEMA]
+    return reduce(DataFrame.union, map(_describe_table, tables, STAR_SCHEMA))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from obsmart.jobs.reporting import CHANGE_VIEW, FRESHNESS_VIEW, publish_views
 from obsmart.operators.freshness import MAX_AGE_DAYS, OK, validate
-from obsmart.schemas import DIM_SERIES, FACTS
+from obsmart.schemas import DIM_SERIES
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Snapshot
+from obsmart.warehouse import read_facts
 
 SERIES_NAMED = 10
 
@@ -27,7 +28,7 @@ def validate_published(
     publish_views(warehouse)
     spark = warehouse.spark
     return (
-        validate(watchlist, warehouse.read(FACTS.name), as_of, max_age_days)
+        validate(watchlist, read_facts(warehouse), as_of, max_age_days)
         .join(warehouse.read(DIM_SERIES.name), "series_id", "left")
         .join(spark.table(CHANGE_VIEW).select("series_id", "latest_value"), "series_id", "left")
         .join(spark.table(FRESHNESS_VIEW), "series_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.operators.merge import first_write_wins
-from obsmart.operators.payloads import ACCEPTED, with_outcome
+from obsmart.operators.payloads import ACCEPTED, attempt_log
 from obsmart.operators.skew import salted_join
 from obsmart.sources.scratch import materialize
 
@@ -19,11 +19,6 @@ def _is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def attempt_log(payloads: DataFrame) -> DataFrame:
-    """Every attempt with its outcome and preview, and without its body."""
-    return with_outcome(payloads).drop("body")
-
-
 def request_summaries(log: DataFrame) -> DataFrame:
     """Per request of an ``attempt_log``: its ``attempts``, its ``winner`` if any, and its ``last_outcome``."""
     tried = F.struct(*TRY_ORDER)
@@ -40,12 +35,23 @@ def failed_requests(log: DataFrame) -> DataFrame:
     return failed.select("request_id", "attempts", F.col("last_outcome").alias("last_error"))
 
 
-def winning_payloads(payloads: DataFrame) -> DataFrame:
-    """Each request's first accepted payload. Failed attempts are dropped before anything is shuffled."""
-    accepted = with_outcome(payloads).where(_is_accepted()).select(payloads.columns)
+def winning_attempts(log: DataFrame) -> DataFrame:
+    """Each request's first accepted attempt in an ``attempt_log``."""
+    accepted = log.where(_is_accepted()).select("request_id", *TRY_ORDER)
     return first_write_wins(accepted, ["request_id"], TRY_ORDER)
 
 
+def without_superseded(payloads: DataFrame, log: DataFrame) -> DataFrame:
+    """The payloads less those accepted after their request's winner, so that parsing them reads only winners.
+
+    Winners are chosen in the log, which has no bodies. Second answers are rare and their ids are written down
+    first, so Spark knows their size: while they can be broadcast no body is shuffled, and beyond that the join
+    is on a unique id.
+    """
+    superseded = log.where(_is_accepted()).join(winning_attempts(log), "payload_id", "left_anti")
+    return payloads.join(materialize(superseded.select("payload_id")), "payload_id", "left_anti")
+
+
 def resolve_requests(payloads: DataFrame, attempts_per_task: int = ATTEMPTS_PER_TASK) -> DataFrame:
     """Per request: the winning attempt, the failures before it and their last error, and the rest ignored."""
     log = materialize(attempt_log(payloads).select("request_id", *TRY_ORDER, "outcome"))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.operators.dimensions import PLACEHOLDER_NAME, faulty_entries
-from obsmart.operators.staging import usable_rows, with_trimmed_codes
+from obsmart.operators.staging import rounded, usable_rows, with_trimmed_codes
 from obsmart.schemas import ENTRIES, OBSERVATION_KEY, STAGED
+from obsmart.sources.scratch import materialize
 
 
 def orphans(staged: DataFrame, dim_series: DataFrame) -> DataFrame:
@@ -25,17 +26,22 @@ def orphans(staged: DataFrame, dim_series: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(staged: DataFrame) -> DataFrame:
-    """The keys that one batch writes more than once, and how far their values disagree."""
-    rows = usable_rows(staged).select("batch_id", *OBSERVATION_KEY, "row_id", "value").distinct()
+    """The keys that one batch writes more than once, and how far their values disagree.
+
+    Few keys are repeated. One plain aggregate finds them, and only their rows go through the distinct counts.
+    """
+    key = ["batch_id", *OBSERVATION_KEY]
+    rows = usable_rows(staged).select(*key, "row_id", "value")
+    repeated = rows.groupBy(key).agg((F.min("row_id") < F.max("row_id")).alias("is_repeated")).where("is_repeated")
     return (
-        rows.groupBy("batch_id", *OBSERVATION_KEY)
+        rounded(rows.join(materialize(repeated), key, "left_semi").distinct())
+        .groupBy(key)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("value").alias("distinct_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        .where("copies > 1")
     )
 
 

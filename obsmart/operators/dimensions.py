@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.operators.merge import first_write_wins, insert_absent, last_write_wins, upsert
+from obsmart.operators.merge import insert_absent, last_write_wins
 from obsmart.operators.skew import without_groups
 from obsmart.schemas import DIM_SERIES, SERIES_ATTRIBUTES, SERIES_KEY
 
@@ -23,17 +23,22 @@ def faulty_entries(entries: DataFrame) -> DataFrame:
 
 
 def _applied(dim_series: DataFrame, entries: DataFrame) -> DataFrame:
-    """The new catalogue with the ``entry_id`` that gave each row, null for rows left as they were.
+    """The new catalogue, with each row's ``stored`` attributes and the ``entry_id`` that gave it, if any did.
 
-    Replaying entries one by one ends the same as this: the last update of a series overrides everything, and
-    without an update only the first insert can matter.
+    Replaying entries one by one ends the same as this single aggregate: the last update of a series overrides
+    everything, the stored row overrides every insert, and of the inserts only the first can matter.
     """
+    entry_id = F.col("entry_id")
+    is_stored, is_update = entry_id.isNull(), F.col("on_conflict") == "update"
     sound = without_groups(entries, faulty_entries(entries), "script_id")
-    is_update = F.col("on_conflict").eqNullSafe("update")
-    columns = [*DIM_SERIES.columns, "entry_id"]
-    inserts = first_write_wins(sound.where(~is_update).select(columns), SERIES_KEY, ["entry_id"])
-    updates = last_write_wins(sound.where(is_update).select(columns), SERIES_KEY, ["entry_id"])
-    return upsert(insert_absent(dim_series, inserts, SERIES_KEY), updates, SERIES_KEY)
+    candidates = sound.unionByName(dim_series, allowMissingColumns=True).select(
+        *DIM_SERIES.columns,
+        "entry_id",
+        F.when(is_update, 2).when(is_stored, 1).otherwise(0).alias("force"),
+        F.when(is_update, entry_id).otherwise(F.bitwise_not(entry_id)).alias("turn"),
+    )
+    stored = F.max(F.when(is_stored, F.struct(*SERIES_ATTRIBUTES)))
+    return last_write_wins(candidates, SERIES_KEY, ["force", "turn"], stored=stored)
 
 
 def apply_entries(dim_series: DataFrame, entries: DataFrame) -> DataFrame:
@@ -42,13 +47,12 @@ def apply_entries(dim_series: DataFrame, entries: DataFrame) -> DataFrame:
     Every entry adds its series if that is absent; one with ``on_conflict = 'update'`` also replaces a present
     one, nulls included. A script with a faulty entry changes nothing at all.
     """
-    return _applied(dim_series, entries).drop("entry_id")
+    return _applied(dim_series, entries).select(DIM_SERIES.columns)
 
 
 def entry_changes(dim_series: DataFrame, entries: DataFrame) -> DataFrame:
     """Each field that ``apply_entries`` would change, with both values and the entry responsible."""
-    stored = dim_series.select("series_id", F.struct(*SERIES_ATTRIBUTES).alias("stored"))
-    written = _applied(dim_series, entries).where(F.isnotnull("entry_id")).join(stored, SERIES_KEY, "left")
+    written = _applied(dim_series, entries).where(F.isnotnull("entry_id"))
     fields = [
         F.struct(
             F.lit(name).alias("attribute"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.dates import utc_day
 from obsmart.operators.payloads import blocked_by
-from obsmart.operators.skew import cut_into_slices, with_neighbours
+from obsmart.operators.skew import HOT_GROUP_ROWS, cut_into_slices, with_neighbours
+from obsmart.sources.scratch import materialize
 
 MIN_OUTAGE_ATTEMPTS = 3
 
@@ -42,16 +43,16 @@ def hourly_attempts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def outages(payloads: DataFrame, min_attempts: int = MIN_OUTAGE_ATTEMPTS, slices: int | None = None) -> DataFrame:
+def outages(payloads: DataFrame, min_attempts: int = MIN_OUTAGE_ATTEMPTS, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """The unbroken runs of blocked attempts at each endpoint, and when the endpoint answered again.
 
     Within a run, an attempt's place among all attempts and its place among the blocked ones grow in step,
     so their difference names the run. There are only a few endpoints, so their logs are scanned in slices.
     """
     key, order = ["endpoint_rank"], ["received_at", "payload_id"]
-    log = payloads.select(*key, *order, "request_id", blocked_by().isNotNull().alias("blocked"))
+    log = materialize(payloads.select(*key, *order, "request_id", blocked_by().isNotNull().alias("blocked")))
     blocked = (
-        with_neighbours(cut_into_slices(log, key, order, slices), key, order, "received_at")
+        with_neighbours(cut_into_slices(log, key, order, hot_rows), key, order, "received_at")
         .where("blocked")
         .withColumnsRenamed({"position": "place_in_log", "following": "next_attempt_at"})
     )

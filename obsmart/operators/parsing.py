@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.arrays import Step, chain, first_result
-from obsmart.functions.dates import USUAL_FORMAT, fallback_format, parse_date, parse_date_as
+from obsmart.functions.dates import USUAL_FORMAT, fallback_format, may_hold_date, parse_date, parse_date_as
 from obsmart.functions.delimited import split_fields, unquote
 from obsmart.functions.numbers import MISSING_MARKERS, fits_value, parse_number
-from obsmart.functions.text import strip_to_null
+from obsmart.functions.text import clean_line, strip_to_null
 from obsmart.operators.payloads import COLUMN_NAMES, blocked_by, computed_once, is_too_narrow, with_table
-from obsmart.schemas import VALUE
 
 TEXT_COLUMNS = ("date_text", "series_text", "value_text")
 
@@ -41,30 +40,32 @@ def _date_format() -> Column:
         return F.when(F.size(fields) <= F.col("width"), F.get(fields, F.col("places")[0]))
 
     def of_date_text(test: Step) -> Step:
-        return lambda entry: chain(split_fields(entry["line"]), date_field, unquote, strip_to_null, test)
+        return lambda line: chain(clean_line(line), split_fields, date_field, unquote, strip_to_null, test)
 
-    is_usual = F.exists("data_lines", of_date_text(lambda text: parse_date(text, USUAL_FORMAT).isNotNull()))
-    fallback = first_result(F.col("data_lines"), of_date_text(fallback_format), "string")
+    has_usual_date = of_date_text(lambda text: parse_date(text, USUAL_FORMAT).isNotNull())
+    is_usual = F.exists("raw_lines", lambda line: may_hold_date(line, USUAL_FORMAT) & has_usual_date(line))
+    fallback = first_result(F.col("raw_lines"), of_date_text(fallback_format), "string")
     return F.when(is_usual, USUAL_FORMAT).otherwise(fallback)
 
 
-def _typed_lines(payloads: DataFrame) -> DataFrame:
-    """One row per data line of an accepted payload, as text and typed. Catalyst prunes what goes unused."""
-    tables = (
+def _data_lines(payloads: DataFrame) -> DataFrame:
+    """One row per data line of an accepted payload, beside its table's ``width``, ``places`` and ``date_format``."""
+    return (
         with_table(payloads.where(blocked_by().isNull()), F.col("body"))
         .withColumns({"width": F.size("header_fields"), "places": _column_places(F.col("header_fields"))})
         .withColumn("date_format", _date_format())
+        .select("*", F.posexplode(F.when(~is_too_narrow(), F.col("raw_lines"))).alias("offset", "line"))
+        .withColumns({"line_no": F.col("header_line_no") + F.col("offset") + 1, "line": clean_line(F.col("line"))})
+        .where(F.col("line") != "")
     )
-    lines = tables.select(
-        *_passed_along(payloads),
-        "width",
-        "places",
-        "date_format",
-        F.inline(F.when(~is_too_narrow(), F.col("data_lines"))),
-    )
+
+
+def _typed_lines(payloads: DataFrame) -> DataFrame:
+    """The data lines with their fields, as text and typed. Catalyst prunes what goes unused."""
     picked = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(TEXT_COLUMNS)}
     return (
-        lines.withColumn("fields", split_fields(F.col("line")))
+        _data_lines(payloads)
+        .withColumn("fields", split_fields(F.col("line")))
         .withColumns({"is_record": F.size("fields") <= F.col("width"), **picked})
         .withColumns({name: unquote(F.col(name)) for name in TEXT_COLUMNS})
         .withColumns({name: strip_to_null(F.col(name)) for name in TEXT_COLUMNS})
@@ -95,9 +96,8 @@ def observations(payloads: DataFrame) -> DataFrame:
 
 
 def storable_observations(payloads: DataFrame) -> DataFrame:
-    """The observations whose number fits the warehouse, rounded half up to its scale."""
-    value = F.col("value")
-    return observations(payloads).where(fits_value(value)).withColumn("value", value.cast(VALUE))
+    """The observations whose number fits the warehouse."""
+    return observations(payloads).where(fits_value(F.col("value")))
 
 
 def date_formats(payloads: DataFrame) -> DataFrame:

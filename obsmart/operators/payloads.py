@@ -1,87 +1,96 @@
 """Finding the table inside a raw response, and deciding whether the response can be used at all.
 
-Everything here works within one payload's row, so it needs no shuffle.
+Everything here works within one payload's row, so it needs no shuffle. The header is found by a pattern that
+stops as soon as it has one, so judging a payload does not split its table.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.functions.arrays import Step, chain, first_result
 from obsmart.functions.delimited import split_fields
 from obsmart.functions.responses import block_reason, preview
-from obsmart.functions.text import numbered_lines
+from obsmart.functions.text import BLANK_LINES, IN_LINE, LINE_BREAK, clean_line
 
 # The source's column names, in the order assumed when a header has other names.
 COLUMN_NAMES = ("DATE", "SERIES", "VALUE")
-# Notes before a table are at most this many non-blank lines long.
+# A header is looked for in this many non-blank lines.
 HEADER_SEARCH_LINES = 200
 ACCEPTED = "accepted"
-_HEADER_TYPE = "struct<found_by: string, line_no: int, line: string>"
-
-
-def computed_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters on these columns from being pushed down, which would compute the columns again."""
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
-def _mentions_all_columns(line: Column) -> Column:
-    def has_names(letters: Column) -> Column:
-        return reduce(and_, [letters.contains(name) for name in COLUMN_NAMES])
+def _mention_of(name: str) -> str:
+    """A look-ahead for a name anywhere in the line, in any case and with any blanks between its letters."""
+    latin = [chr(point) for point in range(0x180)]
+    letters = ["".join(form for form in latin if form.upper() == letter) for letter in name]
+    spelled = " *+".join(f"[{forms}]" for forms in letters)
+    return f"(?={IN_LINE}*?{spelled})"
 
-    return line.contains(",") & chain(F.replace(F.upper(line), F.lit(" ")), has_names)
 
+def _lines_before(header: str) -> str:
+    """A pattern for the notes and blank lines up to the first early line that begins with a match of ``header``."""
+    note = f"(?!{header}){IN_LINE}++{BLANK_LINES}"
+    return f"{BLANK_LINES}(?:{note}){{0,{HEADER_SEARCH_LINES - 1}}}+(?={header})"
 
-def _has_two_commas(line: Column) -> Column:
-    return line.rlike(",[^,]*+,")
 
+# What makes a line the header, from the best sign to the weakest.
+_HEADER_RULES = {
+    "names": "".join(map(_mention_of, COLUMN_NAMES)) + f"{IN_LINE}*?,",
+    "commas": f"(?>{IN_LINE}*?,){{2}}",
+    "first_line": IN_LINE,
+}
+_THROUGH_HEADER = rf"\A(?:{'|'.join(map(_lines_before, _HEADER_RULES.values()))}){IN_LINE}++"
 
-def _find_header(lines: Column) -> Column:
-    def as_header(entry: Column, found_by: str) -> Column:
-        return F.struct(F.lit(found_by), entry["line_no"], entry["line"]).cast(_HEADER_TYPE)
 
-    def search(found_by: str, test: Step) -> Column:
-        return first_result(
-            F.slice(lines, 1, HEADER_SEARCH_LINES),
-            lambda entry: F.when(test(entry["line"]), as_header(entry, found_by)),
-            _HEADER_TYPE,
-        )
-
-    return F.coalesce(
-        search("names", _mentions_all_columns),
-        search("commas", _has_two_commas),
-        search("first_line", F.isnotnull),
-    )
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on these columns from being pushed down, which would compute the columns again."""
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
 def with_table(payloads: DataFrame, text: Column) -> DataFrame:
-    """Add the ``header`` found in a text, its ``header_fields``, and the ``data_lines`` that follow it.
+    """Add the ``header`` found in a text, its ``header_line_no`` and ``header_fields``, and the ``raw_lines``.
 
-    The header is the first early line that has a comma and mentions all three column names; failing that,
-    the first with two commas; failing that, the very first. It is null if the text has no line.
+    The header is the first early line that has a comma and mentions all three column names; failing that, the
+    first with two commas; failing that, the very first. It is null if the text has only blank lines. Lines are
+    numbered from 1, blank ones included. ``raw_lines`` are those after the header, not yet cleaned.
     """
-    located = payloads.withColumn("lines", numbered_lines(text))
-    located = located.withColumn("header", _find_header(F.col("lines")))
-    data_lines = F.filter("lines", lambda entry: entry["line_no"] > F.col("header.line_no"))
-    fields = split_fields(F.col("header.line"))
-    return located.withColumns({"header_fields": fields, "data_lines": data_lines}).drop("lines")
+    header, header_line_no = F.element_at("opening", -1), F.array_size("opening")
+    return (
+        payloads.withColumns(
+            {
+                "opening": F.split(F.regexp_extract(text, _THROUGH_HEADER, 0), LINE_BREAK),
+                "raw_lines": F.split(text, LINE_BREAK),
+            }
+        )
+        .withColumns(
+            {
+                "header": F.when(header != "", clean_line(header)),
+                "header_line_no": F.when(header != "", header_line_no),
+                "raw_lines": F.slice("raw_lines", header_line_no + 1, F.array_size("raw_lines")),
+            }
+        )
+        .withColumn("header_fields", split_fields(F.col("header")))
+        .drop("opening")
+    )
 
 
 def table_slices(payloads: DataFrame) -> DataFrame:
     """For every payload: how and where its header was found, and the table without notes or blank lines."""
-    header = F.col("header.line")
-    return with_table(payloads, F.col("body")).select(
-        "payload_id",
-        F.coalesce("header.found_by", F.lit("empty")).alias("found_by"),
-        F.col("header.line_no").alias("header_line_no"),
-        header.alias("header"),
-        F.coalesce(F.array_size("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
-        F.when(header.isNotNull(), F.concat_ws("\n", header, "data_lines.line")).alias("table_text"),
+    header = F.col("header")
+    rules_met = [F.when(header.rlike(rf"\A{rule}"), name) for name, rule in _HEADER_RULES.items()]
+    return (
+        with_table(payloads, F.col("body"))
+        .withColumn("lines", F.array_remove(F.transform("raw_lines", clean_line), ""))
+        .select(
+            "payload_id",
+            F.coalesce(*rules_met, F.lit("empty")).alias("found_by"),
+            "header_line_no",
+            "header",
+            F.zeroifnull(F.array_size("lines")).cast("bigint").alias("data_lines"),
+            F.when(header.isNotNull(), F.concat_ws("\n", header, "lines")).alias("table_text"),
+        )
     )
 
 
@@ -95,14 +104,16 @@ def is_too_narrow() -> Column:
     return F.array_size("header_fields") < len(COLUMN_NAMES)
 
 
-def with_outcome(payloads: DataFrame) -> DataFrame:
-    """Add ``outcome``, and a ``preview`` of the body if it is a web page.
+def attempt_log(payloads: DataFrame) -> DataFrame:
+    """Every payload with its ``outcome`` in place of its body, and a ``preview`` if it is a web page.
 
     The outcome is ``no_response``, ``http_error``, ``html``, ``bad_shape`` or ``accepted``. An empty body is
     accepted: the source has answered that there is no data.
     """
-    gated = payloads.withColumn("blocked_by", blocked_by())
-    tables = with_table(gated, F.when(F.col("blocked_by").isNull(), F.col("body")))
-    outcome = F.coalesce("blocked_by", F.when(is_too_narrow(), "bad_shape"), F.lit(ACCEPTED))
-    judged = computed_once(tables.select(*payloads.columns, outcome.alias("outcome")), "outcome")
-    return judged.withColumn("preview", F.when(F.col("outcome") == "html", preview(F.col("body"))))
+    reason, body = F.col("blocked_by"), F.col("body")
+    judged = with_table(payloads.withColumn("blocked_by", blocked_by()), F.when(reason.isNull(), body)).select(
+        *[name for name in payloads.columns if name != "body"],
+        F.coalesce(reason, F.when(is_too_narrow(), "bad_shape"), F.lit(ACCEPTED)).alias("outcome"),
+        F.when(reason == "html", preview(body)).alias("preview"),
+    )
+    return computed_once(judged, "outcome")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.dates import REQUEST_FORMAT, parse_date
 from obsmart.functions.text import strip_to_null
-from obsmart.operators.attempts import attempt_log, request_summaries, winning_payloads
+from obsmart.operators.attempts import request_summaries, winning_attempts
 from obsmart.operators.parsing import observations, storable_observations
+from obsmart.operators.payloads import attempt_log
 from obsmart.operators.skew import salted_join
 
 # A request without a start asks for everything since this day; one that ends 'now' has no upper bound.
@@ -52,15 +53,17 @@ def serve_requests(requests: DataFrame, facts: DataFrame, requests_per_task: int
 def coverage(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per request and code: ``delivered`` as asked, ``missing`` from the answer, or sent ``unasked``."""
     asked = requests.select("request_id", _asked_code(), F.lit(True).alias("asked"))
-    listed = winning_payloads(payloads).join(requests, "request_id", "left_semi")
+    winners = winning_attempts(attempt_log(payloads)).join(requests, "request_id", "left_semi")
+    # Payloads are summed up where they lie and the winners picked afterwards, so that no body is shuffled.
     delivered = (
-        observations(listed)
-        .groupBy("request_id", "series_id")
+        observations(payloads)
+        .groupBy("payload_id", "series_id")
         .agg(
             F.count("*").alias("observations"),
             F.min("date_id").alias("first_date"),
             F.max("date_id").alias("last_date"),
         )
+        .join(winners, "payload_id")
     )
     status = (
         F.when(F.col("observations").isNull(), "missing")
@@ -81,11 +84,11 @@ def run_report(requests: DataFrame, payloads: DataFrame, dim_series: DataFrame)
     """What a refresh against this catalogue makes of each request, and how many observations it upserts."""
     tried = request_summaries(attempt_log(payloads)).select("request_id", "attempts", "winner.payload_id")
     yields = (
-        storable_observations(winning_payloads(payloads))
-        .groupBy("request_id", "series_id")
+        storable_observations(payloads)
+        .groupBy("request_id", "payload_id", "series_id")
         .count()
         .join(dim_series.select("series_id", F.lit(True).alias("known")), "series_id", "left")
-        .groupBy("request_id")
+        .groupBy("request_id", "payload_id")
         .agg(F.sum("count").alias("observations"), F.bool_or(F.isnull("known")).alias("has_unknown_code"))
     )
     status = (
@@ -97,7 +100,7 @@ def run_report(requests: DataFrame, payloads: DataFrame, dim_series: DataFrame)
     )
     return (
         requests.join(tried, "request_id", "left")
-        .join(yields, "request_id", "left")
+        .join(yields, ["request_id", "payload_id"], "left")
         .select(
             "request_id",
             F.zeroifnull("attempts").alias("attempts"),

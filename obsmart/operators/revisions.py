@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from obsmart.functions.dates import utc_day
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.parsing import storable_observations
-from obsmart.operators.skew import cut_into_slices, with_neighbours
-from obsmart.operators.staging import WRITE_ORDER, usable_rows
+from obsmart.operators.skew import HOT_GROUP_ROWS, cut_into_slices, with_neighbours
+from obsmart.operators.staging import WRITE_ORDER, rounded, usable_rows
 from obsmart.schemas import OBSERVATION_KEY
 
 # The order in which the lines of payloads take effect.
@@ -21,17 +21,17 @@ LINE_ORDER = ["received_at", "payload_id", "line_no"]
 
 def _all_writes(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Staged and stored values together. Stored rows have no place in the write order, so they sort first."""
-    writes = usable_rows(staged).select(*OBSERVATION_KEY, "value", *WRITE_ORDER)
+    writes = rounded(usable_rows(staged)).select(*OBSERVATION_KEY, "value", *WRITE_ORDER)
     return writes.unionByName(facts.select(*OBSERVATION_KEY, "value"), allowMissingColumns=True)
 
 
-def vintages(staged: DataFrame, facts: DataFrame, slices: int | None = None) -> DataFrame:
+def vintages(staged: DataFrame, facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Every successive value of each staged key, numbered from 1, with the time during which it held.
 
     The stored value, if there is one, comes first and has no ``valid_from``. A write starts a vintage if its
-    value differs from the one before. A key may be written any number of times, so it is scanned in slices.
+    value differs from the one before. A key that is written very often is scanned in slices.
     """
-    writes = cut_into_slices(_all_writes(staged, facts).distinct(), OBSERVATION_KEY, WRITE_ORDER, slices)
+    writes = cut_into_slices(_all_writes(staged, facts), OBSERVATION_KEY, WRITE_ORDER, hot_rows)
     boxed = writes.withColumn("write", F.struct("value"))
     is_staged_key = F.isnotnull("row_id") | F.isnotnull("following")
     is_change = ~F.col("write").eqNullSafe(F.col("previous"))
@@ -83,7 +83,7 @@ def latest_as_known(staged: DataFrame, facts: DataFrame, cutoffs: Sequence[date]
 def reconcile(payloads: DataFrame, facts: DataFrame) -> DataFrame:
     """Per delivered series: how the source's last word on each date compares with what is stored."""
     lines = storable_observations(payloads).select(*OBSERVATION_KEY, *LINE_ORDER, "value")
-    delivered = last_write_wins(lines, OBSERVATION_KEY, LINE_ORDER)
+    delivered = rounded(last_write_wins(lines, OBSERVATION_KEY, LINE_ORDER))
     both = delivered.select(*OBSERVATION_KEY, F.col("value").alias("sent")).unionByName(
         facts.select(*OBSERVATION_KEY, F.col("value").alias("kept"), F.lit(True).alias("is_stored")),
         allowMissingColumns=True,

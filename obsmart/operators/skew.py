@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from obsmart.sources.scratch import materialize
 
-# Bounds the broadcast list of salted keys. A key beyond it holds under 1/10,000 of the rows and joins as is.
-MAX_SALTED_KEYS = 10_000
+# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and is processed whole.
+MAX_HOT_KEYS = 10_000
+# A group of this many rows is worth cutting into slices, and is recognised by about this many in a sample.
+HOT_GROUP_ROWS = 200_000
+_SIGHTINGS = 200
+
+
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal a scan with fewer splits than the cluster has cores out over all of them, before work that is heavy per
+    row. A larger scan is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,30 +46,38 @@ def salted_join(
     leaves whole: those with small input and large output, and those followed by an aggregate on the key.
     """
     counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    hot = F.broadcast(counts.where("salts > 1").orderBy(F.desc("salts"), key).limit(MAX_SALTED_KEYS))
+    hot = F.broadcast(counts.where("salts > 1").orderBy(F.desc("salts"), key).limit(MAX_HOT_KEYS))
     salts = F.coalesce("salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(salt_by), salts))
     copied = other.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
+    """The keys with about ``hot_rows`` rows or more. The estimate picks a key's route, and never its result."""
+    fraction = min(1.0, _SIGHTINGS / hot_rows)
+    sightings = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
+    hottest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return materialize(hottest.drop("count"))
+
+
 def cut_into_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slices: int | None = None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Add ``slice``, which cuts large groups into consecutive stretches for ``with_neighbours``.
+    """Add ``slice``, which cuts hot groups into consecutive stretches for ``with_neighbours``.
 
-    The rows, unique in key and order, are divided into ranges of equal size: as many as a shuffle has
-    partitions, unless ``slices`` is given. Only the first group of a range can have begun in an earlier one;
-    all other groups are whole and have a null ``slice``. The ranges come from a sample, so they are written
-    down before anything relies on them.
+    Ordinary groups pass through unshuffled, with a null ``slice``. The rows of hot groups, exact copies counted
+    once, are divided into as many equal ranges as a shuffle has partitions. The bounds of ranges can differ
+    between two evaluations, so the slices are written down before anything relies on them.
     """
-    columns = [*key, *order]
-    ranges = rows.repartitionByRange(slices, *columns) if slices else rows.repartitionByRange(*columns)
-    ranges = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-    firsts = ranges.groupBy("slice").agg(F.min(F.struct(*key)).alias("first"))
-    cut_groups = firsts.select("first.*", F.lit(True).alias("is_cut")).distinct()
-    flagged = ranges.join(F.broadcast(cut_groups), list(key), "left")
-    return flagged.withColumn("slice", F.when(F.col("is_cut"), F.col("slice"))).drop("is_cut")
+    hot = F.broadcast(_hot_keys(rows, key, hot_rows))
+    whole = rows.withColumn("slice", F.lit(None).cast("int"))
+    if hot.isEmpty():
+        return whole
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.join(hot, list(key), "left_semi").distinct().repartitionByRange(slices, *key, *order)
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    return whole.join(hot, list(key), "left_anti").unionByName(sliced)
 
 
 def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
@@ -67,7 +85,7 @@ def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str],
 
     Takes the rows of ``cut_into_slices`` or a selection of them, and adds ``position`` (from 1) and the
     ``previous`` and ``following`` value of a column. Each slice is scanned alone. What lies beyond its ends
-    comes from a broadcast summary, which has at most two rows per range.
+    comes from a broadcast summary, which has no more rows than there are ranges and hot keys.
     """
     in_order = F.struct(*order)
     across = Window.partitionBy(*key).orderBy("slice")

@@ -9,8 +9,8 @@ from obsmart.functions.dates import parse_iso_day
 from obsmart.functions.numbers import fits_value, parse_value
 from obsmart.functions.text import strip_to_null
 from obsmart.operators.merge import first_write_wins, last_write_wins
-from obsmart.operators.skew import without_groups
 from obsmart.schemas import OBSERVATION_KEY, VALUE
+from obsmart.sources.scratch import materialize
 
 # The order in which staged and uploaded rows take effect, whatever order they are read in.
 WRITE_ORDER = ["received_at", "row_id"]
@@ -27,8 +27,13 @@ def _is_usable() -> Column:
 
 
 def usable_rows(staged: DataFrame) -> DataFrame:
-    """The staged rows that have a code, a date and a storable value; codes trimmed, values rounded half up."""
-    return with_trimmed_codes(staged).where(_is_usable()).withColumn("value", F.col("value").cast(VALUE))
+    """The staged rows that have a code, a date and a storable value, with their codes trimmed."""
+    return with_trimmed_codes(staged).where(_is_usable())
+
+
+def rounded(rows: DataFrame) -> DataFrame:
+    """The rows with their values as stored, rounded half up. The cast is slow, so reduce the rows first if you can."""
+    return rows.withColumn("value", F.col("value").cast(VALUE))
 
 
 def coerce_text_rows(rows: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def newest_writes(staged: DataFrame) -> DataFrame:
     """Each key's last usable row, with the number of ``writes`` it had; redelivered rows count once."""
     writes = F.count_distinct("row_id")
     newest = last_write_wins(usable_rows(staged), OBSERVATION_KEY, WRITE_ORDER, writes=writes)
-    return newest.select(
+    return rounded(newest).select(
         *OBSERVATION_KEY, "row_id", "batch_id", "received_at", "value", "release_date", "writes"
     )
 
@@ -76,7 +81,7 @@ def change_preview(staged: DataFrame, facts: DataFrame) -> DataFrame:
         .otherwise("touch")
     )
     return (
-        last_write_wins(rows, OBSERVATION_KEY, WRITE_ORDER)
+        rounded(last_write_wins(rows, OBSERVATION_KEY, WRITE_ORDER))
         .join(stored, OBSERVATION_KEY, "left")
         .select(
             *OBSERVATION_KEY,
@@ -88,14 +93,29 @@ def change_preview(staged: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def _batch_sizes(staged: DataFrame) -> DataFrame:
-    """Per batch: distinct rows ``received``, those of them that are usable, and their distinct keys."""
-    keyed = with_trimmed_codes(staged).withColumn("date_id", F.when(_is_usable(), F.col("date_id")))
-    per_key = keyed.groupBy("batch_id", *OBSERVATION_KEY).agg(F.count_distinct("row_id").alias("rows"))
-    return per_key.groupBy("batch_id").agg(
-        F.sum("rows").alias("received"),
-        F.sum(F.when(F.isnotnull("date_id"), F.col("rows")).otherwise(0)).alias("given"),
-        F.count("date_id").alias("keys"),
+def _batch_rows(staged: DataFrame) -> DataFrame:
+    """Per batch: the distinct rows ``received``, and those of them that are ``given`` to the upsert.
+
+    Row ids are counted as the bits of 64-bit words. That is exact, and a run of ids is shuffled as a single row.
+    """
+    bit = F.expr("shiftleft(1L, int(row_id & 63))")
+    words = (
+        with_trimmed_codes(staged)
+        .groupBy("batch_id", F.shiftright("row_id", 6))
+        .agg(F.bit_or(bit).alias("received"), F.bit_or(F.when(_is_usable(), bit).otherwise(0)).alias("given"))
+    )
+    return words.groupBy("batch_id").agg(*[F.sum(F.bit_count(name)).alias(name) for name in ("received", "given")])
+
+
+def _batch_keys(rows: DataFrame, dim_series: DataFrame) -> DataFrame:
+    """Per batch: its distinct ``keys``, and whether it ``has_unknown_code``."""
+    # A set of dates is bounded by the calendar, and is built before the shuffle.
+    return (
+        rows.groupBy("batch_id", "series_id")
+        .agg(F.size(F.collect_set("date_id")).alias("dates"))
+        .join(dim_series.select("series_id", F.lit(True).alias("is_known")), "series_id", "left")
+        .groupBy("batch_id")
+        .agg(F.sum("dates").alias("keys"), F.bool_or(F.isnull("is_known")).alias("has_unknown_code"))
     )
 
 
@@ -105,21 +125,19 @@ def batch_counts(staged: DataFrame, dim_series: DataFrame, facts: DataFrame) ->
     A new key is inserted by the loaded batch that writes it first; for every later one it is an update.
     """
     rows = usable_rows(staged).select("batch_id", *OBSERVATION_KEY, *WRITE_ORDER)
-    unknown = unknown_codes(rows, dim_series, "batch_id")
-    rejected = unknown.groupBy("batch_id").agg(F.sum("rows").alias("unknown_rows"))
+    batches = materialize(_batch_keys(rows, dim_series))
+    loaded = rows.join(batches.where("has_unknown_code"), "batch_id", "left_anti")
     inserts = (
-        first_write_wins(without_groups(rows, unknown, "batch_id"), OBSERVATION_KEY, WRITE_ORDER)
+        first_write_wins(loaded, OBSERVATION_KEY, WRITE_ORDER)
         .join(facts, OBSERVATION_KEY, "left_anti")
         .groupBy("batch_id")
         .agg(F.count("*").alias("new_keys"))
     )
-    status = (
-        F.when(F.col("given") == 0, "empty").when(F.col("unknown_rows") > 0, "rejected").otherwise("loaded")
-    )
+    status = F.when(F.col("given") == 0, "empty").when(F.col("has_unknown_code"), "rejected").otherwise("loaded")
     inserted = F.zeroifnull("new_keys")
     return (
-        _batch_sizes(staged)
-        .join(rejected, "batch_id", "left")
+        _batch_rows(staged)
+        .join(batches, "batch_id", "left")
         .join(inserts, "batch_id", "left")
         .select(
             "batch_id",

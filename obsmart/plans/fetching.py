@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.jobs import refresh
 from obsmart.operators import attempts, dimensions, endpoints, parsing, payloads, requests, revisions
+from obsmart.operators.skew import spread
 from obsmart.schemas import DIM_SERIES, ENTRIES, FACTS, PAYLOADS, REQUESTS
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import open_snapshot
@@ -15,12 +16,12 @@ _OBSERVATION_COLUMNS = ("payload_id", "line_no", "series_id", "date_id", "value"
 
 
 def _payloads_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, PAYLOADS, spread_by="payload_id")
+    return spread(read_table(spark, data_dir, PAYLOADS), "payload_id")
 
 
 def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed answer is accepted, or why not, with a preview of web pages."""
-    judged = payloads.with_outcome(_payloads_to_parse(spark, data_dir))
+    judged = payloads.attempt_log(read_table(spark, data_dir, PAYLOADS))
     return judged.select("payload_id", "request_id", "outcome", "preview")
 
 
@@ -53,16 +54,15 @@ def parse_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_valid_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's winning attempt, or its last error."""
-    return attempts.resolve_requests(_payloads_to_parse(spark, data_dir))
+    return attempts.resolve_requests(read_table(spark, data_dir, PAYLOADS))
 
 
 def fetch_observations(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The typed observations of each request's first accepted answer; failures are logged in ``log_dir``."""
-    landed = _payloads_to_parse(spark, data_dir)
     logs = open_snapshot(spark, log_dir or Scratch(spark).folder()).draft()
-    refresh.log_attempts(logs, landed)
+    answers = refresh.first_answers(logs, read_table(spark, data_dir, PAYLOADS))
     logs.commit()
-    return parsing.observations(attempts.winning_payloads(landed)).select("request_id", *_OBSERVATION_COLUMNS)
+    return parsing.observations(answers).select("request_id", *_OBSERVATION_COLUMNS)
 
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

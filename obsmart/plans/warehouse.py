@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from obsmart.jobs import dimensions, load, refresh, setup, validation
 from obsmart.operators.dimensions import flag_new
 from obsmart.plans import settings
-from obsmart.schemas import DIM_DATE, DIM_SERIES, ENTRIES, FACTS, STAGED, WATCHLIST
+from obsmart.schemas import DIM_DATE, DIM_SERIES, ENTRIES, STAGED, WATCHLIST
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Snapshot
-from obsmart.sources.tables import read_table
+from obsmart.sources.tables import read_delivery, read_table
+from obsmart.warehouse import read_facts
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Snapshot:
     """A warehouse in the scratch folder that starts from the folder's stored tables, without copying them."""
-    return setup.initialise(spark, Scratch(spark).folder(), data_dir, in_place=True)
+    return setup.branch(spark, data_dir, Scratch(spark).folder())
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -40,7 +41,7 @@ def apply_series_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after a whole refresh from the catalogue entries and the landed payloads."""
-    return _refreshed(spark, data_dir).read(FACTS.name)
+    return read_facts(_refreshed(spark, data_dir))
 
 
 def refresh_and_validate(spark: SparkSession, data_dir: str, as_of: date = settings.LOADED_AS_OF) -> DataFrame:
@@ -51,8 +52,8 @@ def refresh_and_validate(spark: SparkSession, data_dir: str, as_of: date = setti
 
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after the staged batches have been loaded."""
-    staged = read_table(spark, data_dir, STAGED)
-    return load.load_staged(trial_warehouse(spark, data_dir), staged).warehouse.read(FACTS.name)
+    staged = read_delivery(spark, data_dir, STAGED)
+    return read_facts(load.load_staged(trial_warehouse(spark, data_dir), staged).warehouse)
 
 
 def register_unknown_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    file_system, hadoop_path = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if any does."""
     file_system, hadoop_path = locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(hadoop_path)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

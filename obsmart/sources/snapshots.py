@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from obsmart.sources import files
 
 PARTITION = "part"
-MAX_PIECES = 32
+# Appended folders are merged in runs of this many, so that a long-lived table stays quick to list and to scan.
+MERGE_RUN = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,6 +37,7 @@ class StoredTable:
     schema: dict[str, Any]
     pieces: list[str] = field(default_factory=list)
     partitions: dict[str, str] = field(default_factory=dict)
+    appends: int = 0
 
 
 @dataclass
@@ -91,13 +93,18 @@ class Draft(Snapshot):
     ) -> DataFrame:
         """Add the rows to a table, and return them as written.
 
-        A table that has grown to ``MAX_PIECES`` folders is first rewritten as one, through ``condense``.
+        Every run of appends is rewritten as one folder, through ``condense``, and so is every run of such
+        folders. A row is thus rewritten only logarithmically often.
         """
-        if len(self.tables.setdefault(name, StoredTable(rows.schema.jsonValue())).pieces) >= MAX_PIECES:
-            earlier = self.read(name)
-            self.replace(name, condense(earlier) if condense else earlier)
+        table = self.tables.setdefault(name, StoredTable(rows.schema.jsonValue()))
         folder = self._write(name, rows)
-        self.tables[name].pieces.append(folder)
+        table.pieces.append(folder)
+        table.appends += 1
+        runs = table.appends
+        while runs % MERGE_RUN == 0:
+            run = read_folders(self.spark, table.pieces[-MERGE_RUN:], rows.schema)
+            table.pieces[-MERGE_RUN:] = [self._write(name, condense(run) if condense else run)]
+            runs //= MERGE_RUN
         return read_folders(self.spark, [folder], rows.schema)
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
@@ -159,3 +166,23 @@ def open_snapshot(spark: SparkSession, location: str, version: int | None = None
     else:
         path = _version_file(location, version)
     return _from_json(spark, location, files.read_text(spark, path)) if path else Snapshot(spark, location)
+
+
+def unused_folders(newest: Snapshot, keep_versions: int) -> list[str]:
+    """The data folders that none of the last few versions reads, for the operator to archive or remove.
+
+    Folders of a version that is not published yet may belong to a running job, and are not listed.
+    """
+    spark, location = newest.spark, newest.location
+    used = set()
+    for version in range(max(1, newest.version - max(keep_versions, 1) + 1), newest.version + 1):
+        kept = open_snapshot(spark, location, version)
+        used.update(folder for name in kept.tables for folder in kept.folders(name))
+    partly_used = {folder.rpartition("/")[0] for folder in used}
+    candidates = []
+    for folder in files.matches(spark, f"{location}/data/*/v*-*"):
+        if folder in partly_used:
+            candidates += files.matches(spark, f"{folder}/{PARTITION}=*")
+        elif int(folder.rpartition("/v")[2].partition("-")[0]) <= newest.version:
+            candidates.append(folder)
+    return [folder for folder in candidates if folder not in used]

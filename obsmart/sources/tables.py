@@ -1,32 +1,30 @@
-"""Tables of a data folder, always read with their declared schema."""
+"""Tables of a data folder, always read with their declared schema.
+
+A data folder is a warehouse, or holds each table as a Parquet file or folder named ``<table>.parquet``, or both.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsmart.schemas import Table
-from obsmart.sources.snapshots import open_snapshot, read_folders
+from obsmart.schemas import FACTS, Table
+from obsmart.sources.snapshots import open_snapshot
+from obsmart.warehouse import read_facts
 
+MAX_INCREMENT_BYTES = 256 * 2**30
 
-def table_folders(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
-    """Where a table lies: in the version published in the folder, or else in ``<name>.parquet``."""
-    snapshot = open_snapshot(spark, data_dir)
-    if table.name in snapshot.tables:
-        return snapshot.folders(table.name)
-    return [f"{data_dir}/{table.name}.parquet"]
 
+def plain_path(data_dir: str, table: Table) -> str:
+    """Where a table lies if no warehouse in the folder has it."""
+    return f"{data_dir}/{table.name}.parquet"
 
-def read_table(spark: SparkSession, data_dir: str, table: Table, spread_by: str | None = None) -> DataFrame:
-    """Scan a table.
 
-    For work that is heavy per row, name a column to ``spread_by``: a table with fewer file splits than the
-    cluster has cores is then dealt out over all of them. Larger tables are never shuffled here.
-    """
-    rows = read_folders(spark, table_folders(spark, data_dir, table), table.schema)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, spread_by)
-    return rows
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Scan a table."""
+    warehouse = open_snapshot(spark, data_dir)
+    if table.name not in warehouse.tables:
+        return spark.read.schema(table.schema).parquet(plain_path(data_dir, table))
+    return read_facts(warehouse) if table is FACTS else warehouse.read(table.name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -34,7 +32,13 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, inbox: str, table: Table, max_bytes: int = 256 * 2**30) -> DataFrame:
+def read_delivery(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
+    """Scan input for a loader. A column that the files lack is left out, not read as null, so that it is noticed."""
+    delivered = spark.read.parquet(plain_path(input_dir, table)).columns
+    return read_table(spark, input_dir, table).select([name for name in table.columns if name in delivered])
+
+
+def stream_table(spark: SparkSession, inbox: str, table: Table, max_bytes: int = MAX_INCREMENT_BYTES) -> DataFrame:
     """The Parquet files that land anywhere below a folder, at most ``max_bytes`` of them per increment."""
     reader = spark.readStream.schema(table.schema)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(inbox)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from obsmart.operators.staging import usable_rows
+from obsmart.operators.staging import rounded, usable_rows
 from obsmart.schemas import OBSERVATION_KEY
+from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, open_snapshot
 from obsmart.streaming.increments import publish_increments, seed
 
@@ -32,8 +33,12 @@ def follow_new_values(staged: DataFrame, facts: DataFrame, location: str, every:
     """
 
     def stage(draft: Draft, values: DataFrame) -> None:
-        news = _not_stored(values.distinct(), facts)
-        draft.log(FEED, news.join(draft.read(FEED), _FEED_KEY, "left_anti"))
+        with Scratch(draft.spark) as scratch:
+            # Facts and feed are far larger than an increment, so they are cut down to its series before any shuffle.
+            codes = scratch.table(values.select("series_id").distinct())
+            stored, sent = (rows.join(codes, "series_id", "left_semi") for rows in (facts, draft.read(FEED)))
+            news = _not_stored(rounded(values).distinct(), stored)
+            draft.log(FEED, scratch.table(news).join(sent, _FEED_KEY, "left_anti"))
 
     seed(staged.sparkSession, location, FEED, _FEED_COLUMNS)
     return publish_increments(usable_rows(staged).select(_FEED_KEY), location, FEED, stage, every)

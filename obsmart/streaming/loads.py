@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from obsmart.jobs.refresh import stage_payloads
-from obsmart.operators.attempts import attempt_log
+from obsmart.jobs.refresh import loadable_rows, log_attempts
+from obsmart.operators.skew import spread
 from obsmart.operators.staging import usable_rows
 from obsmart.schemas import DIM_SERIES
+from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot
 from obsmart.streaming.increments import publish_increments
-from obsmart.warehouse import upsert_observations
+from obsmart.warehouse import append_observations
 
 QUARANTINED_ROWS = "quarantined_rows"
 
 
 def _stage_payloads(draft: Draft, payloads: DataFrame) -> None:
-    draft.log("fetch_attempts", attempt_log(payloads))
-    stage_payloads(draft, payloads, late_rows_lose=True)
+    log_attempts(draft, payloads)
+    with Scratch(draft.spark) as scratch:
+        append_observations(draft, loadable_rows(draft, scratch, spread(payloads, "payload_id")), "payload_id")
 
 
 def follow_payloads(warehouse: Snapshot, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -36,7 +38,7 @@ def _stage_rows(draft: Draft, rows: DataFrame) -> None:
     if QUARANTINED_ROWS in draft.tables:
         unknown = unknown.join(draft.read(QUARANTINED_ROWS), "row_id", "left_anti")
     draft.log(QUARANTINED_ROWS, unknown.select(rows.columns))
-    upsert_observations(draft, rows.join(dim_series, "series_id", "left_semi"), "row_id", late_rows_lose=True)
+    append_observations(draft, rows.join(dim_series, "series_id", "left_semi"), "row_id")
 
 
 def follow_staged(warehouse: Snapshot, staged: DataFrame, every: str | None = None) -> StreamingQuery:

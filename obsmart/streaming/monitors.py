@@ -55,11 +55,13 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _match_answers(draft: Draft, events: DataFrame, deadline: timedelta) -> None:
+def _match_answers(draft: Draft, scratch: Scratch, increment: DataFrame, deadline: timedelta) -> None:
+    events = scratch.table(increment)
     waiting = draft.read(EARLY_ANSWERS)
     answers = waiting.union(events.where(F.isnotnull("received_at")).select(waiting.columns))
     new_requests = events.where(F.isnotnull("requested_at")).select("request_id", "requested_at")
-    requests = new_requests.union(draft.read(REQUEST_TALLIES).select(new_requests.columns).dropna())
+    all_requests = new_requests.union(draft.read(REQUEST_TALLIES).select(new_requests.columns).dropna())
+    requests = scratch.table(all_requests.join(answers.select("request_id").distinct(), "request_id", "left_semi"))
     received_at, requested_at = F.col("received_at"), F.col("requested_at")
     in_time = (
         answers.join(requests, "request_id")
@@ -91,7 +93,7 @@ def follow_deadlines(
 
     def stage(draft: Draft, increment: DataFrame) -> None:
         with Scratch(draft.spark) as scratch:
-            _match_answers(draft, scratch.table(increment), deadline)
+            _match_answers(draft, scratch, increment, deadline)
 
     seed(requests.sparkSession, location, REQUEST_TALLIES, _TALLY_COLUMNS)
     seed(requests.sparkSession, location, EARLY_ANSWERS, _ANSWER_COLUMNS)

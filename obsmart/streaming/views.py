@@ -7,18 +7,17 @@ often the stream condenses them into one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsmart.operators import views
 from obsmart.operators.freshness import MAX_AGE_DAYS, status_of
 from obsmart.operators.merge import last_write_wins
-from obsmart.operators.staging import WRITE_ORDER, usable_rows
-from obsmart.schemas import OBSERVATION_KEY
+from obsmart.operators.staging import WRITE_ORDER, rounded, usable_rows
+from obsmart.schemas import OBSERVATION_KEY, STAGED
 from obsmart.sources.snapshots import Draft, open_snapshot
 from obsmart.streaming.increments import publish_increments, seed
 
@@ -26,35 +25,31 @@ NEWEST_ROWS = "newest_rows"
 SERIES_REACH = "series_reach"
 
 
-def _follow_summary(
-    stream: DataFrame,
-    stored: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    location: str,
-    name: str,
-    every: str | None,
-) -> StreamingQuery:
-    def stage(draft: Draft, increment: DataFrame) -> None:
-        draft.append(name, summarise(increment), condense=summarise)
-
-    seed(stream.sparkSession, location, name, summarise(stored))
-    return publish_increments(stream, location, name, stage, every)
-
-
 def _last_writes(writes: DataFrame) -> DataFrame:
     return last_write_wins(writes.select(*OBSERVATION_KEY, *WRITE_ORDER, "value"), OBSERVATION_KEY, WRITE_ORDER)
 
 
 def _newest_rows(writes: DataFrame) -> DataFrame:
-    """Dates are never removed, so a date that has left a series' newest two cannot matter again."""
-    return views.newest_two(_last_writes(writes)).drop("rn")
+    """Dates are never removed, so a date that has left a series' newest two cannot matter again.
+
+    That already holds within each task, which therefore sends on only the rows of its own two newest dates.
+    """
+    newest_first = Window.partitionBy("series_id", "task").orderBy(F.desc("date_id"))
+    ranked = writes.withColumn("task", F.spark_partition_id()).withColumn("rank", F.dense_rank().over(newest_first))
+    return rounded(views.newest_two(_last_writes(ranked.where("rank <= 2"))).drop("rn"))
 
 
 def follow_changes(staged: DataFrame, facts: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each series' latest value and change current while observations and revisions stream in."""
+
+    def stage(draft: Draft, writes: DataFrame) -> None:
+        draft.append(NEWEST_ROWS, _newest_rows(writes), condense=_newest_rows)
+
     # Stored rows have no place in the write order, so any streamed row replaces them.
-    stored = facts.withColumns({name: F.lit(None).cast(staged.schema[name].dataType) for name in WRITE_ORDER})
-    return _follow_summary(usable_rows(staged), stored, _newest_rows, location, NEWEST_ROWS, every)
+    unordered = [F.lit(None).cast(STAGED.schema[name].dataType).alias(name) for name in WRITE_ORDER]
+    stored = views.newest_two(facts).select(*OBSERVATION_KEY, *unordered, "value")
+    seed(staged.sparkSession, location, NEWEST_ROWS, stored)
+    return publish_increments(usable_rows(staged).select(stored.columns), location, NEWEST_ROWS, stage, every)
 
 
 def read_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -68,8 +63,13 @@ def _reach(rows: DataFrame) -> DataFrame:
 
 def follow_freshness(staged: DataFrame, facts: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep each series' last fetch time and newest date current while staged rows stream in."""
+
+    def stage(draft: Draft, rows: DataFrame) -> None:
+        draft.append(SERIES_REACH, _reach(rows), condense=_reach)
+
+    seed(staged.sparkSession, location, SERIES_REACH, _reach(facts))
     fetched = usable_rows(staged).select(*OBSERVATION_KEY, F.col("received_at").alias("fetched_at"))
-    return _follow_summary(fetched, facts, _reach, location, SERIES_REACH, every)
+    return publish_increments(fetched, location, SERIES_REACH, stage, every)
 
 
 def read_freshness(spark: SparkSession, location: str, as_of: date, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:

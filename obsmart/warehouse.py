@@ -1,4 +1,9 @@
-"""The star schema on disk, and the one upsert that every loader goes through."""
+"""The star schema on disk, and the two ways in which observations enter it.
+
+A batch job upserts: it rewrites the fact partitions that its rows fall into, so readers scan plain sorted Parquet.
+A stream cannot afford that for every increment. It appends to ``recent_observations``, which ``read_facts`` lays
+over the settled rows, and which is merged into them once it has grown as large as they are.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +14,16 @@ from pyspark.sql import functions as F
 
 from obsmart.operators.dimensions import with_new_dates
 from obsmart.operators.merge import last_write_wins
-from obsmart.schemas import DIM_DATE, FACTS, OBSERVATION_KEY, STAR_SCHEMA
+from obsmart.operators.staging import rounded
+from obsmart.schemas import DIM_DATE, FACTS, OBSERVATION_KEY, RECENT, STAR_SCHEMA
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import PARTITION, Draft, Snapshot, open_snapshot
 
 ROWS_PER_PARTITION = 50_000_000
 MAX_BUCKETS = 1024
 TYPICAL_YEARS = 32
-# Fact files also hold this column, which readers of the table do not see. A stream fills it so that a row
-# arriving late cannot replace one that was received after it.
-_WRITE_ORDER_TYPE = "struct<received_at: timestamp, delivery_id: bigint, line_no: int>"
+# Up to this many recent rows, readers broadcast an 8-byte hash of each key instead of shuffling the facts.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -42,10 +47,9 @@ class Layout:
         return cls(years=10 if wanted <= 1 else 1, buckets=buckets)
 
     def partition(self) -> Column:
-        """The label of a row's partition, such as ``2020-0007``."""
+        """The number of a row's partition: 20200007 is bucket 7 of the span that starts in 2020."""
         first_year = F.floor(F.year("date_id") / self.years) * self.years
-        bucket = F.pmod(F.xxhash64("series_id"), self.buckets)
-        return F.concat_ws("-", first_year, F.lpad(bucket.cast("string"), 4, "0"))
+        return (first_year * 10_000 + F.pmod(F.xxhash64("series_id"), self.buckets)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -65,72 +69,119 @@ def open_warehouse(spark: SparkSession, location: str, version: int | None = Non
     return snapshot
 
 
-def _in_file_order(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Ranges give evenly sized files whatever the skew, each with a narrow span of codes for readers to skip."""
-    return rows.withColumn(PARTITION, layout.partition()).repartitionByRange(PARTITION, *OBSERVATION_KEY)
-
-
-def _write_partitions(draft: Draft, rows: DataFrame, layout: Layout) -> None:
-    draft.replace_partitions(FACTS.name, rows.sortWithinPartitions(PARTITION, *OBSERVATION_KEY))
-    draft.marks["layout"] = asdict(layout)
+def read_facts(warehouse: Snapshot) -> DataFrame:
+    """The fact table, including what streams have appended since it was last settled."""
+    recent_rows = warehouse.marks.get("recent_rows", 0)
+    if not recent_rows:
+        return warehouse.read(FACTS.name)
+    settled, recent = warehouse.read(FACTS.name, schema=RECENT.schema), warehouse.read(RECENT.name)
+    if recent_rows > MAX_BROADCAST_KEYS:
+        return _last_streamed(settled.unionByName(recent)).select(FACTS.columns)
+    key_hash = F.xxhash64(*OBSERVATION_KEY)
+    written = F.broadcast(recent.select(key_hash.alias("written_hash")))
+    contested = settled.join(written, key_hash == F.col("written_hash"), "left_semi")
+    untouched = settled.join(written, key_hash == F.col("written_hash"), "left_anti")
+    return untouched.unionByName(_last_streamed(contested.unionByName(recent))).select(FACTS.columns)
 
 
 def replace_facts(draft: Draft, facts: DataFrame) -> None:
-    """Make these rows the whole fact table of a draft."""
+    """Make these rows the whole fact table of a new warehouse."""
     draft.marks["fact_rows"] = facts.count()
     layout = Layout.for_size(draft.marks["fact_rows"])
     draft.attach(FACTS.name, FACTS.schema)
     _write_partitions(draft, _in_file_order(facts, layout), layout)
 
 
-def upsert_observations(
-    draft: Draft, writes: DataFrame, delivery_id: str, late_rows_lose: bool = False
-) -> UpsertCounts:
-    """Write observations into a draft's fact table, and their missing dates into its date dimension.
+def upsert_observations(draft: Draft, writes: DataFrame, delivery_id: str) -> UpsertCounts:
+    """Write a batch of observations into a draft's facts, and their missing dates into its date dimension.
 
     ``writes`` has the four observation fields, ``received_at``, the id column named by ``delivery_id`` and
-    possibly ``line_no``. Of several writes to a key the last in that order wins. It sets ``value`` and
-    ``release_date``, and moves ``fetched_at`` to its ``received_at`` even if nothing else changes.
+    possibly ``line_no``. Of several writes to a key the last in that order wins, and it always replaces the
+    stored row. It sets ``value`` and ``release_date``, and moves ``fetched_at`` to its ``received_at`` even if
+    nothing else changes.
+    """
+    settle(draft)
+    with Scratch(draft.spark) as scratch:
+        winners = scratch.table(_winners(writes, delivery_id).drop("write_order"))
+        given, keys = winners.agg(F.sum("writes"), F.count("*")).first()
+        if not keys:
+            return UpsertCounts()
+        _add_dates(draft, winners)
+        inserted = _merge(draft, winners.drop("writes"), keys, precedence="is_incoming")
+    return UpsertCounts(given, inserted, keys - inserted)
+
 
-    A stored row is always replaced, except that with ``late_rows_lose`` a row written the same way stays if
-    it comes later in the order. That makes a stream's outcome independent of how rows fall into increments.
+def append_observations(draft: Draft, writes: DataFrame, delivery_id: str) -> None:
+    """Like ``upsert_observations`` for an increment of a stream, at a cost in proportion to the increment.
+
+    A streamed row replaces one from a batch, but another streamed row only if it comes later in the order. That
+    makes the outcome independent of how rows fall into increments.
     """
+    winners = _winners(writes, delivery_id).select(RECENT.columns)
+    _add_dates(draft, draft.append(RECENT.name, winners, condense=_last_streamed))
+    draft.marks["recent_rows"] = draft.read(RECENT.name).count()
+    if draft.marks["recent_rows"] > _settled_rows(draft):
+        settle(draft)
+
+
+def settle(draft: Draft) -> None:
+    """Merge what streams have appended into the fact partitions. No reader sees a difference but in speed."""
+    if recent_rows := draft.marks.pop("recent_rows", 0):
+        _merge(draft, draft.read(RECENT.name), recent_rows, precedence="write_order")
+        draft.attach(RECENT.name, RECENT.schema)
+
+
+def _winners(writes: DataFrame, delivery_id: str) -> DataFrame:
     line_no = F.col("line_no") if "line_no" in writes.columns else F.lit(0)
-    order = F.struct("received_at", delivery_id, line_no).cast(_WRITE_ORDER_TYPE).alias("write_order")
-    ordered = writes.select(*OBSERVATION_KEY, order, "value", "release_date")
-    newest = last_write_wins(ordered, OBSERVATION_KEY, ["write_order"], writes=F.count("*")).withColumns(
-        {
-            "fetched_at": F.col("write_order.received_at"),
-            "write_order": F.when(F.lit(late_rows_lose), F.col("write_order")),
-        }
-    )
-    with Scratch(draft.spark) as scratch:
-        return _merge_winners(draft, scratch.table(newest), late_rows_lose)
+    order = F.struct("received_at", delivery_id, line_no).cast(RECENT.schema["write_order"].dataType)
+    ordered = writes.select(*OBSERVATION_KEY, order.alias("write_order"), "value", "release_date")
+    newest = last_write_wins(ordered, OBSERVATION_KEY, ["write_order"], writes=F.count("*"))
+    return rounded(newest).withColumn("fetched_at", F.col("write_order.received_at"))
+
+
+def _last_streamed(rows: DataFrame) -> DataFrame:
+    return last_write_wins(rows, OBSERVATION_KEY, ["write_order"])
+
+
+def _add_dates(draft: Draft, rows: DataFrame) -> None:
+    draft.replace(DIM_DATE.name, with_new_dates(draft.read(DIM_DATE.name), rows))
 
 
-def _merge_winners(draft: Draft, winners: DataFrame, late_rows_lose: bool) -> UpsertCounts:
-    stored_rows = draft.marks.get("fact_rows") or draft.read(FACTS.name).count()
-    layout = Layout.for_size(stored_rows)
-    given, keys, touched = winners.agg(F.sum("writes"), F.count("*"), F.collect_set(layout.partition())).first()
-    if not keys:
-        return UpsertCounts()
+def _settled_rows(draft: Draft) -> int:
+    if "fact_rows" not in draft.marks:
+        draft.marks["fact_rows"] = draft.read(FACTS.name).count()
+    return draft.marks["fact_rows"]
 
-    incoming = winners.drop("writes")
-    is_laid_out = draft.marks.get("layout") == asdict(layout)
-    stored = draft.read(FACTS.name, touched if is_laid_out else None, incoming.schema)
-    both = stored.withColumn("is_incoming", F.lit(False)).union(incoming.withColumn("is_incoming", F.lit(True)))
-    # A key has at most two rows here, and the shuffle that lays out the files also brings them together.
+
+def _merge(draft: Draft, incoming: DataFrame, incoming_rows: int, precedence: str) -> int:
+    """Rewrite the partitions that the incoming rows fall into, and return the number of new keys.
+
+    A table that has outgrown its layout, or has none yet, is rewritten whole in a finer one.
+    """
+    layout = Layout.for_size(_settled_rows(draft) + incoming_rows)
+    current = draft.marks.get("layout")
+    touched = None
+    if current and current["years"] <= layout.years and current["buckets"] >= layout.buckets:
+        layout = Layout(**current)
+        touched = [str(number) for (number,) in incoming.select(layout.partition()).distinct().collect()]
+    stored = draft.read(FACTS.name, touched, RECENT.schema).withColumn("is_incoming", F.lit(False))
+    both = stored.unionByName(incoming.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
+    # Repeats were reduced beforehand, so the shuffle that lays out the files can also bring each key together.
     merged = last_write_wins(
-        _in_file_order(both, layout),
-        [PARTITION, *OBSERVATION_KEY],
-        ["write_order" if late_rows_lose else "is_incoming"],
-        is_new=F.min("is_incoming"),
+        _in_file_order(both, layout), [PARTITION, *OBSERVATION_KEY], [precedence], is_new=F.min("is_incoming")
     )
     tally = Observation()
     counted = merged.observe(tally, F.count_if("is_new").alias("inserted"))
-    _write_partitions(draft, counted.select(*FACTS.columns, "write_order", PARTITION), layout)
-    draft.replace(DIM_DATE.name, with_new_dates(draft.read(DIM_DATE.name), incoming))
+    _write_partitions(draft, counted.select(*RECENT.columns, PARTITION), layout)
+    draft.marks["fact_rows"] += tally.get["inserted"]
+    return tally.get["inserted"]
 
-    inserted = tally.get["inserted"]
-    draft.marks["fact_rows"] = stored_rows + inserted
-    return UpsertCounts(given, inserted, keys - inserted)
+
+def _in_file_order(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Ranges give evenly sized files whatever the skew, each with a narrow span of codes for readers to skip."""
+    return rows.withColumn(PARTITION, layout.partition()).repartitionByRange(PARTITION, *OBSERVATION_KEY)
+
+
+def _write_partitions(draft: Draft, rows: DataFrame, layout: Layout) -> None:
+    draft.replace_partitions(FACTS.name, rows.sortWithinPartitions(PARTITION, *OBSERVATION_KEY))
+    draft.marks["layout"] = asdict(layout)
