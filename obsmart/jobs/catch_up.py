@@ -45,7 +45,7 @@ def pending_months(warehouse: Snapshot, payloads: DataFrame) -> list[date]:
     return list(dropwhile(lambda start: finished.get(start) == landed[start], sorted(landed)))
 
 
-def stage_month(warehouse: Snapshot, entries: DataFrame, payloads: DataFrame, month: date) -> Draft:
+def stage_month(warehouse: Snapshot, entries: DataFrame | None, payloads: DataFrame, month: date) -> Draft:
     """Write the refresh of one month's payloads and its line in ``refresh_runs``, without publishing them."""
     start = datetime(month.year, month.month, 1, tzinfo=UTC)
     end = (start + timedelta(days=31)).replace(day=1)
@@ -65,7 +65,7 @@ def stage_month(warehouse: Snapshot, entries: DataFrame, payloads: DataFrame, mo
     return draft
 
 
-def catch_up(warehouse: Snapshot, entries: DataFrame, payloads: DataFrame) -> Snapshot:
+def catch_up(warehouse: Snapshot, entries: DataFrame | None, payloads: DataFrame) -> Snapshot:
     """Refresh once per pending month, each run starting from what the one before published."""
     for month in pending_months(warehouse, payloads):
         warehouse = stage_month(warehouse, entries, payloads, month).commit()

@@ -16,9 +16,10 @@ from obsmart.operators.payloads import attempt_log
 from obsmart.operators.skew import spread, without_groups
 from obsmart.operators.staging import unknown_codes
 from obsmart.schemas import DIM_SERIES, ENTRIES, PAYLOADS, require_columns
+from obsmart.sources import files
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
-from obsmart.sources.tables import read_delivery
+from obsmart.sources.tables import plain_path, read_delivery
 from obsmart.warehouse import UpsertCounts, open_warehouse, upsert_observations
 
 logger = logging.getLogger(__name__)
@@ -83,11 +84,17 @@ def refresh(
     return RefreshResult(refreshed, counts, latest)
 
 
+def read_input(spark: SparkSession, input_dir: str) -> tuple[DataFrame | None, DataFrame]:
+    """The catalogue entries of an input folder, if it has any, and its fetch log."""
+    has_entries = files.matches(spark, plain_path(input_dir, ENTRIES))
+    return read_delivery(spark, input_dir, ENTRIES) if has_entries else None, read_delivery(spark, input_dir, PAYLOADS)
+
+
 def run_refresh(
     spark: SparkSession, input_dir: str, warehouse_dir: str, series_id: str | None = None
 ) -> RefreshResult:
     """Refresh the warehouse at one location from the catalogue entries and the fetch log at another."""
-    entries, payloads = read_delivery(spark, input_dir, ENTRIES), read_delivery(spark, input_dir, PAYLOADS)
+    entries, payloads = read_input(spark, input_dir)
     return refresh(open_warehouse(spark, warehouse_dir), entries, payloads, series_id)
 
 

@@ -56,3 +56,16 @@ def export_yearly(warehouse: Snapshot, export_dir: str) -> Snapshot:
     """Write the by-year table, with a column per month. It takes the place of the previous export."""
     wide = yearly_wide(warehouse.read(DIM_SERIES.name), read_facts(warehouse))
     return open_snapshot(warehouse.spark, export_dir).publish(YEARLY_EXPORT, wide)
+
+
+def register_export(export: Snapshot, database: str) -> None:
+    """Point a lasting view in a catalog database at each exported table, for dashboards that speak SQL."""
+    export.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name in export.tables:
+        (folder,) = export.folders(name)
+        view = f"{_quoted(database)}.{_quoted(name)}"
+        export.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

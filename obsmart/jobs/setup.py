@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.schemas import FACTS, STAR_SCHEMA, Table
-from obsmart.sources import files
+from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
 from obsmart.sources.tables import plain_path, read_table
 from obsmart.warehouse import read_facts, replace_facts, settle
@@ -34,13 +34,13 @@ def initialise(spark: SparkSession, warehouse_dir: str, stored_dir: str | None =
     return draft.commit()
 
 
-def branch(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Snapshot:
-    """A new warehouse that starts from the tables of a data folder without copying them, to try a job out on.
+def trial_warehouse(spark: SparkSession, data_dir: str) -> Snapshot:
+    """A scratch warehouse that starts from the tables of a data folder without copying them, to try a job out on.
 
     It reads the folder's files, and never changes them, until a job first writes a table.
     """
     origin = open_snapshot(spark, data_dir)
-    draft = Draft(spark, files.absolute(spark, warehouse_dir), 1, origin.tables, origin.marks)
+    draft = Draft(spark, Scratch(spark).folder(), 1, origin.tables, origin.marks)
     for table in STAR_SCHEMA:
         if table.name not in draft.tables:
             draft.attach(table.name, table.schema, [plain_path(data_dir, table)])

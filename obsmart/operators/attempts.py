@@ -67,3 +67,12 @@ def resolve_requests(payloads: DataFrame, attempts_per_task: int = ATTEMPTS_PER_
             F.count_if(tried > winner).alias("ignored"),
         )
     )
+
+
+def retry_yield(payloads: DataFrame) -> DataFrame:
+    """Per endpoint and attempt number: the attempts made, those accepted, and the requests that it decided."""
+    log = materialize(attempt_log(payloads).select("request_id", *TRY_ORDER, "outcome"))
+    step = ["endpoint_rank", "attempt"]
+    made = log.groupBy(step).agg(F.count("*").alias("attempts"), F.count_if(_is_accepted()).alias("accepted"))
+    won = winning_attempts(log).groupBy(step).agg(F.count("*").alias("requests_won"))
+    return made.join(won, step, "left").fillna({"requests_won": 0})

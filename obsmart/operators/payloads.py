@@ -76,6 +76,17 @@ def with_table(payloads: DataFrame, text: Column) -> DataFrame:
     )
 
 
+def with_assumed_header(payloads: DataFrame) -> DataFrame:
+    """For a source that sends bare records: put the usual header before each body that does not name its columns.
+
+    Otherwise the first record of such a body is taken for a header with other names, and is lost.
+    """
+    body = F.col("body")
+    is_bare = blocked_by().isNull() & ~body.rlike(rf"\A{_lines_before(_HEADER_RULES['names'])}")
+    headed = F.concat(F.lit(",".join(COLUMN_NAMES) + "\n"), body)
+    return payloads.withColumn("body", F.when(is_bare, headed).otherwise(body))
+
+
 def table_slices(payloads: DataFrame) -> DataFrame:
     """For every payload: how and where its header was found, and the table without notes or blank lines."""
     header = F.col("header")

@@ -1,4 +1,4 @@
-"""What requests asked for, compared with what came back and with what is stored."""
+"""Planning requests, and comparing what they asked for with what came back and with what is stored."""
 
 from __future__ import annotations
 
@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from obsmart.functions.dates import REQUEST_FORMAT, parse_date
 from obsmart.functions.text import strip_to_null
 from obsmart.operators.attempts import request_summaries, winning_attempts
+from obsmart.operators.freshness import watched_codes
 from obsmart.operators.parsing import observations, storable_observations
 from obsmart.operators.payloads import attempt_log
-from obsmart.operators.skew import salted_join
+from obsmart.operators.skew import cut_into_slices, salted_join, with_neighbours
+from obsmart.sources.scratch import materialize
 
 # A request without a start asks for everything since this day; one that ends 'now' has no upper bound.
 HISTORY_START = date(1990, 1, 1)
 OPEN_END = "now"
 REQUESTS_PER_TASK = 2_000
+CODES_PER_REQUEST = 50
+# Publishers revise recent figures, so a request reaches this many whole years back before the newest stored one.
+REFETCH_YEARS = 2
 
 
 def _asked_code() -> Column:
@@ -26,6 +31,38 @@ def _asked_code() -> Column:
     return F.explode(F.array_distinct(F.array_compact(codes))).alias("series_id")
 
 
+def plan_requests(
+    watchlist: DataFrame,
+    facts: DataFrame,
+    first_id: int = 1,
+    refetch_years: int = REFETCH_YEARS,
+    codes_per_request: int = CODES_PER_REQUEST,
+) -> DataFrame:
+    """The requests that bring the watched series up to date, numbered from ``first_id``.
+
+    A series without data is asked for whole, any other only for its recent years. Series that need about the
+    same stretch share a request, which starts at the earliest day that any of them needs.
+    """
+    first_year = F.year(F.max("date_id")) - refetch_years
+    reach = facts.groupBy("series_id").agg(F.make_date(first_year, F.lit(1), F.lit(1)).alias("first_day"))
+    wanted = materialize(
+        watched_codes(watchlist)
+        .join(reach, "series_id", "left")
+        .withColumns({"first_day": F.coalesce("first_day", F.lit(HISTORY_START)), "date_to": F.lit(OPEN_END)})
+    )
+    key, order = ["date_to"], ["first_day", "series_id"]
+    request_id = first_id + F.floor((F.col("position") - 1) / codes_per_request)
+    return (
+        with_neighbours(cut_into_slices(wanted, key, order), key, order, "series_id")
+        .groupBy(request_id.alias("request_id"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_list("series_id")), ",").alias("series_codes"),
+            F.date_format(F.min("first_day"), REQUEST_FORMAT).alias("date_from"),
+            F.min("date_to").alias("date_to"),
+        )
+    )
+
+
 def select_observations(
     facts: DataFrame, codes: Sequence[str], date_from: date = HISTORY_START, date_to: date | None = None
 ) -> DataFrame:

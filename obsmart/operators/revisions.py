@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.functions.dates import utc_day
+from obsmart.functions.numbers import relative_change
+from obsmart.operators.freshness import with_frequency_label
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.parsing import storable_observations
 from obsmart.operators.skew import HOT_GROUP_ROWS, cut_into_slices, with_neighbours
@@ -45,6 +47,42 @@ def vintages(staged: DataFrame, facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS
     )
 
 
+def revision_summary(dim_series: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per publisher and frequency: how many staged observations ended above or below their first known figure.
+
+    ``max_revision_pct`` is the greatest such move, as a fraction of the first figure.
+    """
+    write = F.struct(*WRITE_ORDER, "value")
+    first, final = F.col("first.value"), F.col("final.value")
+    per_series = (
+        _all_writes(staged, facts.where(F.isnotnull("value")))
+        .groupBy(OBSERVATION_KEY)
+        .agg(F.min(write).alias("first"), F.max(write).alias("final"))
+        .where(F.isnotnull("final.row_id"))
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("observations"),
+            F.count_if(final > first).alias("revised_up"),
+            F.count_if(final < first).alias("revised_down"),
+            F.max(F.abs(relative_change(final, first))).alias("max_revision_pct"),
+        )
+    )
+    counts = [F.sum(name).alias(name) for name in ("observations", "revised_up", "revised_down")]
+    described = per_series.join(with_frequency_label(dim_series), "series_id")
+    return described.groupBy("source", "frequency").agg(*counts, F.max("max_revision_pct").alias("max_revision_pct"))
+
+
+def changed_values(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The observations ``inserted`` or ``revised`` between two states of the facts, which never lose a key."""
+    old = before.select(*OBSERVATION_KEY, F.lit("revised").alias("change"), F.col("value").alias("old_value"))
+    return (
+        after.join(old, OBSERVATION_KEY, "left")
+        .where("change IS NULL OR value IS DISTINCT FROM old_value")
+        .fillna({"change": "inserted"})
+        .select(*old.columns, F.col("value").alias("new_value"))
+    )
+
+
 def latest_as_known(staged: DataFrame, facts: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Each series' size and latest value as they stood at 00:00 UTC on each of the cutoff days.
 

@@ -41,6 +41,26 @@ def change_history(facts: DataFrame) -> DataFrame:
     ).withColumns(change_columns("value", "prev_value"))
 
 
+def spells(dim_series: DataFrame, facts: DataFrame, unit: str = "percent") -> DataFrame:
+    """The stretches in which a series of this unit held one value, each with the ``step`` that began it."""
+    in_order = Window.partitionBy("series_id").orderBy("date_id")
+    return (
+        valued(facts)
+        .join(dim_series.where(F.col("unit") == unit), "series_id", "left_semi")
+        .withColumn("step", F.col("value") - F.lag("value").over(in_order))
+        .withColumn("spell", F.count_if(F.col("step") != 0).over(in_order))
+        .groupBy("series_id", "spell")
+        .agg(
+            F.min("date_id").alias("first_date"),
+            F.max("date_id").alias("last_date"),
+            F.count("*").alias("observations"),
+            F.min("value").alias("value"),
+            F.min_by("step", "date_id").alias("step"),
+        )
+        .drop("spell")
+    )
+
+
 def calendar_rollup(facts: DataFrame) -> DataFrame:
     """Count, mean, extremes and last value of each series per month, quarter, year and whole history."""
     starts = {grain: F.trunc("date_id", grain) for grain in CALENDAR_GRAINS}

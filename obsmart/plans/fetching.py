@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsmart.jobs import refresh
 from obsmart.operators import attempts, dimensions, endpoints, parsing, payloads, requests, revisions
 from obsmart.operators.skew import spread
-from obsmart.schemas import DIM_SERIES, ENTRIES, FACTS, PAYLOADS, REQUESTS
+from obsmart.schemas import DIM_SERIES, ENTRIES, FACTS, PAYLOADS, REQUESTS, WATCHLIST
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import open_snapshot
 from obsmart.sources.tables import read_table
@@ -19,6 +19,11 @@ def _payloads_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, PAYLOADS), "payload_id")
 
 
+def next_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would bring every watched series up to date without fetching all history again."""
+    return requests.plan_requests(read_table(spark, data_dir, WATCHLIST), read_table(spark, data_dir, FACTS))
+
+
 def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed answer is accepted, or why not, with a preview of web pages."""
     judged = payloads.attempt_log(read_table(spark, data_dir, PAYLOADS))
@@ -57,6 +62,11 @@ def first_valid_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.resolve_requests(read_table(spark, data_dir, PAYLOADS))
 
 
+def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each retry and each fallback endpoint rescued, to tune the number of attempts."""
+    return attempts.retry_yield(read_table(spark, data_dir, PAYLOADS))
+
+
 def fetch_observations(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """The typed observations of each request's first accepted answer; failures are logged in ``log_dir``."""
     logs = open_snapshot(spark, log_dir or Scratch(spark).folder()).draft()

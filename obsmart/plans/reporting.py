@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.jobs import reporting
+from obsmart.jobs.setup import trial_warehouse
 from obsmart.operators import requests, timeseries, views
 from obsmart.plans import settings
-from obsmart.plans.warehouse import trial_warehouse
 from obsmart.schemas import DIM_SERIES, FACTS, REQUESTS, WATCHLIST
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.tables import read_table, read_tables
@@ -57,6 +57,11 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.change_history(read_table(spark, data_dir, FACTS))
 
 
+def rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate's history as the stretches in which it stood still, with the step that began each."""
+    return timeseries.spells(*read_tables(spark, data_dir, DIM_SERIES, FACTS))
+
+
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series summed up by month, quarter, year and whole history."""
     return timeseries.calendar_rollup(read_table(spark, data_dir, FACTS))

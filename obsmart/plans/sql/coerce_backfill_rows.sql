@@ -10,9 +10,11 @@ WITH trimmed AS (
 )
 SELECT row_id,
        nullif(code, '') AS series_id,
-       TRY_CAST(if(regexp_full_match(observed, day_shape) AND observed >= '0001', observed[:10], NULL) AS DATE) AS date_id,
+       TRY_CAST(if(regexp_full_match(observed, day_shape) AND observed >= '0001', observed[:10], NULL) AS DATE)
+           AS date_id,
        TRY_CAST(if(regexp_full_match(number, number_shape), number, NULL) AS DECIMAL(18, 6)) AS value,
-       TRY_CAST(if(regexp_full_match(released, day_shape) AND released >= '0001', released[:10], NULL) AS DATE) AS release_date,
+       TRY_CAST(if(regexp_full_match(released, day_shape) AND released >= '0001', released[:10], NULL) AS DATE)
+           AS release_date,
        CASE WHEN series_id IS NULL THEN 'no_code'
             WHEN date_id IS NULL THEN 'bad_date'
             WHEN value IS NULL THEN 'bad_value'

@@ -11,7 +11,8 @@ WITH shaped AS (
            END AS shape,
            try_strptime(day_text, ['%d %b %Y', '%d/%m/%Y', '%d-%m-%Y', '%Y-%m-%d', '%d %B %Y'])::DATE AS own_date,
            if(year(own_date) >= 1, shape, NULL) AS own_format,
-           TRY_CAST(if(regexp_full_match(value_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), value_text, NULL) AS DOUBLE) AS number
+           regexp_full_match(value_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_number,
+           TRY_CAST(if(is_number, value_text, NULL) AS DOUBLE) AS number
     FROM payload_records
 ), formats AS (
     SELECT payload_id,

@@ -7,18 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.jobs import dimensions, load, refresh, setup, validation
+from obsmart.jobs.setup import trial_warehouse
 from obsmart.operators.dimensions import flag_new
 from obsmart.plans import settings
 from obsmart.schemas import DIM_DATE, DIM_SERIES, ENTRIES, STAGED, WATCHLIST
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Snapshot
 from obsmart.sources.tables import read_delivery, read_table
-from obsmart.warehouse import read_facts
-
-
-def trial_warehouse(spark: SparkSession, data_dir: str) -> Snapshot:
-    """A warehouse in the scratch folder that starts from the folder's stored tables, without copying them."""
-    return setup.branch(spark, data_dir, Scratch(spark).folder())
+from obsmart.warehouse import changes_between, open_warehouse, read_facts
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -50,6 +46,12 @@ def refresh_and_validate(spark: SparkSession, data_dir: str, as_of: date = setti
     return validation.validate_published(_refreshed(spark, data_dir), watchlist, as_of)
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that a refresh inserts or revises, from the versions before and after it."""
+    after = _refreshed(spark, data_dir)
+    return changes_between(open_warehouse(spark, after.location, after.version - 1), after)
+
+
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after the staged batches have been loaded."""
     staged = read_delivery(spark, data_dir, STAGED)

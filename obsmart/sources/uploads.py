@@ -1,26 +1,39 @@
-"""Uploaded history files: CSV with a header line, all observation fields read as text."""
+"""CSV files that people hand in: uploaded history, and catalogue entries."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from obsmart.schemas import BACKFILL, TEXT, require_columns
+from obsmart.schemas import BACKFILL, DIM_SERIES, ENTRIES, TEXT, Table, require_columns
 
 MALFORMED = "malformed_record"
-_DIALECT = {"header": True, "escape": '"', "multiLine": True}
+# All files of one read must have the same header: one that differs fails it instead of being taken by position.
+_DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+
+
+def _file_schema(spark: SparkSession, path: str, table: Table, required: Iterable[str]) -> StructType:
+    """The files' columns in their own order, typed as the table declares them. Other columns are text."""
+    header = spark.read.csv(path, **_DIALECT).columns
+    require_columns(header, required, f"the CSV input at {path}")
+    declared = {field.name: field.dataType for field in table.schema}
+    return StructType([StructField(name, declared.get(name, TEXT)) for name in header])
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the CSV files in a folder, with the columns of ``backfill_rows``.
+def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Uploaded history with the columns of ``backfill_rows``, found by name; the observation fields stay text.
 
-    Columns are found by name, in any order, and others are ignored. All files must have the same header: one
-    that differs fails the read instead of being taken by position. A record of the wrong width, or whose id
-    or arrival time cannot be read, has its raw text in ``malformed_record``.
+    A record of the wrong width, or whose id or arrival time cannot be read, has its raw text in
+    ``malformed_record``.
     """
-    header = spark.read.csv(folder, **_DIALECT).columns
-    require_columns(header, BACKFILL.columns, f"the upload in {folder}")
-    declared = {field.name: field.dataType for field in BACKFILL.schema}
-    schema = StructType([StructField(name, declared.get(name, TEXT)) for name in [*header, MALFORMED]])
-    rows = spark.read.csv(folder, schema, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED, **_DIALECT)
+    schema = _file_schema(spark, path, BACKFILL, BACKFILL.columns).add(MALFORMED, TEXT)
+    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED, **_DIALECT)
     return rows.select(*BACKFILL.columns, MALFORMED)
+
+
+def read_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Catalogue entries. The files may omit unit, frequency and notes; an id that is no number fails the read."""
+    schema = _file_schema(spark, path, ENTRIES, ENTRIES.required + DIM_SERIES.required)
+    return ENTRIES.conform(spark.read.csv(path, schema, mode="FAILFAST", **_DIALECT))

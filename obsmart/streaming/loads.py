@@ -23,13 +23,15 @@ def _stage_payloads(draft: Draft, payloads: DataFrame) -> None:
         append_observations(draft, loadable_rows(draft, scratch, spread(payloads, "payload_id")), "payload_id")
 
 
-def follow_payloads(warehouse: Snapshot, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Parse and upsert payloads as they land.
+def follow_payloads(
+    warehouse: Snapshot, payloads: DataFrame, every: str | None = None, name: str = "payloads"
+) -> StreamingQuery:
+    """Parse and upsert payloads as they land. Each source of payloads saves its progress under its own ``name``.
 
     A stream cannot know whether an earlier attempt is still to come, so every accepted payload counts, not
     only a request's first. Outcomes go to ``fetch_attempts``, unknown codes to ``rejected_payloads``.
     """
-    return publish_increments(payloads, warehouse.location, "payloads", _stage_payloads, every)
+    return publish_increments(payloads, warehouse.location, name, _stage_payloads, every)
 
 
 def _stage_rows(draft: Draft, rows: DataFrame) -> None:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from obsmart.operators.dimensions import with_new_dates
 from obsmart.operators.merge import last_write_wins
+from obsmart.operators.revisions import changed_values
 from obsmart.operators.staging import rounded
 from obsmart.schemas import DIM_DATE, FACTS, OBSERVATION_KEY, RECENT, STAR_SCHEMA
 from obsmart.sources.scratch import Scratch
-from obsmart.sources.snapshots import PARTITION, Draft, Snapshot, open_snapshot
+from obsmart.sources.snapshots import PARTITION, Draft, Snapshot, open_snapshot, read_folders
 
 ROWS_PER_PARTITION = 50_000_000
 MAX_BUCKETS = 1024
@@ -84,6 +85,14 @@ def read_facts(warehouse: Snapshot) -> DataFrame:
     return untouched.unionByName(_last_streamed(contested.unionByName(recent))).select(FACTS.columns)
 
 
+def changes_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
+    """The observations inserted or revised between two versions. Partitions that both share are not read."""
+    if earlier.marks.get("recent_rows") or later.marks.get("recent_rows"):
+        return changed_values(read_facts(earlier), read_facts(later))
+    old, new = set(earlier.folders(FACTS.name)), set(later.folders(FACTS.name))
+    return changed_values(*[read_folders(later.spark, sorted(own), FACTS.schema) for own in (old - new, new - old)])
+
+
 def replace_facts(draft: Draft, facts: DataFrame) -> None:
     """Make these rows the whole fact table of a new warehouse."""
     draft.marks["fact_rows"] = facts.count()
