@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.text import label
@@ -15,10 +15,16 @@ from obsmart.sources.scratch import Scratch, materialize
 MIN_HISTORY = 12
 
 
+def _draw(node: str, step: int) -> Column:
+    """A node's rank in a step. At first the nodes rank by themselves, which settles a star around its least at once."""
+    lot = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+    return F.struct(lot.alias("lot"), F.col(node).alias("node"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between a ``node`` and an ``other``: each linked ``node`` with a label of its ``component``.
 
-    In every step each node joins whichever of itself and its neighbours draws the lowest hash, and each such
+    In every step each node joins whichever of itself and its neighbours draws the lowest rank, and each such
     group becomes one node. With a fresh draw per step the graph shrinks by a constant share, so even a long
     chain takes only logarithmically many steps, each on less data than the last.
     """
@@ -28,10 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = scratch.table(links.where("node <> other").select(F.inline(F.array(forward, backward))))
         steps = []
         while not edges.isEmpty():
-            draws = [
-                F.struct(F.xxhash64(F.lit(len(steps)), end).alias("draw"), F.col(end).alias("node"))
-                for end in ("node", "other")
-            ]
+            draws = [_draw(end, len(steps)) for end in ("node", "other")]
             leaders = scratch.table(edges.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("leader")))
             contracted = edges.join(leaders, "node").join(leaders.toDF("other", "other_leader"), "other")
             between_groups = contracted.select("leader", "other_leader").toDF("node", "other")

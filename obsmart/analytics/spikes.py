@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from obsmart.operators.timeseries import valued
 from obsmart.schemas import VALUE
+from obsmart.sources.scratch import materialize
 
 
 def _suspects(values: DataFrame, deviations: int) -> DataFrame:
@@ -56,7 +57,7 @@ def spikes(facts: DataFrame, deviations: int = 4) -> DataFrame:
     values = valued(facts)
     units = (F.col("value") * 10**VALUE.scale).cast("bigint").alias("units")
     return (
-        values.join(_suspects(values, deviations), "series_id", "left_semi")
+        values.join(materialize(_suspects(values, deviations)), "series_id", "left_semi")
         .groupBy("series_id")
         .agg(F.sort_array(F.collect_list(F.struct(units, "date_id", "value"))).alias("history"))
         .withColumn("removals", removals("history.units"))

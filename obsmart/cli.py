@@ -42,8 +42,7 @@ def _download(spark: SparkSession, args: Namespace) -> None:
     """Ask the publisher for the watched series, and land its answers in the input folder."""
     publisher = download.Publisher(args.endpoint, args.attempts, args.pause, args.connections)
     if not args.resume:
-        facts = read_facts(open_warehouse(spark, args.warehouse))
-        download.record_requests(_watchlist(spark, args), facts, args.input, args.years)
+        download.record_requests(_watchlist(spark, args), _watched_facts(spark, args), args.input, args.years)
     unanswered = download.download(read_table(spark, args.input, REQUESTS), publisher, args.input)
     logger.info("%d requests have no usable answer", unanswered)
 
@@ -77,7 +76,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Fail unless every watched series has recent data."""
-    facts = read_table(spark, args.warehouse, FACTS)
+    facts = _watched_facts(spark, args)
     validation.require_ok(freshness.validate(_watchlist(spark, args), facts, args.as_of, args.max_age_days))
 
 
@@ -145,6 +144,12 @@ def _watchlist(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.input or args.warehouse, WATCHLIST)
 
 
+def _watched_facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Codes given by name become a filter, so that Parquet skips the other series."""
+    facts = read_table(spark, args.warehouse, FACTS)
+    return facts.where(facts["series_id"].isin(args.series)) if args.series else facts
+
+
 def _add_series_option(options: ArgumentParser) -> None:
     options.add_argument("--series", nargs="+", metavar="CODE", help="the watched series (default: the watchlist)")
 

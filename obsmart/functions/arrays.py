@@ -1,4 +1,4 @@
-"""Helpers for work inside higher-order functions, where Spark shares no common subexpressions."""
+"""Working inside higher-order functions, where Spark shares no common subexpressions."""
 
 from __future__ import annotations
 
@@ -7,16 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Step = Callable[[Column], Column]
 
-
-def first_result(array: Column, attempt: Step, result_type: str) -> Column:
-    """The first non-null ``attempt(element)``; the elements after it are not tried."""
-    nothing = F.lit(None).cast(result_type)
-    return F.aggregate(array, nothing, lambda found, element: F.coalesce(found, attempt(element)))
-
-
-def chain(value: Column, *steps: Step) -> Column:
+def chain(value: Column, *steps: Callable[[Column], Column]) -> Column:
     """Apply the steps in turn, evaluating each once however often the next one refers to its result."""
     boxed = F.array(value)
     for step in steps:

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from obsmart.functions.arrays import chain
 from obsmart.functions.text import squeeze
 
 USUAL_FORMAT = "d MMM yyyy"
-FALLBACK_FORMATS = ("d/M/yyyy", "d-M-yyyy", "yyyy-MM-dd", "d MMMM yyyy")
+PAYLOAD_FORMATS = (USUAL_FORMAT, "d/M/yyyy", "d-M-yyyy", "yyyy-MM-dd", "d MMMM yyyy")
 REQUEST_FORMAT = "dd/MMM/yyyy"
 
 _YEAR = r"(?!0000)\d{4}"
@@ -51,15 +52,14 @@ def parse_date(text: Column, date_format: str) -> Column:
 
 def parse_date_as(text: Column, date_format: Column) -> Column:
     """Like ``parse_date``, with the name of one of the payload formats given in a column."""
-    parsed = F.when(date_format == USUAL_FORMAT, parse_date(text, USUAL_FORMAT))
-    for name in FALLBACK_FORMATS:
-        parsed = parsed.when(date_format == name, parse_date(text, name))
-    return parsed
+    return F.coalesce(*[F.when(date_format == name, parse_date(text, name)) for name in PAYLOAD_FORMATS])
 
 
-def fallback_format(text: Column) -> Column:
-    """The name of the fallback format that the text fits, else null."""
-    return F.coalesce(*[F.when(parse_date(text, name).isNotNull(), name) for name in FALLBACK_FORMATS])
+def format_of(text: Column) -> Column:
+    """The name of the first payload format in which trimmed text names a day, else null."""
+    squeezed = squeeze(text)
+    by_shape = F.coalesce(*[F.when(_is_shaped(squeezed, _SHAPES[name]), name) for name in PAYLOAD_FORMATS])
+    return chain(by_shape, lambda name: F.when(F.try_to_timestamp(squeezed, name).isNotNull(), name))
 
 
 def parse_iso_day(text: Column) -> Column:

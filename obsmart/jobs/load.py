@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsmart.operators import staging
 from obsmart.operators.skew import without_groups
-from obsmart.operators.staging import OBSERVATION_FIELDS, coerce_text_rows, unknown_codes, usable_rows
-from obsmart.schemas import DIM_SERIES, STAGED, require_columns
+from obsmart.schemas import DIM_SERIES, OBSERVATION_FIELDS, STAGED, require_columns
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot
 from obsmart.sources.uploads import MALFORMED, read_uploads
@@ -43,25 +43,24 @@ def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
         return LoadResult(warehouse, UpsertCounts())
     require_columns(staged.columns, STAGED.columns, STAGED.name)
     draft = warehouse.draft()
-    rows = usable_rows(staged)
-    rejected = draft.log("rejected_batches", unknown_codes(rows, draft.read(DIM_SERIES.name), "batch_id"))
+    rows = staging.usable_rows(staged)
+    rejected = draft.log("rejected_batches", staging.unknown_codes(rows, draft.read(DIM_SERIES.name), "batch_id"))
     counts = upsert_observations(draft, without_groups(rows, rejected, "batch_id"), "row_id")
     return commit_load(draft, counts)
 
 
-def _judge_uploaded(uploaded: DataFrame, dim_series: DataFrame) -> DataFrame:
-    """The rows typed, with the ``reason`` and the text ``as_written`` of those that cannot load."""
-    typed = coerce_text_rows(uploaded.withColumn("as_written", F.struct(*OBSERVATION_FIELDS, MALFORMED)))
+def _typed_uploads(uploaded: DataFrame) -> DataFrame:
+    """The rows typed, with the ``reason`` and the text ``as_written`` of those that cannot be read."""
+    typed = staging.coerce_text_rows(uploaded.withColumn("as_written", F.struct(*OBSERVATION_FIELDS)))
     is_malformed = F.isnotnull(MALFORMED) | F.isnull("row_id") | F.isnull("received_at")
-    reason = F.coalesce(
-        F.when(is_malformed, MALFORMED), "drop_reason", F.when(F.isnull("is_known"), "unknown_series")
-    )
-    return (
-        typed.join(dim_series.select("series_id", F.lit(True).alias("is_known")), "series_id", "left")
-        .withColumn("reason", reason)
-        .withColumn("as_written", F.when(F.isnotnull("reason"), F.col("as_written")))
-        .drop(MALFORMED, "drop_reason", "is_known")
-    )
+    judged = typed.withColumn("reason", F.when(is_malformed, MALFORMED).otherwise(F.col("drop_reason")))
+    return judged.withColumn("as_written", F.when(F.isnotnull("reason"), F.col("as_written"))).drop("drop_reason")
+
+
+def _quarantined(unreadable: DataFrame, unknown: DataFrame) -> DataFrame:
+    as_text = F.struct(*[F.col(name).cast("string").alias(name) for name in OBSERVATION_FIELDS])
+    refused = unreadable.unionByName(unknown.withColumns({"reason": F.lit("unknown_series"), "as_written": as_text}))
+    return refused.select("upload_id", "row_id", "received_at", "reason", "as_written.*", MALFORMED).hint("rebalance")
 
 
 def load_uploads(warehouse: Snapshot, upload_dir: str) -> LoadResult:
@@ -69,8 +68,9 @@ def load_uploads(warehouse: Snapshot, upload_dir: str) -> LoadResult:
     uploaded = read_uploads(warehouse.spark, upload_dir)
     draft = warehouse.draft()
     with Scratch(warehouse.spark) as scratch:
-        rows = scratch.table(_judge_uploaded(uploaded, draft.read(DIM_SERIES.name)))
-        refused = rows.where(F.isnotnull("reason"))
-        draft.log("quarantined_uploads", refused.select("upload_id", "row_id", "reason", "as_written.*"))
-        counts = upsert_observations(draft, rows.where(F.isnull("reason")), "row_id")
+        rows = scratch.table(_typed_uploads(uploaded))
+        readable, unreadable = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
+        known, unknown = staging.split_by_catalogue(readable, draft.read(DIM_SERIES.name), scratch)
+        draft.log("quarantined_uploads", _quarantined(unreadable, unknown))
+        counts = upsert_observations(draft, known, "row_id")
     return commit_load(draft, counts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsmart.functions.bitmaps import ids_in_word, word_of
 from obsmart.operators.dimensions import PLACEHOLDER_NAME, faulty_entries
 from obsmart.operators.staging import rounded, usable_rows, with_trimmed_codes
 from obsmart.schemas import ENTRIES, OBSERVATION_KEY, STAGED
@@ -13,15 +14,14 @@ from obsmart.sources.scratch import materialize
 
 def orphans(staged: DataFrame, dim_series: DataFrame) -> DataFrame:
     """Per batch, the codes of usable rows that the catalogue lacks, with their rows and dates."""
+    row_id = F.col("row_id")
     return (
         usable_rows(staged)
+        .groupBy("batch_id", "series_id", word_of(row_id))
+        .agg(ids_in_word(row_id).alias("rows"), F.min("date_id").alias("first"), F.max("date_id").alias("last"))
         .join(dim_series, "series_id", "left_anti")
         .groupBy("batch_id", "series_id")
-        .agg(
-            F.count_distinct("row_id").alias("orphan_rows"),
-            F.min("date_id").alias("first_date"),
-            F.max("date_id").alias("last_date"),
-        )
+        .agg(F.sum("rows").alias("orphan_rows"), F.min("first").alias("first_date"), F.max("last").alias("last_date"))
     )
 
 

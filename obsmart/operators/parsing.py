@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.functions.arrays import Step, chain, first_result
-from obsmart.functions.dates import USUAL_FORMAT, fallback_format, may_hold_date, parse_date, parse_date_as
+from obsmart.functions.arrays import chain
+from obsmart.functions.dates import USUAL_FORMAT, format_of, may_hold_date, parse_date_as
 from obsmart.functions.delimited import split_fields, unquote
 from obsmart.functions.numbers import MISSING_MARKERS, fits_value, parse_number
 from obsmart.functions.text import clean_line, strip_to_null
@@ -34,18 +34,21 @@ def _column_places(header_fields: Column) -> Column:
 
 
 def _date_format() -> Column:
-    """The usual format if any record fits it, else the fallback of the first record that fits one."""
+    """The usual format if any record fits it, else that of the first record that fits any.
+
+    Only lines that can still change the answer are split, which in most payloads is just the first.
+    """
 
     def date_field(fields: Column) -> Column:
         return F.when(F.size(fields) <= F.col("width"), F.get(fields, F.col("places")[0]))
 
-    def of_date_text(test: Step) -> Step:
-        return lambda line: chain(clean_line(line), split_fields, date_field, unquote, strip_to_null, test)
+    def consider(found: Column, line: Column) -> Column:
+        can_matter = found.isNull() | ((found != USUAL_FORMAT) & may_hold_date(line, USUAL_FORMAT))
+        own = chain(clean_line(line), split_fields, date_field, unquote, strip_to_null, format_of)
+        better = chain(own, lambda name: F.when(found.isNull() | (name == USUAL_FORMAT), name))
+        return F.coalesce(F.when(can_matter, better), found)
 
-    has_usual_date = of_date_text(lambda text: parse_date(text, USUAL_FORMAT).isNotNull())
-    is_usual = F.exists("raw_lines", lambda line: may_hold_date(line, USUAL_FORMAT) & has_usual_date(line))
-    fallback = first_result(F.col("raw_lines"), of_date_text(fallback_format), "string")
-    return F.when(is_usual, USUAL_FORMAT).otherwise(fallback)
+    return F.aggregate("raw_lines", F.lit(None).cast("string"), consider)
 
 
 def _data_lines(payloads: DataFrame) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsmart.functions.bitmaps import ids_in_word, word_of
 from obsmart.functions.dates import parse_iso_day
 from obsmart.functions.numbers import fits_value, parse_value
 from obsmart.functions.text import strip_to_null
 from obsmart.operators.merge import first_write_wins, last_write_wins
-from obsmart.schemas import OBSERVATION_KEY, VALUE
-from obsmart.sources.scratch import materialize
+from obsmart.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY, VALUE
+from obsmart.sources.scratch import Scratch, materialize
 
 # The order in which staged and uploaded rows take effect, whatever order they are read in.
 WRITE_ORDER = ["received_at", "row_id"]
-OBSERVATION_FIELDS = ["series_id", "date_id", "value", "release_date"]
 
 
 def with_trimmed_codes(staged: DataFrame) -> DataFrame:
@@ -60,6 +60,16 @@ def unknown_codes(rows: DataFrame, dim_series: DataFrame, delivery: str) -> Data
     return pairs.join(dim_series, "series_id", "left_anti").select(delivery, "series_id", "rows")
 
 
+def split_by_catalogue(rows: DataFrame, dim_series: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows whose code the catalogue has, and the others.
+
+    Only distinct codes meet the catalogue. The rows are joined to the unknown ones, which Spark broadcasts while
+    they are few, however large the catalogue is.
+    """
+    unknown = scratch.table(rows.select("series_id").distinct().join(dim_series, "series_id", "left_anti"))
+    return rows.join(unknown, "series_id", "left_anti"), rows.join(unknown, "series_id", "left_semi")
+
+
 def newest_writes(staged: DataFrame) -> DataFrame:
     """Each key's last usable row, with the number of ``writes`` it had; redelivered rows count once."""
     writes = F.count_distinct("row_id")
@@ -94,17 +104,15 @@ def change_preview(staged: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _batch_rows(staged: DataFrame) -> DataFrame:
-    """Per batch: the distinct rows ``received``, and those of them that are ``given`` to the upsert.
-
-    Row ids are counted as the bits of 64-bit words. That is exact, and a run of ids is shuffled as a single row.
-    """
-    bit = F.expr("shiftleft(1L, int(row_id & 63))")
-    words = (
+    """Per batch: the distinct rows ``received``, and those of them that are ``given`` to the upsert."""
+    row_id = F.col("row_id")
+    return (
         with_trimmed_codes(staged)
-        .groupBy("batch_id", F.shiftright("row_id", 6))
-        .agg(F.bit_or(bit).alias("received"), F.bit_or(F.when(_is_usable(), bit).otherwise(0)).alias("given"))
+        .groupBy("batch_id", word_of(row_id))
+        .agg(ids_in_word(row_id).alias("received"), ids_in_word(F.when(_is_usable(), row_id)).alias("given"))
+        .groupBy("batch_id")
+        .agg(F.sum("received").alias("received"), F.sum("given").alias("given"))
     )
-    return words.groupBy("batch_id").agg(*[F.sum(F.bit_count(name)).alias(name) for name in ("received", "given")])
 
 
 def _batch_keys(rows: DataFrame, dim_series: DataFrame) -> DataFrame:
@@ -126,7 +134,7 @@ def batch_counts(staged: DataFrame, dim_series: DataFrame, facts: DataFrame) ->
     """
     rows = usable_rows(staged).select("batch_id", *OBSERVATION_KEY, *WRITE_ORDER)
     batches = materialize(_batch_keys(rows, dim_series))
-    loaded = rows.join(batches.where("has_unknown_code"), "batch_id", "left_anti")
+    loaded = rows.join(materialize(batches.where("has_unknown_code").select("batch_id")), "batch_id", "left_anti")
     inserts = (
         first_write_wins(loaded, OBSERVATION_KEY, WRITE_ORDER)
         .join(facts, OBSERVATION_KEY, "left_anti")

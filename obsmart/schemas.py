@@ -19,6 +19,7 @@ VALUE = T.DecimalType(18, 6)
 
 SERIES_KEY = ["series_id"]
 OBSERVATION_KEY = ["series_id", "date_id"]
+OBSERVATION_FIELDS = [*OBSERVATION_KEY, "value", "release_date"]
 SERIES_ATTRIBUTES = ["series_name", "source", "unit", "frequency", "notes"]
 
 

@@ -52,7 +52,7 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a scan of the written table."""
         folder = self.folder()
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=files.COMPRESSION)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
 

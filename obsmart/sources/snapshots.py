@@ -114,7 +114,7 @@ class Draft(Snapshot):
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions named in the ``part`` column, and all rows that were not yet partitioned."""
         folder = self._new_folder(name)
-        rows.write.partitionBy(PARTITION).parquet(folder)
+        rows.write.partitionBy(PARTITION).parquet(folder, compression=files.COMPRESSION)
         table = self.tables[name]
         table.pieces = []
         for child in files.list_names(self.spark, folder):
@@ -137,7 +137,7 @@ class Draft(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=files.COMPRESSION)
         return folder
 
 

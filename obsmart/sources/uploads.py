@@ -5,23 +5,30 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from obsmart.schemas import BACKFILL, DIM_SERIES, ENTRIES, TEXT, Table, require_columns
 
 MALFORMED = "malformed_record"
 # All files of one read must have the same header: one that differs fails it instead of being taken by position.
-_DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 def _file_schema(spark: SparkSession, path: str, table: Table, required: Iterable[str]) -> StructType:
     """The files' columns in their own order, typed as the table declares them. Other columns are text."""
-    header = spark.read.csv(path, **_DIALECT).columns
+    header = spark.read.csv(path, multiLine=True, **_DIALECT).columns
     require_columns(header, required, f"the CSV input at {path}")
     declared = {field.name: field.dataType for field in table.schema}
     return StructType([StructField(name, declared.get(name, TEXT)) for name in header])
 
 
+def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
+    """True if a line may end inside a quoted field. Only then must each file be read whole by one task."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).count() > 0
+
+
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded history with the columns of ``backfill_rows``, found by name; the observation fields stay text.
 
@@ -29,11 +36,12 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     ``malformed_record``.
     """
     schema = _file_schema(spark, path, BACKFILL, BACKFILL.columns).add(MALFORMED, TEXT)
-    rows = spark.read.csv(path, schema, columnNameOfCorruptRecord=MALFORMED, **_DIALECT)
+    multi_line = _has_quoted_breaks(spark, path)
+    rows = spark.read.csv(path, schema, multiLine=multi_line, columnNameOfCorruptRecord=MALFORMED, **_DIALECT)
     return rows.select(*BACKFILL.columns, MALFORMED)
 
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """Catalogue entries. The files may omit unit, frequency and notes; an id that is no number fails the read."""
     schema = _file_schema(spark, path, ENTRIES, ENTRIES.required + DIM_SERIES.required)
-    return ENTRIES.conform(spark.read.csv(path, schema, mode="FAILFAST", **_DIALECT))
+    return ENTRIES.conform(spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_DIALECT))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsmart.jobs.refresh import loadable_rows, log_attempts
 from obsmart.operators.skew import spread
-from obsmart.operators.staging import usable_rows
+from obsmart.operators.staging import split_by_catalogue, usable_rows
 from obsmart.schemas import DIM_SERIES
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot
@@ -35,12 +35,13 @@ def follow_payloads(
 
 
 def _stage_rows(draft: Draft, rows: DataFrame) -> None:
-    dim_series = draft.read(DIM_SERIES.name)
-    unknown = rows.join(dim_series, "series_id", "left_anti").distinct()
-    if QUARANTINED_ROWS in draft.tables:
-        unknown = unknown.join(draft.read(QUARANTINED_ROWS), "row_id", "left_anti")
-    draft.log(QUARANTINED_ROWS, unknown.select(rows.columns))
-    append_observations(draft, rows.join(dim_series, "series_id", "left_semi"), "row_id")
+    with Scratch(draft.spark) as scratch:
+        known, unknown = split_by_catalogue(rows, draft.read(DIM_SERIES.name), scratch)
+        unknown = unknown.distinct()
+        if QUARANTINED_ROWS in draft.tables:
+            unknown = unknown.join(draft.read(QUARANTINED_ROWS), "row_id", "left_anti")
+        draft.log(QUARANTINED_ROWS, unknown.select(rows.columns))
+        append_observations(draft, known, "row_id")
 
 
 def follow_staged(warehouse: Snapshot, staged: DataFrame, every: str | None = None) -> StreamingQuery:

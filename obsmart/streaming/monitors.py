@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from obsmart.operators.endpoints import hourly_attempts
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.payloads import blocked_by
+from obsmart.session import changed_settings
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, open_snapshot
 from obsmart.streaming.increments import publish_increments, seed
@@ -20,6 +21,8 @@ REQUEST_TALLIES = "request_tallies"
 EARLY_ANSWERS = "early_answers"
 # Six attempts of sixty seconds each.
 DEADLINE = timedelta(minutes=6)
+# Every state store writes files in every increment, and hourly counts are too few to need one per shuffle partition.
+STATE_PARTITIONS = 4
 
 _HOURLY_COLUMNS = "endpoint_rank int, hour_start timestamp, attempts bigint, blocked bigint"
 _TALLY_COLUMNS = "request_id bigint, requested_at timestamp, attempts bigint, answered_at timestamp"
@@ -35,10 +38,11 @@ def follow_failures(payloads: DataFrame, location: str, every: str | None = None
     """Count attempts and blocked attempts per endpoint and hour. The state is one row for each of these."""
 
     def stage(draft: Draft, changed_hours: DataFrame) -> None:
-        draft.append(HOURLY_ATTEMPTS, changed_hours.repartition(1), condense=_newest_counts)
+        draft.append(HOURLY_ATTEMPTS, changed_hours, condense=_newest_counts)
 
     seed(payloads.sparkSession, location, HOURLY_ATTEMPTS, _HOURLY_COLUMNS)
-    return publish_increments(hourly_attempts(payloads), location, HOURLY_ATTEMPTS, stage, every, "update")
+    with changed_settings(payloads.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return publish_increments(hourly_attempts(payloads), location, HOURLY_ATTEMPTS, stage, every, "update")
 
 
 def read_failures(spark: SparkSession, location: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.operators.dimensions import with_new_dates
@@ -176,14 +176,11 @@ def _merge(draft: Draft, incoming: DataFrame, incoming_rows: int, precedence: st
     stored = draft.read(FACTS.name, touched, RECENT.schema).withColumn("is_incoming", F.lit(False))
     both = stored.unionByName(incoming.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
     # Repeats were reduced beforehand, so the shuffle that lays out the files can also bring each key together.
-    merged = last_write_wins(
-        _in_file_order(both, layout), [PARTITION, *OBSERVATION_KEY], [precedence], is_new=F.min("is_incoming")
-    )
-    tally = Observation()
-    counted = merged.observe(tally, F.count_if("is_new").alias("inserted"))
-    _write_partitions(draft, counted.select(*RECENT.columns, PARTITION), layout)
-    draft.marks["fact_rows"] += tally.get["inserted"]
-    return tally.get["inserted"]
+    merged = last_write_wins(_in_file_order(both, layout), [PARTITION, *OBSERVATION_KEY], [precedence])
+    _write_partitions(draft, merged.select(*RECENT.columns, PARTITION), layout)
+    inserted = draft.read(FACTS.name, touched).count() - (stored.count() if touched else _settled_rows(draft))
+    draft.marks["fact_rows"] += inserted
+    return inserted
 
 
 def _in_file_order(rows: DataFrame, layout: Layout) -> DataFrame:

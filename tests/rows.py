@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -69,16 +68,3 @@ def listed(rows: DataFrame, *columns: str) -> list[tuple]:
     table = (rows.select(*columns) if columns else rows).toArrow()
     tuples = [tuple(record.values()) for record in table.to_pylist()]
     return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
