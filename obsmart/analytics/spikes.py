@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsmart.functions.numbers import in_smallest_units
 from obsmart.operators.timeseries import valued
-from obsmart.schemas import VALUE
 from obsmart.sources.scratch import materialize
 
 
@@ -55,7 +55,7 @@ def spikes(facts: DataFrame, deviations: int = 4) -> DataFrame:
         return histories.map(lambda ascending: list(screen(ascending.tolist())))
 
     values = valued(facts)
-    units = (F.col("value") * 10**VALUE.scale).cast("bigint").alias("units")
+    units = in_smallest_units(F.col("value")).alias("units")
     return (
         values.join(materialize(_suspects(values, deviations)), "series_id", "left_semi")
         .groupBy("series_id")

@@ -9,7 +9,10 @@ from operator import add, mul, sub
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.operators.timeseries import monthly_values
+from obsmart.functions.dates import month_number
+from obsmart.functions.evaluation import computed_once
+from obsmart.functions.numbers import in_smallest_units
+from obsmart.operators.timeseries import last_values_by_month, valued
 
 
 def monthly_vectors(facts: DataFrame, first_month: date, months: int) -> DataFrame:
@@ -17,10 +20,11 @@ def monthly_vectors(facts: DataFrame, first_month: date, months: int) -> DataFra
     start = F.lit(first_month.replace(day=1))
     in_span = facts.where((F.col("date_id") >= start) & (F.col("date_id") < F.add_months(start, months)))
     return (
-        monthly_values(in_span)
+        valued(in_span)
+        .withColumn("month", month_number(F.col("date_id")) - month_number(start))
         .groupBy("series_id")
-        .agg(F.sort_array(F.collect_list(F.struct("month", "value")))["value"].alias("values"))
-        .where(F.size("values") == months)
+        .agg(last_values_by_month(range(months)).alias("values"))
+        .where(F.forall("values", F.isnotnull))
     )
 
 
@@ -63,15 +67,16 @@ def differences(vector: Column, lag: int = 1) -> Column:
 def standardised(vectors: DataFrame, exact: Column, length: float) -> DataFrame:
     """Per series, an array of decimals centred and scaled to a length, as ``vector``. Flat ones are left out.
 
-    The decimals are first mapped onto 0 to 1 in decimal arithmetic, so series that differ only in level and
-    unit get exactly the same doubles.
+    The decimals are first mapped onto 0 to 1 as ratios of whole numbers, so series that differ only in level and
+    unit get the same doubles.
     """
     low, span = F.col("low"), F.col("span")
     return (
-        vectors.select("series_id", exact.alias("exact"))
+        vectors.select("series_id", F.transform(exact, in_smallest_units).alias("exact"))
         .withColumns({"low": F.array_min("exact"), "span": F.array_max("exact") - F.array_min("exact")})
-        .where(span > 0)
-        .withColumn("vector", F.transform("exact", lambda element: ((element - low) / span).cast("double")))
+        .withColumn("vector", F.when(span > 0, F.transform("exact", lambda element: (element - low) / span)))
+        .transform(computed_once, "vector")
+        .where(F.isnotnull("vector"))
         .select("series_id", _centred(F.col("vector")).alias("vector"))
         .select("series_id", _scaled(F.col("vector"), length).alias("vector"))
     )

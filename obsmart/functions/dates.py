@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsmart.functions.arrays import chain
-from obsmart.functions.text import squeeze
+from obsmart.functions.evaluation import chain
+from obsmart.functions.text import SPACE, squeeze
 
 USUAL_FORMAT = "d MMM yyyy"
 PAYLOAD_FORMATS = (USUAL_FORMAT, "d/M/yyyy", "d-M-yyyy", "yyyy-MM-dd", "d MMMM yyyy")
@@ -33,7 +33,7 @@ def _is_shaped(text: Column, shape: str) -> Column:
 
 
 def _loosely_spaced(shape: str) -> str:
-    return shape.replace(" ", r"\p{IsWhite_Space}++")
+    return shape.replace(" ", f"{SPACE}++")
 
 
 def may_hold_date(line: Column, date_format: str) -> Column:

@@ -34,6 +34,11 @@ def parse_value(text: Column) -> Column:
     return digits.try_cast(VALUE)
 
 
+def in_smallest_units(value: Column) -> Column:
+    """A stored value as a whole number of millionths: as exact as the decimal, and far quicker to compute with."""
+    return (value * 10**VALUE.scale).cast("bigint")
+
+
 def relative_change(value: Column, base: Column) -> Column:
     """The change from base to value as a fraction of the signed base; null if the base is 0."""
     return F.try_divide((value - base).cast("double"), base.cast("double"))

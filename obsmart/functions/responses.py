@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from obsmart.functions.text import WHITE_SPACE
+from obsmart.functions.text import SPACE
 
 # A tag makes a web page only this near the start; further down it is a remark inside a table.
 HTML_TAG_REACH = 2000
@@ -14,9 +14,9 @@ PREVIEW_LENGTH = 200
 
 def is_html(body: Column) -> Column:
     """True if the body is a web page, which sources send with status 200 when they block a client."""
-    opening = F.substring(F.ltrim(body, F.lit(WHITE_SPACE)), 1, HTML_TAG_REACH)
-    has_tag = body.contains("<") & opening.rlike(r"(?i)\A<!doctype|<html|<head")
-    return F.coalesce(has_tag, F.lit(False))
+    before_tag = HTML_TAG_REACH - len("<html")
+    opens_page = body.rlike(rf"(?is)\A{SPACE}*+(?:<!doctype|.{{0,{before_tag}}}?<(?:html|head))")
+    return F.coalesce(body.contains("<") & opens_page, F.lit(False))
 
 
 def block_reason(status: Column, body: Column) -> Column:

@@ -12,13 +12,14 @@ _WHITE_SPACE_POINTS = [
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Parts of Java regular expressions. A line ends at vertical white space (LF, VT, FF, CR, NEL, U+2028 and U+2029)
-# or at a file, group or record separator; CRLF is one break.
+# Parts of Java regular expressions.
+SPACE = r"\p{IsWhite_Space}"
+# Vertical white space (LF, VT, FF, CR, NEL, U+2028, U+2029), or a file, group or record separator. CRLF is one break.
 _LINE_END = r"[\v\x1c-\x1e]"
 LINE_BREAK = rf"{_LINE_END}(?:(?<=\r)\n)?"
 IN_LINE = r"[^\v\x1c-\x1e]"
 # Any number of lines that ``clean_line`` leaves empty, with their breaks.
-BLANK_LINES = rf"(?:{BYTE_ORDER_MARK}*+[\p{{IsWhite_Space}}&&\V]*+{BYTE_ORDER_MARK}*+(?:{_LINE_END}|\z))*+"
+BLANK_LINES = rf"(?:{BYTE_ORDER_MARK}*+[{SPACE}&&\V]*+{BYTE_ORDER_MARK}*+(?:{_LINE_END}|\z))*+"
 
 
 def _has_plain_ends(text: Column) -> Column:
@@ -34,7 +35,7 @@ def strip_to_null(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Text with every run of white space reduced to one blank."""
-    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+    return F.regexp_replace(text, f"{SPACE}+", " ")
 
 
 def label(text: Column) -> Column:
@@ -44,5 +45,5 @@ def label(text: Column) -> Column:
 
 def clean_line(line: Column) -> Column:
     """A line without outer byte order marks and trailing white space."""
-    cleaned = F.rtrim(F.btrim(line, F.lit(BYTE_ORDER_MARK)), F.lit(WHITE_SPACE))
+    cleaned = F.regexp_replace(F.btrim(line, F.lit(BYTE_ORDER_MARK)), rf"(?<!{SPACE}){SPACE}++\z", "")
     return F.when(_has_plain_ends(line), line).otherwise(cleaned)

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsmart.functions.arrays import chain
 from obsmart.functions.dates import USUAL_FORMAT, format_of, may_hold_date, parse_date_as
 from obsmart.functions.delimited import split_fields, unquote
+from obsmart.functions.evaluation import chain, computed_once
 from obsmart.functions.numbers import MISSING_MARKERS, fits_value, parse_number
 from obsmart.functions.text import clean_line, strip_to_null
-from obsmart.operators.payloads import COLUMN_NAMES, blocked_by, computed_once, is_too_narrow, with_table
+from obsmart.operators.payloads import COLUMN_NAMES, blocked_by, is_too_narrow, with_table
 
 TEXT_COLUMNS = ("date_text", "series_text", "value_text")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.delimited import split_fields
+from obsmart.functions.evaluation import computed_once
 from obsmart.functions.responses import block_reason, preview
 from obsmart.functions.text import BLANK_LINES, IN_LINE, LINE_BREAK, clean_line
 
@@ -43,12 +44,6 @@ _HEADER_RULES = {
 _THROUGH_HEADER = rf"\A(?:{'|'.join(map(_lines_before, _HEADER_RULES.values()))}){IN_LINE}++"
 
 
-def computed_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters on these columns from being pushed down, which would compute the columns again."""
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
-
-
 def with_table(payloads: DataFrame, text: Column) -> DataFrame:
     """Add the ``header`` found in a text, its ``header_line_no`` and ``header_fields``, and the ``raw_lines``.
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsmart.functions.bitmaps import ids_in_word, word_of
 from obsmart.functions.dates import utc_day
 from obsmart.functions.numbers import relative_change
 from obsmart.operators.freshness import with_frequency_label
@@ -88,29 +89,28 @@ def latest_as_known(staged: DataFrame, facts: DataFrame, cutoffs: Sequence[date]
 
     All cutoffs are columns of the same two aggregates, so rows are neither copied nor read per cutoff.
     """
-    received_on = utc_day(F.col("received_at"))
-    write = F.struct(*WRITE_ORDER, "value")
-    held = {f"held_{cutoff:%Y%m%d}": cutoff for cutoff in cutoffs}
-    per_key = [
-        F.max(F.when(received_on.isNull() | (received_on < cutoff), write)).alias(name)
-        for name, cutoff in held.items()
-    ]
-    per_series = []
-    for name, cutoff in held.items():
-        known_date = F.when(F.isnotnull(name), F.col("date_id"))
+    received_on, day = F.col("received_on"), F.unix_date("date_id")
+    write = F.struct("date_id", *WRITE_ORDER, "value")
+    per_word, per_series = [], []
+    for number, cutoff in enumerate(cutoffs):
+        is_known = received_on.isNull() | (received_on < cutoff)
+        per_word.append(ids_in_word(F.when(is_known, day)).alias(f"dates_{number}"))
+        per_word.append(F.max(F.when(is_known, write)).alias(f"latest_{number}"))
+        latest = F.max(f"latest_{number}")
         per_series.append(
             F.struct(
                 F.lit(cutoff).alias("cutoff"),
                 F.col("series_id"),
-                F.count(known_date).alias("observations"),
-                F.max(known_date).alias("latest_date"),
-                F.max_by(f"{name}.value", known_date).alias("latest_value"),
+                F.sum(f"dates_{number}").alias("observations"),
+                latest["date_id"].alias("latest_date"),
+                latest["value"].alias("latest_value"),
             )
         )
     return (
         _all_writes(staged, facts)
-        .groupBy(OBSERVATION_KEY)
-        .agg(*per_key)
+        .withColumn("received_on", utc_day(F.col("received_at")))
+        .groupBy("series_id", word_of(day))
+        .agg(*per_word)
         .groupBy("series_id")
         .agg(F.array(*per_series).alias("states"))
         .select(F.inline("states"))

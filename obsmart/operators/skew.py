@@ -70,14 +70,14 @@ def cut_into_slices(
     once, are divided into as many equal ranges as a shuffle has partitions. The bounds of ranges can differ
     between two evaluations, so the slices are written down before anything relies on them.
     """
-    hot = F.broadcast(_hot_keys(rows, key, hot_rows))
+    hot = _hot_keys(rows, key, hot_rows)
     whole = rows.withColumn("slice", F.lit(None).cast("int"))
     if hot.isEmpty():
         return whole
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.join(hot, list(key), "left_semi").distinct().repartitionByRange(slices, *key, *order)
+    ranges = rows.join(F.broadcast(hot), list(key), "left_semi").distinct().repartitionByRange(slices, *key, *order)
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-    return whole.join(hot, list(key), "left_anti").unionByName(sliced)
+    return whole.join(F.broadcast(hot), list(key), "left_anti").unionByName(sliced)
 
 
 def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str], column: str) -> DataFrame:

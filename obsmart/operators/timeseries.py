@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.functions.dates import month_number, month_start
@@ -20,7 +20,7 @@ def valued(facts: DataFrame) -> DataFrame:
     return facts.where(F.isnotnull("value")).select(*OBSERVATION_KEY, "value")
 
 
-def monthly_values(facts: DataFrame) -> DataFrame:
+def _monthly_values(facts: DataFrame) -> DataFrame:
     """Per series and ``month_number`` with a value: the month's last one and the day it was ``observed_on``."""
     return (
         valued(facts)
@@ -29,6 +29,24 @@ def monthly_values(facts: DataFrame) -> DataFrame:
     )
 
 
+def last_values_by_month(months: range) -> Column:
+    """An aggregate over valued rows with a ``month`` column: an array of each month's last value, or null.
+
+    Its buffer has a fixed width, so a group is reduced to one row before the shuffle and without a sort.
+    """
+    return F.array(*[F.expr(f"max_by(value, date_id) FILTER (WHERE month = {month})") for month in months])
+
+
+def _years(facts: DataFrame) -> DataFrame:
+    """Per series and ``year`` with a value: the last values of its twelve ``months``."""
+    return (
+        valued(facts)
+        .withColumn("month", F.month("date_id"))
+        .groupBy("series_id", F.year("date_id").alias("year"))
+        .agg(last_values_by_month(range(1, 13)).alias("months"))
+    )
+
+
 def change_history(facts: DataFrame) -> DataFrame:
     """Every observation with its rank from the newest, and its change against the one before."""
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("date_id"))
@@ -68,7 +86,8 @@ def calendar_rollup(facts: DataFrame) -> DataFrame:
     periods = [
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()
     ]
-    # Most series are monthly or coarser and give more periods than rows, so the rows are what is shuffled.
+    # Most series are monthly or coarser and give more periods than rows, so aggregating first would enlarge the
+    # shuffle. A series has at most one row per day, so none can overload a task.
     return (
         valued(facts)
         .repartition("series_id")
@@ -86,18 +105,8 @@ def calendar_rollup(facts: DataFrame) -> DataFrame:
 
 def yearly_wide(dim_series: DataFrame, facts: DataFrame) -> DataFrame:
     """One line per catalogued series and year, with the last value of each month in ``m01`` to ``m12``."""
-    months = {
-        f"m{month:02d}": F.max_by("value", F.when(F.col("month") == month, F.col("date_id")))
-        for month in range(1, 13)
-    }
-    return (
-        valued(facts)
-        .withColumn("month", F.month("date_id"))
-        .groupBy("series_id", F.year("date_id").alias("year"))
-        .agg(*[value.alias(name) for name, value in months.items()])
-        .join(dim_series, "series_id")
-        .select("series_id", "year", "series_name", "unit", *months)
-    )
+    months = [F.col("months")[index].alias(f"m{index + 1:02d}") for index in range(12)]
+    return _years(facts).join(dim_series, "series_id").select("series_id", "year", "series_name", "unit", *months)
 
 
 def month_end_snapshots(facts: DataFrame, through: date, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
@@ -105,7 +114,7 @@ def month_end_snapshots(facts: DataFrame, through: date, max_age_days: int = MAX
     next_month = F.lead("month").over(Window.partitionBy("series_id").orderBy("month"))
     month_end = F.last_day(month_start(F.col("month")))
     return (
-        monthly_values(facts.where(F.col("date_id") <= through))
+        _monthly_values(facts.where(F.col("date_id") <= through))
         .withColumn("holds_until", F.coalesce(next_month - 1, month_number(F.lit(through))))
         .withColumn("month", F.explode(F.sequence("month", "holds_until")))
         .select("series_id", month_end.alias("month_end"), "observed_on", "value")
@@ -115,14 +124,18 @@ def month_end_snapshots(facts: DataFrame, through: date, max_age_days: int = MAX
 
 def year_on_year(facts: DataFrame) -> DataFrame:
     """Each month's last value against that of the same month a year earlier; no other month stands in."""
-    year_ago = Window.partitionBy("series_id").orderBy("month").rangeBetween(-12, -12)
+    by_year = Window.partitionBy("series_id").orderBy("year")
+    year_before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("months").over(by_year))
     return (
-        monthly_values(facts)
+        _years(facts)
+        .withColumn("year_before", year_before)
+        .select("*", F.posexplode("months").alias("index", "value"))
+        .where(F.isnotnull("value"))
         .select(
             "series_id",
-            month_start(F.col("month")).alias("month_start"),
+            F.make_date("year", F.col("index") + 1, F.lit(1)).alias("month_start"),
             "value",
-            F.max("value").over(year_ago).alias("year_ago_value"),
+            F.get("year_before", "index").alias("year_ago_value"),
         )
         .withColumns(change_columns("value", "year_ago_value"))
     )

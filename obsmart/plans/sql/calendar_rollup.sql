@@ -2,7 +2,7 @@ SELECT series_id,
        grain,
        date_trunc(nullif(grain, 'all'), date_id)::DATE AS period_start,
        count(*) AS observations,
-       avg(value) AS mean_value,
+       sum(value)::DOUBLE / count(*) AS mean_value,
        min(value) AS min_value,
        max(value) AS max_value,
        arg_max(value, date_id) AS last_value

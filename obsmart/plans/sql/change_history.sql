@@ -5,6 +5,6 @@ WITH ranked AS (
 SELECT newer.*,
        older.date_id AS prev_date,
        older.value AS prev_value,
-       newer.value::DECIMAL(19, 6) - older.value AS change_abs,
+       newer.value - older.value AS change_abs,
        change_abs::DOUBLE / nullif(older.value, 0) AS change_pct
 FROM ranked newer LEFT JOIN ranked older ON older.series_id = newer.series_id AND older.rn = newer.rn + 1

@@ -8,5 +8,5 @@ SELECT series_id,
        END AS action,
        f.value AS old_value,
        w.value AS new_value,
-       w.value::DECIMAL(19, 6) - f.value AS revision
+       w.value - f.value AS revision
 FROM batch_last_write_wins w LEFT JOIN fact_observation f USING (series_id, date_id)

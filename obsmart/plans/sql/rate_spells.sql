@@ -11,6 +11,6 @@ SELECT series_id,
        max(date_id) AS last_date,
        count(*) AS observations,
        min(value) AS value,
-       first(spells.value::DECIMAL(19, 6) - value_before ORDER BY date_id) AS step
+       first(spells.value - value_before ORDER BY date_id) AS step
 FROM spells
 GROUP BY series_id, spell

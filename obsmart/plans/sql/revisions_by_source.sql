@@ -10,6 +10,6 @@ SELECT source,
        count(*) AS observations,
        count(*) FILTER (final_figure > first_figure) AS revised_up,
        count(*) FILTER (final_figure < first_figure) AS revised_down,
-       max(abs((final_figure::DECIMAL(19, 6) - first_figure)::DOUBLE / nullif(first_figure, 0))) AS max_revision_pct
+       max(abs((final_figure - first_figure)::DOUBLE / nullif(first_figure, 0))) AS max_revision_pct
 FROM ends JOIN dim_series USING (series_id)
 GROUP BY 1, 2

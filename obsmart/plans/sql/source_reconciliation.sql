@@ -11,6 +11,6 @@ SELECT series_id, first_date, last_date,
        count(*) FILTER (d.date_id = f.date_id AND d.value IS DISTINCT FROM f.value) AS differing,
        count(*) FILTER (f.date_id IS NULL) AS not_stored,
        count(*) FILTER (d.date_id IS NULL AND f.date_id BETWEEN first_date AND last_date) AS not_delivered,
-       max(abs(d.value::DECIMAL(19, 6) - f.value)) AS max_abs_diff
+       max(abs(d.value - f.value)) AS max_abs_diff
 FROM delivered d FULL JOIN fact_observation f USING (series_id, date_id) JOIN spans USING (series_id)
 GROUP BY 1, 2, 3

@@ -1,7 +1,7 @@
 -- uses: monthly_values
 SELECT this_year.*,
        last_year.value AS year_ago_value,
-       this_year.value::DECIMAL(19, 6) - last_year.value AS change_abs,
+       this_year.value - last_year.value AS change_abs,
        change_abs::DOUBLE / nullif(last_year.value, 0) AS change_pct
 FROM monthly_values this_year
 LEFT JOIN monthly_values last_year

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.schemas import FACTS, Table
+from obsmart.sources import files
 from obsmart.sources.snapshots import open_snapshot
 from obsmart.warehouse import read_facts
 
@@ -19,11 +20,18 @@ def plain_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def _existing_path(spark: SparkSession, data_dir: str, table: Table) -> str:
+    path = plain_path(data_dir, table)
+    if not files.matches(spark, path):
+        raise FileNotFoundError(f"{data_dir} has no table {table.name}")
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table."""
     warehouse = open_snapshot(spark, data_dir)
     if table.name not in warehouse.tables:
-        return spark.read.schema(table.schema).parquet(plain_path(data_dir, table))
+        return spark.read.schema(table.schema).parquet(_existing_path(spark, data_dir, table))
     return read_facts(warehouse) if table is FACTS else warehouse.read(table.name)
 
 
@@ -34,7 +42,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 def read_delivery(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     """Scan input for a loader. A column that the files lack is left out, not read as null, so that it is noticed."""
-    delivered = spark.read.parquet(plain_path(input_dir, table)).columns
+    delivered = spark.read.parquet(_existing_path(spark, input_dir, table)).columns
     return read_table(spark, input_dir, table).select([name for name in table.columns if name in delivered])
 
 

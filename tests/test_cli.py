@@ -46,9 +46,11 @@ def test_validation_ends_with_a_status_and_the_reason(warehouse, caplog, series,
     assert reason is None or reason in caplog.text
 
 
-def test_a_missing_warehouse_is_reported(spark, tmp_path, caplog):
+def test_a_missing_warehouse_or_input_is_reported(warehouse, tmp_path, caplog):
     assert run("maintain", "--warehouse", tmp_path) == 1
     assert "no warehouse" in caplog.text
+    assert run("refresh", "--warehouse", warehouse.location, "--input", tmp_path) == 1
+    assert "no table fetch_payloads" in caplog.text
 
 
 def test_loads_add_up_and_maintenance_fills_the_calendar(spark, warehouse, tmp_path, capsys):
