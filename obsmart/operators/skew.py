@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.sources.scratch import materialize
@@ -17,8 +17,7 @@ _SIGHTINGS = 200
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal a scan with fewer splits than the cluster has cores out over all of them, before work that is heavy per
-    row. A larger scan is not shuffled."""
+    """For work that is heavy per row: give every core some rows if a scan has too few splits, else do nothing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, by) if rows.rdd.getNumPartitions() < cores else rows
 
@@ -37,28 +36,40 @@ def without_groups(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return join_summary(rows, unwanted.select(key).distinct(), [key], "left_anti")
 
 
-def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, salt_by: str, rows_per_salt: int, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key out by a hash of ``salt_by``.
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
+    """The keys with about ``hot_rows`` rows or more, and as ``shares`` how many times that number they have.
+
+    The estimate only picks a key's route. Every row is processed on either route, with the same result.
+    """
+    fraction = min(1.0, _SIGHTINGS / hot_rows)
+    shares = (F.count("*") / (hot_rows * fraction)).alias("shares")
+    sighted = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(shares)
+    return materialize(sighted.where("shares >= 1").orderBy(F.desc("shares")).limit(MAX_HOT_KEYS))
+
+
+def salted_join(rows: DataFrame, other: DataFrame, key: str, salt_by: str, rows_per_salt: int) -> DataFrame:
+    """An inner join that deals the rows of each hot key out over many tasks, by a hash of ``salt_by``.
 
     Only hot keys have their partners in ``other`` copied. This is for the joins that adaptive execution
     leaves whole: those with small input and large output, and those followed by an aggregate on the key.
     """
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    hot = F.broadcast(counts.where("salts > 1").orderBy(F.desc("salts"), key).limit(MAX_HOT_KEYS))
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(salt_by), salts))
-    copied = other.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
+    hot = _hot_keys(rows, [key], rows_per_salt)
+    if hot.isEmpty():
+        return rows.join(other, key)
+    hot, salts = F.broadcast(hot), F.ceil("shares")
 
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        # With the number of partitions given, Spark cannot merge them again for being small.
+        salted = side.join(hot, key).withColumn("salt", salt).drop("shares")
+        return salted.repartition(_shuffle_partitions(rows), key, "salt")
 
-def _hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
-    """The keys with about ``hot_rows`` rows or more. The estimate picks a key's route, and never its result."""
-    fraction = min(1.0, _SIGHTINGS / hot_rows)
-    sightings = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
-    hottest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return materialize(hottest.drop("count"))
+    copies = dealt(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot_pairs = dealt(rows, F.pmod(F.xxhash64(salt_by), salts)).join(copies, [key, "salt"]).drop("salt")
+    return rows.join(hot, key, "left_anti").join(other, key).unionByName(hot_pairs)
 
 
 def cut_into_slices(
@@ -74,8 +85,8 @@ def cut_into_slices(
     whole = rows.withColumn("slice", F.lit(None).cast("int"))
     if hot.isEmpty():
         return whole
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.join(F.broadcast(hot), list(key), "left_semi").distinct().repartitionByRange(slices, *key, *order)
+    in_hot_groups = rows.join(F.broadcast(hot), list(key), "left_semi").distinct()
+    ranges = in_hot_groups.repartitionByRange(_shuffle_partitions(rows), *key, *order)
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     return whole.join(F.broadcast(hot), list(key), "left_anti").unionByName(sliced)
 

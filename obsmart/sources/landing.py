@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PAYLOAD_FILE = r"/(-?[0-9]+)(?:\.[^/]*)?\z"
+# Spark packs about thirty files into a split, however small they are, which is too little work for a task.
+_SPLITS_PER_TASK = 64
 
 
 def scan_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -17,6 +19,9 @@ def scan_landing(spark: SparkSession, folder: str, streaming: bool = False) -> D
     """
     reader = spark.readStream if streaming else spark.read
     landed = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
+    if not streaming:
+        splits = landed.rdd.getNumPartitions()
+        landed = landed.coalesce(max(spark.sparkContext.defaultParallelism, splits // _SPLITS_PER_TASK))
     payload_id = F.regexp_extract("path", _PAYLOAD_FILE, 1).try_cast("bigint")
     return landed.where((F.col("length") > 0) & payload_id.isNotNull()).select(
         payload_id.alias("payload_id"),
