@@ -56,10 +56,9 @@ def parse_date_as(text: Column, date_format: Column) -> Column:
 
 
 def format_of(text: Column) -> Column:
-    """The name of the first payload format in which trimmed text names a day, else null."""
-    squeezed = squeeze(text)
-    by_shape = F.coalesce(*[F.when(_is_shaped(squeezed, _SHAPES[name]), name) for name in PAYLOAD_FORMATS])
-    return chain(by_shape, lambda name: F.when(F.try_to_timestamp(squeezed, name).isNotNull(), name))
+    """The name of the first payload format in which trimmed and squeezed text names a day, else null."""
+    by_shape = F.coalesce(*[F.when(_is_shaped(text, _SHAPES[name]), name) for name in PAYLOAD_FORMATS])
+    return chain(by_shape, lambda name: F.when(F.try_to_timestamp(text, name).isNotNull(), name))
 
 
 def parse_iso_day(text: Column) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from obsmart.functions.dates import utc_day
 from obsmart.jobs.refresh import stage_refresh
 from obsmart.jobs.reporting import publish_views
-from obsmart.operators.merge import upsert
 from obsmart.schemas import DIM_DATE
 from obsmart.sources.snapshots import Draft, Snapshot, read_folders
 from obsmart.warehouse import read_facts
@@ -61,7 +60,7 @@ def stage_month(warehouse: Snapshot, entries: DataFrame | None, payloads: DataFr
         F.lit(draft.read(DIM_DATE.name).count()).cast("bigint").alias("date_rows"),
         F.zeroifnull(F.sum(F.col("value").cast("decimal(38,6)"))).alias("value_sum"),
     )
-    draft.replace(RUNS, upsert(finished_runs(warehouse), run, ["run_month"]))
+    draft.replace(RUNS, finished_runs(warehouse).where(F.col("run_month") != month).unionByName(run))
     return draft
 
 

@@ -50,16 +50,15 @@ def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
 
 
 def _typed_uploads(uploaded: DataFrame) -> DataFrame:
-    """The rows typed, with the ``reason`` and the text ``as_written`` of those that cannot be read."""
+    """The rows typed, beside their text ``as_written``, with the ``reason`` of those that cannot be read."""
     typed = staging.coerce_text_rows(uploaded.withColumn("as_written", F.struct(*OBSERVATION_FIELDS)))
     is_malformed = F.isnotnull(MALFORMED) | F.isnull("row_id") | F.isnull("received_at")
-    judged = typed.withColumn("reason", F.when(is_malformed, MALFORMED).otherwise(F.col("drop_reason")))
-    return judged.withColumn("as_written", F.when(F.isnotnull("reason"), F.col("as_written"))).drop("drop_reason")
+    reason = F.when(is_malformed, MALFORMED).otherwise(F.col("drop_reason"))
+    return typed.withColumn("reason", reason).drop("drop_reason")
 
 
 def _quarantined(unreadable: DataFrame, unknown: DataFrame) -> DataFrame:
-    as_text = F.struct(*[F.col(name).cast("string").alias(name) for name in OBSERVATION_FIELDS])
-    refused = unreadable.unionByName(unknown.withColumns({"reason": F.lit("unknown_series"), "as_written": as_text}))
+    refused = unreadable.unionByName(unknown.withColumn("reason", F.lit("unknown_series")))
     return refused.select("upload_id", "row_id", "received_at", "reason", "as_written.*", MALFORMED).hint("rebalance")
 
 

@@ -13,7 +13,7 @@ from obsmart.functions.dates import USUAL_FORMAT, format_of, may_hold_date, pars
 from obsmart.functions.delimited import split_fields, unquote
 from obsmart.functions.evaluation import chain, computed_once
 from obsmart.functions.numbers import MISSING_MARKERS, fits_value, parse_number
-from obsmart.functions.text import clean_line, strip_to_null
+from obsmart.functions.text import clean_line, squeeze, strip_to_null
 from obsmart.operators.payloads import COLUMN_NAMES, blocked_by, is_too_narrow, with_table
 
 TEXT_COLUMNS = ("date_text", "series_text", "value_text")
@@ -44,7 +44,7 @@ def _date_format() -> Column:
 
     def consider(found: Column, line: Column) -> Column:
         can_matter = found.isNull() | ((found != USUAL_FORMAT) & may_hold_date(line, USUAL_FORMAT))
-        own = chain(clean_line(line), split_fields, date_field, unquote, strip_to_null, format_of)
+        own = chain(clean_line(line), split_fields, date_field, unquote, strip_to_null, squeeze, format_of)
         better = chain(own, lambda name: F.when(found.isNull() | (name == USUAL_FORMAT), name))
         return F.coalesce(F.when(can_matter, better), found)
 
@@ -56,8 +56,10 @@ def _data_lines(payloads: DataFrame) -> DataFrame:
     return (
         with_table(payloads.where(blocked_by().isNull()), F.col("body"))
         .withColumns({"width": F.size("header_fields"), "places": _column_places(F.col("header_fields"))})
+        .withColumn("raw_lines", F.when(~is_too_narrow(), F.col("raw_lines")))
         .withColumn("date_format", _date_format())
-        .select("*", F.posexplode(F.when(~is_too_narrow(), F.col("raw_lines"))).alias("offset", "line"))
+        # For an inner explode Spark would add a filter on the lines, and search for the header again to apply it.
+        .select("*", F.posexplode_outer("raw_lines").alias("offset", "line"))
         .withColumns({"line_no": F.col("header_line_no") + F.col("offset") + 1, "line": clean_line(F.col("line"))})
         .where(F.col("line") != "")
     )

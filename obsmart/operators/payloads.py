@@ -35,10 +35,11 @@ def _lines_before(header: str) -> str:
     return f"{BLANK_LINES}(?:{note}){{0,{HEADER_SEARCH_LINES - 1}}}+(?={header})"
 
 
+_UP_TO_COMMA = f"[{IN_LINE}&&[^,]]*+,"
 # What makes a line the header, from the best sign to the weakest.
 _HEADER_RULES = {
-    "names": "".join(map(_mention_of, COLUMN_NAMES)) + f"{IN_LINE}*?,",
-    "commas": f"(?>{IN_LINE}*?,){{2}}",
+    "names": f"(?={_UP_TO_COMMA})" + "".join(map(_mention_of, COLUMN_NAMES)),
+    "commas": _UP_TO_COMMA * 2,
     "first_line": IN_LINE,
 }
 _THROUGH_HEADER = rf"\A(?:{'|'.join(map(_lines_before, _HEADER_RULES.values()))}){IN_LINE}++"

@@ -62,7 +62,7 @@ def test_usual_dates_take_any_case_and_spacing_but_only_real_days(check):
 
 def test_formats_are_recognised_with_the_day_first(check):
     numeric = {"13/1/2024": "d/M/yyyy", "1-2-2024": "d-M-yyyy", "2024-01-13": "yyyy-MM-dd"}
-    named = {"1  June 2024": "d MMMM yyyy", "1 May 2024": "d MMM yyyy"}
+    named = {"1 June 2024": "d MMMM yyyy", "1 May 2024": "d MMM yyyy"}
     check(dates.format_of, {**numeric, **named, "1/13/2024": None, "2024-1-13": None})
 
 

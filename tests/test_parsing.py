@@ -48,9 +48,10 @@ def test_one_usual_date_anywhere_decides_the_format_and_otherwise_the_first_read
         HEADER + "1/2/2024,A,1\n" * 3 + "1 May 2024,,",
         HEADER + "soon,A,1\n31/2/2024,A,1\n2024-02-01,A,1\n1/2/2024,A,1\n1 May 2024,A,1,too long",
         HEADER + "soon,A,1",
+        HEADER + "1  June\t2024,A,1\n1 JULY 2024,A,1",
     ]
     formats = listed(parsing.date_formats(answers(spark, *bodies)), "payload_id", "date_format", "records", "dated")
-    assert formats == [(1, "d MMM yyyy", 4, 1), (2, "yyyy-MM-dd", 4, 1), (3, None, 1, 0)]
+    assert formats == [(1, "d MMM yyyy", 4, 1), (2, "yyyy-MM-dd", 4, 1), (3, None, 1, 0), (4, "d MMMM yyyy", 2, 2)]
 
 
 def test_every_data_line_is_an_observation_or_has_a_reason(spark):
