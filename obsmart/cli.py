@@ -81,12 +81,12 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write the reporting views and the by-year table out for dashboards."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    reporting.export_yearly(warehouse, args.output)
-    export = reporting.export_views(warehouse, args.output)
+    """Write the reporting views and the by-year table out for dashboards, and print their Parquet folders."""
+    exported = reporting.export(open_warehouse(spark, args.warehouse), args.output)
     if args.database:
-        reporting.register_export(export, args.database)
+        reporting.register_export(exported, args.database)
+    for name in exported.tables:
+        print(name, *exported.folders(name))
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:

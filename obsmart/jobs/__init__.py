@@ -1 +1 @@
-"""Batch jobs on a warehouse. Each publishes all of its writes in one commit, and is safe to run again."""
+"""Batch jobs on a warehouse. Each is safe to run again, and shows readers all of a change or none of it."""

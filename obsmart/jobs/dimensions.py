@@ -11,8 +11,10 @@ from obsmart.sources.snapshots import Draft, Snapshot
 from obsmart.warehouse import read_facts
 
 
-def stage_catalogue(draft: Draft, entries: DataFrame) -> None:
-    """Apply catalogue entries to a draft, and log the entries that made a script fail in ``rejected_scripts``."""
+def stage_catalogue(draft: Draft, entries: DataFrame | None) -> None:
+    """Apply any catalogue entries to a draft, and log those that made a script fail in ``rejected_scripts``."""
+    if entries is None:
+        return
     entries = ENTRIES.conform(entries)
     faults = dimensions.faulty_entries(entries).select("script_id", "entry_id", "series_id", "missing_columns")
     draft.log("rejected_scripts", faults)

@@ -33,6 +33,12 @@ def commit_load(draft: Draft, counts: UpsertCounts) -> LoadResult:
     return LoadResult(warehouse, counts)
 
 
+def without_rejected(draft: Draft, rows: DataFrame, delivery_id: str, log_name: str) -> DataFrame:
+    """The rows less every delivery with a code that the catalogue lacks. Those codes are logged."""
+    unknown = staging.unknown_codes(rows, draft.read(DIM_SERIES.name), delivery_id)
+    return without_groups(rows, draft.log(log_name, unknown), delivery_id)
+
+
 def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
     """Upsert the usable rows of staged batches, each batch whole or not at all.
 
@@ -43,10 +49,8 @@ def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
         return LoadResult(warehouse, UpsertCounts())
     require_columns(staged.columns, STAGED.columns, STAGED.name)
     draft = warehouse.draft()
-    rows = staging.usable_rows(staged)
-    rejected = draft.log("rejected_batches", staging.unknown_codes(rows, draft.read(DIM_SERIES.name), "batch_id"))
-    counts = upsert_observations(draft, without_groups(rows, rejected, "batch_id"), "row_id")
-    return commit_load(draft, counts)
+    rows = without_rejected(draft, staging.usable_rows(staged), "batch_id", "rejected_batches")
+    return commit_load(draft, upsert_observations(draft, rows, "row_id"))
 
 
 def _typed_uploads(uploaded: DataFrame) -> DataFrame:

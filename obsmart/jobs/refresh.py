@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from obsmart.jobs.dimensions import stage_catalogue
-from obsmart.jobs.load import commit_load
+from obsmart.jobs.load import commit_load, without_rejected
 from obsmart.jobs.reporting import look_up, publish_views
 from obsmart.operators.attempts import failed_requests, without_superseded
 from obsmart.operators.parsing import rejected_lines, storable_observations
 from obsmart.operators.payloads import attempt_log
-from obsmart.operators.skew import spread, without_groups
-from obsmart.operators.staging import unknown_codes
-from obsmart.schemas import DIM_SERIES, ENTRIES, PAYLOADS, require_columns
+from obsmart.operators.skew import spread
+from obsmart.schemas import ENTRIES, PAYLOADS, require_columns
+from obsmart.session import meanwhile
 from obsmart.sources import files
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
@@ -50,24 +50,23 @@ def first_answers(draft: Draft, payloads: DataFrame) -> DataFrame:
     return without_superseded(spread(payloads, "payload_id"), attempts)
 
 
-def loadable_rows(draft: Draft, scratch: Scratch, payloads: DataFrame) -> DataFrame:
-    """The observations of the accepted payloads, each payload whole or not at all.
+def parsed_rows(payloads: DataFrame, scratch: Scratch) -> DataFrame:
+    """The storable observations of the accepted payloads, written down so that they are parsed only once."""
+    return scratch.table(storable_observations(payloads.select("payload_id", "received_at", "http_status", "body")))
 
-    A payload with a code that the catalogue lacks is left out and logged in ``rejected_payloads``.
-    """
-    rows = scratch.table(storable_observations(payloads.select("payload_id", "received_at", "http_status", "body")))
-    unknown = unknown_codes(rows, draft.read(DIM_SERIES.name), "payload_id")
-    return without_groups(rows, draft.log("rejected_payloads", unknown), "payload_id")
+
+def loadable_rows(draft: Draft, rows: DataFrame) -> DataFrame:
+    """Parsed rows, each payload whole or not at all: one with an unknown code is logged in ``rejected_payloads``."""
+    return without_rejected(draft, rows, "payload_id", "rejected_payloads")
 
 
 def stage_refresh(draft: Draft, entries: DataFrame | None, payloads: DataFrame) -> UpsertCounts:
-    """Write a whole refresh into a draft: first any catalogue entries, then each request's first accepted payload."""
+    """Write a whole refresh into a draft: any catalogue entries, and then each request's first accepted payload."""
     require_columns(payloads.columns, PAYLOADS.columns, PAYLOADS.name)
-    if entries is not None:
-        stage_catalogue(draft, entries)
     with Scratch(draft.spark) as scratch:
-        rows = loadable_rows(draft, scratch, first_answers(draft, payloads))
-        return upsert_observations(draft, rows, "payload_id")
+        with meanwhile(draft.spark, stage_catalogue, draft, entries):
+            rows = parsed_rows(first_answers(draft, payloads), scratch)
+        return upsert_observations(draft, loadable_rows(draft, rows), "payload_id")
 
 
 def refresh(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ LATEST_VIEW = "vw_latest_value_per_series"
 CHANGE_VIEW = "vw_change_vs_prev_period"
 FRESHNESS_VIEW = "vw_data_freshness"
 YEARLY_EXPORT = "yearly_wide"
+EXPORTS = (LATEST_VIEW, CHANGE_VIEW, FRESHNESS_VIEW, YEARLY_EXPORT)
 
 
 def _views(warehouse: Snapshot) -> dict[str, DataFrame]:
@@ -44,27 +47,23 @@ def dashboard(spark: SparkSession) -> DataFrame:
     return spark.table(LATEST_VIEW).join(change, "series_id").join(freshness, "series_id")
 
 
-def export_views(warehouse: Snapshot, export_dir: str) -> Snapshot:
-    """Write the three views out as tables. Together they take the place of the previous export."""
+def export(warehouse: Snapshot, export_dir: str, names: Collection[str] = EXPORTS) -> Snapshot:
+    """Write the views and the by-year table out, or some of them. Together they replace their previous export."""
+    yearly = yearly_wide(warehouse.read(DIM_SERIES.name), read_facts(warehouse))
+    tables = {**_views(warehouse), YEARLY_EXPORT: yearly}
     draft = open_snapshot(warehouse.spark, export_dir).draft()
-    for name, rows in _views(warehouse).items():
-        draft.replace(name, rows)
+    for name in names:
+        draft.replace(name, tables[name])
     return draft.commit()
 
 
-def export_yearly(warehouse: Snapshot, export_dir: str) -> Snapshot:
-    """Write the by-year table, with a column per month. It takes the place of the previous export."""
-    wide = yearly_wide(warehouse.read(DIM_SERIES.name), read_facts(warehouse))
-    return open_snapshot(warehouse.spark, export_dir).publish(YEARLY_EXPORT, wide)
-
-
-def register_export(export: Snapshot, database: str) -> None:
+def register_export(exported: Snapshot, database: str) -> None:
     """Point a lasting view in a catalog database at each exported table, for dashboards that speak SQL."""
-    export.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in export.tables:
-        (folder,) = export.folders(name)
+    exported.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for name in exported.tables:
+        (folder,) = exported.folders(name)
         view = f"{_quoted(database)}.{_quoted(name)}"
-        export.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
+        exported.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
 
 
 def _quoted(identifier: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Snapshot
 from obsmart.warehouse import read_facts
 
+logger = logging.getLogger(__name__)
+
 SERIES_NAMED = 10
 
 
@@ -44,6 +47,7 @@ def require_ok(report: DataFrame) -> None:
         failing = scratch.table(report.where(F.col("status") != OK).select("status", "series_id", "latest_date"))
         counts = sorted(failing.groupBy("status").count().collect())
         if not counts:
+            logger.info("every watched series is ok")
             return
         first = failing.orderBy("series_id").take(SERIES_NAMED)
     reasons = ", ".join(f"{count} {status}" for status, count in counts)

@@ -10,7 +10,7 @@ from obsmart.functions.dates import parse_iso_day
 from obsmart.functions.numbers import fits_value, parse_value
 from obsmart.functions.text import strip_to_null
 from obsmart.operators.merge import first_write_wins, last_write_wins
-from obsmart.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY, VALUE
+from obsmart.schemas import OBSERVATION_FIELDS, OBSERVATION_KEY, STAGED, VALUE, require_columns
 from obsmart.sources.scratch import Scratch, materialize
 
 # The order in which staged and uploaded rows take effect, whatever order they are read in.
@@ -28,6 +28,7 @@ def _is_usable() -> Column:
 
 def usable_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that have a code, a date and a storable value, with their codes trimmed."""
+    require_columns(staged.columns, [*OBSERVATION_KEY, "value"], STAGED.name)
     return with_trimmed_codes(staged).where(_is_usable())
 
 

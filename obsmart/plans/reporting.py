@@ -69,8 +69,8 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_wide_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """The exported by-year table: one line per series and year, with a column per month."""
-    export = reporting.export_yearly(trial_warehouse(spark, data_dir), export_dir or Scratch(spark).folder())
-    return export.read(reporting.YEARLY_EXPORT)
+    name = reporting.YEARLY_EXPORT
+    return reporting.export(trial_warehouse(spark, data_dir), export_dir or Scratch(spark).folder(), [name]).read(name)
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str, as_of: date = settings.STORED_THROUGH) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The Spark session that the command line runs on. The library itself works on any session."""
+"""The Spark session that the command line runs on, and two helpers for any session."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -37,3 +39,15 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[..., object], *arguments: object) -> Iterator[None]:
+    """Run a small, independent step beside a block, so that the cluster does not idle while it is planned and run.
+
+    The block ends only when the step has, and fails if the step does.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step), *arguments)
+        yield
+        running.result()

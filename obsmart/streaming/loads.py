@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from obsmart.jobs.refresh import loadable_rows, log_attempts
+from obsmart.jobs.refresh import loadable_rows, log_attempts, parsed_rows
 from obsmart.operators.skew import spread
 from obsmart.operators.staging import split_by_catalogue, usable_rows
 from obsmart.schemas import DIM_SERIES
+from obsmart.session import meanwhile
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot
 from obsmart.streaming.increments import publish_increments
@@ -18,9 +19,9 @@ QUARANTINED_ROWS = "quarantined_rows"
 
 
 def _stage_payloads(draft: Draft, payloads: DataFrame) -> None:
-    log_attempts(draft, payloads)
-    with Scratch(draft.spark) as scratch:
-        append_observations(draft, loadable_rows(draft, scratch, spread(payloads, "payload_id")), "payload_id")
+    with Scratch(draft.spark) as scratch, meanwhile(draft.spark, log_attempts, draft, payloads):
+        rows = parsed_rows(spread(payloads, "payload_id"), scratch)
+        append_observations(draft, loadable_rows(draft, rows), "payload_id")
 
 
 def follow_payloads(
@@ -34,14 +35,18 @@ def follow_payloads(
     return publish_increments(payloads, warehouse.location, name, _stage_payloads, every)
 
 
+def _quarantine(draft: Draft, rows: DataFrame) -> None:
+    unseen = rows.distinct()
+    if QUARANTINED_ROWS in draft.tables:
+        unseen = unseen.join(draft.read(QUARANTINED_ROWS), "row_id", "left_anti")
+    draft.log(QUARANTINED_ROWS, unseen.select(rows.columns))
+
+
 def _stage_rows(draft: Draft, rows: DataFrame) -> None:
     with Scratch(draft.spark) as scratch:
         known, unknown = split_by_catalogue(rows, draft.read(DIM_SERIES.name), scratch)
-        unknown = unknown.distinct()
-        if QUARANTINED_ROWS in draft.tables:
-            unknown = unknown.join(draft.read(QUARANTINED_ROWS), "row_id", "left_anti")
-        draft.log(QUARANTINED_ROWS, unknown.select(rows.columns))
-        append_observations(draft, known, "row_id")
+        with meanwhile(draft.spark, _quarantine, draft, unknown):
+            append_observations(draft, known, "row_id")
 
 
 def follow_staged(warehouse: Snapshot, staged: DataFrame, every: str | None = None) -> StreamingQuery:

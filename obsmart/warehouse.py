@@ -17,6 +17,7 @@ from obsmart.operators.merge import last_write_wins
 from obsmart.operators.revisions import changed_values
 from obsmart.operators.staging import rounded
 from obsmart.schemas import DIM_DATE, FACTS, OBSERVATION_KEY, RECENT, STAR_SCHEMA
+from obsmart.session import meanwhile
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import PARTITION, Draft, Snapshot, open_snapshot, read_folders
 
@@ -115,8 +116,8 @@ def upsert_observations(draft: Draft, writes: DataFrame, delivery_id: str) -> Up
         given, keys = winners.agg(F.sum("writes"), F.count("*")).first()
         if not keys:
             return UpsertCounts()
-        _add_dates(draft, winners)
-        inserted = _merge(draft, winners.drop("writes"), keys, precedence="is_incoming")
+        with meanwhile(draft.spark, _add_dates, draft, winners):
+            inserted = _merge(draft, winners.drop("writes"), keys, precedence="is_incoming")
     return UpsertCounts(given, inserted, keys - inserted)
 
 

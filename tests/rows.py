@@ -49,10 +49,12 @@ def answers(spark: SparkSession, *bodies: str | None) -> DataFrame:
 
 
 def land(folder: Path, table: Table, rows: Iterable[tuple]) -> str:
-    """Add one more file to a table of a data folder, and return the table's path."""
+    """Add one more file, all at once, to a table of a data folder, and return the table's path."""
     path = folder / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(table, rows), path / f"{len(list(path.iterdir()))}.parquet")
+    unfinished = folder / "_unfinished"
+    pq.write_table(arrow(table, rows), unfinished)
+    unfinished.rename(path / f"{len(list(path.iterdir()))}.parquet")
     return str(path)
 
 

@@ -69,6 +69,21 @@ def test_increments_leave_the_partitions_alone_until_they_outgrow_them(warehouse
     assert values(warehouse) == [1, 2, 7, 11, 12, 13, 14]
 
 
+def test_a_running_stream_takes_files_as_they_land_in_increments_of_limited_size(spark, warehouse, tmp_path):
+    rows = [(n, 1, f"2025-01-0{n}", "A", "2024-12-31", 10.0 * n) for n in (2, 3, 1)]
+    staged = stream_table(spark, land(tmp_path, STAGED, rows[:1]), STAGED, max_bytes=1)
+    land(tmp_path, STAGED, rows[1:2])
+    query = loads.follow_staged(warehouse, staged, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, STAGED, rows[2:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert current(warehouse).version == warehouse.version + 3
+    assert values(warehouse) == [1, 30, 7]
+
+
 def test_an_unknown_code_is_quarantined_alone_and_once(warehouse, deliver):
     known, unknown = (1, 1, "2025-01-02", "B", "2000-01-31", 8.0), (2, 1, "2025-01-02", "Z", "2000-01-31", 9.0)
     for rows in ([known, unknown, unknown], [unknown]):

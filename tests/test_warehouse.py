@@ -10,7 +10,7 @@ from obsmart.schemas import ENTRIES, PAYLOADS, STAGED, MissingColumnsError
 from obsmart.sources.snapshots import Draft
 from obsmart.sources.tables import read_delivery
 from obsmart.warehouse import Layout, UpsertCounts, changes_between, open_warehouse, read_facts
-from tests.rows import at, day, frame, listed
+from tests.rows import answers, at, day, frame, listed
 
 HEADER = "DATE,SERIES,VALUE\n"
 
@@ -160,6 +160,12 @@ def test_a_refresh_whose_fetches_all_fail_still_publishes_the_stored_data(spark,
     assert (counts, latest.latest_value) == (UpsertCounts(), 2)
 
 
+def test_a_refresh_whose_catalogue_step_fails_publishes_nothing(spark, warehouse):
+    with pytest.raises(MissingColumnsError, match="entry_id"):
+        refresh.refresh(warehouse, spark.range(1), answers(spark, HEADER + "31 Jan 2025,A,3"))
+    assert open_warehouse(spark, warehouse.location) == warehouse
+
+
 def test_a_run_stopped_in_mid_write_is_invisible_and_is_made_good(spark, warehouse, monkeypatch):
     payloads = frame(
         spark,
@@ -193,8 +199,7 @@ def test_views_and_exports_are_replaced_when_published_again(spark, warehouse, t
     loaded, _ = load.load_staged(warehouse, frame(spark, STAGED, [(1, 1, "2025-01-02", "A", "2025-01-31", 3.0)]))
     for version, change, years in ((warehouse, 1.0, 2), (loaded, 0.5, 3)):
         reporting.publish_views(version)
-        reporting.export_yearly(version, str(tmp_path))
-        reporting.register_export(reporting.export_views(version, str(tmp_path)), "dashboards")
+        reporting.register_export(reporting.export(version, str(tmp_path)), "dashboards")
         for rows in (reporting.dashboard(spark), spark.table("dashboards.vw_change_vs_prev_period")):
             assert listed(rows, "series_id", "change_pct") == [("A", change), ("B", None)]
         assert spark.table("dashboards.yearly_wide").count() == years
