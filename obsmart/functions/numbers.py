@@ -28,10 +28,10 @@ def fits_value(number: Column) -> Column:
 
 def parse_value(text: Column) -> Column:
     """A stored value, rounded half up from the digits as written; null if it is no number or does not fit."""
-    size = F.abs(parse_number(text))
+    size = F.abs(text.try_cast("double"))
     # The size is looked at first because an exponent like 1e-999999999 stalls the decimal cast.
     digits = F.when(size < _ROUNDS_TO_ZERO, "0").when(size <= _VALUE_LIMIT, text)
-    return digits.try_cast(VALUE)
+    return F.when(text.rlike(_DECIMAL_NUMBER), digits).try_cast(VALUE)
 
 
 def in_smallest_units(value: Column) -> Column:

@@ -35,10 +35,10 @@ def vintages(staged: DataFrame, facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS
     value differs from the one before. A key that is written very often is scanned in slices.
     """
     writes = cut_into_slices(_all_writes(staged, facts), OBSERVATION_KEY, WRITE_ORDER, hot_rows)
-    boxed = writes.withColumn("write", F.struct("value"))
+    # A staged value is never null, so only a stored row that nothing follows has neither.
     is_staged_key = F.isnotnull("row_id") | F.isnotnull("following")
-    is_change = ~F.col("write").eqNullSafe(F.col("previous"))
-    starts = with_neighbours(boxed, OBSERVATION_KEY, WRITE_ORDER, "write").where(is_staged_key & is_change)
+    is_change = (F.col("position") == 1) | ~F.col("value").eqNullSafe(F.col("previous"))
+    starts = with_neighbours(writes, OBSERVATION_KEY, WRITE_ORDER, "value").where(is_staged_key & is_change)
     return with_neighbours(starts, OBSERVATION_KEY, WRITE_ORDER, "received_at").select(
         *OBSERVATION_KEY,
         F.col("position").cast("int").alias("vintage"),

@@ -37,8 +37,8 @@ def follow_new_values(staged: DataFrame, facts: DataFrame, location: str, every:
             # Facts and feed are far larger than an increment, so they are cut down to its series before any shuffle.
             codes = scratch.table(values.select("series_id").distinct())
             stored, sent = (rows.join(codes, "series_id", "left_semi") for rows in (facts, draft.read(FEED)))
-            news = _not_stored(rounded(values).distinct(), stored)
-            draft.log(FEED, scratch.table(news).join(sent, _FEED_KEY, "left_anti"))
+            unsent = rounded(values).distinct().join(sent, _FEED_KEY, "left_anti")
+            draft.log(FEED, _not_stored(unsent, stored))
 
     seed(staged.sparkSession, location, FEED, _FEED_COLUMNS)
     return publish_increments(usable_rows(staged).select(_FEED_KEY), location, FEED, stage, every)

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Jobs this short are over before the optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
