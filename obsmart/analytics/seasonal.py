@@ -3,7 +3,9 @@
 1. A centred mean over one year, wherever that year is complete, gives a level free of season.
 2. The median distance from that level in each month or quarter of the year gives the seasonal pattern. It is
    taken as an amount or as a share of the level, whichever fits the series better, and averages to zero.
-3. A straight line through the year around each period, with the pattern taken out, gives the trend. Unlike a
+3. The pattern is kept only if the changes from period to period differ by time of year more than chance would
+   have it (a Kruskal-Wallis test). Taking a chance pattern out of a rate would only add noise to it.
+4. A straight line through the year around each period, with the pattern taken out, gives the trend. Unlike a
    moving mean it reaches across gaps and up to the newest period.
 
 Every step is a window within one series, so the facts are shuffled once.
@@ -11,6 +13,8 @@ Every step is a window within one series, so the facts are shuffled once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,6 +26,8 @@ from obsmart.operators.timeseries import valued
 PERIODS_PER_YEAR = {"monthly": 12, "quarterly": 4}
 # A pattern is used only if every period of the year was measured this often; once would be just noise.
 MIN_YEARS = 2
+# What chance exceeds for one series in twenty: the 95% points of chi-squared with 11 and 3 degrees of freedom.
+CHANCE_LIMITS = {"monthly": 19.68, "quarterly": 7.81}
 
 
 def _series() -> WindowSpec:
@@ -32,9 +38,20 @@ def _months_around(reach: int) -> WindowSpec:
     return _series().orderBy("month").rangeBetween(-reach, reach)
 
 
+def _by_frequency(choices: Mapping[str, float]) -> Column:
+    return F.coalesce(*[F.when(F.col("frequency") == name, choice) for name, choice in choices.items()])
+
+
+def _period_before(column: str) -> Column:
+    """A column's value in the period just before; null if that period is missing."""
+    in_order = _series().orderBy("month")
+    follows_on = (F.col("month") - F.lag("month").over(in_order)) * F.col("per_year") == 12
+    return F.when(follows_on, F.lag(column).over(in_order))
+
+
 def _periods(dim_series: DataFrame, facts: DataFrame) -> DataFrame:
     """The last value of each period, placed at the period's first ``month``."""
-    per_year = F.coalesce(*[F.when(F.col("frequency") == name, n) for name, n in PERIODS_PER_YEAR.items()])
+    per_year = _by_frequency(PERIODS_PER_YEAR)
     regular = with_frequency_label(dim_series).select("series_id", "frequency", per_year.alias("per_year"))
     month = month_number(F.col("date_id"))
     first_month = month - F.pmod(month, (12 / F.col("per_year")).cast("int"))
@@ -49,11 +66,13 @@ def _periods(dim_series: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _with_level(periods: DataFrame) -> DataFrame:
-    """The two ends of the window are the same time of year, so they count half."""
+    """Add the ``level``, and each change's ``rank``. A year's two ends are the same season, so each counts half."""
     outer, inner = _months_around(6), _months_around(5)
     is_complete = F.count("*").over(outer) == F.col("per_year") + 1
     level = (F.sum("observed").over(outer) + F.sum("observed").over(inner)) / (2 * F.col("per_year"))
-    return periods.withColumn("level", F.when(is_complete, level))
+    step = F.col("observed") - _period_before("observed")
+    rank = F.when(F.isnotnull("step"), F.rank().over(_series().orderBy("step")))
+    return periods.withColumns({"level": F.when(is_complete, level), "step": step}).withColumn("rank", rank)
 
 
 def _with_pattern(periods: DataFrame) -> DataFrame:
@@ -70,8 +89,10 @@ def _with_pattern(periods: DataFrame) -> DataFrame:
         return F.when(method == if_method, effect - yearly_mean).otherwise(0.0)
 
     is_positive = F.min("observed").over(_series()) > 0
+    explained = F.try_divide(F.var_pop("usual_rank").over(_series()), F.var_pop("rank").over(_series()))
+    is_chance = F.zeroifnull((F.count("rank").over(_series()) - 1) * explained) < _by_frequency(CHANCE_LIMITS)
     method = (
-        F.when(F.count_if("opens_measured").over(_series()) < F.col("per_year"), "none")
+        F.when(is_chance | (F.count_if("opens_measured").over(_series()) < F.col("per_year")), "none")
         .when(is_positive & (misfit(share * level) < misfit(amount)), "multiplicative")
         .otherwise("additive")
     )
@@ -80,6 +101,7 @@ def _with_pattern(periods: DataFrame) -> DataFrame:
         {
             "amount": F.median(swing).over(time_of_year),
             "share": F.median(F.try_divide(swing, level)).over(time_of_year),
+            "usual_rank": F.when(F.isnotnull("rank"), F.avg("rank").over(time_of_year)),
             "rows_alike": F.count("*").over(time_of_year),
             "opens_measured": is_measured & (F.col("month") == F.min("month").over(time_of_year)),
         }
@@ -100,17 +122,15 @@ def decompose(dim_series: DataFrame, facts: DataFrame) -> DataFrame:
     """Split each period's ``value`` into ``trend``, ``seasonal`` and ``remainder``, which add up to it.
 
     ``adjusted`` is the value without its season. ``adjusted_change`` and ``adjusted_change_pct`` (a fraction)
-    compare it with the period just before, and are null if that is missing. A series with under about three
-    years of data has ``method`` ``none`` and a season of zero.
+    compare it with the period just before, and are null if that is missing. A series that shows no season, or has
+    under about three years of data, has ``method`` ``none`` and is left as it is.
     """
-    in_order = _series().orderBy("month")
-    follows_on = (F.col("month") - F.lag("month").over(in_order)) * F.col("per_year") == 12
     adjusted, before = F.col("adjusted"), F.col("before")
     return (
         _with_trend(_with_pattern(_with_level(_periods(dim_series, facts))))
         .withColumn("seasonal", F.col("amount") + F.col("share") * F.col("trend"))
         .withColumn("adjusted", F.col("observed") - F.col("seasonal"))
-        .withColumn("before", F.when(follows_on, F.lag(adjusted).over(in_order)))
+        .withColumn("before", _period_before("adjusted"))
         .select(
             "series_id",
             "date_id",

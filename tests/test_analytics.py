@@ -223,6 +223,21 @@ def test_known_seasons_are_recovered(spark):
     np.testing.assert_allclose(parts["none"]["trend"], range(14), atol=1e-9)
 
 
+def test_random_walks_are_left_alone_and_a_decimal_slip_hides_no_season(spark):
+    walks = 100 + np.random.default_rng(1).normal(size=(100, 96)).cumsum(axis=1)
+    wave = 4 * np.sin(np.arange(96) * np.pi / 6)
+    series = {f"walk {number}": values for number, values in enumerate(walks)}
+    series |= {"flat": [4.5] * 96, "slipped": (walks[0] + wave) * np.where(np.arange(96) == 40, 100, 1)}
+    catalogue = frame(spark, DIM_SERIES, [(code, code, "Bank", None, "monthly") for code in series])
+    facts = frame(spark, FACTS, [row for code, values in series.items() for row in history(code, values)])
+    found = seasonal.decompose(catalogue, facts).toPandas().sort_values("date_id").set_index("series_id")
+
+    is_untouched = found["seasonal"].eq(0).groupby("series_id").all()
+    assert is_untouched["flat"]
+    assert is_untouched.mean() >= 0.9
+    np.testing.assert_allclose(found.loc["slipped", "seasonal"][:12], wave[:12], atol=1.5)
+
+
 def test_seasonal_parts_of_the_sample_add_up(sample):
     found = seasonal.decompose(*sample).toArrow().to_pandas()
     assert not found.duplicated(["series_id", "date_id"]).any()
