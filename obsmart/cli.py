@@ -8,16 +8,17 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.jobs import catch_up, dimensions, download, load, refresh, reporting, setup, validation
 from obsmart.operators import freshness, requests
 from obsmart.plans.index import PLANS
-from obsmart.schemas import FACTS, PAYLOADS, REQUESTS, STAGED, WATCHLIST, MissingColumnsError, Table
+from obsmart.schemas import PAYLOADS, REQUESTS, STAGED, WATCHLIST, MissingColumnsError, Table
 from obsmart.session import build_session
 from obsmart.sources import landing, uploads
 from obsmart.sources.snapshots import ConcurrentWriteError, unused_folders
-from obsmart.sources.tables import plain_path, read_delivery, read_table, stream_table
+from obsmart.sources.tables import open_folder, plain_path, read_delivery, read_table, stream_table
 from obsmart.streaming import feed, loads, monitors, views
 from obsmart.warehouse import open_warehouse, read_facts
 
@@ -26,6 +27,7 @@ logger = logging.getLogger("obsmart")
 Command = Callable[[SparkSession, Namespace], None]
 STREAMS = ("payloads", "landing", "staged", "changes", "freshness", "new-values", "failures", "deadlines")
 PLAN_OPTIONS = ("as_of", "series_id", "first_month", "cutoffs")
+INPUT_ERRORS = (MissingColumnsError, FileNotFoundError, AnalysisException)
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
@@ -145,9 +147,7 @@ def _watchlist(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _watched_facts(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Codes given by name become a filter, so that Parquet skips the other series."""
-    facts = read_table(spark, args.warehouse, FACTS)
-    return facts.where(facts["series_id"].isin(args.series)) if args.series else facts
+    return read_facts(open_folder(spark, args.warehouse), args.series)
 
 
 def _add_series_option(options: ArgumentParser) -> None:
@@ -230,7 +230,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (validation.ValidationError, MissingColumnsError, ConcurrentWriteError, FileNotFoundError) as error:
+    except (validation.ValidationError, ConcurrentWriteError, *INPUT_ERRORS) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsmart.schemas import FACTS, STAR_SCHEMA, Table
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
-from obsmart.sources.tables import plain_path, read_table
+from obsmart.sources.tables import open_folder, read_table
 from obsmart.warehouse import read_facts, replace_facts, settle
 
 
@@ -39,12 +39,8 @@ def trial_warehouse(spark: SparkSession, data_dir: str) -> Snapshot:
 
     It reads the folder's files, and never changes them, until a job first writes a table.
     """
-    origin = open_snapshot(spark, data_dir)
-    draft = Draft(spark, Scratch(spark).folder(), 1, origin.tables, origin.marks)
-    for table in STAR_SCHEMA:
-        if table.name not in draft.tables:
-            draft.attach(table.name, table.schema, [plain_path(data_dir, table)])
-    return draft.commit()
+    origin = open_folder(spark, data_dir)
+    return Draft(spark, Scratch(spark).folder(), 1, origin.tables, origin.marks).commit()
 
 
 def compact(warehouse: Snapshot) -> Snapshot:

@@ -7,12 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from obsmart.jobs import reporting
-from obsmart.jobs.setup import trial_warehouse
 from obsmart.operators import requests, timeseries, views
 from obsmart.plans import settings
 from obsmart.schemas import DIM_SERIES, FACTS, REQUESTS, WATCHLIST
 from obsmart.sources.scratch import Scratch
-from obsmart.sources.tables import read_table, read_tables
+from obsmart.sources.tables import open_folder, read_table, read_tables
 
 
 def latest_value_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three reporting views in the session, and read one line per series through them."""
-    reporting.publish_views(trial_warehouse(spark, data_dir))
+    reporting.publish_views(open_folder(spark, data_dir))
     return reporting.dashboard(spark)
 
 
@@ -70,7 +69,7 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_wide_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """The exported by-year table: one line per series and year, with a column per month."""
     name = reporting.YEARLY_EXPORT
-    return reporting.export(trial_warehouse(spark, data_dir), export_dir or Scratch(spark).folder(), [name]).read(name)
+    return reporting.export(open_folder(spark, data_dir), export_dir or Scratch(spark).folder(), [name]).read(name)
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str, as_of: date = settings.STORED_THROUGH) -> DataFrame:

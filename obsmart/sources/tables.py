@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsmart.schemas import FACTS, Table
+from obsmart.schemas import FACTS, STAR_SCHEMA, Table
 from obsmart.sources import files
-from obsmart.sources.snapshots import open_snapshot
+from obsmart.sources.snapshots import Snapshot, StoredTable, open_snapshot
 from obsmart.warehouse import read_facts
 
 MAX_INCREMENT_BYTES = 256 * 2**30
@@ -27,6 +27,14 @@ def _existing_path(spark: SparkSession, data_dir: str, table: Table) -> str:
     return path
 
 
+def open_folder(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The star schema of a data folder in the shape of a warehouse, for reading."""
+    found = open_snapshot(spark, data_dir)
+    for table in STAR_SCHEMA:
+        found.tables.setdefault(table.name, StoredTable(table.schema.jsonValue(), [plain_path(found.location, table)]))
+    return found
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table."""
     warehouse = open_snapshot(spark, data_dir)

@@ -7,6 +7,7 @@ over the settled rows, and which is merged into them once it has grown as large
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ MAX_BUCKETS = 1024
 TYPICAL_YEARS = 32
 # Up to this many recent rows, readers broadcast an 8-byte hash of each key instead of shuffling the facts.
 MAX_BROADCAST_KEYS = 2_000_000
+_NUMBERS_PER_YEAR = 10_000
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,14 @@ class Layout:
             buckets *= 4
         return cls(years=10 if wanted <= 1 else 1, buckets=buckets)
 
+    def bucket(self) -> Column:
+        """The bucket of a row's series."""
+        return F.pmod(F.xxhash64("series_id"), self.buckets)
+
     def partition(self) -> Column:
         """The number of a row's partition: 20200007 is bucket 7 of the span that starts in 2020."""
         first_year = F.floor(F.year("date_id") / self.years) * self.years
-        return (first_year * 10_000 + F.pmod(F.xxhash64("series_id"), self.buckets)).cast("int")
+        return (first_year * _NUMBERS_PER_YEAR + self.bucket()).cast("int")
 
 
 @dataclass(frozen=True)
@@ -71,12 +77,29 @@ def open_warehouse(spark: SparkSession, location: str, version: int | None = Non
     return snapshot
 
 
-def read_facts(warehouse: Snapshot) -> DataFrame:
-    """The fact table, including what streams have appended since it was last settled."""
+def read_facts(warehouse: Snapshot, codes: Sequence[str] | None = None) -> DataFrame:
+    """The fact table, including what streams have appended since it was last settled.
+
+    Given a few ``codes``, only their rows are returned, and only the partitions of their buckets are opened.
+    """
+    if codes is None:
+        return _with_recent(warehouse, None)
+    return _with_recent(warehouse, _partitions_of(warehouse, codes)).where(F.col("series_id").isin(list(codes)))
+
+
+def _partitions_of(warehouse: Snapshot, codes: Sequence[str]) -> list[str] | None:
+    if "layout" not in warehouse.marks:
+        return None
+    asked = warehouse.spark.range(1).select(F.explode(F.lit(list(codes))).alias("series_id"))
+    buckets = {bucket for (bucket,) in asked.select(Layout(**warehouse.marks["layout"]).bucket()).collect()}
+    return [label for label in warehouse.tables[FACTS.name].partitions if int(label) % _NUMBERS_PER_YEAR in buckets]
+
+
+def _with_recent(warehouse: Snapshot, partitions: list[str] | None) -> DataFrame:
     recent_rows = warehouse.marks.get("recent_rows", 0)
     if not recent_rows:
-        return warehouse.read(FACTS.name)
-    settled, recent = warehouse.read(FACTS.name, schema=RECENT.schema), warehouse.read(RECENT.name)
+        return warehouse.read(FACTS.name, partitions)
+    settled, recent = warehouse.read(FACTS.name, partitions, RECENT.schema), warehouse.read(RECENT.name)
     if recent_rows > MAX_BROADCAST_KEYS:
         return _last_streamed(settled.unionByName(recent)).select(FACTS.columns)
     key_hash = F.xxhash64(*OBSERVATION_KEY)
@@ -170,16 +193,19 @@ def _merge(draft: Draft, incoming: DataFrame, incoming_rows: int, precedence: st
     """
     layout = Layout.for_size(_settled_rows(draft) + incoming_rows)
     current = draft.marks.get("layout")
-    touched = None
     if current and current["years"] <= layout.years and current["buckets"] >= layout.buckets:
         layout = Layout(**current)
         touched = [str(number) for (number,) in incoming.select(layout.partition()).distinct().collect()]
-    stored = draft.read(FACTS.name, touched, RECENT.schema).withColumn("is_incoming", F.lit(False))
+        stored = draft.read(FACTS.name, touched, RECENT.schema)
+        stored_rows = stored.count()
+    else:
+        touched, stored, stored_rows = None, draft.read(FACTS.name, schema=RECENT.schema), _settled_rows(draft)
+        draft.attach(FACTS.name, FACTS.schema)
     both = stored.unionByName(incoming.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
     # Repeats were reduced beforehand, so the shuffle that lays out the files can also bring each key together.
     merged = last_write_wins(_in_file_order(both, layout), [PARTITION, *OBSERVATION_KEY], [precedence])
     _write_partitions(draft, merged.select(*RECENT.columns, PARTITION), layout)
-    inserted = draft.read(FACTS.name, touched).count() - (stored.count() if touched else _settled_rows(draft))
+    inserted = draft.read(FACTS.name, touched).count() - stored_rows
     draft.marks["fact_rows"] += inserted
     return inserted
 

@@ -1,22 +1,27 @@
 """Loading into the warehouse: what is written, what is logged, and what readers see meanwhile."""
 
 from decimal import Decimal
+from random import Random
 
 import pytest
 
 from obsmart import warehouse as storage
 from obsmart.jobs import catch_up, dimensions, load, refresh, reporting, setup
 from obsmart.schemas import ENTRIES, PAYLOADS, STAGED, MissingColumnsError
+from obsmart.sources import snapshots
 from obsmart.sources.snapshots import Draft
 from obsmart.sources.tables import read_delivery
 from obsmart.warehouse import Layout, UpsertCounts, changes_between, open_warehouse, read_facts
-from tests.rows import answers, at, day, frame, listed
+from tests.rows import answers, at, day, frame, listed, write_folder
 
 HEADER = "DATE,SERIES,VALUE\n"
 
 
 def values(warehouse):
-    return {(code, str(date_id)): value for code, date_id, value, *_ in listed(read_facts(warehouse))}
+    rows = listed(read_facts(warehouse))
+    by_key = {(code, str(date_id)): value for code, date_id, value, *_ in rows}
+    assert len(by_key) == len(rows) == warehouse.marks["fact_rows"]
+    return by_key
 
 
 def test_initialising_again_changes_nothing(spark, warehouse, awkward_dir):
@@ -77,13 +82,49 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
 def test_a_table_that_outgrows_its_layout_gets_a_finer_one(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "ROWS_PER_PARTITION", 1)
     rows = [(year, 1, "2025-01-02", "B", f"{year}-06-30", 1.0) for year in range(1980, 2020)]
-    grown, _ = load.load_staged(warehouse, frame(spark, STAGED, rows))
+    grown, first_counts = load.load_staged(warehouse, frame(spark, STAGED, rows))
     again, counts = load.load_staged(grown, frame(spark, STAGED, rows[:1]))
     assert grown.marks["layout"] == {"years": 1, "buckets": 4}
-    assert counts == UpsertCounts(given=1, updated=1)
+    assert (first_counts, counts) == (UpsertCounts(given=40, inserted=40), UpsertCounts(given=1, updated=1))
     assert values(again) == {**values(warehouse), **{("B", row[4]): 1 for row in rows}}
 
 
+def test_reading_a_few_series_opens_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_PARTITION", 1)
+    stored = [(f"S{number}", f"{year}-12-31", number) for number in range(40) for year in (2023, 2024)]
+    warehouse = setup.initialise(spark, str(tmp_path / "mart"), write_folder(tmp_path, {"fact_observation": stored}))
+    opened = {file.rpartition("/")[0] for file in read_facts(warehouse, ["S7"]).inputFiles()}
+    assert (len(opened), len(warehouse.folders("fact_observation"))) == (2, 8)
+    assert listed(read_facts(warehouse, ["S7", "S8", "absent"]), "value") == [(7,), (7,), (8,), (8,)]
+
+
+def test_any_mix_of_batches_increments_and_settling_matches_a_dictionary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_PARTITION", 20)
+    monkeypatch.setattr(storage, "TYPICAL_YEARS", 2)
+    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 15)
+    monkeypatch.setattr(snapshots, "MERGE_RUN", 2)
+    draw, warehouse = Random(1), setup.initialise(spark, str(tmp_path))
+    expected, streamed_at, layouts = {}, {}, set()
+    for step, action in enumerate("stream batch stream stream batch stream stream stream settle stream batch".split()):
+        keys = [(draw.choice("ABCDEFGH"), f"{draw.randint(2008, 2015)}-12-31") for _ in range(12)]
+        rows = [(n, 1, f"2025-01-0{draw.randint(1, 9)}", *key, float(n)) for n, key in enumerate(keys, step * 100)]
+        draft = warehouse.draft()
+        if action == "settle":
+            storage.settle(draft)
+        else:
+            write = storage.upsert_observations if action == "batch" else storage.append_observations
+            write(draft, frame(spark, STAGED, rows), "row_id")
+            for order, key in sorted(((row[2], row[0]), row[3:5]) for row in rows):
+                if action == "batch" or order > streamed_at.get(key, ()):
+                    expected[key], streamed_at[key] = order[1], order if action == "stream" else ()
+        warehouse = draft.commit()
+        layouts.add(Layout(**warehouse.marks["layout"]))
+        found = listed(read_facts(warehouse), "series_id", "date_id", "value")
+        assert found == [(code, day(date_id), value) for (code, date_id), value in sorted(expected.items())]
+    assert len(layouts) >= 3
+    assert listed(warehouse.read("dim_date"), "date_id") == sorted({(day(date_id),) for _, date_id in expected})
+
+
 def test_the_number_of_partitions_stays_bounded():
     assert Layout.for_size(0) == Layout(years=10, buckets=1)
     assert Layout.for_size(10**14) == Layout(years=1, buckets=storage.MAX_BUCKETS)
