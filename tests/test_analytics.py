@@ -96,6 +96,16 @@ def test_few_shapes_get_a_cluster_each_whatever_their_level_and_unit(spark, shap
     assert max(distance for *_, distance in found) < 1e-6
 
 
+def test_settling_refills_an_empty_cluster_and_moves_misplaced_series(spark):
+    points = [0.0, 1.0, 10.0, 11.0, 100.0, 101.0]
+    shapes = spark.createDataFrame([(f"{point:05}", [point]) for point in points], ["series_id", "vector"])
+    found = listed(clusters.settle(shapes, [[0.0], [1.0], [-500.0]], clusters=3))
+    members = [cluster for _, cluster, _ in found]
+    assert members[::2] == members[1::2]
+    assert set(members) == {0, 1, 2}
+    assert [distance for *_, distance in found] == pytest.approx([0.5] * 6)
+
+
 def brute_force_aliases(dim_series, facts):
     catalogue, histories, holders = listed(dim_series), defaultdict(set), defaultdict(list)
     for code, date_id, value in listed(facts.dropna(subset=["value"]), "series_id", "date_id", "value"):
@@ -181,6 +191,8 @@ def test_forecasts_continue_flat_and_straight_series(spark):
     facts = frame(spark, FACTS, history("flat", [0] * 42) + history("line", range(42)))
     found = forecast.backtest(facts, START).toPandas()
     np.testing.assert_allclose(found["forecast"], found["actual"].astype(float), atol=1e-3)
+    with pytest.raises(ValueError, match="months known"):
+        forecast.backtest(facts, START, known_months=24)
 
 
 def test_frequencies_agree_with_the_catalogue(sample):

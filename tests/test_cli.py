@@ -31,9 +31,9 @@ def test_the_example_runs_from_download_to_export(spark, tmp_path, caplog):
     assert run("refresh", *mart, *inbox, *watched, "--validate", "--as-of", "2025-06-30") == 1
     assert "'PRICES' too_old" in caplog.text
     assert run("validate", *mart, *watched, "--as-of", "2025-04-30") == 0
-    assert run("export", *mart, "--output", tmp_path / "export") == 0
+    assert run("export", *mart, "--output", tmp_path / "export", "--database", "example") == 0
 
-    latest = open_snapshot(spark, str(tmp_path / "export")).read("vw_latest_value_per_series")
+    latest = spark.table("example.vw_latest_value_per_series")
     assert listed(latest, "series_id", "latest_value") == [("BASE_RATE", 4.25), ("PRICES", 131.5)]
 
 
@@ -46,6 +46,11 @@ def test_validation_ends_with_a_status_and_the_reason(warehouse, caplog, series,
     assert reason is None or reason in caplog.text
 
 
+def test_validation_defaults_to_the_watchlist_of_a_data_folder(spark, awkward_dir, caplog):
+    assert run("validate", "--warehouse", awkward_dir, "--as-of", "2025-01-28") == 1
+    assert "no_data" in caplog.text
+
+
 def test_a_missing_warehouse_or_input_is_reported(warehouse, tmp_path, caplog):
     assert run("maintain", "--warehouse", tmp_path) == 1
     assert "no warehouse" in caplog.text
@@ -88,9 +93,11 @@ def test_each_stream_works_off_what_has_landed(spark, warehouse, tmp_path, strea
         assert list(open_snapshot(spark, f"{warehouse.location}/streams/{stream}").marks.values()) == [0]
 
 
-def test_a_query_takes_its_own_options_and_no_others(spark, warehouse, tmp_path):
+def test_a_query_takes_its_own_options_and_no_others(spark, warehouse, tmp_path, capsys):
     query = ["query", "month_end_snapshots", "--data", warehouse.location]
     assert run(*query, "--as-of", "2000-02-29", "--output", tmp_path / "grid") == 0
     assert spark.read.parquet(str(tmp_path / "grid")).count() == 3
+    assert run(*query, "--as-of", "2000-01-31") == 0
+    assert "2000-01-31" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="series_id"):
         run(*query, "--series-id", "A")

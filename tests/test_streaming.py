@@ -11,7 +11,7 @@ from obsmart.sources.snapshots import Draft, open_snapshot
 from obsmart.sources.tables import stream_table
 from obsmart.streaming import feed, loads, monitors, views
 from obsmart.streaming.increments import publish_increments
-from obsmart.warehouse import open_warehouse, read_facts
+from obsmart.warehouse import changes_between, open_warehouse, read_facts
 from tests.rows import at, day, frame, land, listed
 
 
@@ -64,6 +64,7 @@ def test_increments_leave_the_partitions_alone_until_they_outgrow_them(warehouse
     loads.follow_staged(warehouse, deliver(STAGED, *rows[:3])).awaitTermination()
     assert current(warehouse).folders("fact_observation") == warehouse.folders("fact_observation")
     assert current(warehouse).read("dim_date").count() == 6
+    assert listed(changes_between(warehouse, current(warehouse)), "new_value") == [(11,), (12,), (13,)]
     loads.follow_staged(warehouse, deliver(STAGED, rows[3])).awaitTermination()
     assert current(warehouse).folders("recent_observations") == []
     assert values(warehouse) == [1, 2, 7, 11, 12, 13, 14]
