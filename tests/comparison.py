@@ -9,15 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from obsmart.schemas import DELIVERIES, STAR_SCHEMA
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in (*STAR_SCHEMA, *DELIVERIES):
-            path = Path(data_dir) / f"{table.name}.parquet"
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return pa.table(connection.sql(statement))
 
 
