@@ -3,7 +3,8 @@
 Centred and scaled to length 1, two series' monthly differences have their correlation as inner product. The
 side of many random planes on which such a vector lies makes a signature, and sorting by it puts correlated
 series close together. Each series is compared with its surroundings in several such orderings. Sorting, unlike
-bucketing, gives every task the same work even if a third of all series are alike.
+bucketing, gives every task the same work even if a third of all series are alike. The surroundings and the
+number of orderings grow with the number of series. One more ordering puts the series with a common peer together.
 
 The search checks itself: for a sample of series the true best correlation is found by a full scan, and more
 orderings are added until nearly all of the sample have come within the tolerance of it.
@@ -11,6 +12,8 @@ orderings are added until nearly all of the sample have come within the toleranc
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 from datetime import date
 from itertools import count
@@ -22,11 +25,13 @@ from pyspark.sql import functions as F
 
 from obsmart.analytics.vectors import differences, monthly_vectors, standardised
 from obsmart.operators.merge import last_write_wins
-from obsmart.sources.scratch import materialize
+from obsmart.sources.scratch import Scratch, materialize
+
+logger = logging.getLogger(__name__)
 
 SIGNATURE_BITS = 62
-ORDERINGS_PER_PASS = 8
-BLOCK_ROWS = 512
+# A block is compared with itself and a neighbour in one matrix, of 64 MB at the most.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 512, 2048
 ROWS_PER_TASK = 500_000
 AUDIT_SERIES = 500
 # If 97% of the audited series are close, then with near certainty over 90% of all are.
@@ -49,6 +54,13 @@ def _sorted_by_signature(vectors: DataFrame, planes: np.ndarray, tasks: int) ->
     return copies.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("series_id", "vector")
 
 
+def _sorted_by_peer(vectors: DataFrame, peers: DataFrame, tasks: int) -> DataFrame:
+    """The series in an order that puts each one's best peer so far next to all that have chosen that one."""
+    choices = F.create_map("series_id", "peer_id", "peer_id", "series_id")
+    around = peers.select(F.explode(choices).alias("centre", "series_id")).join(vectors, "series_id")
+    return around.repartitionByRange(tasks, "centre", "series_id").sortWithinPartitions("centre").drop("centre")
+
+
 def _best_nearby(ordered: DataFrame, block_rows: int) -> DataFrame:
     """Each row's best match in its own block of rows and in the blocks on either side."""
 
@@ -99,7 +111,7 @@ def _passes_audit(peers: DataFrame, true_best: dict[str, float], tolerance: floa
 
 
 def nearest_peers(
-    facts: DataFrame, first_month: date, months: int = 24, tolerance: float = 0.05, block_rows: int = BLOCK_ROWS
+    facts: DataFrame, first_month: date, months: int = 24, tolerance: float = 0.05, block_rows: int | None = None
 ) -> DataFrame:
     """Per series with a value in all the months: a ``peer_id`` and the exact ``correlation`` with it.
 
@@ -114,13 +126,18 @@ def nearest_peers(
     if series < 2:
         return peers
 
-    rows = series * ORDERINGS_PER_PASS
+    block_rows = block_rows or min(max(2 * math.isqrt(series), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    orderings = 2 * (series // block_rows + 1).bit_length()
+    rows = series * orderings
     tasks = max(1, rows // ROWS_PER_TASK, min(spark.sparkContext.defaultParallelism, rows // (4 * block_rows)))
     true_best = _true_best(vectors)
-    for seed in count():
-        planes = np.random.default_rng(seed).normal(size=(ORDERINGS_PER_PASS, months - 1, SIGNATURE_BITS))
-        found = _best_nearby(_sorted_by_signature(vectors, planes, tasks), block_rows)
-        peers = materialize(last_write_wins(peers.unionByName(found), ["series_id"], ["correlation"]))
-        if _passes_audit(peers, true_best, tolerance) and peers.count() == series:
-            within_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "correlation"))
-            return peers.select("series_id", "peer_id", within_range.alias("correlation"))
+    with Scratch(spark) as scratch:
+        for done in count():
+            planes = np.random.default_rng(done).normal(size=(orderings, months - 1, SIGNATURE_BITS))
+            ordered = _sorted_by_signature(vectors, planes, tasks).union(_sorted_by_peer(vectors, peers, tasks))
+            found = peers.unionByName(_best_nearby(ordered, block_rows))
+            peers = scratch.only_table(last_write_wins(found, ["series_id"], ["correlation"]))
+            if _passes_audit(peers, true_best, tolerance) and peers.count() == series:
+                logger.info("peers of %d series took %d passes of %d orderings", series, done + 1, orderings)
+                within_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "correlation"))
+                return materialize(peers.select("series_id", "peer_id", within_range.alias("correlation")))

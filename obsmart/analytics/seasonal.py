@@ -22,6 +22,7 @@ from obsmart.functions.dates import month_number
 from obsmart.functions.numbers import relative_change
 from obsmart.operators.freshness import with_frequency_label
 from obsmart.operators.timeseries import valued
+from obsmart.sources.scratch import materialize
 
 PERIODS_PER_YEAR = {"monthly": 12, "quarterly": 4}
 # A pattern is used only if every period of the year was measured this often; once would be just noise.
@@ -57,8 +58,8 @@ def _periods(dim_series: DataFrame, facts: DataFrame) -> DataFrame:
     first_month = month - F.pmod(month, (12 / F.col("per_year")).cast("int"))
     return (
         valued(facts)
+        .join(materialize(regular.dropna()), "series_id")
         .repartition("series_id")
-        .join(regular.dropna(), "series_id")
         .groupBy("series_id", "frequency", "per_year", first_month.alias("month"))
         .agg(F.max("date_id").alias("date_id"), F.max_by("value", "date_id").alias("value"))
         .withColumn("observed", F.col("value").cast("double"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import count
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,32 +28,44 @@ def spikes(facts: DataFrame, deviations: int = 4) -> DataFrame:
 
     A great spike inflates the deviation and hides smaller ones, so each series is screened again until a round
     removes nothing. One aggregate finds the few series that lose anything. Only their histories, at most a
-    value per day, are gathered and taken through all their rounds at once, in exact integer arithmetic.
+    value per day, are gathered, and NumPy takes a whole batch of them through each round. A value too close to
+    its limit for doubles is decided in exact integers.
     """
 
-    def screen(ascending: list[int]) -> Iterator[dict[str, int]]:
-        low, high, round_no = 0, len(ascending), 1
-        total, squares = sum(ascending), sum(value * value for value in ascending)
-        while (size := high - low) > 1:
-            # |x - mean| > k * sd, squared and multiplied through so that nothing is divided.
-            limit = deviations**2 * size * (size * squares - total**2)
-            removed = []
-            while (size * ascending[low] - total) ** 2 * (size - 1) > limit:
-                removed.append(low)
-                low += 1
-            while (size * ascending[high - 1] - total) ** 2 * (size - 1) > limit:
-                high -= 1
-                removed.append(high)
-            if not removed:
-                return
-            for place in removed:
-                total, squares = total - ascending[place], squares - ascending[place] ** 2
-                yield {"place": place, "round_no": round_no}
-            round_no += 1
+    def exceeds_exactly(value: int, others: np.ndarray) -> bool:
+        # |x - mean| > k * sd, squared and multiplied through so that nothing is divided.
+        exact, size = others.astype(object), len(others)
+        total = exact.sum()
+        return (size * value - total) ** 2 * (size - 1) > deviations**2 * size * (size * (exact @ exact) - total**2)
 
-    @F.pandas_udf("array<struct<place: int, round_no: int>>")
-    def removals(histories: pd.Series) -> pd.Series:
-        return histories.map(lambda ascending: list(screen(ascending.tolist())))
+    def outliers(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """One round for many series at once, each ascending and beginning at one of ``firsts``."""
+        sizes = np.diff(firsts, append=len(values))
+        series = np.repeat(np.arange(len(firsts)), sizes)
+        # The middle value is taken off in integers, so doubles lose nothing to a high level.
+        distances = (values - values[firsts + sizes // 2][series]).astype(float)
+        squares = (distances - (np.add.reduceat(distances, firsts) / sizes)[series]) ** 2
+        limits = (deviations**2 * np.add.reduceat(squares, firsts) / np.maximum(sizes - 1, 1))[series]
+        is_outlier = squares > limits
+        for place in np.flatnonzero(np.abs(squares - limits) < 1e-9 * limits):
+            own = series[place]
+            is_outlier[place] = exceeds_exactly(int(values[place]), values[firsts[own] : firsts[own] + sizes[own]])
+        return is_outlier
+
+    @F.arrow_udf("array<struct<place: int, round_no: int>>")
+    def removals(histories: pa.Array) -> pa.Array:
+        values, series = histories.flatten().to_numpy(), histories.value_parent_indices().to_numpy()
+        rounds, active = np.zeros(len(values), np.int32), np.arange(len(values))
+        for round_no in count(1):
+            removed = active[outliers(values[active], np.flatnonzero(np.diff(series[active], prepend=-1)))]
+            rounds[removed] = round_no
+            active = active[(rounds[active] == 0) & np.isin(series[active], series[removed])]
+            if not len(active):
+                break
+        removed, firsts = np.flatnonzero(rounds), np.searchsorted(series, np.arange(len(histories) + 1))
+        places = (removed - firsts[series[removed]]).astype(np.int32)
+        found = pa.StructArray.from_arrays([places, rounds[removed]], ["place", "round_no"])
+        return pa.ListArray.from_arrays(np.searchsorted(removed, firsts), found)
 
     values = valued(facts)
     units = in_smallest_units(F.col("value")).alias("units")

@@ -37,6 +37,7 @@ class Scratch:
         self._file_system, self._own_folder = files.locate(spark, self.root)
         self._file_system.mkdirs(self._own_folder)
         self._file_system.deleteOnExit(self._own_folder)
+        self._last_pass: str | None = None
 
     def __enter__(self) -> Scratch:
         return self
@@ -51,7 +52,17 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a scan of the written table."""
-        folder = self.folder()
+        return self._written(rows, self.folder())
+
+    def only_table(self, rows: DataFrame) -> DataFrame:
+        """Like ``table``, for the passes of a loop: once the rows are written, the previous such table is removed."""
+        earlier, self._last_pass = self._last_pass, self.folder()
+        written = self._written(rows, self._last_pass)
+        if earlier:
+            self._file_system.delete(files.locate(self._spark, earlier)[1], True)
+        return written
+
+    def _written(self, rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder, compression=files.COMPRESSION)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
