@@ -11,12 +11,23 @@ from datetime import UTC, date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from obsmart.jobs import catch_up, dimensions, download, load, refresh, reporting, setup, validation
+from obsmart.jobs import (
+    catalog_views,
+    catch_up,
+    dimensions,
+    download,
+    load,
+    rebuild,
+    refresh,
+    reporting,
+    setup,
+    validation,
+)
 from obsmart.operators import freshness, requests
 from obsmart.plans.index import PLANS
-from obsmart.schemas import PAYLOADS, REQUESTS, STAGED, WATCHLIST, MissingColumnsError, Table
+from obsmart.schemas import DIM_SERIES, PAYLOADS, REQUESTS, STAGED, WATCHLIST, MissingColumnsError, Table
 from obsmart.session import build_session
-from obsmart.sources import landing, uploads
+from obsmart.sources import uploads
 from obsmart.sources.snapshots import ConcurrentWriteError, unused_folders
 from obsmart.sources.tables import open_folder, plain_path, read_delivery, read_table, stream_table
 from obsmart.streaming import feed, loads, monitors, views
@@ -27,12 +38,19 @@ logger = logging.getLogger("obsmart")
 Command = Callable[[SparkSession, Namespace], None]
 STREAMS = ("payloads", "landing", "staged", "changes", "freshness", "new-values", "failures", "deadlines")
 PLAN_OPTIONS = ("as_of", "series_id", "first_month", "cutoffs")
-INPUT_ERRORS = (MissingColumnsError, FileNotFoundError, AnalysisException)
+INPUT_ERRORS = (MissingColumnsError, load.UnknownSeriesError, FileNotFoundError, AnalysisException)
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the star schema if it is absent."""
-    setup.initialise(spark, args.warehouse, args.stored)
+    warehouse = setup.initialise(spark, args.warehouse, args.stored)
+    if args.database:
+        reporting.publish_lasting_views(warehouse, args.database)
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Build a warehouse from the stored tables and all deliveries of a folder, with the origin of every fact."""
+    rebuild.rebuild(spark, args.input, args.warehouse)
 
 
 def _catalogue(spark: SparkSession, args: Namespace) -> None:
@@ -43,8 +61,10 @@ def _catalogue(spark: SparkSession, args: Namespace) -> None:
 def _download(spark: SparkSession, args: Namespace) -> None:
     """Ask the publisher for the watched series, and land its answers in the input folder."""
     publisher = download.Publisher(args.endpoint, args.attempts, args.pause, args.connections)
-    if not args.resume:
-        download.record_requests(_watchlist(spark, args), _watched_facts(spark, args), args.input, args.years)
+    if args.outstanding:
+        download.record_outstanding(spark, args.outstanding, args.input)
+    elif not args.resume:
+        download.record_requests(_planned_requests(spark, args), args.input)
     unanswered = download.download(read_table(spark, args.input, REQUESTS), publisher, args.input)
     logger.info("%d requests have no usable answer", unanswered)
 
@@ -71,9 +91,20 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     logger.info("%d rows upserted", load.load_staged(warehouse, staged).counts.given)
 
 
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Upsert one batch of code, date, value and release date from CSV or Parquet files, whole or not at all."""
+    counts = load.load_batch_file(open_warehouse(spark, args.warehouse), args.batch, args.batch_ts).counts
+    logger.info("%d rows upserted", counts.given)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the rejected batches whose codes the catalogue now has, without overwriting later writes."""
+    load.replay_rejected(open_warehouse(spark, args.warehouse), read_delivery(spark, args.input, STAGED))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Upsert uploaded CSV history, quarantining the rows that cannot load."""
-    load.load_uploads(open_warehouse(spark, args.warehouse), args.uploads)
+    load.load_uploads(open_warehouse(spark, args.warehouse), args.uploads, args.batch_ts, args.multi_line)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -86,13 +117,13 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the reporting views and the by-year table out for dashboards, and print their Parquet folders."""
     exported = reporting.export(open_warehouse(spark, args.warehouse), args.output)
     if args.database:
-        reporting.register_export(exported, args.database)
+        catalog_views.register_export(exported, args.database)
     for name in exported.tables:
         print(name, *exported.folders(name))
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> None:
-    """Settle streamed facts, fill in the calendar, and print the folders that recent versions no longer read."""
+    """Compact the tables, fill in the calendar, and print the folders that recent versions no longer read."""
     warehouse = dimensions.complete_calendar(setup.compact(open_warehouse(spark, args.warehouse)))
     for folder in unused_folders(warehouse, args.keep_versions):
         print(folder)
@@ -110,8 +141,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         case "payloads":
             query = loads.follow_payloads(warehouse, stream(PAYLOADS), args.every)
         case "landing":
-            landed = landing.as_payloads(landing.scan_landing(spark, args.input, streaming=True))
-            query = loads.follow_payloads(warehouse, landed, args.every, name="landing")
+            query = loads.follow_landing(warehouse, args.input, args.every)
         case "staged":
             query = loads.follow_staged(warehouse, stream(STAGED), args.every)
         case "changes":
@@ -119,7 +149,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
         case "freshness":
             query = views.follow_freshness(stream(STAGED), read_facts(warehouse), output, args.every)
         case "new-values":
-            query = feed.follow_new_values(stream(STAGED), read_facts(warehouse), output, args.every)
+            query = feed.follow_new_values(stream(STAGED), warehouse, output, args.every)
         case "failures":
             query = monitors.follow_failures(stream(PAYLOADS), output, args.every)
         case _:
@@ -150,6 +180,18 @@ def _watched_facts(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_facts(open_folder(spark, args.warehouse), args.series)
 
 
+def _planned_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    today = datetime.now(UTC).date()
+    starts = None if args.years is None else requests.recent_years(_watched_facts(spark, args), args.years, today)
+    catalogue, first_id = read_table(spark, args.warehouse, DIM_SERIES), download.next_request_id(spark, args.input)
+    return requests.plan_requests(_watchlist(spark, args), catalogue, args.date_from, args.date_to, starts, first_id)
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def _add_series_option(options: ArgumentParser) -> None:
     options.add_argument("--series", nargs="+", metavar="CODE", help="the watched series (default: the watchlist)")
 
@@ -174,12 +216,18 @@ def build_parser() -> ArgumentParser:
 
     options = command("init", _init, "warehouse")
     options.add_argument("--stored", metavar="PATH", help="a folder of stored tables to take over")
+    options.add_argument("--database", help="keep the reporting views current in this catalog database")
+
+    command("rebuild", _rebuild, "warehouse", "input")
 
     command("catalogue", _catalogue, "warehouse", "entries")
 
     options = command("download", _download, "warehouse", "input")
     options.add_argument("--endpoint", action="append", required=True, help="a URL template; repeat for fallbacks")
-    options.add_argument("--years", type=int, default=requests.REFETCH_YEARS, help="stored years to fetch again")
+    options.add_argument("--date-from", type=date.fromisoformat, default=requests.HISTORY_START)
+    options.add_argument("--date-to", type=date.fromisoformat, help="default: no end")
+    options.add_argument("--years", type=int, help="fetch only so many stored years again, and miss older revisions")
+    options.add_argument("--outstanding", metavar="PATH", help="ask only for what an earlier input folder still lacks")
     options.add_argument("--attempts", type=int, default=download.Publisher.attempts, help="per endpoint")
     options.add_argument("--pause", type=float, default=download.Publisher.pause_seconds, help="in seconds")
     options.add_argument("--connections", type=int, default=download.Publisher.connections)
@@ -196,7 +244,14 @@ def build_parser() -> ArgumentParser:
     options = command("load", _load, "warehouse", "input")
     options.add_argument("--register-unknown", action="store_true", help="add placeholders for unknown codes first")
 
-    command("backfill", _backfill, "warehouse", "uploads")
+    command("replay", _replay, "warehouse", "input")
+
+    options = command("upsert", _upsert, "warehouse", "batch")
+    options.add_argument("--batch-ts", type=_instant, help="the fetch time of all rows (default: now)")
+
+    options = command("backfill", _backfill, "warehouse", "uploads")
+    options.add_argument("--batch-ts", type=_instant, help="the fetch time of files that have none (default: now)")
+    options.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
 
     options = command("validate", _validate, "warehouse")
     options.add_argument("--input", metavar="PATH", help="the folder with the watchlist (default: the warehouse)")

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from obsmart.functions.dates import utc_day
 from obsmart.jobs.refresh import stage_refresh
-from obsmart.jobs.reporting import publish_views
+from obsmart.jobs.reporting import commit_with_views, publish_views
 from obsmart.schemas import DIM_DATE
 from obsmart.sources.snapshots import Draft, Snapshot, read_folders
 from obsmart.warehouse import read_facts
@@ -67,6 +67,6 @@ def stage_month(warehouse: Snapshot, entries: DataFrame | None, payloads: DataFr
 def catch_up(warehouse: Snapshot, entries: DataFrame | None, payloads: DataFrame) -> Snapshot:
     """Refresh once per pending month, each run starting from what the one before published."""
     for month in pending_months(warehouse, payloads):
-        warehouse = stage_month(warehouse, entries, payloads, month).commit()
+        warehouse = commit_with_views(stage_month(warehouse, entries, payloads, month))
         publish_views(warehouse)
     return warehouse

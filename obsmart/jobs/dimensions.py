@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from obsmart.jobs.reporting import commit_with_views
 from obsmart.operators import dimensions
 from obsmart.operators.staging import usable_rows
 from obsmart.schemas import DIM_DATE, DIM_SERIES, ENTRIES
@@ -25,7 +26,7 @@ def update_catalogue(warehouse: Snapshot, entries: DataFrame) -> Snapshot:
     """Apply catalogue entries and publish the new catalogue."""
     draft = warehouse.draft()
     stage_catalogue(draft, entries)
-    return draft.commit()
+    return commit_with_views(draft)
 
 
 def register_unknown_series(warehouse: Snapshot, staged: DataFrame) -> Snapshot:

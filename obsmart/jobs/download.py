@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsmart.operators.payloads import ACCEPTED, attempt_log
-from obsmart.operators.requests import REFETCH_YEARS, plan_requests
+from obsmart.operators.requests import as_requests, outstanding_ranges
 from obsmart.schemas import PAYLOADS, REQUESTS, Table
 from obsmart.sources import files
 from obsmart.sources.scratch import Scratch
@@ -40,14 +40,25 @@ def _landed(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     return read_folders(spark, files.matches(spark, plain_path(input_dir, table)), table.schema)
 
 
-def record_requests(watchlist: DataFrame, facts: DataFrame, input_dir: str, refetch_years: int = REFETCH_YEARS) -> None:
-    """Append the requests that bring the watched series up to date to those in ``input_dir``."""
-    (last_id,) = _landed(facts.sparkSession, input_dir, REQUESTS).agg(F.zeroifnull(F.max("request_id"))).first()
-    planned = plan_requests(watchlist, facts, last_id + 1, refetch_years)
+def next_request_id(spark: SparkSession, input_dir: str) -> int:
+    """The first id that no request in ``input_dir`` has or exceeds."""
+    return _landed(spark, input_dir, REQUESTS).agg(F.zeroifnull(F.max("request_id"))).first()[0] + 1
+
+
+def record_requests(planned: DataFrame, input_dir: str) -> None:
+    """Append planned requests to those in ``input_dir``."""
     stamped = planned.withColumns({"requested_at": F.current_timestamp(), "started_by": F.lit("schedule")})
     REQUESTS.conform(stamped).write.mode("append").parquet(plain_path(input_dir, REQUESTS))
 
 
+def record_outstanding(spark: SparkSession, log_dir: str, input_dir: str) -> DataFrame:
+    """Record requests in ``input_dir`` for the days that those in ``log_dir`` left unanswered, and return the days."""
+    logs = [_landed(spark, log_dir, table) for table in (REQUESTS, PAYLOADS)]
+    ranges = outstanding_ranges(*logs, next_request_id(spark, input_dir))
+    record_requests(as_requests(ranges), input_dir)
+    return ranges
+
+
 def download(requests: DataFrame, publisher: Publisher, input_dir: str) -> int:
     """Append the answers to the fetch log in ``input_dir``, and return how many requests got no usable one.
 

@@ -1,23 +1,35 @@
-"""Loading staged batches and uploaded history files."""
+"""Loading plain batches, staged batches and uploaded history files."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsmart.jobs.reporting import commit_with_views
 from obsmart.operators import staging
 from obsmart.operators.skew import without_groups
+from obsmart.operators.staging import WRITE_ORDER
 from obsmart.schemas import DIM_SERIES, OBSERVATION_FIELDS, STAGED, require_columns
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot
-from obsmart.sources.uploads import MALFORMED, read_uploads
+from obsmart.sources.uploads import MALFORMED, PLACE, read_uploads
 from obsmart.warehouse import UpsertCounts, upsert_observations
 
 logger = logging.getLogger(__name__)
 
+REJECTED_BATCHES = "rejected_batches"
+REPLAYED_BATCHES = "replayed_batches"
+CODES_NAMED = 10
+
+
+class UnknownSeriesError(ValueError):
+    """A batch has codes that the catalogue lacks. Nothing of it was written."""
+
 
 class LoadResult(NamedTuple):
     """The warehouse after a load, and what the load did to it."""
@@ -28,52 +40,125 @@ class LoadResult(NamedTuple):
 
 def commit_load(draft: Draft, counts: UpsertCounts) -> LoadResult:
     """Publish dates, facts and logs together."""
-    warehouse = draft.commit()
+    warehouse = commit_with_views(draft)
     logger.info("version %d of %s: %s", warehouse.version, warehouse.location, counts)
     return LoadResult(warehouse, counts)
 
 
-def without_rejected(draft: Draft, rows: DataFrame, delivery_id: str, log_name: str) -> DataFrame:
-    """The rows less every delivery with a code that the catalogue lacks. Those codes are logged."""
-    unknown = staging.unknown_codes(rows, draft.read(DIM_SERIES.name), delivery_id)
-    return without_groups(rows, draft.log(log_name, unknown), delivery_id)
+def load_batch(
+    warehouse: Snapshot, batch: DataFrame | None, batch_ts: datetime | None = None, order: Column | None = None
+) -> LoadResult:
+    """Upsert one batch of ``series_id``, ``date_id``, ``value`` and ``release_date``, typed or as text.
 
+    Rows without a code, a date or a storable value are dropped. Of several for one key, the last in the batch's own
+    order wins, or in the given ``order``. All are stamped with ``batch_ts``, by default the present time. A code that
+    the catalogue lacks fails the batch whole. No batch, or an empty one of any shape, writes nothing.
+    """
+    if batch is None or batch.isEmpty():
+        return LoadResult(warehouse, UpsertCounts())
+    require_columns(batch.columns, OBSERVATION_FIELDS, "the batch")
+    place = F.monotonically_increasing_id() if order is None else order
+    draft = warehouse.draft()
+    with Scratch(warehouse.spark) as scratch:
+        rows = scratch.table(staging.usable_fields(batch.select(*OBSERVATION_FIELDS, place.alias(PLACE))))
+        unknown = rows.select("series_id").distinct().join(draft.read(DIM_SERIES.name), "series_id", "left_anti")
+        if named := [code for (code,) in unknown.orderBy("series_id").take(CODES_NAMED)]:
+            raise UnknownSeriesError(f"the catalogue lacks codes of the batch, such as {named}")
+        stamped = rows.withColumn("received_at", F.lit(batch_ts or datetime.now(UTC)))
+        counts = upsert_observations(draft, stamped, ["received_at", PLACE])
+    return commit_load(draft, counts) if counts.given else LoadResult(warehouse, counts)
 
-def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
-    """Upsert the usable rows of staged batches, each batch whole or not at all.
 
-    A batch with a code that the catalogue lacks is left out and logged in ``rejected_batches``. No input, or
-    an empty one of any shape, writes nothing; any other must have all the columns of a staged row.
+def load_batch_file(warehouse: Snapshot, path: str, batch_ts: datetime | None = None) -> LoadResult:
+    """``load_batch`` for files, in the order of their names and rows: Parquet if the path ends so, otherwise CSV."""
+    if path.endswith(".parquet"):
+        in_files = F.struct("_metadata.file_path", "_metadata.row_index")
+        return load_batch(warehouse, warehouse.spark.read.parquet(path), batch_ts, in_files)
+    uploaded = read_uploads(warehouse.spark, path, datetime.now(UTC))
+    return load_batch(warehouse, uploaded.where(F.isnull(MALFORMED)), batch_ts, F.struct("row_id", PLACE))
+
+
+def accepted_batches(draft: Draft, staged: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The usable rows of the batches whose codes are all catalogued, and their ``codes_by_batch``.
+
+    The other batches are logged in ``rejected_batches`` with their unknown codes.
     """
-    if staged is None or staged.isEmpty():
-        return LoadResult(warehouse, UpsertCounts())
     require_columns(staged.columns, STAGED.columns, STAGED.name)
+    codes = scratch.table(staging.codes_by_batch(staged))
+    rejected = draft.log(REJECTED_BATCHES, staging.uncatalogued(codes, draft.read(DIM_SERIES.name)))
+    rows = without_groups(staging.usable_rows(staged), rejected, "batch_id")
+    return rows, without_groups(codes, rejected, "batch_id")
+
+
+def _total_rows(batches: DataFrame) -> int:
+    return batches.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+
+
+def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
+    """Upsert the usable rows of staged batches, each batch whole or not at all. A redelivered row counts once.
+
+    No input, or an empty one of any shape, writes nothing. Rows with none of the columns that describe a delivery
+    are one plain batch, see ``load_batch``.
+    """
+    if staged is None or set(staged.columns) <= set(OBSERVATION_FIELDS) or staged.isEmpty():
+        return load_batch(warehouse, staged)
     draft = warehouse.draft()
-    rows = without_rejected(draft, staging.usable_rows(staged), "batch_id", "rejected_batches")
-    return commit_load(draft, upsert_observations(draft, rows, "row_id"))
+    with Scratch(warehouse.spark) as scratch:
+        rows, codes = accepted_batches(draft, staged, scratch)
+        counts = replace(upsert_observations(draft, rows, WRITE_ORDER), given=_total_rows(codes))
+    return commit_load(draft, counts)
+
+
+def replay_rejected(warehouse: Snapshot, staged: DataFrame) -> LoadResult:
+    """Load those of the recorded ``rejected_batches`` whose codes the catalogue now has, from their staged rows.
+
+    A row that was fetched at the same time as a replayed one, or later, stays. Replayed batches move to
+    ``replayed_batches``. The others remain recorded with the codes still unknown, also if ``staged`` lacks them.
+    """
+    if REJECTED_BATCHES not in warehouse.tables:
+        return LoadResult(warehouse, UpsertCounts())
+    draft, recorded = warehouse.draft(), warehouse.read(REJECTED_BATCHES)
+    with Scratch(warehouse.spark) as scratch:
+        catalogued = recorded.join(draft.read(DIM_SERIES.name), "series_id", "left_semi")
+        due = scratch.table(staged.join(scratch.table(catalogued.select("batch_id")), "batch_id", "left_semi"))
+        if due.isEmpty():
+            return LoadResult(warehouse, UpsertCounts())
+        draft.replace(REJECTED_BATCHES, without_groups(recorded, due, "batch_id"))
+        rows, codes = accepted_batches(draft, due, scratch)
+        replayed = draft.log(REPLAYED_BATCHES, codes.groupBy("batch_id").agg(F.sum("rows").alias("rows")))
+        counts = upsert_observations(draft, rows, WRITE_ORDER, keep_later=True)
+    return commit_load(draft, replace(counts, given=_total_rows(replayed)))
 
 
 def _typed_uploads(uploaded: DataFrame) -> DataFrame:
     """The rows typed, beside their text ``as_written``, with the ``reason`` of those that cannot be read."""
     typed = staging.coerce_text_rows(uploaded.withColumn("as_written", F.struct(*OBSERVATION_FIELDS)))
-    is_malformed = F.isnotnull(MALFORMED) | F.isnull("row_id") | F.isnull("received_at")
+    is_malformed = F.isnotnull(MALFORMED) | (F.isnull("row_id") & F.isnull(PLACE)) | F.isnull("received_at")
     reason = F.when(is_malformed, MALFORMED).otherwise(F.col("drop_reason"))
     return typed.withColumn("reason", reason).drop("drop_reason")
 
 
 def _quarantined(unreadable: DataFrame, unknown: DataFrame) -> DataFrame:
     refused = unreadable.unionByName(unknown.withColumn("reason", F.lit("unknown_series")))
-    return refused.select("upload_id", "row_id", "received_at", "reason", "as_written.*", MALFORMED).hint("rebalance")
+    described = ["upload_id", "row_id", "received_at", "reason", "as_written.*", MALFORMED, f"{PLACE}.file"]
+    return refused.select(described).hint("rebalance")
+
+
+def accepted_uploads(draft: Draft, uploaded: DataFrame, scratch: Scratch) -> DataFrame:
+    """The uploaded rows that can load, typed. A bad row or an unknown code goes to ``quarantined_uploads`` alone."""
+    rows = scratch.table(_typed_uploads(uploaded))
+    readable, unreadable = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
+    known, unknown = staging.split_by_catalogue(readable, draft.read(DIM_SERIES.name), scratch)
+    draft.log("quarantined_uploads", _quarantined(unreadable, unknown))
+    return known
 
 
-def load_uploads(warehouse: Snapshot, upload_dir: str) -> LoadResult:
-    """Upsert uploaded CSV history. A bad row or an unknown code goes to ``quarantined_uploads`` alone."""
-    uploaded = read_uploads(warehouse.spark, upload_dir)
+def load_uploads(
+    warehouse: Snapshot, upload_dir: str, batch_ts: datetime | None = None, multi_line: bool = False
+) -> LoadResult:
+    """Upsert uploaded CSV history, see ``read_uploads``. Files without an arrival time have ``batch_ts``, or now."""
+    uploaded = read_uploads(warehouse.spark, upload_dir, batch_ts or datetime.now(UTC), multi_line)
     draft = warehouse.draft()
     with Scratch(warehouse.spark) as scratch:
-        rows = scratch.table(_typed_uploads(uploaded))
-        readable, unreadable = rows.where(F.isnull("reason")), rows.where(F.isnotnull("reason"))
-        known, unknown = staging.split_by_catalogue(readable, draft.read(DIM_SERIES.name), scratch)
-        draft.log("quarantined_uploads", _quarantined(unreadable, unknown))
-        counts = upsert_observations(draft, known, "row_id")
+        counts = upsert_observations(draft, accepted_uploads(draft, uploaded, scratch), [*WRITE_ORDER, PLACE])
     return commit_load(draft, counts)

@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from obsmart.jobs.dimensions import stage_catalogue
-from obsmart.jobs.load import commit_load, without_rejected
-from obsmart.jobs.reporting import look_up, publish_views
+from obsmart.jobs.load import commit_load
+from obsmart.jobs.reporting import VIEWS_DATABASE, look_up, publish_views
 from obsmart.operators.attempts import failed_requests, without_superseded
 from obsmart.operators.parsing import rejected_lines, storable_observations
 from obsmart.operators.payloads import attempt_log
-from obsmart.operators.skew import spread
-from obsmart.schemas import ENTRIES, PAYLOADS, require_columns
+from obsmart.operators.revisions import LINE_ORDER
+from obsmart.operators.skew import spread, without_groups
+from obsmart.operators.staging import unknown_codes
+from obsmart.schemas import DIM_SERIES, ENTRIES, PAYLOADS, require_columns
 from obsmart.session import meanwhile
 from obsmart.sources import files
 from obsmart.sources.scratch import Scratch
@@ -57,22 +59,27 @@ def parsed_rows(payloads: DataFrame, scratch: Scratch) -> DataFrame:
 
 def loadable_rows(draft: Draft, rows: DataFrame) -> DataFrame:
     """Parsed rows, each payload whole or not at all: one with an unknown code is logged in ``rejected_payloads``."""
-    return without_rejected(draft, rows, "payload_id", "rejected_payloads")
+    unknown = unknown_codes(rows, draft.read(DIM_SERIES.name), "payload_id")
+    return without_groups(rows, draft.log("rejected_payloads", unknown), "payload_id")
 
 
 def stage_refresh(draft: Draft, entries: DataFrame | None, payloads: DataFrame) -> UpsertCounts:
     """Write a whole refresh into a draft: any catalogue entries, and then each request's first accepted payload."""
     require_columns(payloads.columns, PAYLOADS.columns, PAYLOADS.name)
+    draft.marks.setdefault(VIEWS_DATABASE, draft.spark.catalog.currentDatabase())
     with Scratch(draft.spark) as scratch:
         with meanwhile(draft.spark, stage_catalogue, draft, entries):
             rows = parsed_rows(first_answers(draft, payloads), scratch)
-        return upsert_observations(draft, loadable_rows(draft, rows), "payload_id")
+        return upsert_observations(draft, loadable_rows(draft, rows), LINE_ORDER)
 
 
 def refresh(
     warehouse: Snapshot, entries: DataFrame | None, payloads: DataFrame, series_id: str | None = None
 ) -> RefreshResult:
-    """Refresh the warehouse in one commit, publish the views over the result, and look a series up in them."""
+    """Refresh the warehouse in one commit, publish the views over the result, and look a series up in them.
+
+    The views last, in the catalog database that the warehouse has chosen or else in the session's current one.
+    """
     draft = warehouse.draft()
     refreshed, counts = commit_load(draft, stage_refresh(draft, entries, payloads))
     publish_views(refreshed)

@@ -7,15 +7,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from obsmart.jobs.catalog_views import CHANGE_VIEW, FRESHNESS_VIEW, LATEST_VIEW, register_views
 from obsmart.operators import views
 from obsmart.operators.timeseries import yearly_wide
 from obsmart.schemas import DIM_SERIES
-from obsmart.sources.snapshots import Snapshot, open_snapshot
+from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
 from obsmart.warehouse import read_facts
 
-LATEST_VIEW = "vw_latest_value_per_series"
-CHANGE_VIEW = "vw_change_vs_prev_period"
-FRESHNESS_VIEW = "vw_data_freshness"
+# The mark that names the catalog database whose views follow a warehouse.
+VIEWS_DATABASE = "views_database"
 YEARLY_EXPORT = "yearly_wide"
 EXPORTS = (LATEST_VIEW, CHANGE_VIEW, FRESHNESS_VIEW, YEARLY_EXPORT)
 
@@ -35,8 +35,23 @@ def publish_views(warehouse: Snapshot) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def commit_with_views(draft: Draft) -> Snapshot:
+    """Commit a draft, and point the warehouse's catalog views, if it has any, at the new version."""
+    warehouse = draft.commit()
+    if database := warehouse.marks.get(VIEWS_DATABASE):
+        register_views(warehouse, database)
+    return warehouse
+
+
+def publish_lasting_views(warehouse: Snapshot, database: str) -> Snapshot:
+    """Put the reporting views into a catalog database. From now on every job that writes keeps them current."""
+    draft = warehouse.draft()
+    draft.marks[VIEWS_DATABASE] = database
+    return commit_with_views(draft)
+
+
 def look_up(spark: SparkSession, series_id: str) -> Row | None:
-    """One series' line in the published latest-value view. The filter reaches the Parquet scan."""
+    """One series' line in the published latest-value view. Only the folders of its bucket are opened."""
     return spark.table(LATEST_VIEW).where(F.col("series_id") == series_id).first()
 
 
@@ -55,16 +70,3 @@ def export(warehouse: Snapshot, export_dir: str, names: Collection[str] = EXPORT
     for name in names:
         draft.replace(name, tables[name])
     return draft.commit()
-
-
-def register_export(exported: Snapshot, database: str) -> None:
-    """Point a lasting view in a catalog database at each exported table, for dashboards that speak SQL."""
-    exported.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in exported.tables:
-        (folder,) = exported.folders(name)
-        view = f"{_quoted(database)}.{_quoted(name)}"
-        exported.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{_quoted(folder)}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsmart.jobs.reporting import VIEWS_DATABASE, commit_with_views
 from obsmart.schemas import FACTS, STAR_SCHEMA, Table
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
 from obsmart.sources.tables import open_folder, read_table
-from obsmart.warehouse import read_facts, replace_facts, settle
+from obsmart.warehouse import read_facts, replace_facts, stored_rows
 
 
 def initialise(spark: SparkSession, warehouse_dir: str, stored_dir: str | None = None) -> Snapshot:
@@ -37,17 +38,21 @@ def initialise(spark: SparkSession, warehouse_dir: str, stored_dir: str | None =
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Snapshot:
     """A scratch warehouse that starts from the tables of a data folder without copying them, to try a job out on.
 
-    It reads the folder's files, and never changes them, until a job first writes a table.
+    It reads the folder's files, and never changes them, until a job first writes a table. It leaves the
+    views in the catalog alone.
     """
     origin = open_folder(spark, data_dir)
-    return Draft(spark, Scratch(spark).folder(), 1, origin.tables, origin.marks).commit()
+    return Draft(spark, Scratch(spark).folder(), 1, origin.tables, origin.marks | {VIEWS_DATABASE: None}).commit()
 
 
 def compact(warehouse: Snapshot) -> Snapshot:
-    """Merge what streams have appended into the fact partitions, so that reading the facts is a plain scan again."""
+    """Rewrite the facts in large sorted files, in the layout for their present number, and each log in one folder."""
     draft = warehouse.draft()
-    settle(draft)
-    return draft.commit()
+    replace_facts(draft, stored_rows(draft))
+    for name in warehouse.tables.keys() - {FACTS.name}:
+        if len(draft.folders(name)) > 1:
+            draft.replace(name, draft.read(name).hint("rebalance"))
+    return commit_with_views(draft)
 
 
 def _describe_table(rows: DataFrame, table: Table) -> DataFrame:

@@ -37,13 +37,3 @@ def first_write_wins(rows: DataFrame, key: Sequence[str], order: Sequence[str],
 def insert_absent(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The target plus the batch's rows with a new key. The batch has each key once; what it omits is null."""
     return target.unionByName(batch.join(target, list(key), "left_anti"), allowMissingColumns=True)
-
-
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The target with the batch's rows inserted or put in place. The batch has each key once.
-
-    Columns that the batch omits keep their stored value, and are null in inserted rows.
-    """
-    untouched = [name for name in target.columns if name not in batch.columns]
-    written = batch.join(target.select(*key, *untouched), list(key), "left") if untouched else batch
-    return target.join(batch, list(key), "left_anti").unionByName(written).select(target.columns)

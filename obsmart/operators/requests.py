@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsmart.functions.dates import REQUEST_FORMAT, parse_date
+from obsmart.functions.dates import REQUEST_FORMAT, parse_date, utc_day
 from obsmart.functions.text import strip_to_null
 from obsmart.operators.attempts import request_summaries, winning_attempts
-from obsmart.operators.freshness import watched_codes
 from obsmart.operators.parsing import observations, storable_observations
-from obsmart.operators.payloads import attempt_log
-from obsmart.operators.skew import cut_into_slices, salted_join, with_neighbours
+from obsmart.operators.payloads import ACCEPTED, attempt_log
+from obsmart.operators.skew import join_summary, numbered, salted_join
 from obsmart.sources.scratch import materialize
 
 # A request without a start asks for everything since this day; one that ends 'now' has no upper bound.
@@ -22,8 +21,6 @@ HISTORY_START = date(1990, 1, 1)
 OPEN_END = "now"
 REQUESTS_PER_TASK = 2_000
 CODES_PER_REQUEST = 50
-# Publishers revise recent figures, so a request reaches this many whole years back before the newest stored one.
-REFETCH_YEARS = 2
 
 
 def _asked_code() -> Column:
@@ -31,53 +28,91 @@ def _asked_code() -> Column:
     return F.explode(F.array_distinct(F.array_compact(codes))).alias("series_id")
 
 
+def _with_request_ids(wanted: DataFrame, group: Sequence[str], first_id: int, codes_per_request: int) -> DataFrame:
+    """Deal each group's codes out to requests, in the order of ``first_day``. Ids rise, with gaps between groups."""
+    placed = numbered(wanted, [*group, "first_day", "series_id"])
+    start = F.col("start")
+    starts = placed.groupBy(*group).agg(F.min("position").alias("start"))
+    request_id = first_id + start + F.floor((F.col("position") - start) / codes_per_request)
+    return join_summary(placed, starts, group).select(request_id.alias("request_id"), *wanted.columns)
+
+
+def as_requests(planned: DataFrame) -> DataFrame:
+    """One row per ``request_id`` with its codes joined by commas, from the earliest day that any of them needs."""
+    return planned.groupBy("request_id").agg(
+        F.array_join(F.sort_array(F.collect_list("series_id")), ",").alias("series_codes"),
+        F.date_format(F.min("first_day"), REQUEST_FORMAT).alias("date_from"),
+        F.coalesce(F.date_format(F.max("last_day"), REQUEST_FORMAT), F.lit(OPEN_END)).alias("date_to"),
+    )
+
+
+def recent_years(facts: DataFrame, years: int, as_of: date) -> DataFrame:
+    """Per series, a ``first_day`` so many whole years before its newest stored date up to ``as_of``."""
+    first_day = F.make_date(F.greatest(F.year(F.max("date_id")) - years, F.lit(1)), F.lit(1), F.lit(1))
+    return facts.where(F.col("date_id") <= as_of).groupBy("series_id").agg(first_day.alias("first_day"))
+
+
 def plan_requests(
     watchlist: DataFrame,
-    facts: DataFrame,
+    dim_series: DataFrame,
+    date_from: date = HISTORY_START,
+    date_to: date | None = None,
+    starts: DataFrame | None = None,
     first_id: int = 1,
-    refetch_years: int = REFETCH_YEARS,
     codes_per_request: int = CODES_PER_REQUEST,
 ) -> DataFrame:
-    """The requests that bring the watched series up to date, numbered from ``first_id``.
+    """The requests for the watched series over a range of days, by default their whole history up to now.
 
-    A series without data is asked for whole, any other only for its recent years. Series that need about the
-    same stretch share a request, which starts at the earliest day that any of them needs.
+    Codes are trimmed, and asked for once. Those that the catalogue lacks get requests of their own, since an answer
+    that has one is rejected whole. ``starts``, from ``recent_years``, gives some series their own first day; series
+    that need about the same stretch then share a request.
     """
-    first_year = F.year(F.max("date_id")) - refetch_years
-    reach = facts.groupBy("series_id").agg(F.make_date(first_year, F.lit(1), F.lit(1)).alias("first_day"))
-    wanted = materialize(
-        watched_codes(watchlist)
-        .join(reach, "series_id", "left")
-        .withColumns({"first_day": F.coalesce("first_day", F.lit(HISTORY_START)), "date_to": F.lit(OPEN_END)})
-    )
-    key, order = ["date_to"], ["first_day", "series_id"]
-    request_id = first_id + F.floor((F.col("position") - 1) / codes_per_request)
-    return (
-        with_neighbours(cut_into_slices(wanted, key, order), key, order, "series_id")
-        .groupBy(request_id.alias("request_id"))
-        .agg(
-            F.array_join(F.sort_array(F.collect_list("series_id")), ",").alias("series_codes"),
-            F.date_format(F.min("first_day"), REQUEST_FORMAT).alias("date_from"),
-            F.min("date_to").alias("date_to"),
-        )
-    )
-
-
-def select_observations(
-    facts: DataFrame, codes: Sequence[str], date_from: date = HISTORY_START, date_to: date | None = None
-) -> DataFrame:
-    """The observations of a few series in a range of days, both ends included. Parquet applies the filter."""
-    rows = facts.where(F.col("series_id").isin(list(codes)) & (F.col("date_id") >= date_from))
-    return rows if date_to is None else rows.where(F.col("date_id") <= date_to)
-
-
-def requested_windows(requests: DataFrame) -> DataFrame:
+    if date_to is not None and date_to < date_from:
+        raise ValueError(f"the range from {date_from} to {date_to} is reversed")
+    codes = watchlist.select(F.col("series_id").alias("series_codes")).select(_asked_code()).distinct()
+    wanted = codes.join(dim_series.select("series_id", F.lit(False).alias("is_unknown")), "series_id", "left")
+    days = {"first_day": F.lit(date_from), "last_day": F.lit(date_to).cast("date")}
+    if starts is not None:
+        wanted = wanted.join(starts, "series_id", "left")
+        days["first_day"] = F.least(F.greatest("first_day", days["first_day"]), days["last_day"])
+    wanted = materialize(wanted.fillna({"is_unknown": True}).withColumns(days))
+    return as_requests(_with_request_ids(wanted, ["is_unknown"], first_id, codes_per_request))
+
+
+def requested_windows(requests: DataFrame, open_end: Column | date = date.max) -> DataFrame:
     """One row per request and distinct code, with its days. Unreadable and reversed ranges give none."""
     start, end = F.trim("date_from"), F.trim("date_to")
     first_day = F.when(start.isNull(), HISTORY_START).otherwise(parse_date(start, REQUEST_FORMAT))
-    last_day = F.when(end.isNull() | (end == OPEN_END), date.max).otherwise(parse_date(end, REQUEST_FORMAT))
+    last_day = F.when(end.isNull() | (end == OPEN_END), open_end).otherwise(parse_date(end, REQUEST_FORMAT))
     ranges = requests.withColumns({"first_day": first_day, "last_day": last_day})
-    return ranges.where("first_day <= last_day").select("request_id", _asked_code(), "first_day", "last_day")
+    return ranges.where("first_day <= last_day").select("*", _asked_code()).drop("series_codes", "date_from", "date_to")
+
+
+def outstanding_ranges(
+    requests: DataFrame, payloads: DataFrame, first_id: int = 1, codes_per_request: int = CODES_PER_REQUEST
+) -> DataFrame:
+    """Per code, the runs of days that were asked for and never answered, each with the ``request_id`` planned for it.
+
+    An open range ends on the day of its request. Ranges are reduced to the days on which some begin or end before
+    they are shuffled, so the scan of one series is bounded by the calendar, however often it was asked for.
+    """
+    accepted = attempt_log(payloads).where(F.col("outcome") == ACCEPTED)
+    answered = accepted.select("request_id", F.lit(1).alias("answered")).distinct()
+    windows = requested_windows(requests.join(answered, "request_id", "left"), utc_day(F.col("requested_at")))
+    edges = F.create_map(F.lit(1), F.col("first_day"), F.lit(-1), F.date_add("last_day", 1))
+    in_order = Window.partitionBy("series_id").orderBy("first_day")
+    runs = (
+        windows.select("series_id", "answered", F.explode(edges).alias("step", "first_day"))
+        .groupBy("series_id", "first_day")
+        .agg(F.sum("step").alias("asked"), F.sum(F.col("step") * F.zeroifnull("answered")).alias("answered"))
+        .withColumn("is_open", (F.sum("asked").over(in_order) > 0) & (F.sum("answered").over(in_order) == 0))
+        .withColumn("was_open", F.lag("is_open", default=False).over(in_order))
+        .where("is_open != was_open")
+        .withColumn("last_day", F.date_sub(F.lead("first_day").over(in_order), 1))
+        .where("is_open")
+        .select("series_id", "first_day", "last_day")
+    )
+    return _with_request_ids(materialize(runs), ["first_day", "last_day"], first_id, codes_per_request)
 
 
 def serve_requests(requests: DataFrame, facts: DataFrame, requests_per_task: int = REQUESTS_PER_TASK) -> DataFrame:

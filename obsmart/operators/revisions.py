@@ -5,23 +5,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.functions.bitmaps import ids_in_word, word_of
 from obsmart.functions.dates import utc_day
-from obsmart.functions.numbers import relative_change
 from obsmart.operators.freshness import with_frequency_label
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.parsing import storable_observations
 from obsmart.operators.skew import HOT_GROUP_ROWS, cut_into_slices, with_neighbours
 from obsmart.operators.staging import WRITE_ORDER, rounded, usable_rows
-from obsmart.schemas import OBSERVATION_KEY
+from obsmart.schemas import OBSERVATION_KEY, VALUE
+from obsmart.sources.scratch import materialize
 
 # The order in which the lines of payloads take effect.
 LINE_ORDER = ["received_at", "payload_id", "line_no"]
 
 
+def within_reach(facts: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The facts of the delivered series, from their first to their last delivered date.
+
+    The spans are written down first. While they are few Spark broadcasts them, and no other fact is shuffled.
+    """
+    bounds = F.min("date_id").alias("first_date"), F.max("date_id").alias("last_date")
+    spans = materialize(delivered.groupBy(F.col("series_id").alias("code")).agg(*bounds))
+    return facts.join(spans, F.expr("series_id = code AND date_id BETWEEN first_date AND last_date"), "left_semi")
+
+
 def _all_writes(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Staged and stored values together. Stored rows have no place in the write order, so they sort first."""
     writes = rounded(usable_rows(staged)).select(*OBSERVATION_KEY, "value", *WRITE_ORDER)
@@ -34,7 +44,8 @@ def vintages(staged: DataFrame, facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS
     The stored value, if there is one, comes first and has no ``valid_from``. A write starts a vintage if its
     value differs from the one before. A key that is written very often is scanned in slices.
     """
-    writes = cut_into_slices(_all_writes(staged, facts), OBSERVATION_KEY, WRITE_ORDER, hot_rows)
+    stored = within_reach(facts, usable_rows(staged))
+    writes = cut_into_slices(_all_writes(staged, stored), OBSERVATION_KEY, WRITE_ORDER, hot_rows)
     # A staged value is never null, so only a stored row that nothing follows has neither.
     is_staged_key = F.isnotnull("row_id") | F.isnotnull("following")
     is_change = (F.col("position") == 1) | ~F.col("value").eqNullSafe(F.col("previous"))
@@ -48,29 +59,73 @@ def vintages(staged: DataFrame, facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS
     )
 
 
+def _with_running_share(histogram: DataFrame, group: Sequence[str], by: str) -> DataFrame:
+    """Add to counts of ``revised`` rows how many of the group's lie ``up_to`` each value, and their ``total``."""
+    counted, within = F.sum(F.when(F.isnotnull(by), F.col("revised"))), Window.partitionBy(*group)
+    return histogram.withColumns({"up_to": counted.over(within.orderBy(by)), "total": counted.over(within)})
+
+
+def _quantile(by: str, percent: int) -> Column:
+    """An aggregate over ``_with_running_share``: the least value that so many of the revised rows do not exceed."""
+    return F.min(F.when((F.col("revised") > 0) & (100 * F.col("up_to") >= percent * F.col("total")), F.col(by)))
+
+
 def revision_summary(dim_series: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per publisher and frequency: how many staged observations ended above or below their first known figure.
+    """Per publisher and frequency: how many staged observations were ever ``revised`` from their first known figure.
 
-    ``max_revision_pct`` is the greatest such move, as a fraction of the first figure.
+    Each of those ended above it, ended below it, or was ``reverted``. The size of a revision is its greatest move, as
+    a fraction of the first figure. The median is the lower one, of sizes in whole hundredths of a percent.
     """
-    write = F.struct(*WRITE_ORDER, "value")
-    first, final = F.col("first.value"), F.col("final.value")
-    per_series = (
-        _all_writes(staged, facts.where(F.isnotnull("value")))
+    write, group = F.struct(*WRITE_ORDER, "value"), ["source", "frequency"]
+    first, final, low, high = F.col("first.value"), F.col("final.value"), F.col("low"), F.col("high")
+    move = F.greatest(high - first, first - low)
+    counted = {
+        "observations": F.lit(True),
+        "revised": low < high,
+        "revised_up": final > first,
+        "revised_down": final < first,
+        "reverted": (low < high) & (final == first),
+    }
+    histogram = (
+        _all_writes(staged, within_reach(facts.where(F.isnotnull("value")), usable_rows(staged)))
         .groupBy(OBSERVATION_KEY)
-        .agg(F.min(write).alias("first"), F.max(write).alias("final"))
+        .agg(F.min(write), F.max(write), F.min("value"), F.max("value"))
+        .toDF(*OBSERVATION_KEY, "first", "final", "low", "high")
         .where(F.isnotnull("final.row_id"))
-        .groupBy("series_id")
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_if(final > first).alias("revised_up"),
-            F.count_if(final < first).alias("revised_down"),
-            F.max(F.abs(relative_change(final, first))).alias("max_revision_pct"),
-        )
+        .withColumn("size", F.try_divide(move.cast("double"), F.abs(first).cast("double")))
+        .join(with_frequency_label(dim_series), "series_id")
+        .groupBy(*group, (F.rint(F.col("size") * 10_000) / 10_000).alias("step"))
+        .agg(*[F.count_if(is_so).alias(name) for name, is_so in counted.items()], F.max("size").alias("size"))
     )
-    counts = [F.sum(name).alias(name) for name in ("observations", "revised_up", "revised_down")]
-    described = per_series.join(with_frequency_label(dim_series), "series_id")
-    return described.groupBy("source", "frequency").agg(*counts, F.max("max_revision_pct").alias("max_revision_pct"))
+    sizes = _quantile("step", 50).alias("median_revision_pct"), F.max("size").alias("max_revision_pct")
+    totals = [F.sum(name).alias(name) for name in counted]
+    return _with_running_share(histogram, group, "step").groupBy(group).agg(*totals, *sizes)
+
+
+def revision_reach(dim_series: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per publisher: the stored rows ``compared`` with staged ones, those ``revised``, and how far back these lie.
+
+    A row is revised if any staged value differs from it, even one that was taken back. Its reach is the number of
+    calendar years before its series' newest stored date. A download of ``window_years`` misses no revision; one of
+    ``p50_years`` or ``p95_years`` finds at least that share.
+    """
+    # Rounding keeps the order of values, so the extremes tell whether any of them differs.
+    extremes = [extreme("value").cast(VALUE).alias(name) for extreme, name in ((F.min, "low"), (F.max, "high"))]
+    rows = usable_rows(staged)
+    stored = facts.join(materialize(rows.select("series_id").distinct()), "series_id", "left_semi")
+    is_revised = F.expr("value IS DISTINCT FROM low OR value IS DISTINCT FROM high")
+    histogram = (
+        stored.join(rows.groupBy(OBSERVATION_KEY).agg(*extremes), OBSERVATION_KEY)
+        .groupBy("series_id", F.year("date_id").alias("year"))
+        .agg(F.count("*").alias("compared"), F.count_if(is_revised).alias("revised"))
+        .join(stored.groupBy("series_id").agg(F.year(F.max("date_id")).alias("last_year")), "series_id")
+        .join(dim_series, "series_id", "right")
+        .groupBy("source", (F.col("last_year") - F.col("year")).alias("reach"))
+    )
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("compared", "revised")]
+    percents = {"p50_years": 50, "p95_years": 95, "window_years": 100}
+    years = [_quantile("reach", percent).alias(name) for name, percent in percents.items()]
+    return _with_running_share(histogram.agg(*totals), ["source"], "reach").groupBy("source").agg(*totals, *years)
 
 
 def changed_values(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -118,25 +173,30 @@ def latest_as_known(staged: DataFrame, facts: DataFrame, cutoffs: Sequence[date]
     )
 
 
+def last_delivered(payloads: DataFrame) -> DataFrame:
+    """The source's last word on each series and date."""
+    lines = storable_observations(payloads).select(*OBSERVATION_KEY, *LINE_ORDER, "value")
+    return rounded(last_write_wins(lines, OBSERVATION_KEY, LINE_ORDER)).drop(*LINE_ORDER)
+
+
 def reconcile(payloads: DataFrame, facts: DataFrame) -> DataFrame:
     """Per delivered series: how the source's last word on each date compares with what is stored."""
-    lines = storable_observations(payloads).select(*OBSERVATION_KEY, *LINE_ORDER, "value")
-    delivered = rounded(last_write_wins(lines, OBSERVATION_KEY, LINE_ORDER))
+    delivered = materialize(last_delivered(payloads))
+    stored = within_reach(facts, delivered)
     both = delivered.select(*OBSERVATION_KEY, F.col("value").alias("sent")).unionByName(
-        facts.select(*OBSERVATION_KEY, F.col("value").alias("kept"), F.lit(True).alias("is_stored")),
+        stored.select(*OBSERVATION_KEY, F.col("value").alias("kept"), F.lit(True).alias("is_stored")),
         allowMissingColumns=True,
     )
     sent, kept, is_stored = F.col("sent"), F.col("kept"), F.col("is_stored")
-    sent_date, series = F.when(sent.isNotNull(), F.col("date_id")), Window.partitionBy("series_id")
     # Both sides have each key once by now, so one shuffle by series serves the pairing and all that follows.
     return (
         both.repartition("series_id")
         .groupBy(OBSERVATION_KEY)
         .agg(F.max(sent).alias("sent"), F.max(kept).alias("kept"), F.max(is_stored).alias("is_stored"))
-        .withColumns({"first_date": F.min(sent_date).over(series), "last_date": F.max(sent_date).over(series)})
-        .where("date_id BETWEEN first_date AND last_date")
-        .groupBy("series_id", "first_date", "last_date")
+        .groupBy("series_id")
         .agg(
+            F.min("date_id").alias("first_date"),
+            F.max("date_id").alias("last_date"),
             F.count_if(sent == kept).alias("matching"),
             F.count_if(sent.isNotNull() & is_stored & ~sent.eqNullSafe(kept)).alias("differing"),
             F.count_if(is_stored.isNull()).alias("not_stored"),

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.sources.scratch import materialize
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and is processed whole.
-MAX_HOT_KEYS = 10_000
 # A group of this many rows is worth cutting into slices, and is recognised by about this many in a sample.
 HOT_GROUP_ROWS = 200_000
 _SIGHTINGS = 200
@@ -43,12 +42,13 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 def _hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
     """The keys with about ``hot_rows`` rows or more, and as ``shares`` how many times that number they have.
 
-    The estimate only picks a key's route. Every row is processed on either route, with the same result.
+    The estimate only picks a key's route. Every row is processed on either route, with the same result. The
+    keys are written down, so Spark knows their size and broadcasts them only while they are few.
     """
     fraction = min(1.0, _SIGHTINGS / hot_rows)
     shares = (F.count("*") / (hot_rows * fraction)).alias("shares")
     sighted = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(shares)
-    return materialize(sighted.where("shares >= 1").orderBy(F.desc("shares")).limit(MAX_HOT_KEYS))
+    return materialize(sighted.where("shares >= 1"))
 
 
 def salted_join(rows: DataFrame, other: DataFrame, key: str, salt_by: str, rows_per_salt: int) -> DataFrame:
@@ -60,7 +60,7 @@ def salted_join(rows: DataFrame, other: DataFrame, key: str, salt_by: str, rows_
     hot = _hot_keys(rows, [key], rows_per_salt)
     if hot.isEmpty():
         return rows.join(other, key)
-    hot, salts = F.broadcast(hot), F.ceil("shares")
+    salts = F.ceil("shares")
 
     def dealt(side: DataFrame, salt: Column) -> DataFrame:
         # With the number of partitions given, Spark cannot merge them again for being small.
@@ -85,10 +85,10 @@ def cut_into_slices(
     whole = rows.withColumn("slice", F.lit(None).cast("int"))
     if hot.isEmpty():
         return whole
-    in_hot_groups = rows.join(F.broadcast(hot), list(key), "left_semi").distinct()
+    in_hot_groups = rows.join(hot, list(key), "left_semi").distinct()
     ranges = in_hot_groups.repartitionByRange(_shuffle_partitions(rows), *key, *order)
     sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-    return whole.join(F.broadcast(hot), list(key), "left_anti").unionByName(sliced)
+    return whole.join(hot, list(key), "left_anti").unionByName(sliced)
 
 
 def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
@@ -96,7 +96,7 @@ def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str],
 
     Takes the rows of ``cut_into_slices`` or a selection of them, and adds ``position`` (from 1) and the
     ``previous`` and ``following`` value of a column. Each slice is scanned alone. What lies beyond its ends
-    comes from a broadcast summary, which has no more rows than there are ranges and hot keys.
+    comes from a written summary, which has no more rows than there are ranges and hot keys.
     """
     in_order = F.struct(*order)
     across = Window.partitionBy(*key).orderBy("slice")
@@ -119,7 +119,7 @@ def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str],
     within = Window.partitionBy(*key, "slice").orderBy(*order)
     place = F.row_number().over(within)
     is_last = F.lead(F.lit(False), 1, True).over(within)
-    scanned = sliced.join(F.broadcast(beyond), [*key, "slice"], "left").withColumns(
+    scanned = sliced.join(materialize(beyond), [*key, "slice"], "left").withColumns(
         {
             "position": place + F.coalesce("rows_before", F.lit(0)),
             "previous": F.when(place == 1, F.col("before")).otherwise(F.lag(column).over(within)),
@@ -127,3 +127,15 @@ def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str],
         }
     )
     return scanned.drop("rows_before", "before", "after")
+
+
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position``, from 0, in a total order. Only the sizes of its ranges are collected."""
+    ranges = rows.repartitionByRange(_shuffle_partitions(rows), *order).sortWithinPartitions(*order)
+    places = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    placed = materialize(ranges.withColumns(places))
+    shifts, before = [0] * _shuffle_partitions(rows), 0
+    for number, first, size in sorted(placed.groupBy("slice").agg(F.min("position"), F.count("*")).collect()):
+        shifts[number], before = before - first, before + size
+    shift = F.lit(np.array(shifts, np.int64))[F.col("slice")]
+    return placed.withColumn("position", F.col("position") + shift).drop("slice")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsmart.functions.bitmaps import ids_in_word, word_of
 from obsmart.functions.dates import parse_iso_day
+from obsmart.functions.evaluation import computed_once
 from obsmart.functions.numbers import fits_value, parse_value
 from obsmart.functions.text import strip_to_null
 from obsmart.operators.merge import first_write_wins, last_write_wins
@@ -55,12 +56,50 @@ def coerce_text_rows(rows: DataFrame) -> DataFrame:
     return typed.withColumn("drop_reason", drop_reason)
 
 
+def usable_fields(rows: DataFrame) -> DataFrame:
+    """The rows that have a code, a date and a storable value, their four fields, typed or text, as stored."""
+    types = dict(rows.dtypes)
+
+    def day(name: str) -> Column:
+        if types[name] == "string":
+            return parse_iso_day(strip_to_null(F.col(name)))
+        return utc_day(F.col(name)) if types[name] == "timestamp" else F.col(name).cast("date")
+
+    value = F.col("value")
+    fields = {
+        "series_id": strip_to_null(F.col("series_id").cast("string")),
+        "date_id": day("date_id"),
+        "value": parse_value(strip_to_null(value)) if types["value"] == "string" else value.try_cast(VALUE),
+        "release_date": day("release_date"),
+    }
+    return computed_once(rows.withColumns(fields), *fields).dropna(subset=[*OBSERVATION_KEY, "value"])
+
+
 def unknown_codes(rows: DataFrame, dim_series: DataFrame, delivery: str) -> DataFrame:
     """The distinct pairs of a delivery (a batch or a payload) and a code in it that the catalogue lacks."""
     pairs = rows.groupBy(delivery, "series_id").agg(F.count("*").alias("rows"))
     return pairs.join(dim_series, "series_id", "left_anti").select(delivery, "series_id", "rows")
 
 
+def distinct_rows(staged: DataFrame, *key: str) -> DataFrame:
+    """Per key, the number of staged ``rows``; redelivered ones count once. Only keys and bitmaps are shuffled."""
+    row_id = F.col("row_id")
+    words = staged.groupBy(*key, word_of(row_id)).agg(ids_in_word(row_id).alias("rows"))
+    return words.groupBy(*key).agg(F.zeroifnull(F.sum("rows")).alias("rows"))
+
+
+def codes_by_batch(staged: DataFrame) -> DataFrame:
+    """Per batch and code, the distinct usable ``rows``. A code is trimmed once for each way of writing it."""
+    complete = staged.where(fits_value(F.col("value")) & F.isnotnull("date_id"))
+    return with_trimmed_codes(distinct_rows(complete, "batch_id", "series_id")).where(F.isnotnull("series_id"))
+
+
+def uncatalogued(batch_codes: DataFrame, dim_series: DataFrame) -> DataFrame:
+    """The part of ``codes_by_batch`` that the catalogue lacks, with each batch and code once."""
+    unknown = batch_codes.join(dim_series, "series_id", "left_anti")
+    return unknown.groupBy("batch_id", "series_id").agg(F.sum("rows").alias("rows"))
+
+
 def split_by_catalogue(rows: DataFrame, dim_series: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The rows whose code the catalogue has, and the others.
 
@@ -73,10 +112,10 @@ def split_by_catalogue(rows: DataFrame, dim_series: DataFrame, scratch: Scratch)
 
 def newest_writes(staged: DataFrame) -> DataFrame:
     """Each key's last usable row, with the number of ``writes`` it had; redelivered rows count once."""
-    writes = F.count_distinct("row_id")
-    newest = last_write_wins(usable_rows(staged), OBSERVATION_KEY, WRITE_ORDER, writes=writes)
-    return rounded(newest).select(
-        *OBSERVATION_KEY, "row_id", "batch_id", "received_at", "value", "release_date", "writes"
+    rows = usable_rows(staged)
+    newest = rounded(last_write_wins(rows, OBSERVATION_KEY, WRITE_ORDER))
+    return newest.join(distinct_rows(rows, *OBSERVATION_KEY), OBSERVATION_KEY).select(
+        *OBSERVATION_KEY, "row_id", "batch_id", "received_at", "value", "release_date", F.col("rows").alias("writes")
     )
 
 

@@ -11,6 +11,7 @@ from obsmart.functions.dates import month_number, month_start
 from obsmart.functions.numbers import change_columns
 from obsmart.operators.freshness import MAX_AGE_DAYS
 from obsmart.schemas import OBSERVATION_KEY
+from obsmart.sources.scratch import materialize
 
 CALENDAR_GRAINS = ("month", "quarter", "year")
 
@@ -185,7 +186,7 @@ def spread_to_base(dim_series: DataFrame, facts: DataFrame, base_series: str, un
     """Every value in a unit against the base series as last observed on or before its date.
 
     The base series is filled to one row per day up to its last observation, which turns the as-of lookup into
-    an equality join. That table is bounded by the calendar, so it is broadcast and no date becomes a hot key.
+    an equality join. That table is written down, so Spark sees that it is small enough to broadcast.
     """
     is_base = F.col("series_id") == base_series
     base = valued(facts).where(is_base).select(
@@ -202,7 +203,49 @@ def spread_to_base(dim_series: DataFrame, facts: DataFrame, base_series: str, un
         .where(~is_base)
         .join(dim_series.where(F.col("unit") == unit), "series_id", "left_semi")
         .withColumn("day", F.unix_date(F.least(F.col("date_id"), last_base_date)))
-        .join(F.broadcast(base_by_day), "day", "left")
+        .join(materialize(base_by_day), "day", "left")
         .select(*OBSERVATION_KEY, "value", "base_date", "base_value")
         .withColumn("spread", F.col("value") - F.col("base_value"))
     )
+
+
+def _monthly_changes(facts: DataFrame) -> DataFrame:
+    """Each month's last value less that of the calendar month before, where both exist."""
+    in_order = Window.partitionBy("series_id").orderBy("month")
+    follows_on = F.lag("month").over(in_order) == F.col("month") - 1
+    change = F.when(follows_on, F.col("value") - F.lag("value").over(in_order)).alias("change")
+    return _monthly_values(facts.repartition("series_id")).select("series_id", "month", change).dropna()
+
+
+def pass_through(
+    dim_series: DataFrame, facts: DataFrame, base_series: str, max_lag: int = 12, unit: str = "percent"
+) -> DataFrame:
+    """Per series in a unit and lag: the least-squares ``slope`` of its monthly changes on the base's earlier ones.
+
+    A lag needs three ``pairs`` in which the base's changes differ. A series whose changes are all equal has slope 0
+    and no ``correlation``. The base's changes at all lags are one written row per month, so the facts move once.
+    """
+    is_base = F.col("series_id") == base_series
+    lagged = _monthly_changes(facts.where(is_base)).withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+    earlier = F.collect_list(F.struct(F.col("lag").alias("lag_months"), F.col("change").alias("base"))).alias("earlier")
+    base_by_month = materialize(lagged.groupBy((F.col("month") + F.col("lag")).alias("month")).agg(earlier))
+    followers = materialize(dim_series.where((F.col("unit") == unit) & ~is_base).select("series_id"))
+
+    def ratio(divisor: Column) -> Column:
+        quotient = F.try_divide(F.covar_pop("change", "base"), divisor)
+        return F.when(F.min("change") < F.max("change"), F.when(F.abs(quotient) < 1e-9, 0.0).otherwise(quotient))
+
+    return (
+        _monthly_changes(valued(facts).join(followers, "series_id", "left_semi"))
+        .join(base_by_month, "month")
+        .select("series_id", "change", F.inline("earlier"))
+        .groupBy("series_id", "lag_months")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.zeroifnull(ratio(F.var_pop("base"))).alias("slope"),
+            ratio(F.stddev_pop("base") * F.stddev_pop("change")).alias("correlation"),
+            (F.min("base") < F.max("base")).alias("base_varies"),
+        )
+        .where("pairs >= 3 AND base_varies")
+        .drop("base_varies")
+    )

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsmart.jobs import refresh
+from obsmart.functions.dates import REQUEST_FORMAT
+from obsmart.jobs import download, refresh
 from obsmart.operators import attempts, dimensions, endpoints, parsing, payloads, requests, revisions
 from obsmart.operators.skew import spread
+from obsmart.plans import settings
 from obsmart.schemas import DIM_SERIES, ENTRIES, FACTS, PAYLOADS, REQUESTS, WATCHLIST
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import open_snapshot
-from obsmart.sources.tables import read_table
+from obsmart.sources.tables import read_table, read_tables
 
 _OBSERVATION_COLUMNS = ("payload_id", "line_no", "series_id", "date_id", "value", "release_date")
 
@@ -19,9 +24,21 @@ def _payloads_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, PAYLOADS), "payload_id")
 
 
-def next_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_fetch_requests(spark: SparkSession, data_dir: str, as_of: date = settings.STORED_AS_OF) -> DataFrame:
     """The requests that would bring every watched series up to date without fetching all history again."""
-    return requests.plan_requests(read_table(spark, data_dir, WATCHLIST), read_table(spark, data_dir, FACTS))
+    watchlist, dim_series, facts = read_tables(spark, data_dir, WATCHLIST, DIM_SERIES, FACTS)
+    starts = requests.recent_years(facts, settings.RECENT_YEARS, as_of)
+    return requests.plan_requests(watchlist, dim_series, starts=starts)
+
+
+def plan_range_requests(spark: SparkSession, data_dir: str, input_dir: str | None = None) -> DataFrame:
+    """Per series the ranges of days asked for and never answered; new requests for them are put in ``input_dir``."""
+    return download.record_outstanding(spark, data_dir, input_dir or Scratch(spark).folder()).select(
+        "series_id",
+        F.date_format("first_day", REQUEST_FORMAT).alias("date_from"),
+        F.date_format("last_day", REQUEST_FORMAT).alias("date_to"),
+        F.col("request_id").alias("request_no"),
+    )
 
 
 def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

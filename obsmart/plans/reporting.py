@@ -90,3 +90,8 @@ def rolling_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_to_base_rate(spark: SparkSession, data_dir: str, series_id: str = settings.BASE_RATE) -> DataFrame:
     """Every observation in percent against the base rate last observed on or before its date."""
     return timeseries.spread_to_base(*read_tables(spark, data_dir, DIM_SERIES, FACTS), series_id)
+
+
+def base_rate_pass_through(spark: SparkSession, data_dir: str, series_id: str = settings.BASE_RATE) -> DataFrame:
+    """How much of a move of the base rate reaches each other series in percent, after 0 to 12 months."""
+    return timeseries.pass_through(*read_tables(spark, data_dir, DIM_SERIES, FACTS), series_id)

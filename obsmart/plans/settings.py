@@ -14,3 +14,7 @@ CUTOFFS = (date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1))
 # The first of the 24 months on which series are compared, and of the 36 from which they are forecast.
 COMPARISON_START = date(2022, 7, 1)
 FORECAST_HISTORY_START = date(2021, 1, 1)
+# The whole years before a series' newest stored date that a short download asks for again.
+RECENT_YEARS = 2
+# The catalog database in which a trial run leaves its views.
+TRIAL_DATABASE = "obsmart_trial"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obsmart.jobs import dimensions, load, refresh, setup, validation
+from obsmart.jobs import dimensions, load, rebuild, refresh, reporting, setup, validation
 from obsmart.jobs.setup import trial_warehouse
 from obsmart.operators.dimensions import flag_new
 from obsmart.plans import settings
@@ -52,12 +53,41 @@ def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes_between(open_warehouse(spark, after.location, after.version - 1), after)
 
 
+def lasting_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a dashboard in a session of its own sees in the catalog's views, before a refresh and after it."""
+    warehouse = reporting.publish_lasting_views(trial_warehouse(spark, data_dir), settings.TRIAL_DATABASE)
+    seen = Scratch(spark).folder()
+
+    def look(stage: str) -> None:
+        reader = spark.newSession()
+        reader.catalog.setCurrentDatabase(settings.TRIAL_DATABASE)
+        reporting.dashboard(reader).select(F.lit(stage).alias("stage"), "*").write.mode("append").parquet(seen)
+
+    look("before")
+    refresh.run_refresh(spark, data_dir, warehouse.location)
+    look("after")
+    return spark.read.parquet(seen)
+
+
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after the staged batches have been loaded."""
     staged = read_delivery(spark, data_dir, STAGED)
     return read_facts(load.load_staged(trial_warehouse(spark, data_dir), staged).warehouse)
 
 
+def replay_rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a load, the waiting catalogue entries, and a replay of the batches that the load rejected."""
+    staged = read_delivery(spark, data_dir, STAGED)
+    loaded = load.load_staged(trial_warehouse(spark, data_dir), staged).warehouse
+    catalogued = dimensions.update_catalogue(loaded, read_table(spark, data_dir, ENTRIES))
+    return read_facts(load.replay_rejected(catalogued, staged).warehouse)
+
+
+def rebuild_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts rebuilt from all three kinds of delivery, each with the delivery and the position that wrote it."""
+    return rebuild.rebuild(spark, data_dir, Scratch(spark).folder()).read(rebuild.LINEAGE)
+
+
 def register_unknown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with a placeholder for every unknown staged code."""
     before = trial_warehouse(spark, data_dir)

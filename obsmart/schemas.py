@@ -88,13 +88,6 @@ FACTS = Table(
     key=("series_id", "date_id"),
 )
 STAR_SCHEMA = (DIM_SERIES, DIM_DATE, FACTS)
-# Streamed facts keep their place in the order of writes, so that a late row cannot replace one received after it.
-RECENT = Table(
-    "recent_observations",
-    T.StructType(
-        [*FACTS.schema, T.StructField("write_order", _schema(received_at=TIMESTAMP, delivery_id=BIGINT, line_no=INT))]
-    ),
-)
 
 ENTRIES = Table(
     "series_metadata",

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 # For all Parquet that the library writes: a quarter smaller than the default, and no slower.
 COMPRESSION = "zstd"
+SINGLE_WRITER_SETTING = "spark.obsmart.singleWriter"
+# The file systems on which a rename is atomic and refuses an existing target.
+_EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
 
 
 def locate(spark: SparkSession, path: str):
@@ -22,10 +28,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly inside a folder."""
-    file_system, hadoop_path = locate(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or a folder at the path."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def escaped(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
@@ -34,13 +45,6 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern, if any does."""
-    file_system, hadoop_path = locate(spark, pattern)
-    found = file_system.globStatus(hadoop_path)
-    return found[len(found) - 1].getPath().toString() if found else None
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)
@@ -51,14 +55,51 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line that is not blank of a UTF-8 file, which may be compressed; empty if there is none."""
+    file_system, hadoop_path = locate(spark, path)
+    java = spark._jvm
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(hadoop_path)
+    stream = file_system.open(hadoop_path)
+    try:
+        text = java.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return next(filter(str.strip, iter(java.java.io.BufferedReader(text).readLine, None)), "")
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    """Make a small file appear whole or not at all. Of writers that race, all but one get ``FileExistsError``.
+
+    A hard link guarantees that on a local disk, and a rename on HDFS and Azure. Other stores have no such step, so
+    there the session must promise that it is the only writer.
+    """
     file_system, target = locate(spark, path)
     unfinished = target.suffix(f".{uuid.uuid4().hex}.tmp")
-    stream = file_system.create(unfinished, False)
+    write_bytes(spark, unfinished.toString(), text.encode())
     try:
-        stream.write(text.encode())
+        real = file_system.resolvePath(unfinished).toUri()
+        if real.getScheme() == "file":
+            os.link(real.getPath(), Path(real.getPath()).with_name(target.getName()))
+            return
+        require_exclusive_rename(spark, real.getScheme())
+        if file_system.exists(target) or not file_system.rename(unfinished, target):
+            raise FileExistsError(path)
     finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(unfinished, target):
-        raise FileExistsError(path)
+        file_system.delete(unfinished, False)
+
+
+def require_exclusive_rename(spark: SparkSession, scheme: str) -> None:
+    """Fail unless two writers cannot both rename a file to the same name on this kind of file system."""
+    if scheme not in _EXCLUSIVE_RENAME and spark.conf.get(SINGLE_WRITER_SETTING, "false").lower() != "true":
+        raise RuntimeError(f"{scheme}: cannot refuse a second writer; set {SINGLE_WRITER_SETTING}=true if there is none")

@@ -12,10 +12,10 @@ _SPLITS_PER_TASK = 64
 
 
 def scan_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per non-empty payload file: ``payload_id``, ``body``, ``size_bytes``, ``path``, ``landed_at``.
+    """One row per non-empty file: ``payload_id``, ``body``, ``size_bytes``, ``path``, ``landed_at``.
 
     Files are read as bytes, so byte order marks and line ends arrive unchanged; bytes that are not UTF-8
-    become U+FFFD. Subfolders are searched, and files that are not named after a payload are left alone.
+    become U+FFFD. Subfolders are searched. A file that is not named after a payload has neither id nor body.
     """
     reader = spark.readStream if streaming else spark.read
     landed = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
@@ -23,9 +23,9 @@ def scan_landing(spark: SparkSession, folder: str, streaming: bool = False) -> D
         splits = landed.rdd.getNumPartitions()
         landed = landed.coalesce(max(spark.sparkContext.defaultParallelism, splits // _SPLITS_PER_TASK))
     payload_id = F.regexp_extract("path", _PAYLOAD_FILE, 1).try_cast("bigint")
-    return landed.where((F.col("length") > 0) & payload_id.isNotNull()).select(
+    return landed.where(F.col("length") > 0).select(
         payload_id.alias("payload_id"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.when(payload_id.isNotNull(), F.make_valid_utf8(F.col("content").cast("string"))).alias("body"),
         F.col("length").alias("size_bytes"),
         "path",
         F.col("modificationTime").alias("landed_at"),
@@ -33,8 +33,8 @@ def scan_landing(spark: SparkSession, folder: str, streaming: bool = False) -> D
 
 
 def as_payloads(landed: DataFrame) -> DataFrame:
-    """Landed files in the shape of the fetch log, each the only attempt of a request of its own."""
-    return landed.select(
+    """The landed payloads in the shape of the fetch log, each the only attempt of a request of its own."""
+    return landed.where(F.isnotnull("payload_id")).select(
         "payload_id",
         F.col("payload_id").alias("request_id"),
         F.lit(1).alias("endpoint_rank"),
@@ -43,3 +43,8 @@ def as_payloads(landed: DataFrame) -> DataFrame:
         F.lit(200).alias("http_status"),
         "body",
     )
+
+
+def misnamed_files(landed: DataFrame) -> DataFrame:
+    """The landed files that ``as_payloads`` leaves out."""
+    return landed.where(F.isnull("payload_id")).select("path", "size_bytes", "landed_at")

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +25,10 @@ from pyspark.sql.types import StructType
 
 from obsmart.sources import files
 
-PARTITION = "part"
-# Appended folders are merged in runs of this many, so that a long-lived table stays quick to list and to scan.
-MERGE_RUN = 16
+# The values of a table's integer partition columns.
+Partition = tuple[int, ...]
+# Each write has a folder named like a partition, so that Spark discovers the partitions of many writes as one table.
+_WRITE = "/write=v"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -32,12 +37,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class StoredTable:
-    """Where a table's rows lie: in a list of folders, or in one folder per partition."""
+    """A table's columns, and the folders that hold its files."""
 
     schema: dict[str, Any]
-    pieces: list[str] = field(default_factory=list)
-    partitions: dict[str, str] = field(default_factory=dict)
-    appends: int = 0
+    folders: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -50,14 +53,13 @@ class Snapshot:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
-    def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+    def folders(self, name: str, partitions: Collection[Partition] | None = None) -> list[str]:
         """The Parquet folders of a table, or those that can hold rows of the given partitions."""
-        table = self.tables[name]
-        labels = table.partitions if partitions is None else partitions
-        return table.pieces + [table.partitions[label] for label in labels if label in table.partitions]
+        wanted = {(), *(partitions or ())}
+        return [folder for folder in self.tables[name].folders if partitions is None or _partition(folder) in wanted]
 
     def read(
-        self, name: str, partitions: Collection[str] | None = None, schema: StructType | None = None
+        self, name: str, partitions: Collection[Partition] | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """A table's rows, with its recorded schema unless another is asked for."""
         schema = schema or StructType.fromJson(self.tables[name].schema)
@@ -78,49 +80,31 @@ class Snapshot:
 class Draft(Snapshot):
     """A version in the making. It reads its own writes; nobody else sees them before ``commit``."""
 
-    def attach(self, name: str, schema: StructType, folders: Collection[str] = ()) -> None:
-        """Declare a table over Parquet files that already exist, or an empty one."""
-        pieces = [files.absolute(self.spark, folder) for folder in folders]
-        self.tables[name] = StoredTable(schema.jsonValue(), pieces)
+    def attach(self, name: str, schema: StructType) -> None:
+        """Declare an empty table."""
+        self.tables[name] = StoredTable(schema.jsonValue())
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)])
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), self._write(name, rows, partition_by))
         return self.read(name)
 
-    def append(
-        self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Add the rows to a table, and return them as written.
-
-        Every run of appends is rewritten as one folder, through ``condense``, and so is every run of such
-        folders. A row is thus rewritten only logarithmically often.
-        """
-        table = self.tables.setdefault(name, StoredTable(rows.schema.jsonValue()))
-        folder = self._write(name, rows)
-        table.pieces.append(folder)
-        table.appends += 1
-        runs = table.appends
-        while runs % MERGE_RUN == 0:
-            run = read_folders(self.spark, table.pieces[-MERGE_RUN:], rows.schema)
-            table.pieces[-MERGE_RUN:] = [self._write(name, condense(run) if condense else run)]
-            runs //= MERGE_RUN
-        return read_folders(self.spark, [folder], rows.schema)
-
-    def log(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add the rows to a table, and return them as written."""
+        written = self._write(name, rows, partition_by)
+        self.tables.setdefault(name, StoredTable(rows.schema.jsonValue())).folders.extend(written)
+        return read_folders(self.spark, written, rows.schema)
+
+    def log(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append the rows together with the ``version`` that recorded them."""
-        return self.append(name, rows.withColumn("version", F.lit(self.version))).drop("version")
-
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions named in the ``part`` column, and all rows that were not yet partitioned."""
-        folder = self._new_folder(name)
-        rows.write.partitionBy(PARTITION).parquet(folder, compression=files.COMPRESSION)
-        table = self.tables[name]
-        table.pieces = []
-        for child in files.list_names(self.spark, folder):
-            column, _, label = child.partition("=")
-            if column == PARTITION:
-                table.partitions[label] = f"{folder}/{child}"
+        return self.append(name, rows.withColumn("version", F.lit(self.version)), partition_by).drop("version")
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], partitions: Collection[Partition]
+    ) -> None:
+        """Put the rows in the place of those that ``read`` returns for these partitions."""
+        kept = set(self.folders(name)) - set(self.folders(name, partitions))
+        self.tables[name].folders = [*sorted(kept), *self._write(name, rows, partition_by)]
 
     def commit(self) -> Snapshot:
         """Make every write of this draft visible at once."""
@@ -132,13 +116,16 @@ class Draft(Snapshot):
             raise ConcurrentWriteError(f"version {self.version} of {self.location} exists") from error
         return _from_json(self.spark, self.location, text)
 
-    def _new_folder(self, name: str) -> str:
-        return f"{self.location}/data/{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        folder = f"{self.location}/data/{name}{_WRITE}{self.version}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=files.COMPRESSION)
+        return files.matches(self.spark, files.escaped(folder) + "".join(f"/{column}=*" for column in partition_by))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self._new_folder(name)
-        rows.write.parquet(folder, compression=files.COMPRESSION)
-        return folder
+
+def _partition(folder: str) -> Partition:
+    """Empty for a folder that is no partition, and so can hold any row."""
+    _, is_written, below = folder.rpartition(_WRITE)
+    return tuple(map(int, re.findall(r"=(-?\d+)", below))) if is_written else ()
 
 
 def _version_file(location: str, version: int) -> str:
@@ -151,21 +138,41 @@ def _from_json(spark: SparkSession, location: str, text: str) -> Snapshot:
     return Snapshot(spark, location, content["version"], tables, content["marks"])
 
 
+def by_table_folder(folders: Collection[str]) -> dict[str, list[str]]:
+    """Folders by the table folder that they were written to; under an empty name those that were taken over."""
+    return {base: list(own) for base, own in groupby(sorted(folders), lambda folder: folder.rpartition(_WRITE)[0])}
+
+
 def read_folders(spark: SparkSession, folders: Collection[str], schema: StructType) -> DataFrame:
-    """The rows of any number of Parquet folders, none included."""
+    """The rows of any number of Parquet folders, none included. Filters on partition columns skip whole folders."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*folders)
+    scans = [
+        spark.read.schema(schema).options(**{"basePath": base} if base else {}).parquet(*own).select(schema.names)
+        for base, own in by_table_folder(folders).items()
+    ]
+    return reduce(DataFrame.union, scans)
+
+
+def _newest_version(spark: SparkSession, location: str) -> int:
+    """Versions have no gaps, so a few probes find the last, however many a stream has left."""
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(spark, _version_file(location, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
 
 def open_snapshot(spark: SparkSession, location: str, version: int | None = None) -> Snapshot:
     """The newest version at a location, or an earlier one. An unused location has version 0 and no tables."""
     location = files.absolute(spark, location)
-    if version is None:
-        path = files.last_match(spark, f"{location}/versions/*.json")
-    else:
-        path = _version_file(location, version)
-    return _from_json(spark, location, files.read_text(spark, path)) if path else Snapshot(spark, location)
+    version = _newest_version(spark, location) if version is None else version
+    if not version:
+        return Snapshot(spark, location)
+    return _from_json(spark, location, files.read_text(spark, _version_file(location, version)))
 
 
 def unused_folders(newest: Snapshot, keep_versions: int) -> list[str]:
@@ -178,11 +185,9 @@ def unused_folders(newest: Snapshot, keep_versions: int) -> list[str]:
     for version in range(max(1, newest.version - max(keep_versions, 1) + 1), newest.version + 1):
         kept = open_snapshot(spark, location, version)
         used.update(folder for name in kept.tables for folder in kept.folders(name))
-    partly_used = {folder.rpartition("/")[0] for folder in used}
+    depths = {folder.rsplit("/", depth)[0]: depth for folder in used if (depth := len(_partition(folder)))}
     candidates = []
-    for folder in files.matches(spark, f"{location}/data/*/v*-*"):
-        if folder in partly_used:
-            candidates += files.matches(spark, f"{folder}/{PARTITION}=*")
-        elif int(folder.rpartition("/v")[2].partition("-")[0]) <= newest.version:
-            candidates.append(folder)
+    for folder in files.matches(spark, f"{files.escaped(location)}/data/*{_WRITE}*"):
+        if int(folder.rpartition(_WRITE)[2].partition("-")[0]) <= newest.version:
+            candidates += files.matches(spark, files.escaped(folder) + "/*=*" * depths.get(folder, 0))
     return [folder for folder in candidates if folder not in used]

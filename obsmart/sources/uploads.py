@@ -2,46 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import csv
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from obsmart.schemas import BACKFILL, DIM_SERIES, ENTRIES, TEXT, Table, require_columns
+from obsmart.functions.text import BYTE_ORDER_MARK
+from obsmart.schemas import BACKFILL, DIM_SERIES, ENTRIES, OBSERVATION_FIELDS, TEXT, Table, require_columns
+from obsmart.sources import files
 
 MALFORMED = "malformed_record"
-# All files of one read must have the same header: one that differs fails it instead of being taken by position.
-_DIALECT = {"header": True, "escape": '"', "enforceSchema": False}
+PLACE = "place"
 
-
-def _file_schema(spark: SparkSession, path: str, table: Table, required: Iterable[str]) -> StructType:
-    """The files' columns in their own order, typed as the table declares them. Other columns are text."""
-    header = spark.read.csv(path, multiLine=True, **_DIALECT).columns
-    require_columns(header, required, f"the CSV input at {path}")
-    declared = {field.name: field.dataType for field in table.schema}
-    return StructType([StructField(name, declared.get(name, TEXT)) for name in header])
+_DIALECT = {"header": True, "escape": '"'}
+_PLACE_TYPE = "struct<file: string, split: bigint, line: bigint>"
+_HEADER_READERS = 16
 
 
-def _has_quoted_breaks(spark: SparkSession, path: str) -> bool:
-    """True if a line may end inside a quoted field. Only then must each file be read whole by one task."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).count() > 0
+def _by_header(
+    spark: SparkSession, path: str, table: Table, required: Iterable[str]
+) -> Iterator[tuple[list[str], StructType]]:
+    """The files that share a header, and its columns typed as the table declares them. Other columns are text."""
+    names = [unquote(name) for name in spark.read.text(path, recursiveFileLookup=True).inputFiles()]
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for name, line in zip(names, pool.map(partial(files.first_line, spark), names)):
+            groups[line.lstrip(BYTE_ORDER_MARK)].append(name)
+    groups.pop("", None)
+    declared = {field.name: field.dataType for field in table.schema}
+    for line, group in groups.items():
+        header = [name.strip() or f"_c{number}" for number, name in enumerate(next(csv.reader([line])))]
+        require_columns(header, required, f"the CSV file {group[0]}")
+        schema = StructType([StructField(name, declared.get(name, TEXT)) for name in header])
+        yield [files.escaped(name) for name in group], schema
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+def read_uploads(spark: SparkSession, path: str, received_at: datetime, multi_line: bool = False) -> DataFrame:
     """Uploaded history with the columns of ``backfill_rows``, found by name; the observation fields stay text.
 
-    A record of the wrong width, or whose id or arrival time cannot be read, has its raw text in
-    ``malformed_record``.
+    Only those four are required. A file without ``received_at`` has the given one. In a file without ``row_id`` every
+    row has a ``place``, which sorts by file name and then by line. A record of the wrong width, or whose id or arrival
+    time cannot be read, has its raw text in ``malformed_record``.
+
+    Every line is a record, so a stray quote spoils only its own, and large files are split among tasks. With
+    ``multi_line`` a quoted field may hold line breaks, at the price of both.
     """
-    schema = _file_schema(spark, path, BACKFILL, BACKFILL.columns).add(MALFORMED, TEXT)
-    multi_line = _has_quoted_breaks(spark, path)
-    rows = spark.read.csv(path, schema, multiLine=multi_line, columnNameOfCorruptRecord=MALFORMED, **_DIALECT)
-    return rows.select(*BACKFILL.columns, MALFORMED)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    stand_ins = {"received_at": F.lit(received_at).alias("received_at"), "row_id": place.cast(_PLACE_TYPE).alias(PLACE)}
+    options = {"multiLine": multi_line, "columnNameOfCorruptRecord": MALFORMED, **_DIALECT}
+    uploaded = as_uploads(spark.createDataFrame([], BACKFILL.schema).limit(0))
+    for names, schema in _by_header(spark, path, BACKFILL, OBSERVATION_FIELDS):
+        present = [name for name in BACKFILL.columns if name in schema.names]
+        rows = spark.read.csv(names, schema.add(MALFORMED, TEXT), **options)
+        rows = rows.select(*present, MALFORMED, *[column for name, column in stand_ins.items() if name not in present])
+        uploaded = uploaded.unionByName(rows, allowMissingColumns=True)
+    return uploaded
+
+
+def as_uploads(backfill_rows: DataFrame) -> DataFrame:
+    """Uploaded rows that are already a table, in the shape that ``read_uploads`` gives."""
+    return backfill_rows.withColumns({MALFORMED: F.lit(None).cast(TEXT), PLACE: F.lit(None).cast(_PLACE_TYPE)})
 
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """Catalogue entries. The files may omit unit, frequency and notes; an id that is no number fails the read."""
-    schema = _file_schema(spark, path, ENTRIES, ENTRIES.required + DIM_SERIES.required)
-    return ENTRIES.conform(spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_DIALECT))
+    """Catalogue entries. The files may omit unit, frequency and notes; a faulty record fails the read.
+
+    Notes may hold line breaks, so each file, which is one script, is read by one task.
+    """
+    groups = _by_header(spark, path, ENTRIES, ENTRIES.required + DIM_SERIES.required)
+    scans = [spark.read.csv(names, schema, multiLine=True, mode="FAILFAST", **_DIALECT) for names, schema in groups]
+    return reduce(DataFrame.union, map(ENTRIES.conform, scans), spark.createDataFrame([], ENTRIES.schema).limit(0))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsmart.operators.staging import rounded, usable_rows
-from obsmart.schemas import OBSERVATION_KEY
+from obsmart.schemas import FACTS, OBSERVATION_KEY
 from obsmart.sources.scratch import Scratch
-from obsmart.sources.snapshots import Draft, open_snapshot
+from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
 from obsmart.streaming.increments import publish_increments, seed
+from obsmart.warehouse import PARTITION_COLUMNS, Layout
 
 FEED = "new_values"
 _FEED_KEY = [*OBSERVATION_KEY, "value"]
@@ -25,20 +28,28 @@ def _not_stored(values: DataFrame, facts: DataFrame) -> DataFrame:
     return compared.where("value IS DISTINCT FROM stored_value")
 
 
-def follow_new_values(staged: DataFrame, facts: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def follow_new_values(
+    staged: DataFrame, warehouse: Snapshot, location: str, every: str | None = None
+) -> StreamingQuery:
     """Append each value that the facts do not hold to the feed, once, as ``new`` or ``revised``.
 
     The feed is its own memory of what has been sent. ``dropDuplicates`` would keep the entire refetched
-    history in the state store for ever, and would send all repeats of a key to one task uncombined.
+    history in the state store for ever, and would send all repeats of a key to one task uncombined. The
+    feed is partitioned like the facts, and an increment opens only its own partitions of both.
     """
 
-    def stage(draft: Draft, values: DataFrame) -> None:
+    def stage(draft: Draft, increment: DataFrame) -> None:
+        draft.marks.setdefault("layout", asdict(Layout.of(warehouse)))
         with Scratch(draft.spark) as scratch:
-            # Facts and feed are far larger than an increment, so they are cut down to its series before any shuffle.
+            values = scratch.table(rounded(increment).distinct())
             codes = scratch.table(values.select("series_id").distinct())
-            stored, sent = (rows.join(codes, "series_id", "left_semi") for rows in (facts, draft.read(FEED)))
-            unsent = rounded(values).distinct().join(sent, _FEED_KEY, "left_anti")
-            draft.log(FEED, _not_stored(unsent, stored))
+            touched = {layout: layout.partitions(values) for layout in {Layout.of(warehouse), Layout.of(draft)}}
+            stored, sent = (
+                source.read(name, touched[Layout.of(source)]).join(codes, "series_id", "left_semi")
+                for source, name in ((warehouse, FACTS.name), (draft, FEED))
+            )
+            news = Layout.of(draft).placed(_not_stored(values.join(sent, _FEED_KEY, "left_anti"), stored))
+            draft.log(FEED, news.hint("rebalance", *PARTITION_COLUMNS), PARTITION_COLUMNS)
 
     seed(staged.sparkSession, location, FEED, _FEED_COLUMNS)
     return publish_increments(usable_rows(staged).select(_FEED_KEY), location, FEED, stage, every)

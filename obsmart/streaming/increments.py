@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from obsmart.jobs.reporting import commit_with_views
 from obsmart.sources import files
 from obsmart.sources.snapshots import ConcurrentWriteError, Draft, open_snapshot
 
 logger = logging.getLogger(__name__)
 
+MAX_SUMMARIES = 16
+
 
 def seed(spark: SparkSession, location: str, name: str, content: DataFrame | str) -> None:
     """Create a stream's table unless an earlier run has: from its starting rows, or empty from a schema."""
@@ -28,6 +31,13 @@ def seed(spark: SparkSession, location: str, name: str, content: DataFrame | str
     draft.commit()
 
 
+def add_summary(draft: Draft, name: str, summary: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Append an increment's summary to a table. Every so often all are combined, so that readers open few."""
+    draft.append(name, summary)
+    if len(draft.folders(name)) > MAX_SUMMARIES:
+        draft.replace(name, combine(draft.read(name)))
+
+
 def publish_increments(
     stream: DataFrame,
     location: str,
@@ -52,7 +62,7 @@ def publish_increments(
             stage(draft, increment)
             draft.marks[mark] = number
             try:
-                draft.commit()
+                commit_with_views(draft)
                 return
             except ConcurrentWriteError:
                 logger.warning("another job wrote to %s first; staging increment %d again", location, number)

@@ -10,29 +10,42 @@ from obsmart.operators.skew import spread
 from obsmart.operators.staging import split_by_catalogue, usable_rows
 from obsmart.schemas import DIM_SERIES
 from obsmart.session import meanwhile
+from obsmart.sources.landing import as_payloads, misnamed_files, scan_landing
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot
 from obsmart.streaming.increments import publish_increments
-from obsmart.warehouse import append_observations
+from obsmart.warehouse import upsert_increment
 
 QUARANTINED_ROWS = "quarantined_rows"
+SKIPPED_FILES = "skipped_files"
 
 
 def _stage_payloads(draft: Draft, payloads: DataFrame) -> None:
     with Scratch(draft.spark) as scratch, meanwhile(draft.spark, log_attempts, draft, payloads):
         rows = parsed_rows(spread(payloads, "payload_id"), scratch)
-        append_observations(draft, loadable_rows(draft, rows), "payload_id")
+        upsert_increment(draft, loadable_rows(draft, rows), "payload_id")
 
 
-def follow_payloads(
-    warehouse: Snapshot, payloads: DataFrame, every: str | None = None, name: str = "payloads"
-) -> StreamingQuery:
-    """Parse and upsert payloads as they land. Each source of payloads saves its progress under its own ``name``.
+def follow_payloads(warehouse: Snapshot, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Parse and upsert payloads as they land.
 
     A stream cannot know whether an earlier attempt is still to come, so every accepted payload counts, not
     only a request's first. Outcomes go to ``fetch_attempts``, unknown codes to ``rejected_payloads``.
     """
-    return publish_increments(payloads, warehouse.location, name, _stage_payloads, every)
+    return publish_increments(payloads, warehouse.location, "payloads", _stage_payloads, every)
+
+
+def follow_landing(warehouse: Snapshot, folder: str, every: str | None = None) -> StreamingQuery:
+    """Like ``follow_payloads`` for raw response files. One not named after a payload is logged in ``skipped_files``."""
+
+    def stage(draft: Draft, landed: DataFrame) -> None:
+        with Scratch(draft.spark) as scratch:
+            landed = scratch.table(landed)
+            draft.log(SKIPPED_FILES, misnamed_files(landed))
+            _stage_payloads(draft, as_payloads(landed))
+
+    files = scan_landing(warehouse.spark, folder, streaming=True)
+    return publish_increments(files, warehouse.location, "landing", stage, every)
 
 
 def _quarantine(draft: Draft, rows: DataFrame) -> None:
@@ -46,7 +59,7 @@ def _stage_rows(draft: Draft, rows: DataFrame) -> None:
     with Scratch(draft.spark) as scratch:
         known, unknown = split_by_catalogue(rows, draft.read(DIM_SERIES.name), scratch)
         with meanwhile(draft.spark, _quarantine, draft, unknown):
-            append_observations(draft, known, "row_id")
+            upsert_increment(draft, known, "row_id")
 
 
 def follow_staged(warehouse: Snapshot, staged: DataFrame, every: str | None = None) -> StreamingQuery:

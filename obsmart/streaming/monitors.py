@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from obsmart.operators.payloads import blocked_by
 from obsmart.session import changed_settings
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, open_snapshot
-from obsmart.streaming.increments import publish_increments, seed
+from obsmart.streaming.increments import add_summary, publish_increments, seed
 
 HOURLY_ATTEMPTS = "hourly_attempts"
 REQUEST_TALLIES = "request_tallies"
@@ -23,10 +23,12 @@ EARLY_ANSWERS = "early_answers"
 DEADLINE = timedelta(minutes=6)
 # Every state store writes files in every increment, and hourly counts are too few to need one per shuffle partition.
 STATE_PARTITIONS = 4
+# Requests are numbered as they are made, so an increment touches few stretches of ids. Scattered ids share them.
+STRETCH_IDS, STRETCHES = 2**18, 4096
 
 _HOURLY_COLUMNS = "endpoint_rank int, hour_start timestamp, attempts bigint, blocked bigint"
-_TALLY_COLUMNS = "request_id bigint, requested_at timestamp, attempts bigint, answered_at timestamp"
-_ANSWER_COLUMNS = "request_id bigint, received_at timestamp, blocked boolean"
+_TALLY_COLUMNS = "request_id bigint, requested_at timestamp, attempts bigint, answered_at timestamp, stretch int"
+_ANSWER_COLUMNS = "request_id bigint, received_at timestamp, blocked boolean, stretch int"
 
 
 def _newest_counts(hours: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def follow_failures(payloads: DataFrame, location: str, every: str | None = None
     """Count attempts and blocked attempts per endpoint and hour. The state is one row for each of these."""
 
     def stage(draft: Draft, changed_hours: DataFrame) -> None:
-        draft.append(HOURLY_ATTEMPTS, changed_hours, condense=_newest_counts)
+        add_summary(draft, HOURLY_ATTEMPTS, changed_hours, _newest_counts)
 
     seed(payloads.sparkSession, location, HOURLY_ATTEMPTS, _HOURLY_COLUMNS)
     with changed_settings(payloads.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
@@ -59,12 +61,17 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _stretch() -> Column:
+    return F.pmod(F.floor(F.col("request_id") / STRETCH_IDS), STRETCHES).cast("int").alias("stretch")
+
+
 def _match_answers(draft: Draft, scratch: Scratch, increment: DataFrame, deadline: timedelta) -> None:
     events = scratch.table(increment)
-    waiting = draft.read(EARLY_ANSWERS)
+    touched = events.select(_stretch()).distinct().collect()
+    waiting, known = (draft.read(name, touched).drop("stretch") for name in (EARLY_ANSWERS, REQUEST_TALLIES))
     answers = waiting.union(events.where(F.isnotnull("received_at")).select(waiting.columns))
     new_requests = events.where(F.isnotnull("requested_at")).select("request_id", "requested_at")
-    all_requests = new_requests.union(draft.read(REQUEST_TALLIES).select(new_requests.columns).dropna())
+    all_requests = new_requests.union(known.select(new_requests.columns).dropna())
     requests = scratch.table(all_requests.join(answers.select("request_id").distinct(), "request_id", "left_semi"))
     received_at, requested_at = F.col("received_at"), F.col("requested_at")
     in_time = (
@@ -76,9 +83,9 @@ def _match_answers(draft: Draft, scratch: Scratch, increment: DataFrame, deadlin
             F.when(~F.col("blocked"), received_at).alias("answered_at"),
         )
     )
-    tallies = _add_up(new_requests.unionByName(in_time, allowMissingColumns=True))
-    draft.append(REQUEST_TALLIES, tallies, condense=_add_up)
-    draft.replace(EARLY_ANSWERS, answers.join(requests, "request_id", "left_anti"))
+    tallies = _add_up(known.unionByName(new_requests.unionByName(in_time, allowMissingColumns=True)))
+    for name, rows in ((REQUEST_TALLIES, tallies), (EARLY_ANSWERS, answers.join(requests, "request_id", "left_anti"))):
+        draft.replace_partitions(name, rows.select("*", _stretch()).hint("rebalance", "stretch"), ["stretch"], touched)
 
 
 def follow_deadlines(

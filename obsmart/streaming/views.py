@@ -19,7 +19,7 @@ from obsmart.operators.merge import last_write_wins
 from obsmart.operators.staging import WRITE_ORDER, rounded, usable_rows
 from obsmart.schemas import OBSERVATION_KEY, STAGED
 from obsmart.sources.snapshots import Draft, open_snapshot
-from obsmart.streaming.increments import publish_increments, seed
+from obsmart.streaming.increments import add_summary, publish_increments, seed
 
 NEWEST_ROWS = "newest_rows"
 SERIES_REACH = "series_reach"
@@ -43,7 +43,7 @@ def follow_changes(staged: DataFrame, facts: DataFrame, location: str, every: st
     """Keep each series' latest value and change current while observations and revisions stream in."""
 
     def stage(draft: Draft, writes: DataFrame) -> None:
-        draft.append(NEWEST_ROWS, _newest_rows(writes), condense=_newest_rows)
+        add_summary(draft, NEWEST_ROWS, _newest_rows(writes), _newest_rows)
 
     # Stored rows have no place in the write order, so any streamed row replaces them.
     unordered = [F.lit(None).cast(STAGED.schema[name].dataType).alias(name) for name in WRITE_ORDER]
@@ -65,7 +65,7 @@ def follow_freshness(staged: DataFrame, facts: DataFrame, location: str, every:
     """Keep each series' last fetch time and newest date current while staged rows stream in."""
 
     def stage(draft: Draft, rows: DataFrame) -> None:
-        draft.append(SERIES_REACH, _reach(rows), condense=_reach)
+        add_summary(draft, SERIES_REACH, _reach(rows), _reach)
 
     seed(staged.sparkSession, location, SERIES_REACH, _reach(facts))
     fetched = usable_rows(staged).select(*OBSERVATION_KEY, F.col("received_at").alias("fetched_at"))

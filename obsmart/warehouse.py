@@ -1,68 +1,81 @@
-"""The star schema on disk, and the two ways in which observations enter it.
+"""The star schema on disk, and the upsert by which observations enter it.
 
-A batch job upserts: it rewrites the fact partitions that its rows fall into, so readers scan plain sorted Parquet.
-A stream cannot afford that for every increment. It appends to ``recent_observations``, which ``read_facts`` lays
-over the settled rows, and which is merged into them once it has grown as large as they are.
+Facts are plain Parquet, partitioned by ``period`` and ``bucket``. Batches and streams alike replace the partitions
+that their rows fall into, so reading the facts is always one scan. Only the incoming rows are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from obsmart.operators.dimensions import with_new_dates
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.revisions import changed_values
 from obsmart.operators.staging import rounded
-from obsmart.schemas import DIM_DATE, FACTS, OBSERVATION_KEY, RECENT, STAR_SCHEMA
+from obsmart.schemas import DIM_DATE, FACTS, OBSERVATION_KEY, STAR_SCHEMA
 from obsmart.session import meanwhile
 from obsmart.sources.scratch import Scratch
-from obsmart.sources.snapshots import PARTITION, Draft, Snapshot, open_snapshot, read_folders
+from obsmart.sources.snapshots import Draft, Partition, Snapshot, open_snapshot, read_folders
 
+PARTITION_COLUMNS = ["period", "bucket"]
 ROWS_PER_PARTITION = 50_000_000
-MAX_BUCKETS = 1024
 TYPICAL_YEARS = 32
-# Up to this many recent rows, readers broadcast an 8-byte hash of each key instead of shuffling the facts.
-MAX_BROADCAST_KEYS = 2_000_000
-_NUMBERS_PER_YEAR = 10_000
+
+# Streamed facts keep their place in the order of writes, so that a late row cannot replace one received after it.
+_WRITE_ORDER = "struct<received_at: timestamp, delivery_id: bigint, line_no: int>"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the facts are cut into partitions: by spans of ``years`` and by ``buckets`` of series.
+    """How the facts are cut into partitions: by periods of ``years`` and by ``buckets`` of series.
 
-    An upsert rewrites only the partitions it touches. New figures for many series touch one span of years;
-    the whole history of a few series touches a few buckets.
+    An upsert rewrites only the partitions it touches. New figures for many series touch one period; the whole
+    history of a few series touches a few buckets.
     """
 
-    years: int
-    buckets: int
+    years: int = 10
+    buckets: int = 1
 
     @classmethod
     def for_size(cls, rows: int) -> Layout:
         """Decades while the table is small; then years, with four times the buckets whenever they fill up."""
         wanted = rows / ROWS_PER_PARTITION
         buckets = 1
-        while buckets * TYPICAL_YEARS < wanted and buckets < MAX_BUCKETS:
+        while buckets * TYPICAL_YEARS < wanted:
             buckets *= 4
-        return cls(years=10 if wanted <= 1 else 1, buckets=buckets)
+        return cls() if wanted <= 1 else cls(years=1, buckets=buckets)
+
+    @classmethod
+    def of(cls, snapshot: Snapshot) -> Layout:
+        """The layout that a location has recorded; that of a small table if it has none."""
+        return cls(**snapshot.marks.get("layout", {}))
 
-    def bucket(self) -> Column:
-        """The bucket of a row's series."""
-        return F.pmod(F.xxhash64("series_id"), self.buckets)
+    def period(self, day: Column | str = "date_id") -> Column:
+        """The first year of a day's period."""
+        return F.year(day) - F.pmod(F.year(day), self.years)
 
-    def partition(self) -> Column:
-        """The number of a row's partition: 20200007 is bucket 7 of the span that starts in 2020."""
-        first_year = F.floor(F.year("date_id") / self.years) * self.years
-        return (first_year * _NUMBERS_PER_YEAR + self.bucket()).cast("int")
+    def bucket(self, code: Column | str = "series_id") -> Column:
+        """The bucket of a series."""
+        return F.pmod(F.xxhash64(code), self.buckets).cast("int")
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition columns."""
+        return rows.withColumns({"period": self.period(), "bucket": self.bucket()})
+
+    def partitions(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that the rows fall into."""
+        return set(self.placed(rows).select(PARTITION_COLUMNS).distinct().collect())
 
 
 @dataclass(frozen=True)
 class UpsertCounts:
-    """The rows ``given`` to an upsert, repeats included, and the distinct keys it inserted and updated."""
+    """The rows ``given`` to an upsert, repeated keys included, and the distinct keys it inserted and updated."""
 
     given: int = 0
     inserted: int = 0
@@ -77,144 +90,118 @@ def open_warehouse(spark: SparkSession, location: str, version: int | None = Non
     return snapshot
 
 
-def read_facts(warehouse: Snapshot, codes: Sequence[str] | None = None) -> DataFrame:
-    """The fact table, including what streams have appended since it was last settled.
-
-    Given a few ``codes``, only their rows are returned, and only the partitions of their buckets are opened.
-    """
-    if codes is None:
-        return _with_recent(warehouse, None)
-    return _with_recent(warehouse, _partitions_of(warehouse, codes)).where(F.col("series_id").isin(list(codes)))
-
+def _facts_with(columns: str) -> StructType:
+    return StructType([*FACTS.schema, *StructType.fromDDL(columns)])
 
-def _partitions_of(warehouse: Snapshot, codes: Sequence[str]) -> list[str] | None:
-    if "layout" not in warehouse.marks:
-        return None
-    asked = warehouse.spark.range(1).select(F.explode(F.lit(list(codes))).alias("series_id"))
-    buckets = {bucket for (bucket,) in asked.select(Layout(**warehouse.marks["layout"]).bucket()).collect()}
-    return [label for label in warehouse.tables[FACTS.name].partitions if int(label) % _NUMBERS_PER_YEAR in buckets]
 
+def read_facts(
+    warehouse: Snapshot, codes: Sequence[str] | None = None, date_from: date | None = None, date_to: date | None = None
+) -> DataFrame:
+    """The fact table, or its rows of a few ``codes`` and a range of days. Only their partitions are opened.
 
-def _with_recent(warehouse: Snapshot, partitions: list[str] | None) -> DataFrame:
-    recent_rows = warehouse.marks.get("recent_rows", 0)
-    if not recent_rows:
-        return warehouse.read(FACTS.name, partitions)
-    settled, recent = warehouse.read(FACTS.name, partitions, RECENT.schema), warehouse.read(RECENT.name)
-    if recent_rows > MAX_BROADCAST_KEYS:
-        return _last_streamed(settled.unionByName(recent)).select(FACTS.columns)
-    key_hash = F.xxhash64(*OBSERVATION_KEY)
-    written = F.broadcast(recent.select(key_hash.alias("written_hash")))
-    contested = settled.join(written, key_hash == F.col("written_hash"), "left_semi")
-    untouched = settled.join(written, key_hash == F.col("written_hash"), "left_anti")
-    return untouched.unionByName(_last_streamed(contested.unionByName(recent))).select(FACTS.columns)
+    A later filter for one code, in a view for instance, skips the other buckets as well.
+    """
+    layout, is_partitioned = Layout.of(warehouse), "layout" in warehouse.marks
+    facts = warehouse.read(FACTS.name, schema=_facts_with("period int, bucket int"))
+    wanted = []
+    if codes is not None:
+        buckets = [layout.bucket(F.lit(code)) for code in codes]
+        wanted.append((F.col("series_id").isin(list(codes)), F.col("bucket").isin(buckets)))
+    if date_from is not None:
+        wanted.append((F.col("date_id") >= date_from, F.col("period") >= layout.period(F.lit(date_from))))
+    if date_to is not None:
+        wanted.append((F.col("date_id") <= date_to, F.col("period") <= layout.period(F.lit(date_to))))
+    for of_rows, of_partitions in wanted:
+        facts = facts.where(of_rows & of_partitions if is_partitioned else of_rows)
+    if layout.buckets > 1:
+        # This is always true. Given a code, Catalyst folds it into a filter on the partition column.
+        facts = facts.where(F.col("bucket") == layout.bucket())
+    return facts.select(FACTS.columns)
 
 
 def changes_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
     """The observations inserted or revised between two versions. Partitions that both share are not read."""
-    if earlier.marks.get("recent_rows") or later.marks.get("recent_rows"):
-        return changed_values(read_facts(earlier), read_facts(later))
     old, new = set(earlier.folders(FACTS.name)), set(later.folders(FACTS.name))
-    return changed_values(*[read_folders(later.spark, sorted(own), FACTS.schema) for own in (old - new, new - old)])
+    return changed_values(*[read_folders(later.spark, own, FACTS.schema) for own in (old - new, new - old)])
 
 
 def replace_facts(draft: Draft, facts: DataFrame) -> None:
-    """Make these rows the whole fact table of a new warehouse."""
-    draft.marks["fact_rows"] = facts.count()
-    layout = Layout.for_size(draft.marks["fact_rows"])
-    draft.attach(FACTS.name, FACTS.schema)
-    _write_partitions(draft, _in_file_order(facts, layout), layout)
+    """Make these rows the whole fact table, in the layout for their number. Nothing else changes a layout."""
+    layout = Layout.for_size(facts.count())
+    # Ranges give evenly sized files whatever the skew, each with a narrow span of codes for readers to skip.
+    in_ranges = layout.placed(facts).repartitionByRange(*PARTITION_COLUMNS, *OBSERVATION_KEY)
+    draft.replace(FACTS.name, in_ranges.sortWithinPartitions(*PARTITION_COLUMNS, *OBSERVATION_KEY), PARTITION_COLUMNS)
+    draft.marks["layout"] = asdict(layout)
+
 
+def add_dates(draft: Draft, rows: DataFrame) -> None:
+    """Add the dates of the rows to a draft's date dimension."""
+    draft.replace(DIM_DATE.name, with_new_dates(draft.read(DIM_DATE.name), rows))
 
-def upsert_observations(draft: Draft, writes: DataFrame, delivery_id: str) -> UpsertCounts:
+
+def upsert_observations(
+    draft: Draft, writes: DataFrame, order: Sequence[str], keep_later: bool = False
+) -> UpsertCounts:
     """Write a batch of observations into a draft's facts, and their missing dates into its date dimension.
 
-    ``writes`` has the four observation fields, ``received_at``, the id column named by ``delivery_id`` and
-    possibly ``line_no``. Of several writes to a key the last in that order wins, and it always replaces the
-    stored row. It sets ``value`` and ``release_date``, and moves ``fetched_at`` to its ``received_at`` even if
-    nothing else changes.
+    ``writes`` has the four observation fields and the columns of ``order``, which begins with ``received_at``. Of
+    several writes to a key the last in that order wins. It sets ``value`` and ``release_date``, and moves
+    ``fetched_at`` to its ``received_at`` even if nothing else changes. It replaces any stored row, except, with
+    ``keep_later``, one that was fetched at that time or later.
     """
-    settle(draft)
+    layout, fields = Layout.of(draft), writes.select(*OBSERVATION_KEY, *order, "value", "release_date")
+    newest = rounded(last_write_wins(fields, OBSERVATION_KEY, order, writes=F.count("*")))
     with Scratch(draft.spark) as scratch:
-        winners = scratch.table(_winners(writes, delivery_id).drop("write_order"))
-        given, keys = winners.agg(F.sum("writes"), F.count("*")).first()
-        if not keys:
+        winners = scratch.table(newest.withColumnRenamed("received_at", "fetched_at").select(*FACTS.columns, "writes"))
+        if keep_later:
+            stored = stored_rows(draft, layout.partitions(winners))
+            winners = scratch.table(_without_overtaken(winners, stored, "fetched_at"))
+        tallies = layout.placed(winners).groupBy(PARTITION_COLUMNS).agg(F.sum("writes"), F.count("*"))
+        touched = {(period, bucket): counts for period, bucket, *counts in tallies.collect()}
+        if not touched:
             return UpsertCounts()
-        with meanwhile(draft.spark, _add_dates, draft, winners):
-            inserted = _merge(draft, winners.drop("writes"), keys, precedence="is_incoming")
+        before, rows_before = set(draft.folders(FACTS.name)), draft.read(FACTS.name, touched).count()
+        _merge(draft, winners.select(*FACTS.columns, F.lit(None).cast(_WRITE_ORDER).alias("write_order")), touched)
+    given, keys = map(sum, zip(*touched.values()))
+    inserted = read_folders(draft.spark, set(draft.folders(FACTS.name)) - before, FACTS.schema).count() - rows_before
     return UpsertCounts(given, inserted, keys - inserted)
 
 
-def append_observations(draft: Draft, writes: DataFrame, delivery_id: str) -> None:
-    """Like ``upsert_observations`` for an increment of a stream, at a cost in proportion to the increment.
+def upsert_increment(draft: Draft, writes: DataFrame, delivery_id: str) -> None:
+    """Like ``upsert_observations`` for a stream, in the order of ``received_at``, an id column and any ``line_no``.
 
     A streamed row replaces one from a batch, but another streamed row only if it comes later in the order. That
     makes the outcome independent of how rows fall into increments.
     """
-    winners = _winners(writes, delivery_id).select(RECENT.columns)
-    _add_dates(draft, draft.append(RECENT.name, winners, condense=_last_streamed))
-    draft.marks["recent_rows"] = draft.read(RECENT.name).count()
-    if draft.marks["recent_rows"] > _settled_rows(draft):
-        settle(draft)
-
-
-def settle(draft: Draft) -> None:
-    """Merge what streams have appended into the fact partitions. No reader sees a difference but in speed."""
-    if recent_rows := draft.marks.pop("recent_rows", 0):
-        _merge(draft, draft.read(RECENT.name), recent_rows, precedence="write_order")
-        draft.attach(RECENT.name, RECENT.schema)
-
-
-def _winners(writes: DataFrame, delivery_id: str) -> DataFrame:
     line_no = F.col("line_no") if "line_no" in writes.columns else F.lit(0)
-    order = F.struct("received_at", delivery_id, line_no).cast(RECENT.schema["write_order"].dataType)
-    ordered = writes.select(*OBSERVATION_KEY, order.alias("write_order"), "value", "release_date")
-    newest = last_write_wins(ordered, OBSERVATION_KEY, ["write_order"], writes=F.count("*"))
-    return rounded(newest).withColumn("fetched_at", F.col("write_order.received_at"))
-
-
-def _last_streamed(rows: DataFrame) -> DataFrame:
-    return last_write_wins(rows, OBSERVATION_KEY, ["write_order"])
+    order = F.struct("received_at", delivery_id, line_no).cast(_WRITE_ORDER).alias("write_order")
+    fields = writes.select(*OBSERVATION_KEY, order, "value", "release_date")
+    newest = rounded(last_write_wins(fields, OBSERVATION_KEY, ["write_order"]))
+    with Scratch(draft.spark) as scratch:
+        winners = scratch.table(newest.withColumn("fetched_at", F.col("write_order.received_at")))
+        if touched := Layout.of(draft).partitions(winners):
+            in_time = _without_overtaken(winners, stored_rows(draft, touched), "write_order")
+            _merge(draft, scratch.table(in_time), touched)
 
 
-def _add_dates(draft: Draft, rows: DataFrame) -> None:
-    draft.replace(DIM_DATE.name, with_new_dates(draft.read(DIM_DATE.name), rows))
+def stored_rows(warehouse: Snapshot, partitions: Collection[Partition] | None = None) -> DataFrame:
+    """The facts of all or some partitions, with the ``write_order`` of those that a stream wrote."""
+    return warehouse.read(FACTS.name, partitions, _facts_with(f"write_order {_WRITE_ORDER}"))
 
 
-def _settled_rows(draft: Draft) -> int:
-    if "fact_rows" not in draft.marks:
-        draft.marks["fact_rows"] = draft.read(FACTS.name).count()
-    return draft.marks["fact_rows"]
+def _without_overtaken(winners: DataFrame, stored: DataFrame, precedence: str) -> DataFrame:
+    """The winners, less those whose stored row is at least as great in one column."""
+    rivals = stored.select(*OBSERVATION_KEY, F.col(precedence).alias("rival")).where(F.isnotnull("rival"))
+    overtaken = rivals.join(winners, OBSERVATION_KEY).where(F.col("rival") >= F.col(precedence))
+    return winners.join(overtaken.select(OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
 
 
-def _merge(draft: Draft, incoming: DataFrame, incoming_rows: int, precedence: str) -> int:
-    """Rewrite the partitions that the incoming rows fall into, and return the number of new keys.
-
-    A table that has outgrown its layout, or has none yet, is rewritten whole in a finer one.
-    """
-    layout = Layout.for_size(_settled_rows(draft) + incoming_rows)
-    current = draft.marks.get("layout")
-    if current and current["years"] <= layout.years and current["buckets"] >= layout.buckets:
-        layout = Layout(**current)
-        touched = [str(number) for (number,) in incoming.select(layout.partition()).distinct().collect()]
-        stored = draft.read(FACTS.name, touched, RECENT.schema)
-        stored_rows = stored.count()
-    else:
-        touched, stored, stored_rows = None, draft.read(FACTS.name, schema=RECENT.schema), _settled_rows(draft)
-        draft.attach(FACTS.name, FACTS.schema)
-    both = stored.unionByName(incoming.withColumn("is_incoming", F.lit(True)), allowMissingColumns=True)
-    # Repeats were reduced beforehand, so the shuffle that lays out the files can also bring each key together.
-    merged = last_write_wins(_in_file_order(both, layout), [PARTITION, *OBSERVATION_KEY], [precedence])
-    _write_partitions(draft, merged.select(*RECENT.columns, PARTITION), layout)
-    inserted = draft.read(FACTS.name, touched).count() - stored_rows
-    draft.marks["fact_rows"] += inserted
-    return inserted
-
-
-def _in_file_order(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Ranges give evenly sized files whatever the skew, each with a narrow span of codes for readers to skip."""
-    return rows.withColumn(PARTITION, layout.partition()).repartitionByRange(PARTITION, *OBSERVATION_KEY)
-
-
-def _write_partitions(draft: Draft, rows: DataFrame, layout: Layout) -> None:
-    draft.replace_partitions(FACTS.name, rows.sortWithinPartitions(PARTITION, *OBSERVATION_KEY))
+def _merge(draft: Draft, winners: DataFrame, touched: Collection[Partition]) -> None:
+    """Rewrite the touched partitions. The winners are written, so Spark broadcasts their keys if they are few."""
+    layout = Layout.of(draft)
+    with meanwhile(draft.spark, add_dates, draft, winners):
+        staying = stored_rows(draft, touched).join(winners, OBSERVATION_KEY, "left_anti")
+        merged = layout.placed(staying).unionByName(layout.placed(winners).hint("rebalance", *PARTITION_COLUMNS))
+        in_order = merged.sortWithinPartitions(*PARTITION_COLUMNS, *OBSERVATION_KEY)
+        draft.replace_partitions(FACTS.name, in_order, PARTITION_COLUMNS, touched)
     draft.marks["layout"] = asdict(layout)

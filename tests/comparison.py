@@ -23,16 +23,26 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type, apart from what DuckDB chooses differently: the width of counts and sums, and the name of a zone."""
+    if pa.types.is_decimal(data_type):
+        return f"decimal with {data_type.scale} places" if data_type.scale else "integer"
+    if pa.types.is_timestamp(data_type):
+        return "instant" if data_type.tz else "local time"
+    return "integer" if pa.types.is_integer(data_type) else str(data_type).removeprefix("large_")
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and rows in any row order; doubles may differ by rounding."""
+    """The same columns, types and rows in any row order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     types = pa.schema([(field.name, field.type) for field in actual.schema])
     actual, expected = _in_order(actual), _in_order(expected.cast(types))
     for name, ours, theirs in zip(actual.column_names, actual.columns, expected.columns, strict=True):
         if pa.types.is_floating(ours.type):
             assert ours.is_null().equals(theirs.is_null()), f"nulls of {name} differ"
-            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-12, err_msg=name)
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-12, atol=1e-14, err_msg=name)
         elif not ours.equals(theirs):
             row = next(index for index in range(len(ours)) if ours[index] != theirs[index])
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")

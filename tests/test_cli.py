@@ -90,7 +90,8 @@ def test_each_stream_works_off_what_has_landed(spark, warehouse, tmp_path, strea
     if stream in ("payloads", "landing", "staged"):
         assert read_facts(open_warehouse(spark, warehouse.location)).count() == 4
     else:
-        assert list(open_snapshot(spark, f"{warehouse.location}/streams/{stream}").marks.values()) == [0]
+        marks = open_snapshot(spark, f"{warehouse.location}/streams/{stream}").marks
+        assert [increment for name, increment in marks.items() if name != "layout"] == [0]
 
 
 def test_a_query_takes_its_own_options_and_no_others(spark, warehouse, tmp_path, capsys):

@@ -6,21 +6,63 @@ from urllib.error import HTTPError
 
 import pytest
 
-from obsmart.jobs.download import Publisher, download
+from obsmart.jobs.download import Publisher, download, record_outstanding
 from obsmart.operators.payloads import attempt_log
-from obsmart.operators.requests import plan_requests
-from obsmart.schemas import FACTS, PAYLOADS, REQUESTS, WATCHLIST
+from obsmart.operators.requests import plan_requests, recent_years
+from obsmart.schemas import DIM_SERIES, FACTS, PAYLOADS, REQUESTS, WATCHLIST
 from obsmart.sources import web
 from obsmart.sources.tables import read_table
-from tests.rows import frame, listed
+from tests.rows import day, frame, land, listed
+
+
+def catalogue(spark, *codes):
+    return frame(spark, DIM_SERIES, [(code, "Name", "Office") for code in codes])
 
 
 def test_series_that_need_the_same_years_share_a_request(spark):
-    watchlist = frame(spark, WATCHLIST, [("A",), ("B",), ("B",), ("NEW",), ("OLD",), (None,)])
-    facts = frame(spark, FACTS, [("A", "2024-12-31"), ("B", "2023-06-30"), ("OLD", "2001-01-31"), ("X", "2024-12-31")])
-    assert listed(plan_requests(watchlist, facts, first_id=7, codes_per_request=2)) == [
+    watchlist = frame(spark, WATCHLIST, [("A",), (" A",), ("B",), ("B",), ("NEW",), ("OLD\t",), ("",), (None,), ("a",)])
+    stored = [("A", "2024-12-31"), ("B", "2023-06-30"), ("B", "2204-06-30"), ("OLD", "2001-01-31"), ("X", "2024-12-31")]
+    starts = recent_years(frame(spark, FACTS, stored), 2, as_of=day("2025-01-28"))
+    known = catalogue(spark, "A", "B", "NEW", "OLD", "X")
+    assert listed(plan_requests(watchlist, known, starts=starts, first_id=7, codes_per_request=2)) == [
         (7, "NEW,OLD", "01/Jan/1990", "now"),
         (8, "A,B", "01/Jan/2021", "now"),
+        (11, "a", "01/Jan/1990", "now"),
+    ]
+
+
+def test_the_whole_history_is_asked_for_unless_the_caller_names_a_range(spark):
+    known = catalogue(spark, "A")
+    assert listed(plan_requests(known, known)) == [(1, "A", "01/Jan/1990", "now")]
+    chosen = day("1985-03-05"), day("2021-03-05")
+    assert listed(plan_requests(known, known, *chosen)) == [(1, "A", "05/Mar/1985", "05/Mar/2021")]
+    with pytest.raises(ValueError, match="reversed"):
+        plan_requests(known, known, *reversed(chosen))
+
+
+def test_requests_are_filled_across_the_ranges_that_tasks_sort(spark):
+    codes = [f"S{number:04d}" for number in range(1020)]
+    known = catalogue(spark, *reversed(codes))
+    expected = [(number + 1, ",".join(codes[50 * number : 50 * number + 50])) for number in range(21)]
+    assert listed(plan_requests(known, known), "request_id", "series_codes") == expected
+
+
+def test_unanswered_days_are_merged_cut_and_recorded_as_new_requests(spark, tmp_path):
+    requests = [
+        (1, "2025-01-02", "A, B", "01/Jan/2020", "31/Jan/2020"),
+        (2, "2025-01-02", "A,B,A", "01/Feb/2020", "29/Feb/2020"),
+        (3, "2025-01-02", "A,B", "10/Feb/2020", "10/Feb/2020"),
+        (4, "2025-01-02 23:59:59", "C"),
+        (5, "2025-01-02", "D", "02/Jan/2020", "01/Jan/2020"),
+    ]
+    land(tmp_path, REQUESTS, requests)
+    land(tmp_path, PAYLOADS, [(1, 1, 1, 1, "2025-01-02", 503), (2, 3, 1, 1, "2025-01-02", 200, "DATE,SERIES,VALUE")])
+    record_outstanding(spark, str(tmp_path), str(tmp_path))
+    recorded = read_table(spark, str(tmp_path), REQUESTS).where("request_id > 5")
+    assert listed(recorded, "series_codes", "date_from", "date_to") == [
+        ("A,B", "01/Jan/2020", "09/Feb/2020"),
+        ("A,B", "11/Feb/2020", "29/Feb/2020"),
+        ("C", "01/Jan/1990", "02/Jan/2025"),
     ]
 
 

@@ -1,12 +1,16 @@
 """Versioned tables, scratch folders and the landing folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from obsmart.sources import snapshots
+from obsmart.session import changed_settings
+from obsmart.sources import files
 from obsmart.sources.landing import scan_landing
 from obsmart.sources.scratch import SHARED_FOLDER_SETTING, Scratch, shared_folder
 from obsmart.sources.snapshots import ConcurrentWriteError, open_snapshot, unused_folders
@@ -30,28 +34,41 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert open_snapshot(spark, str(tmp_path)).read("numbers").count() == 1
 
 
-def test_appended_folders_are_merged_in_tiers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MERGE_RUN", 3)
-    draft, folders = open_snapshot(spark, str(tmp_path)).draft(), []
-    for number in range(10):
-        draft.append("numbers", spark.range(number, number + 1))
-        folders.append(len(draft.folders("numbers")))
-    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert listed(draft.read("numbers")) == listed(spark.range(10))
+def test_of_racing_writers_exactly_one_publishes(spark, tmp_path):
+    start = Barrier(4)
+
+    def publish(draft):
+        draft.marks["writer"] = id(draft)
+        start.wait()
+        with suppress(ConcurrentWriteError):
+            return draft.commit()
+
+    with ThreadPoolExecutor(4) as pool:
+        for version in range(1, 41):
+            drafts = [open_snapshot(spark, str(tmp_path)).draft() for _ in range(4)]
+            assert list(filter(None, pool.map(publish, drafts))) == [open_snapshot(spark, str(tmp_path), version)]
+    assert len(list((tmp_path / "versions").iterdir())) == 40
+
+
+def test_a_store_that_cannot_refuse_a_second_writer_needs_a_promise(spark):
+    files.require_exclusive_rename(spark, "hdfs")
+    with changed_settings(spark, {files.SINGLE_WRITER_SETTING: "true"}):
+        files.require_exclusive_rename(spark, "s3a")
+    with pytest.raises(RuntimeError, match=files.SINGLE_WRITER_SETTING):
+        files.require_exclusive_rename(spark, "s3a")
 
 
 def test_unused_folders_spare_kept_versions_and_running_jobs(spark, tmp_path):
     first = open_snapshot(spark, str(tmp_path)).publish("small", spark.range(1)).draft()
-    first.attach("large", spark.range(1).schema)
-    first.replace_partitions("large", spark.range(2).selectExpr("id", "id AS part"))
+    first.replace("large", spark.range(2).selectExpr("id", "id AS part"), ["part"])
     second = first.commit().draft()
     second.replace("small", spark.range(2))
-    second.replace_partitions("large", spark.range(1).selectExpr("id", "id AS part"))
+    second.replace_partitions("large", spark.range(1).selectExpr("id", "id AS part"), ["part"], [(0,)])
     newest = second.commit()
     newest.draft().replace("small", spark.range(3))
 
     assert unused_folders(newest, keep_versions=2) == []
-    assert unused_folders(newest, keep_versions=1) == [*first.folders("large", ["0"]), *first.folders("small")]
+    assert unused_folders(newest, keep_versions=1) == [*first.folders("large", [(0,)]), *first.folders("small")]
 
 
 def test_scratch_removes_its_own_folder_and_no_other(spark):
@@ -64,6 +81,14 @@ def test_scratch_removes_its_own_folder_and_no_other(spark):
     assert kept.count() == 3
 
 
+def test_a_loop_keeps_only_the_table_of_its_last_pass(spark):
+    with Scratch(spark) as scratch:
+        rows = spark.range(1)
+        for _ in range(3):
+            rows = scratch.only_table(rows.union(rows))
+        assert (rows.count(), len(list(Path(urlparse(scratch.root).path).iterdir()))) == (8, 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -78,4 +103,4 @@ def test_landed_files_arrive_unchanged(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     landed = listed(scan_landing(spark, str(tmp_path)), "payload_id", "body", "size_bytes")
-    assert landed == [(1, body, 14), (2, "a\N{REPLACEMENT CHARACTER}b", 3)]
+    assert landed == [(1, body, 14), (2, "a\N{REPLACEMENT CHARACTER}b", 3), (None, None, 7)]

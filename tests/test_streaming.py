@@ -3,13 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from obsmart import warehouse as storage
 from obsmart.jobs import load, setup
 from obsmart.schemas import PAYLOADS, REQUESTS, STAGED
-from obsmart.sources import snapshots
-from obsmart.sources.snapshots import Draft, open_snapshot
+from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
 from obsmart.sources.tables import stream_table
-from obsmart.streaming import feed, loads, monitors, views
+from obsmart.streaming import feed, increments, loads, monitors, views
 from obsmart.streaming.increments import publish_increments
 from obsmart.warehouse import changes_between, open_warehouse, read_facts
 from tests.rows import at, day, frame, land, listed
@@ -17,8 +15,8 @@ from tests.rows import at, day, frame, land, listed
 
 @pytest.fixture(autouse=True)
 def merge_early(monkeypatch):
-    """Merge appended folders after two increments already, so that short streams exercise it."""
-    monkeypatch.setattr(snapshots, "MERGE_RUN", 2)
+    """Combine summaries after two increments already, so that short streams exercise it."""
+    monkeypatch.setattr(increments, "MAX_SUMMARIES", 1)
 
 
 @pytest.fixture
@@ -40,10 +38,7 @@ def values(warehouse):
     return [value for _, _, value, *_ in listed(read_facts(current(warehouse)))]
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_a_late_row_loses_to_a_streamed_one_but_not_to_a_batch(warehouse, deliver, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", max_broadcast_keys)
-
+def test_a_late_row_loses_to_a_streamed_one_but_not_to_a_batch(warehouse, deliver):
     def stream(row_id, received_at, value):
         staged = deliver(STAGED, (row_id, 1, received_at, "A", "2024-12-31", value))
         loads.follow_staged(warehouse, staged).awaitTermination()
@@ -59,15 +54,51 @@ def test_a_late_row_loses_to_a_streamed_one_but_not_to_a_batch(warehouse, delive
     assert stream(5, "2020-01-05", 60.0) == [1, 60, 7]
 
 
-def test_increments_leave_the_partitions_alone_until_they_outgrow_them(warehouse, deliver):
-    rows = [(n, 1, "2025-01-02", "B", f"2000-01-0{n}", 10.0 + n) for n in range(1, 5)]
-    loads.follow_staged(warehouse, deliver(STAGED, *rows[:3])).awaitTermination()
-    assert current(warehouse).folders("fact_observation") == warehouse.folders("fact_observation")
+def test_an_increment_rewrites_only_its_partitions_and_readers_just_scan(warehouse, deliver):
+    rows = [(n, 1, "2025-01-02", "B", f"1999-01-0{n}", 10.0 + n) for n in range(1, 4)]
+    loads.follow_staged(warehouse, deliver(STAGED, *rows)).awaitTermination()
+    before, after = (set(version.folders("fact_observation")) for version in (warehouse, current(warehouse)))
+    assert (len(before - after), len(before & after)) == (1, 1)
     assert current(warehouse).read("dim_date").count() == 6
     assert listed(changes_between(warehouse, current(warehouse)), "new_value") == [(11,), (12,), (13,)]
-    loads.follow_staged(warehouse, deliver(STAGED, rows[3])).awaitTermination()
-    assert current(warehouse).folders("recent_observations") == []
-    assert values(warehouse) == [1, 2, 7, 11, 12, 13, 14]
+    assert values(warehouse) == [1, 2, 11, 12, 13, 7]
+    plan = read_facts(current(warehouse))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (len(after), 0)
+
+
+def test_two_streams_on_one_warehouse_lose_nothing(warehouse, deliver):
+    staged = deliver(STAGED, (1, 1, "2025-01-02", "A", "2025-01-31", 3.0))
+    payloads = deliver(PAYLOADS, (1, 1, 1, 1, "2025-01-02", 200, "DATE,SERIES,VALUE\n28 Feb 2025,A,4"))
+    for query in [loads.follow_staged(warehouse, staged), loads.follow_payloads(warehouse, payloads)]:
+        query.awaitTermination()
+    assert values(warehouse) == [1, 2, 3, 4, 7]
+
+
+def test_landed_files_without_an_id_are_logged(warehouse, tmp_path):
+    for name in ("1.csv", "answer.csv", "2025-01-02.csv"):
+        (tmp_path / name).write_text("DATE,SERIES,VALUE\n31 Jan 2025,A,3")
+    loads.follow_landing(warehouse, str(tmp_path)).awaitTermination()
+    skipped = listed(current(warehouse).read(loads.SKIPPED_FILES), "path")
+    assert [path.rpartition("/")[2] for (path,) in skipped] == ["2025-01-02.csv", "answer.csv"]
+    assert values(warehouse) == [1, 2, 3, 7]
+
+
+def test_feed_and_deadlines_open_only_the_partitions_of_an_increment(warehouse, deliver, output, monkeypatch):
+    def follow(request_id, date_id):
+        staged = deliver(STAGED, (1, 1, "2025-01-02", "A", date_id, 5.0))
+        feed.follow_new_values(staged, warehouse, f"{output}/feed").awaitTermination()
+        early = deliver(PAYLOADS, (1, request_id + 1, 1, 1, "2025-01-02", 200))
+        monitors.follow_deadlines(deliver(REQUESTS, (request_id, "2025-01-02")), early, output).awaitTermination()
+
+    def watched_read(snapshot, name, partitions=None):
+        opened.extend(snapshot.folders(name, partitions))
+        return read(snapshot, name, partitions)
+
+    follow(1, "1999-06-30")
+    read, opened = Snapshot.read, []
+    monkeypatch.setattr(Snapshot, "read", watched_read)
+    follow(monitors.STRETCH_IDS, "2024-06-30")
+    assert [folder.partition("/period=")[2] for folder in opened] == ["2020/bucket=0"]
 
 
 def test_a_running_stream_takes_files_as_they_land_in_increments_of_limited_size(spark, warehouse, tmp_path):
@@ -130,7 +161,7 @@ def test_freshness_never_moves_back(spark, warehouse, deliver, output):
 def test_feed_sends_each_value_once(spark, warehouse, deliver, output):
     def after(seen, *figures):
         rows = [(1, 1, "2025-01-02", "A", date_id, value) for date_id, value in figures]
-        feed.follow_new_values(deliver(STAGED, *rows), read_facts(warehouse), output).awaitTermination()
+        feed.follow_new_values(deliver(STAGED, *rows), warehouse, output).awaitTermination()
         return listed(feed.read_new_values(spark, output, seen), "value", "kind", "stored_value", "version")
 
     assert after(0, ("2024-12-31", 2.0000001), ("2024-12-31", 3.0), ("2024-12-31", 3.0)) == [(3, "revised", 2, 2)]

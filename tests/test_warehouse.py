@@ -1,14 +1,15 @@
 """Loading into the warehouse: what is written, what is logged, and what readers see meanwhile."""
 
+import gzip
 from decimal import Decimal
 from random import Random
 
 import pytest
 
 from obsmart import warehouse as storage
-from obsmart.jobs import catch_up, dimensions, load, refresh, reporting, setup
-from obsmart.schemas import ENTRIES, PAYLOADS, STAGED, MissingColumnsError
-from obsmart.sources import snapshots
+from obsmart.jobs import catalog_views, catch_up, dimensions, load, rebuild, refresh, reporting, setup
+from obsmart.operators.staging import WRITE_ORDER
+from obsmart.schemas import ENTRIES, OBSERVATION_FIELDS, PAYLOADS, STAGED, MissingColumnsError
 from obsmart.sources.snapshots import Draft
 from obsmart.sources.tables import read_delivery
 from obsmart.warehouse import Layout, UpsertCounts, changes_between, open_warehouse, read_facts
@@ -20,7 +21,7 @@ HEADER = "DATE,SERIES,VALUE\n"
 def values(warehouse):
     rows = listed(read_facts(warehouse))
     by_key = {(code, str(date_id)): value for code, date_id, value, *_ in rows}
-    assert len(by_key) == len(rows) == warehouse.marks["fact_rows"]
+    assert len(by_key) == len(rows)
     return by_key
 
 
@@ -39,7 +40,7 @@ def test_load_takes_each_batch_whole_and_the_last_write_wins(spark, warehouse):
         STAGED,
         [
             (1, 1, "2025-01-02", " A", "2025-01-31", 3.0, "2025-02-01"),
-            (2, 2, "2025-01-01", "A", "2025-01-31", 4.0),
+            *[(2, 2, "2025-01-01", "A", "2025-01-31", 4.0)] * 3,
             (3, 2, "2020-01-01", "A", "2024-12-31", 2.0),
             (4, 2, "2025-01-01", "UNKNOWN", "2025-01-31", float("nan")),
             (5, 3, "2025-01-03", "B", "2025-02-28", 5.0),
@@ -79,41 +80,30 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert listed(changes_between(warehouse, loaded)) == [("B", day("1999-12-31"), "revised", 7, 8)]
 
 
-def test_a_table_that_outgrows_its_layout_gets_a_finer_one(spark, warehouse, monkeypatch):
+def test_only_maintenance_gives_a_grown_table_a_finer_layout(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "ROWS_PER_PARTITION", 1)
     rows = [(year, 1, "2025-01-02", "B", f"{year}-06-30", 1.0) for year in range(1980, 2020)]
     grown, first_counts = load.load_staged(warehouse, frame(spark, STAGED, rows))
-    again, counts = load.load_staged(grown, frame(spark, STAGED, rows[:1]))
-    assert grown.marks["layout"] == {"years": 1, "buckets": 4}
+    again, counts = load.load_staged(setup.compact(grown), frame(spark, STAGED, rows[:1]))
+    assert (Layout.of(grown), Layout.of(again)) == (Layout.of(warehouse), Layout(years=1, buckets=4))
     assert (first_counts, counts) == (UpsertCounts(given=40, inserted=40), UpsertCounts(given=1, updated=1))
     assert values(again) == {**values(warehouse), **{("B", row[4]): 1 for row in rows}}
 
 
-def test_reading_a_few_series_opens_only_their_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "ROWS_PER_PARTITION", 1)
-    stored = [(f"S{number}", f"{year}-12-31", number) for number in range(40) for year in (2023, 2024)]
-    warehouse = setup.initialise(spark, str(tmp_path / "mart"), write_folder(tmp_path, {"fact_observation": stored}))
-    opened = {file.rpartition("/")[0] for file in read_facts(warehouse, ["S7"]).inputFiles()}
-    assert (len(opened), len(warehouse.folders("fact_observation"))) == (2, 8)
-    assert listed(read_facts(warehouse, ["S7", "S8", "absent"]), "value") == [(7,), (7,), (8,), (8,)]
-
-
-def test_any_mix_of_batches_increments_and_settling_matches_a_dictionary(spark, tmp_path, monkeypatch):
+def test_any_mix_of_batches_increments_and_compaction_matches_a_dictionary(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "ROWS_PER_PARTITION", 20)
     monkeypatch.setattr(storage, "TYPICAL_YEARS", 2)
-    monkeypatch.setattr(storage, "MAX_BROADCAST_KEYS", 15)
-    monkeypatch.setattr(snapshots, "MERGE_RUN", 2)
     draw, warehouse = Random(1), setup.initialise(spark, str(tmp_path))
     expected, streamed_at, layouts = {}, {}, set()
-    for step, action in enumerate("stream batch stream stream batch stream stream stream settle stream batch".split()):
+    for step, action in enumerate("stream batch stream compact batch stream stream stream compact stream batch".split()):
         keys = [(draw.choice("ABCDEFGH"), f"{draw.randint(2008, 2015)}-12-31") for _ in range(12)]
         rows = [(n, 1, f"2025-01-0{draw.randint(1, 9)}", *key, float(n)) for n, key in enumerate(keys, step * 100)]
         draft = warehouse.draft()
-        if action == "settle":
-            storage.settle(draft)
+        if action == "compact":
+            storage.replace_facts(draft, storage.stored_rows(draft))
         else:
-            write = storage.upsert_observations if action == "batch" else storage.append_observations
-            write(draft, frame(spark, STAGED, rows), "row_id")
+            write = storage.upsert_observations if action == "batch" else storage.upsert_increment
+            write(draft, frame(spark, STAGED, rows), WRITE_ORDER if action == "batch" else "row_id")
             for order, key in sorted(((row[2], row[0]), row[3:5]) for row in rows):
                 if action == "batch" or order > streamed_at.get(key, ()):
                     expected[key], streamed_at[key] = order[1], order if action == "stream" else ()
@@ -125,9 +115,75 @@ def test_any_mix_of_batches_increments_and_settling_matches_a_dictionary(spark,
     assert listed(warehouse.read("dim_date"), "date_id") == sorted({(day(date_id),) for _, date_id in expected})
 
 
-def test_the_number_of_partitions_stays_bounded():
+def test_partitions_keep_their_size_as_the_table_grows():
     assert Layout.for_size(0) == Layout(years=10, buckets=1)
-    assert Layout.for_size(10**14) == Layout(years=1, buckets=storage.MAX_BUCKETS)
+    assert Layout.for_size(10**13) == Layout(years=1, buckets=16_384)
+
+
+def plain(spark, *rows):
+    return frame(spark, STAGED, [(0, 0, None, *row) for row in rows]).select(OBSERVATION_FIELDS)
+
+
+def test_a_plain_batch_gets_one_fetch_time_and_its_last_row_wins(spark, warehouse):
+    batch = plain(
+        spark,
+        ("A", "2024-12-31", 9.0, "2025-01-01"),
+        ("A\u00a0", "2024-12-31", 2.0000005),
+        ("A", "2024-12-31", float("nan")),
+        ("B", "2000-12-31", 8.0, "2001-01-15"),
+        ("UNKNOWN", "2000-12-31", 1e12),
+        (" ", "2000-12-31", 1.0),
+    )
+    loaded, counts = load.load_batch(warehouse, batch, at("2020-01-01"))
+    assert counts == UpsertCounts(given=3, inserted=1, updated=1)
+    assert listed(read_facts(loaded).where("year(fetched_at) = 2020")) == [
+        ("A", day("2024-12-31"), Decimal("2.000001"), None, at("2020-01-01")),
+        ("B", day("2000-12-31"), 8, day("2001-01-15"), at("2020-01-01")),
+    ]
+    assert loaded.read("dim_date").count() == 4
+    stamped_now = read_facts(load.load_staged(loaded, batch).warehouse).where("year(fetched_at) > 2024")
+    assert listed(stamped_now.groupBy("fetched_at").count(), "count") == [(2,)]
+
+
+def test_an_unknown_code_or_a_missing_column_fails_a_plain_batch_whole(spark, warehouse):
+    batch = plain(spark, ("A", "2025-01-31", 3.0), ("a", "2025-01-31", 3.0))
+    with pytest.raises(load.UnknownSeriesError, match="'a'"):
+        load.load_batch(warehouse, batch)
+    with pytest.raises(MissingColumnsError, match="date_id, release_date"):
+        load.load_batch(warehouse, batch.select("series_id", "value"))
+    assert open_warehouse(spark, warehouse.location) == warehouse
+
+
+def test_rejected_batches_are_replayed_once_and_never_over_later_writes(spark, warehouse):
+    staged = frame(
+        spark,
+        STAGED,
+        [
+            (1, 1, "2024-12-31", "C", "2025-01-31", 1.0),
+            (2, 1, "2024-12-31", "A", "2024-12-31", 20.0),
+            (3, 1, "2024-12-31", "B", "1999-12-31", 70.0),
+            (4, 2, "2025-01-02", "C", "2025-02-28", 2.0),
+            (5, 2, "2025-01-02", "D", "2025-02-28", 2.0),
+            (6, 3, "2025-01-02", "C", "2025-03-31", 3.0),
+        ],
+    )
+    entries = frame(spark, ENTRIES, [(1, 1, "nothing", "C", "New", "Office")])
+    catalogued = dimensions.update_catalogue(load.load_staged(warehouse, staged).warehouse, entries)
+    replayed, counts = load.replay_rejected(catalogued, staged.where("batch_id < 3"))
+
+    assert counts == UpsertCounts(given=3, inserted=1, updated=1)
+    assert values(replayed) == {**values(warehouse), ("B", "1999-12-31"): 70, ("C", "2025-01-31"): 1}
+    assert listed(replayed.read(load.REPLAYED_BATCHES), "batch_id") == [(1,)]
+    assert listed(replayed.read(load.REJECTED_BATCHES), "batch_id", "series_id") == [(2, "D"), (3, "C")]
+    assert load.replay_rejected(replayed, staged.where("batch_id < 3")) == (replayed, UpsertCounts())
+
+
+def test_rebuilding_twice_gives_the_same_facts_and_logs(spark, awkward_dir, tmp_path):
+    first, second = (rebuild.rebuild(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert listed(read_facts(second)) == [row[:5] for row in listed(first.read(rebuild.LINEAGE))]
+    assert read_facts(second).join(second.read("dim_date"), "date_id", "left_anti").isEmpty()
+    for log in ("rejected_payloads", "rejected_batches", "quarantined_uploads"):
+        assert second.read(log).count() == first.read(log).count() > 0
 
 
 def test_catalogue_entries_apply_in_order_and_a_faulty_script_not_at_all(spark, warehouse):
@@ -160,7 +216,7 @@ def test_uploads_quarantine_rows_one_by_one(warehouse, tmp_path):
         "6,A,1980-05-31,,,6,1,yesterday",
     ]
     (tmp_path / "upload.csv").write_text("\n".join(lines))
-    loaded, _ = load.load_uploads(warehouse, str(tmp_path))
+    loaded, _ = load.load_uploads(warehouse, str(tmp_path), multi_line=True)
     assert values(loaded) == {**values(warehouse), ("A", "1980-01-31"): Decimal("1.000001")}
     assert listed(loaded.read("quarantined_uploads"), "row_id", "reason", "value") == [
         (2, "no_code", "2"),
@@ -171,6 +227,27 @@ def test_uploads_quarantine_rows_one_by_one(warehouse, tmp_path):
     ]
 
 
+def test_a_stray_quote_costs_only_its_own_row(warehouse, tmp_path):
+    # The quote in the third row is made up for the test.
+    lines = [f"A,{1900 + number}-12-31,{number}," for number in range(100)]
+    lines[2] = 'A,"1902-12-31,2,'
+    (tmp_path / "upload.csv").write_text("\n".join([",".join(OBSERVATION_FIELDS), *lines]))
+    loaded, counts = load.load_uploads(warehouse, str(tmp_path))
+    assert counts == UpsertCounts(given=99, inserted=99)
+    assert listed(loaded.read("quarantined_uploads"), "malformed_record") == [(lines[2],)]
+
+
+def test_uploads_with_other_columns_load_together_in_the_order_of_files_and_lines(warehouse, tmp_path):
+    (tmp_path / "a [old].csv").write_text("series_id,date_id,value,release_date\n" + "B,1980-12-31,1,\n" * 50)
+    (tmp_path / "b.csv").write_text("\nrelease_date, value,date_id,series_id\n,3,1980-12-31,B\n,2,1980-12-31,B")
+    dated = "value,series_id,date_id,release_date,received_at,row_id\n4,B,1981-12-31,,2025-01-02T00:00:00Z,1"
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(dated.encode()))
+    (tmp_path / "empty.csv").touch()
+    loaded, _ = load.load_uploads(warehouse, str(tmp_path), at("2025-04-01"))
+    found = listed(read_facts(loaded, date_to=day("1990-01-01")), "value", "fetched_at")
+    assert found == [(2, at("2025-04-01")), (4, at("2025-01-02"))]
+
+
 def test_an_upload_without_required_columns_fails(warehouse, tmp_path):
     (tmp_path / "upload.csv").write_text("row_id,upload_id,received_at,series_id,value\n")
     with pytest.raises(MissingColumnsError, match="date_id, release_date"):
@@ -240,7 +317,21 @@ def test_views_and_exports_are_replaced_when_published_again(spark, warehouse, t
     loaded, _ = load.load_staged(warehouse, frame(spark, STAGED, [(1, 1, "2025-01-02", "A", "2025-01-31", 3.0)]))
     for version, change, years in ((warehouse, 1.0, 2), (loaded, 0.5, 3)):
         reporting.publish_views(version)
-        reporting.register_export(reporting.export(version, str(tmp_path)), "dashboards")
+        catalog_views.register_export(reporting.export(version, str(tmp_path)), "dashboards")
         for rows in (reporting.dashboard(spark), spark.table("dashboards.vw_change_vs_prev_period")):
             assert listed(rows, "series_id", "change_pct") == [("A", change), ("B", None)]
         assert spark.table("dashboards.yearly_wide").count() == years
+
+
+def test_another_session_sees_the_views_after_a_refresh_and_after_later_jobs(spark, tmp_path):
+    def seen_elsewhere():
+        return listed(reporting.dashboard(spark.newSession()))
+
+    entries = frame(spark, ENTRIES, [(1, 1, "nothing", "A", "Rate", "Bank")])
+    empty = setup.initialise(spark, str(tmp_path / "a mart"))
+    without_facts = refresh.refresh(empty, entries, answers(spark)).warehouse
+    assert seen_elsewhere() == []
+    refreshed = refresh.refresh(without_facts, None, answers(spark, HEADER + "31 Jan 2015,A,2\n31 Jan 2025,A,3"))
+    assert seen_elsewhere() == listed(reporting.dashboard(spark)) != []
+    reporting.publish_views(load.load_batch(refreshed.warehouse, plain(spark, ("A", "2025-02-28", 6.0))).warehouse)
+    assert seen_elsewhere() == listed(reporting.dashboard(spark).where("latest_value = 6")) != []
