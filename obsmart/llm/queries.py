@@ -39,7 +39,7 @@ def pareto_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_model_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict, by the longest rule that fits or else by character models learned from the rules."""
+    """Every page's verdict, by the longest rule that fits or else by character models learned from all pages."""
     return judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
 
 

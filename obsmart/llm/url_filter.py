@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,8 @@ from obsmart.operators.skew import join_summary
 from obsmart.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Words in the host names of adult, advertising, gambling and drug sites, as weak labels where no others exist.
+SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _CLASSES = ("accepted", "rejected")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -155,13 +157,18 @@ def train_url_model(examples: DataFrame, order: int = 4, min_context: int = 3, h
 
 
 def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str], model: UrlModel | None = None, block_above: float = 0.99
+    pages: DataFrame,
+    rules: Mapping[str, str],
+    model: UrlModel | None = None,
+    block_above: float = 0.95,
+    spam_words: Collection[str] = SPAM_WORDS,
 ) -> DataFrame:
     """Allow or block every page by its ``url``.
 
     A rule such as ``example.net/en/`` fits that host and its subdomains if the path starts with the rule's, and the
     longest decides. Other URLs are blocked if the model's probability of rejection exceeds ``block_above``. Without
-    a ``model``, one is learned from the URLs that the rules decide.
+    a ``model``, one is learned from the pages: a URL counts as rejected if a rule blocks it or its host has one of the
+    ``spam_words``, and as accepted otherwise.
 
     Returns per input row ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``p_reject``. A URL
     that is null or lacks ``://`` has an empty host and path; a null one has no score and is allowed. URLs are scored
@@ -170,6 +177,7 @@ def judge_urls(
     """
     parsed = pages.select("page_id", "url", *_host_and_path(F.col("url")))
     ruled = materialize(parsed.withColumn("fit", _longest_rule(rules)).select(*parsed.columns, "fit.*"))
-    model = model or train_url_model(ruled.withColumn("is_rejected", F.col("verdict") == BLOCK))
+    is_spam = F.exists(F.split("host", "[^a-z]+"), lambda word: word.isin(list(spam_words)))
+    model = model or train_url_model(ruled.withColumn("is_rejected", F.col("verdict").eqNullSafe(BLOCK) | is_spam))
     verdict = F.coalesce("verdict", F.when(F.col("p_reject") > block_above, BLOCK), F.lit(ALLOW)).alias("verdict")
     return model.score(ruled).select("page_id", "host", "path", "rule", verdict, "log_ratio", "p_reject")

@@ -88,6 +88,13 @@ def test_a_model_blocks_unseen_spam_without_python(spark):
     assert not re.search("Python|Arrow|Pandas", judged._jdf.queryExecution().executedPlan().toString())
 
 
+def test_weak_labels_carry_over_to_hosts_without_a_spam_word(spark):
+    hosts = [f"{prose(seed, 1)}.example" for seed in range(300)]
+    hosts += [f"jackpot-{word}.example" for word in ("casino", "poker")] * 20 + ["jackpot-casinos.example"]
+    judged = judge_urls(pages(spark, [(number, f"https://{host}/{number}") for number, host in enumerate(hosts)]), {})
+    assert listed(judged.where("verdict = 'block'"), "page_id") == [(number,) for number in range(300, 341)]
+
+
 def test_no_pages_give_no_rows_and_a_faulty_rule_is_refused(spark):
     assert judge_urls(pages(spark, []), URL_RULES).isEmpty()
     with pytest.raises(ValueError, match="host/path"):
