@@ -157,6 +157,6 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     return documents.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")
 
 
-def keep_known_languages(documents: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
+def keep_known_languages(documents: DataFrame, filters: LanguageFilters, min_score: float = 0.1) -> DataFrame:
     """The rows, with all their columns, whose score in ``identify_languages`` exceeds ``min_score``."""
     return documents.where(filters.prediction(documents.sparkSession, valid_text()).score > min_score)
