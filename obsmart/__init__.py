@@ -1,3 +1,3 @@
 """An observation mart on Spark: fetch logs and CSV payloads in, a star schema and reporting views out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -102,4 +102,4 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def require_exclusive_rename(spark: SparkSession, scheme: str) -> None:
     """Fail unless two writers cannot both rename a file to the same name on this kind of file system."""
     if scheme not in _EXCLUSIVE_RENAME and spark.conf.get(SINGLE_WRITER_SETTING, "false").lower() != "true":
-        raise RuntimeError(f"{scheme}: cannot refuse a second writer; set {SINGLE_WRITER_SETTING}=true if there is none")
+        raise RuntimeError(f"{scheme} cannot refuse a second writer; set {SINGLE_WRITER_SETTING}=true if there is none")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -13,6 +14,8 @@ from obsmart.sources.snapshots import Snapshot
 from tests import awkward
 from tests.rows import write_folder
 
+MAX_LOSSES = 30
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -77,3 +80,23 @@ def first_warehouse(spark, tmp_path_factory) -> Snapshot:
 def warehouse(spark, first_warehouse) -> Snapshot:
     """A warehouse of the test's own, in which series A has the values 1 and 2, and series B a 7 from 1999."""
     return trial_warehouse(spark, first_warehouse.location)
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Make Spark forget all shuffle output several times a second, as it does when the executors that hold it die."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    finished = Event()
+
+    def lose() -> None:
+        for _ in range(MAX_LOSSES):
+            if finished.wait(0.3):
+                return
+            tracker.removeOutputsOnExecutor(executor)
+
+    losses = Thread(target=lose)
+    losses.start()
+    yield
+    finished.set()
+    losses.join()

@@ -95,7 +95,8 @@ def test_any_mix_of_batches_increments_and_compaction_matches_a_dictionary(spark
     monkeypatch.setattr(storage, "TYPICAL_YEARS", 2)
     draw, warehouse = Random(1), setup.initialise(spark, str(tmp_path))
     expected, streamed_at, layouts = {}, {}, set()
-    for step, action in enumerate("stream batch stream compact batch stream stream stream compact stream batch".split()):
+    actions = "stream batch stream compact batch stream stream stream compact stream batch".split()
+    for step, action in enumerate(actions):
         keys = [(draw.choice("ABCDEFGH"), f"{draw.randint(2008, 2015)}-12-31") for _ in range(12)]
         rows = [(n, 1, f"2025-01-0{draw.randint(1, 9)}", *key, float(n)) for n, key in enumerate(keys, step * 100)]
         draft = warehouse.draft()

@@ -214,7 +214,7 @@ def test_an_even_median_lag_and_the_120th_day(expect):
 
 def test_top_movers_go_by_size_then_code_and_stop_at_ten(expect):
     moves = {"FALL": (-1, 2), "ZERO": (0, 9), **{f"S{number}": (1, 2) for number in range(10)}}
-    facts = [row for code, pair in moves.items() for row in history(code, dict(zip(["2024-08-31", "2024-09-30"], pair)))]
+    facts = [(code, *row) for code, pair in moves.items() for row in zip(["2024-08-31", "2024-09-30"], pair)]
     expect(
         "top_movers",
         "source string, place int, series_id string, series_name string, latest_date date, "
@@ -364,7 +364,8 @@ STORED = {
 }
 STAGED_REPORTS = {
     "batch_last_write_wins": (
-        f"{KEY}, row_id bigint, batch_id bigint, received_at timestamp, value {VALUE}, release_date date, writes bigint",
+        f"{KEY}, row_id bigint, batch_id bigint, received_at timestamp, value {VALUE}, "
+        "release_date date, writes bigint",
         ("A", "2020-12-31", 3, 1, "2025-01-31 23:59:59", 1, "2021-01-15", 1),
         ("A", "2022-12-31", 2, 1, "2025-01-31 23:59:59", 4, None, 2),
         ("A", "2024-12-31", 4, 2, "2025-02-01", 7, None, 1),
