@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.llm.arrays import Ragged, Words, scramble
@@ -100,7 +100,7 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def fit_logistic(design: np.ndarray, is_good: np.ndarray, penalty: float, prior: Sequence[float] = (0.0,)) -> np.ndarray:
+def fit_logistic(design: np.ndarray, is_good: np.ndarray, penalty: float, prior: Sequence[float] = (0,)) -> np.ndarray:
     """Logistic regression by damped Newton steps, with the weights drawn towards a ``prior``."""
     weights = prior = np.broadcast_to(prior, design.shape[1])
 
@@ -153,7 +153,7 @@ def _draw(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Of each ``pool`` of rows, at most so many with the least ``draw``. Rows far beyond that are not shuffled."""
     counts = dict(rows.groupBy("pool").count().collect())
 
-    def by_pool(values: Mapping[int, float]):
+    def by_pool(values: Mapping[int, float]) -> Column:
         return F.create_map(*[F.lit(item) for pair in values.items() for item in pair])[F.col("pool")]
 
     likely = {pool: (2 * size + 20) / counts.get(pool, 1) for pool, size in sizes.items()}

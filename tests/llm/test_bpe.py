@@ -16,7 +16,7 @@ from obsmart.llm.bpe import DEFAULT_TOKENIZER, BytePairCodec, Vocabulary, packed
 from tests.llm.corpus import documents, in_order, odd_rows
 from tests.rows import listed
 
-FRAGMENTS = ["a", "th", " ", "\n", "'", "'ll", "0", "=", "é", "語", "\U0001f600", "\u00a0", "<|endoftext|>", "<|", " the"]
+FRAGMENTS = ["a", "th", " ", "\n", "'", "'ll", "0", "=", "é", "語", "\U0001f600", "\u00a0", "<|endoftext|>", "<|", " of"]
 
 
 @pytest.fixture(scope="module")

@@ -50,7 +50,7 @@ def test_hits_by_chance_are_taken_off():
 
 
 def test_more_languages_than_fit_a_byte(spark):
-    rows = documents(spark, [(number, f"{letter * 3} {letter}z", letter) for number, letter in enumerate("abcdefghijk")])
+    rows = documents(spark, [(ord(letter), f"{letter * 3} {letter}z", letter) for letter in "abcdefghijk"])
     predicted = identify_languages(rows, train_language_filters(rows))
     assert listed(predicted, "doc_id", "lang_pred") == listed(rows, "doc_id", "lang")
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from obsmart.llm import queries, statements
+from obsmart.llm.__main__ import main
 from obsmart.llm.bpe import DEFAULT_TOKENIZER
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import documents, odd_rows, prose
@@ -61,15 +62,16 @@ def test_token_digests_match_the_library(spark, sample_dir, sample):
     assert listed(queries.tree_bpe(spark, sample_dir)) == expected
 
 
-def test_held_out_languages_are_recognised(spark, sample_dir, sample):
-    predicted = listed(queries.bloom_language_id(spark, sample_dir))
+def test_held_out_languages_are_recognised(spark, sample_dir, sample, tmp_path):
+    main(["bloom_language_id", "--data", sample_dir, "--output", str(tmp_path / "languages")])
+    predicted = listed(spark.read.parquet(str(tmp_path / "languages")))
     assert [row[1] for row in predicted] == [zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2 for row in sample]
     assert np.mean([own[2] == row["lang"] for own, row in zip(predicted, sample) if own[1]]) >= 0.95
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = [(number, prose(number, 150), "aa", "books") for number in range(40)]
-    planted = [(100, clean[0][1], "aa", "books"), (101, clean[1][1] + " too", "aa", "books"), (102, "1 2 3", "aa", "web")]
+    planted = [(100, clean[0][1], "aa", "books"), (101, clean[1][1] + " too", "aa", "books"), (102, "1 2 3", "aa")]
     documents(spark, [*clean, *planted, *odd_rows()]).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     copies = Counter(row.doc_id for row in tokens)

@@ -21,7 +21,7 @@ from obsmart.llm.weighted_minhash import (
     near_duplicate_classes,
 )
 from obsmart.sources.scratch import Scratch
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.rows import listed
 
 
@@ -102,4 +102,4 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     links = [*pairwise(path), *((200, leaf) for leaf in range(100, 130)), (300, 300)]
     with Scratch(spark) as scratch:
         found = listed(connected_components(spark.createDataFrame(links, "a long, b long"), scratch))
-    assert found == in_order([*((node, 0) for node in range(1, 40)), *((node, 100) for node in (*range(101, 130), 200))])
+    assert found == [(node, 0) for node in range(1, 40)] + [(node, 100) for node in (*range(101, 130), 200)]
