@@ -8,7 +8,7 @@ Everything is made of built-in expressions, and no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,21 +60,34 @@ RULES = (
 )
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """The number of words within 3-word windows that occur twice or more. Sorting makes equal windows neighbours."""
+def _window(at: Column) -> list[Column]:
+    return [F.col("words")[at + step] for step in range(3)]
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, all_words[at + 1], all_words[at + 2]).alias("gram"), at.alias("at"))
 
-    def repeated(windows: Column) -> Column:
-        return F.filter(windows, lambda own, i: own.gram.isin(F.get(windows, i - 1).gram, F.get(windows, i + 1).gram))
+def _sorted_window_hashes() -> Column:
+    """For every 3-word window one number, with a hash in its upper half and the window's place in its lower."""
+    first_words = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    return F.sort_array(F.transform(first_words, lambda _, at: F.shiftleft(F.xxhash64(*_window(at)), 32) + at))
+
+
+def _with_equal_neighbour(ascending: Column, key: Callable[[Column], Column]) -> Column:
+    return F.filter(ascending, lambda own, i: key(own).isin(key(F.get(ascending, i - 1)), key(F.get(ascending, i + 1))))
+
+
+def _repeated_words(hashes: Column) -> Column:
+    """The number of words within windows that occur twice or more. Only windows with equal hashes are compared."""
+
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(at)).alias("gram"), at.alias("at"))
 
     def covered(windows: Column) -> Column:
-        places = F.transform(windows, lambda own: F.array(own.at, own.at + 1, own.at + 2))
+        repeated = _with_equal_neighbour(windows, lambda window: window.gram)
+        places = F.transform(repeated, lambda window: F.array(window.at, window.at + 1, window.at + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    first_words = F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0)))
-    return chain(F.sort_array(F.transform(first_words, window)), repeated, covered)
+    suspects = _with_equal_neighbour(hashes, lambda packed: F.shiftright(packed, 32))
+    return chain(F.sort_array(F.transform(suspects, spelled)), covered)
 
 
 def measure(documents: DataFrame, stratum: Column | str) -> DataFrame:
@@ -87,11 +100,12 @@ def measure(documents: DataFrame, stratum: Column | str) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("hashes")),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
     split = texts.withColumns({"words": words(F.col("text")), "lines": lines})
+    split = split.withColumn("hashes", _sorted_window_hashes())
     counted = split.select("doc_id", "stratum", *[counts[name].cast("bigint").alias(name) for name in COUNTS])
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
