@@ -28,6 +28,7 @@ from obsmart.llm.arrays import Ragged, Words, ranges, running_total, scramble
 from obsmart.llm.components import connected_components, with_labels
 from obsmart.llm.documents import ROW_KEY, row_key, valid_text
 from obsmart.llm.runtime import group_starts, map_groups, map_slices, map_tasks, slice_bounds, workspace
+from obsmart.llm.sieve import sifted_join
 from obsmart.operators.skew import join_summary
 from obsmart.sources.scratch import Scratch, materialize
 
@@ -56,7 +57,7 @@ class Similarity:
     bands: int = 20
     band_samples: int = 5
     idf_smoothing: float = 0.05
-    tile_shingles: int = 50_000
+    tile_shingles: int = 20_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
@@ -246,9 +247,9 @@ def _link(nodes: DataFrame, corpus: DataFrame, weighting: Weighting, scratch: Sc
     """The connected components of the distinct vectors."""
     banded = nodes.select("node", "size", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    buckets = scratch.table(banded.join(scratch.table(leaders.where("members > 1").drop("members")), "band"))
+    buckets = scratch.table(sifted_join(banded, scratch.table(leaders.where("members > 1").drop("members")), ["band"]))
     wanted = scratch.table(nodes.join(buckets.select("node"), "node", "left_semi").select(*ROW_KEY, "node", "size"))
-    texts = scratch.table(corpus.join(wanted, ROW_KEY).select("node", "size", "text").dropDuplicates(["node"]))
+    texts = scratch.table(sifted_join(corpus, wanted, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "size", "text"))
 
     led = buckets.select("node", F.col("leader").alias("label"), "size").distinct()
     near_leaders = _verify(led.where("node != label"), led.where("node = label"), texts, weighting)
@@ -301,8 +302,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     outcome = verdicts.agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
     losing = materialize(outcome.where("NOT all_stay"))
     rows = documents.select(F.struct("*").alias("document"), *row_key())
-    kept = rows.join(losing, ROW_KEY, "left_anti")
+    kept = sifted_join(rows, losing, ROW_KEY, "left_anti")
     repeated = losing.where("one_stays")
     if not repeated.isEmpty():
-        kept = kept.union(rows.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+        kept = kept.union(sifted_join(rows, repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
     return kept.select("document.*")
