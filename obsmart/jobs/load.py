@@ -100,7 +100,7 @@ def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
     No input, or an empty one of any shape, writes nothing. Rows with none of the columns that describe a delivery
     are one plain batch, see ``load_batch``.
     """
-    if staged is None or set(staged.columns) <= set(OBSERVATION_FIELDS) or staged.isEmpty():
+    if staged is None or {"batch_id", *WRITE_ORDER}.isdisjoint(staged.columns) or staged.isEmpty():
         return load_batch(warehouse, staged)
     draft = warehouse.draft()
     with Scratch(warehouse.spark) as scratch:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obsmart.jobs import load, refresh
 from obsmart.jobs.dimensions import stage_catalogue
+from obsmart.jobs.reporting import VIEWS_DATABASE, commit_with_views
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.staging import rounded
 from obsmart.schemas import BACKFILL, DIM_DATE, DIM_SERIES, FACTS, OBSERVATION_FIELDS, OBSERVATION_KEY, STAGED
@@ -45,6 +46,8 @@ def rebuild(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Snapshot
     """
     earlier = open_snapshot(spark, warehouse_dir)
     draft = Snapshot(spark, earlier.location, earlier.version).draft()
+    if VIEWS_DATABASE in earlier.marks:
+        draft.marks[VIEWS_DATABASE] = earlier.marks[VIEWS_DATABASE]
     for table in (DIM_SERIES, DIM_DATE):
         draft.replace(table.name, read_table(spark, input_dir, table))
     entries, payloads = refresh.read_input(spark, input_dir)
@@ -65,4 +68,4 @@ def rebuild(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Snapshot
         facts = draft.replace(LINEAGE, traced).select(FACTS.columns)
     add_dates(draft, facts)
     replace_facts(draft, facts)
-    return draft.commit()
+    return commit_with_views(draft)
