@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from obsmart.llm.documents import whole_text
 from obsmart.llm.runtime import workspace
+from obsmart.llm.sieve import sifted_join
 from obsmart.operators.skew import join_summary
 from obsmart.session import changed_settings
 from obsmart.sources import files
@@ -65,7 +66,7 @@ def _fetch(spark: SparkSession, source: str, locators: DataFrame) -> DataFrame:
     """The texts at some locators. Only their files are opened; the list is no longer than that of the source."""
     wanted_files = [name for (name,) in locators.select("file").distinct().collect()]
     rows = spark.read.schema(_SOURCE).parquet(source).where(F.col("_metadata.file_path").isin(wanted_files))
-    return rows.select(*_locator(), whole_text().alias("text")).join(locators, _LOCATOR, "left_semi")
+    return sifted_join(rows.select(*_locator(), whole_text().alias("text")), locators, _LOCATOR, "left_semi")
 
 
 def _check_hits(increment: DataFrame, source: str, scratch: Scratch) -> DataFrame:
@@ -107,7 +108,7 @@ def ingest(
     A first stream reads each text once for its binary ``digest``. A second runs the digests through the state.
     A call that is stopped at any point can simply be repeated.
     """
-    folder, _, name = files.absolute(spark, source).rpartition("/")
+    folder, _, name = files.escaped(files.absolute(spark, source)).rpartition("/")
     # A stream takes a single file only as a pattern.
     pattern = f"{folder}/{{{name}}}"
 
@@ -124,7 +125,7 @@ def ingest(
     earliest = F.min(F.struct("arrived_at", "doc_id", *_LOCATOR)).alias("entry")
     entries = arrivals.groupBy("digest").agg(earliest).select("digest", "entry.*")
     both = arrivals.withColumn("is_entry", F.lit(False)).union(entries.withColumn("is_entry", F.lit(True)))
-    writer = both.writeStream.outputMode("update").foreachBatch(partial(_record, spark, source, location))
+    writer = both.writeStream.outputMode("update").foreachBatch(partial(_record, spark, pattern, location))
     with changed_settings(spark, _STATE_SETTINGS):
         running = writer.trigger(availableNow=True).option("checkpointLocation", f"{location}/state").start()
     running.awaitTermination()
@@ -163,4 +164,4 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
         dropped = materialize(read_verdicts(spark, location).where("NOT kept").select(_LOCATOR))
     landed = spark.read.schema(landing.schema).parquet(source).select("text", "rest", *_locator())
     restored = [F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in documents.columns]
-    return landed.join(dropped, _LOCATOR, "left_anti").select(restored)
+    return sifted_join(landed, dropped, _LOCATOR, "left_anti").select(restored)
