@@ -20,58 +20,85 @@ from pyspark.sql import functions as F
 from obsmart.llm.arrays import Ragged, Words, common_prefixes, ranges, running_total, true_runs
 from obsmart.llm.documents import words
 from obsmart.llm.runtime import map_groups, map_slices, shuffle_partitions, workspace
+from obsmart.llm.sieve import sifted_join
 from obsmart.llm.winnowing import MARKS, PIECE_KEY, SPANS, Winnower, corpus_texts, covered, find_candidates, with_spans
 from obsmart.sources.scratch import Scratch
 
 _SPACE = 0x20
+_STEM_WORDS = 8
 # A prefix that overfills a subtree is recognised by about this many of its suffixes in a sample.
 _SIGHTINGS = 50
 
 
-def _suffixes(pieces: DataFrame, min_words: int) -> DataFrame:
-    """The suffixes of the pieces that can begin a maximal repeat, each with the word ``before`` it in its piece.
+def _with_words(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("words", words(F.col("content").cast("string")))
+
+
+def _with_starts(pieces: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+    """The pieces with the ``starts`` of those of their suffixes that can begin a maximal repeat.
+
+    A branch of the tree whose suffixes all follow the same word holds no maximal repeat, and is never built. That is
+    known of all but the first suffix of a piece that is alone. For the others it is decided by their first few words.
+    """
+    start, before = F.col("start"), F.col("before")
+    stem = F.xxhash64("anchor", F.slice("words", start + 1, min(_STEM_WORDS, min_words))).alias("stem")
+    word_before = F.when(start > 0, F.xxhash64(F.get("words", start - 1))).alias("before")
+    is_diverse = (F.count(before) < F.count("*")) | (F.min(before) != F.max(before))
+    varied = pieces.where("NOT alone")
+    with Scratch(pieces.sparkSession) as briefly:
+        every_start = F.explode(F.sequence(F.lit(0), F.size("words") - min_words))
+        suffixes = _with_words(varied).withColumn("start", every_start)
+        stems = briefly.table(suffixes.select(*PIECE_KEY, "copies", "start", stem, word_before))
+        branches = stems.groupBy("stem").agg(((F.sum("copies") > 1) & is_diverse).alias("is_built")).where("is_built")
+        built = sifted_join(stems, briefly.table(branches), ["stem"], "left_semi")
+        starts = built.groupBy(*PIECE_KEY).agg(F.collect_set("start").alias("starts"))
+        alone = pieces.where("alone").withColumn("starts", F.lit([0]))
+        return scratch.table(varied.join(starts, PIECE_KEY).unionByName(alone))
+
+
+def _suffixes(pieces: DataFrame) -> DataFrame:
+    """One row per start, with the ``length`` of its suffix in words and the word ``before`` it in its piece.
 
     A ``label`` has a space after every word, so that the byte order of labels keeps those with equal words together.
-    In a piece that is alone, all suffixes but the first follow the same word wherever they occur.
     """
-    start, all_words = F.col("start"), F.col("words")
-    last_start = F.when(F.col("alone"), 0).otherwise(F.size(all_words) - min_words)
-    label = F.concat_ws(" ", F.slice(all_words, start + 1, F.size(all_words)), F.lit(""))
-    return (
-        pieces.withColumn("words", words(F.col("content").cast("string")))
-        .select(*PIECE_KEY, "copies", "words", F.explode(F.sequence(F.lit(0), last_start)).alias("start"))
-        .select(*PIECE_KEY, "copies", "start", label.alias("label"), F.get(all_words, start - 1).alias("before"))
-    )
+    start, length = F.col("start"), F.size("words") - F.col("start")
+    label = F.concat_ws(" ", F.slice("words", start + 1, length), F.lit(""))
+    described = label.alias("label"), length.alias("length"), F.get("words", start - 1).alias("before")
+    return _with_words(pieces).withColumn("start", F.explode("starts")).select(*PIECE_KEY, "copies", start, *described)
 
 
-def _prefix(label: Column, depth: int) -> Column:
-    return F.xxhash64(F.substring_index(label, " ", depth))
+def _prefix(depth: Column | int) -> Column:
+    return F.xxhash64(F.call_function("substring_index", F.col("label"), F.lit(" "), F.lit(depth)))
 
 
 def _with_subtrees(suffixes: DataFrame, min_words: int, max_suffixes: int, scratch: Scratch) -> DataFrame:
-    """Add each suffix's ``subtree``: the hash of its shortest prefix, of 1, 2, 4, ... words, that is not crowded.
+    """Add each suffix's ``subtree``: the hash of its shortest prefix that is not crowded.
 
-    Crowded prefixes are found in a sample. That only decides where the tree is cut, never what it holds. A crowded
-    prefix as long as a window is a deep node above all subtrees: its suffixes are ``known`` to repeat, and go anywhere.
+    Prefixes double in length up to a window, and grow word by word from there. Crowded ones are found in a sample,
+    which only decides where the tree is cut, never what it holds. A crowded prefix as long as a window is itself a
+    deep node above the subtrees, so that many words of its suffixes are ``known`` to repeat.
     """
     even_share = suffixes.count() // shuffle_partitions(suffixes.sparkSession)
     capacity = max(2, min(max_suffixes, max(even_share, _SIGHTINGS)))
     fraction = min(1.0, _SIGHTINGS / capacity)
-    depths = sorted({min(2**power, min_words) for power in range(min_words.bit_length() + 1)})
-    prefixes = [_prefix(F.col("label"), depth) for depth in depths]
-    sighted = suffixes.sample(fraction, seed=0).select(F.explode(F.array(*prefixes)).alias("prefix"))
-    crowded = scratch.table(sighted.groupBy("prefix").count().where(F.col("count") > capacity * fraction).drop("count"))
-
-    window_to_the_left = _prefix(F.concat("before", F.lit(" "), "label"), min_words)
-    routed = suffixes
-    for number, prefix in enumerate([*prefixes, window_to_the_left]):
-        routed = routed.join(crowded.toDF(f"crowded_{number}"), prefix == F.col(f"crowded_{number}"), "left")
-    *fits, left_fits = [F.isnull(f"crowded_{number}") for number in range(len(prefixes) + 1)]
-    subtree = F.coalesce(*map(F.when, fits, prefixes), F.xxhash64(*PIECE_KEY, "start"))
-    # A repeat is not followed past a known window, so the next suffix must count as the beginning of one.
-    before = F.when(left_fits, F.col("before")).alias("before")
-    known = (~fits[-1]).alias("known")
-    return routed.select(*PIECE_KEY, "copies", "start", "label", before, subtree.alias("subtree"), known)
+    short = [_prefix(2**power) for power in range((min_words - 1).bit_length())]
+    window, deep = _prefix(min_words), F.transform(F.sequence(F.lit(min_words), "length"), _prefix)
+    # Deep prefixes are listed under their window, so that one join finds them all.
+    keys = F.concat(F.array(*short, window), F.array_repeat(window, F.col("length") - min_words))
+    listed = F.inline(F.arrays_zip(keys, F.concat(F.array(*short).cast("array<bigint>"), deep))).alias("key", "prefix")
+    sighted = suffixes.sample(fraction, seed=0).select(listed).groupBy("key", "prefix").count()
+    overfull = sighted.where(F.col("count") > capacity * fraction)
+    crowded = scratch.table(overfull.groupBy("key").agg(F.collect_list("prefix")))
+
+    routed, fitting = suffixes, []
+    for number, prefix in enumerate([*short, window]):
+        key, found = f"key_{number}", f"crowded_{number}"
+        routed = routed.join(crowded.toDF(key, found), prefix == F.col(key), "left")
+        fitting.append(F.when(F.isnull(found), prefix))
+    known = F.when(F.isnull(found), 0).otherwise(min_words - 1 + F.size(F.array_intersect(deep, found)))
+    fitting.append(F.when(F.col("known") < F.col("length"), _prefix(F.col("known") + 1)))
+    subtree = F.coalesce(*fitting, F.xxhash64(*PIECE_KEY, "start")).alias("subtree")
+    return routed.withColumn("known", known).select(*suffixes.columns, "known", subtree)
 
 
 def _branch_depths(labels: Ragged, leaves: np.ndarray) -> np.ndarray:
@@ -98,10 +125,11 @@ def _mark_maximal_repeats(min_words: int, suffixes: pa.RecordBatch) -> list:
     leaves = np.repeat(in_order, np.minimum(suffixes["copies"].to_numpy()[in_order], 2))
     before = suffixes["before"].take(leaves)
     changes = running_total(pc.not_equal(before[1:], before[:-1]).fill_null(True).to_numpy(zero_copy_only=False))
-    longest = min_words * suffixes["known"].to_numpy(zero_copy_only=False)
+    longest = np.zeros(len(suffixes), np.int64)
     for depth, firsts, lasts in internal_nodes(_branch_depths(Ragged.of_bytes(suffixes["label"]), leaves), min_words):
         is_maximal = changes[lasts] > changes[firsts]
         longest[leaves[ranges(firsts[is_maximal], (lasts - firsts + 1)[is_maximal])]] = depth
+    longest = np.maximum(longest, suffixes["known"].to_numpy())
     marked = np.flatnonzero(longest)
     starts = suffixes["start"].to_numpy()[marked]
     return [*(suffixes[name].take(marked) for name in PIECE_KEY), starts, starts + longest[marked]]
@@ -131,8 +159,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 35, max_suff
     texts = corpus_texts(documents)
     with workspace(documents.sparkSession) as scratch:
         candidates = find_candidates(texts, winnower, scratch)
-        suffixes = _with_subtrees(_suffixes(candidates.pieces, min_words), min_words, max_suffixes, scratch)
-        marks = map_groups(suffixes, ["subtree"], partial(_mark_maximal_repeats, min_words), MARKS, "label")
+        suffixes = _suffixes(_with_starts(candidates.pieces, min_words, scratch))
+        routed = _with_subtrees(suffixes, min_words, max_suffixes, scratch)
+        marks = map_groups(routed, ["subtree"], partial(_mark_maximal_repeats, min_words), MARKS, "label")
         marked = with_spans(texts, candidates.spans(scratch.table(marks)))
     cleaned = map_slices(marked, _remove, f"doc_id bigint, n_words bigint, removed {SPANS}, kept binary", "content")
     return cleaned.withColumn("kept", F.col("kept").cast("string"))
