@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
 
@@ -24,16 +25,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm.arrays import Ragged, run_starts, running_total
+from obsmart.llm.arrays import Ragged, ranges, run_starts, running_total
 from obsmart.llm.documents import ROW_KEY, row_key, valid_text
-from obsmart.llm.runtime import group_starts, map_groups, map_slices, ship_library, shuffle_partitions
+from obsmart.llm.runtime import group_starts, map_groups, map_slices, prepare_workers, shuffle_partitions
 from obsmart.sources import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The pattern by which byte-level tokenizers split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+OUTPUTS = {"ids": "array<int>", "n_tokens": "bigint", "packed": "binary", "decoded": "string"}
 
-_ENCODED = "doc_id bigint, ids array<int>"
 _LEAF = "doc_id bigint, id_key bigint, text_key bigint, leaf int"
 # The split pattern decides a boundary by at most four characters on either side, of up to four bytes each.
 _PATTERN_REACH = 16
@@ -84,7 +85,7 @@ class Vocabulary:
 
     @cached_property
     def _fast_encoder(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
+        return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
 
     @cached_property
     def _patient_encoder(self) -> tokenizers.Tokenizer:
@@ -101,9 +102,10 @@ class Vocabulary:
             # Its pattern matcher gives up on a run of a million white-space characters.
             return np.array(self._patient_encoder.encode(text, add_special_tokens=False).ids, np.int32)
 
-    def spell(self, ids: np.ndarray) -> Ragged:
-        """The bytes of each token; none for an id that the vocabulary lacks."""
-        return Ragged.of_bytes(self._token_bytes.take(np.minimum(ids.view(np.uint32), len(self._token_bytes) - 1)))
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids. Those that the vocabulary lacks give nothing."""
+        tokens = self._token_bytes.take(np.minimum(ids.view(np.uint32), len(self._token_bytes) - 1))
+        return Ragged.of_bytes(tokens).values.tobytes().decode(errors="replace")
 
     def _begins_character(self, token: int) -> bool:
         return self._token_bytes[token].as_py()[0] & 0xC0 != 0x80
@@ -119,7 +121,7 @@ class Vocabulary:
             while end < len(right) and not self._begins_character(right[end]):
                 end += 1
             apart = np.concatenate([left[start:], right[:end]])
-            together = self.encode(self.spell(apart).values.tobytes().decode())
+            together = self.encode(self.decode(apart))
             left_agrees = start == 0 or np.array_equal(together[:margin], apart[:margin])
             right_agrees = end == len(right) or np.array_equal(together[-margin:], apart[-margin:])
             if left_agrees and right_agrees:
@@ -143,12 +145,30 @@ def _halves(text: str, leaf_chars: int) -> Iterator[str]:
         yield from _halves(text[len(text) // 2 :], leaf_chars)
 
 
-def _as_lists(rows: Sequence[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(running_total([len(row) for row in rows]), np.concatenate(rows))
+@dataclass(frozen=True)
+class _Output:
+    """Makes the wanted columns in the task that has the ids, which spares them a second trip to Python."""
 
+    vocabulary: Broadcast
+    names: Sequence[str]
 
-def _encode_whole(vocabulary: Broadcast, batch: pa.RecordBatch) -> list:
-    return [batch["doc_id"], _as_lists([vocabulary.value.encode(text) for text in batch["text"].to_pylist()])]
+    @property
+    def schema(self) -> str:
+        return ", ".join(["doc_id bigint", *(f"{name} {OUTPUTS[name]}" for name in self.names)])
+
+    def columns(self, doc_ids: pa.Array, encoded: Sequence[np.ndarray]) -> list:
+        counts = [len(ids) for ids in encoded]
+        makers = {
+            "ids": lambda: pa.ListArray.from_arrays(running_total(counts), np.concatenate(encoded)),
+            "n_tokens": lambda: counts,
+            "packed": lambda: [ids.astype("<u4").tobytes() for ids in encoded],
+            "decoded": lambda: list(map(self.vocabulary.value.decode, encoded)),
+        }
+        return [doc_ids, *(makers[name]() for name in self.names)]
+
+
+def _encode_whole(output: _Output, batch: pa.RecordBatch) -> list:
+    return output.columns(batch["doc_id"], list(map(output.vocabulary.value.encode, batch["text"].to_pylist())))
 
 
 def _split(leaf_chars: int, batch: pa.RecordBatch) -> list:
@@ -162,7 +182,7 @@ def _encode_leaves(vocabulary: Broadcast, batch: pa.RecordBatch) -> list:
     return [*batch.drop_columns("text").columns, packed]
 
 
-def _join_leaves(vocabulary: Broadcast, batch: pa.RecordBatch) -> list:
+def _join_leaves(output: _Output, batch: pa.RecordBatch) -> list:
     """The leaves of repeated rows arrive together. They are joined once, and the result is repeated."""
     numbers, packed = batch["leaf"].to_numpy(), Ragged.of_bytes(batch["packed"])
     rows, encoded = [], []
@@ -171,8 +191,8 @@ def _join_leaves(vocabulary: Broadcast, batch: pa.RecordBatch) -> list:
         leaves = [packed[row].view(np.int32) for row in in_order[run_starts(numbers[in_order])]]
         repeats = (end - first) // len(leaves)
         rows += [first] * repeats
-        encoded += [vocabulary.value.concatenate(leaves)] * repeats
-    return [batch["doc_id"].take(rows), _as_lists(encoded)]
+        encoded += [output.vocabulary.value.concatenate(leaves)] * repeats
+    return output.columns(batch["doc_id"].take(rows), encoded)
 
 
 class BytePairCodec:
@@ -183,26 +203,29 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
-        ship_library(spark)
+        prepare_workers(spark)
         self._vocabulary = spark.sparkContext.broadcast(Vocabulary(files.read_text(spark, path)))
 
-    def encode(self, documents: DataFrame, leaf_chars: int = 2**14) -> DataFrame:
+    def encode(self, documents: DataFrame, leaf_chars: int = 2**14, columns: Sequence[str] = ("ids",)) -> DataFrame:
         """``doc_id`` and the token ``ids`` of the whole text, for every input row, repeated ones and null ids included.
 
+        Other ``columns`` on offer are ``n_tokens``, the ids ``packed`` as little-endian unsigned 32-bit integers, and
+        the text ``decoded`` from them.
+
         Null and empty texts have no tokens. No special token is added, but one that a text spells out gets its id.
         Only texts longer than ``leaf_chars`` are shuffled. Other columns are ignored; no rows give no rows.
         """
         if leaf_chars < 1:
             raise ValueError("leaf_chars must be positive")
-        vocabulary = self._vocabulary
+        output = _Output(self._vocabulary, columns)
         texts = documents.select("doc_id", valid_text().alias("text"))
         is_long = F.length("text") > leaf_chars
-        whole = map_slices(texts.where(~is_long), partial(_encode_whole, vocabulary), _ENCODED)
+        whole = map_slices(texts.where(~is_long), partial(_encode_whole, output), output.schema)
         long_texts = texts.where(is_long).select("doc_id", *row_key(), "text")
         leaves = map_slices(long_texts, partial(_split, leaf_chars), f"{_LEAF}, text string")
         dealt = leaves.repartition(shuffle_partitions(documents.sparkSession), *ROW_KEY, "leaf")
-        encoded = map_slices(dealt, partial(_encode_leaves, vocabulary), f"{_LEAF}, packed binary")
-        return whole.union(map_groups(encoded, ROW_KEY, partial(_join_leaves, vocabulary), _ENCODED, "packed"))
+        encoded = map_slices(dealt, partial(_encode_leaves, self._vocabulary), f"{_LEAF}, packed binary")
+        return whole.union(map_groups(encoded, ROW_KEY, partial(_join_leaves, output), output.schema, "packed"))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, special tokens included.
@@ -213,21 +236,9 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decode_ids(rows: pa.Array) -> pa.Array:
-            tokens = vocabulary.value.spell(rows.flatten().fill_null(-1).to_numpy())
-            firsts = running_total(pc.list_value_length(rows).fill_null(0).to_numpy())
-            texts = Ragged(tokens.values, tokens.offsets[firsts]).to_binary()
-            return pa.array((text.as_py().decode(errors="replace") for text in texts), pa.string(), size=len(texts))
+            lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
+            tokens = Ragged.of_lengths(rows.flatten().fill_null(-1).to_numpy(), lengths)
+            texts = (vocabulary.value.decode(tokens[row]) for row in range(len(rows)))
+            return pa.array(texts, pa.string(), size=len(rows))
 
         return decode_ids(ids.cast("array<int>"))
-
-
-def packed_ids(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
-
-    @F.arrow_udf("binary")
-    def pack_ids(rows: pa.Array) -> pa.Array:
-        data = rows.flatten().to_numpy().astype("<u4").view(np.uint8)
-        sizes = 4 * pc.list_value_length(rows).fill_null(0).to_numpy()
-        return Ragged.of_lengths(data, sizes).to_binary().cast(pa.binary())
-
-    return pack_ids(ids)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from obsmart.llm.arrays import Ragged, ranges, run_starts
 from obsmart.llm.documents import valid_text
-from obsmart.llm.runtime import map_tasks, ship_library, slice_bounds, workspace
+from obsmart.llm.runtime import map_tasks, prepare_workers, slice_bounds, workspace
 
 UNDETERMINED = "und"
 GRAM_BYTES = (3, 5)
@@ -94,7 +94,7 @@ class LanguageFilters:
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         if not self.languages:
             return undetermined
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double")
@@ -125,7 +125,7 @@ def train_language_filters(
 ) -> LanguageFilters:
     """Count the n-grams of all whole texts whose ``lang`` is not null, and keep the characteristic ones.
 
-    A language keeps an n-gram that makes up ``min_rate`` of its text, so 1 / ``min_rate`` of them at most. Its rate must
+    A language keeps an n-gram that makes up ``min_rate`` of its text, so 1 / ``min_rate`` at most. Its rate must
     also reach ``min_relative_rate`` of that in any other language, which keeps out quotations and wrong labels.
     """
     labelled = documents.where(F.isnotnull("lang")).select("lang", valid_text().alias("text"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsmart.llm.bpe import BytePairCodec, packed_ids
+from obsmart.llm.bpe import BytePairCodec
 from obsmart.llm.co_training import score_quality
 from obsmart.llm.language_id import identify_languages, train_language_filters
 from obsmart.llm.mixing import Recipe, allocate_copies
@@ -77,13 +77,9 @@ def risk_controlled_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec, ids = BytePairCodec(spark), F.col("ids")
-    return codec.encode(_read(spark, data_dir)).select(
-        "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
-    )
+    encoded = BytePairCodec(spark).encode(_read(spark, data_dir), columns=("n_tokens", "packed", "decoded"))
+    digests = F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def weighted_minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

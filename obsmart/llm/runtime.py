@@ -27,6 +27,7 @@ from obsmart.sources.scratch import Scratch
 SLICE_BYTES = 2**19
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
 _JOB_SETTINGS = {
     # Every step ends in a written table, so nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -49,8 +50,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, unless it was submitted to them as an archive."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound a session's Arrow batches, and let executors import this library unless it was submitted as an archive.
+
+    Results are computed lazily, so the bound has to outlast the call. One that the session already has is kept.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     package = Path(obsmart.__file__).parent
     if not package.is_dir():
         return
@@ -59,12 +64,7 @@ def ship_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
     path = f"{Scratch(spark).folder()}.zip"
-    file_system, target = files.locate(spark, path)
-    stream = file_system.create(target, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
+    files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
 
 
@@ -79,7 +79,7 @@ def map_tasks(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns as Arrow arrays, NumPy arrays or lists."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,9 @@ def group_starts(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
     return np.unique(np.concatenate([run_starts(batch[name].to_numpy()) for name in key]))
 
 
-def map_groups(rows: DataFrame, key: Sequence[str], step: Step, schema: str, sized_by: str = "text") -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: Sequence[str], step: Step, schema: str, sized_by: str = "text", max_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Like ``map_slices``, but every slice is made of whole groups. The caller must bound the size of a group.
 
     Small groups share a slice, which spares them the cost of a call each that ``applyInArrow`` has.
@@ -113,7 +115,7 @@ def map_groups(rows: DataFrame, key: Sequence[str], step: Step, schema: str, siz
         unfinished = []
         for arrived in batches:
             batch = pa.concat_batches([*unfinished, arrived])
-            *finished, last = slice_bounds(batch[sized_by], cuts=group_starts(batch, key))
+            *finished, last = slice_bounds(batch[sized_by], max_bytes, group_starts(batch, key))
             yield from (batch[part] for part in finished)
             unfinished = [batch[last]]
         yield from unfinished

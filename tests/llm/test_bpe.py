@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from obsmart.llm.bpe import DEFAULT_TOKENIZER, BytePairCodec, Vocabulary, packed_ids
+from obsmart.llm.bpe import DEFAULT_TOKENIZER, OUTPUTS, BytePairCodec, Vocabulary
 from tests.llm.corpus import documents, in_order, odd_rows
 from tests.rows import listed
 
@@ -73,7 +73,8 @@ def test_broken_and_unknown_ids_decode_as_in_the_library(spark, library, codec):
 
 
 def test_ids_pack_little_endian(spark, codec):
-    assert spark.range(1).select(packed_ids(F.lit([1, 50_256]))).first()[0] == b"\x01\0\0\0\x50\xc4\0\0"
+    encoded = codec.encode(documents(spark, [(7, '"<|endoftext|>')]), columns=list(OUTPUTS))
+    assert listed(encoded) == [(7, [1, 50_256], 2, b"\x01\0\0\0\x50\xc4\0\0", '"<|endoftext|>')]
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
