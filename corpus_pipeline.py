@@ -40,9 +40,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def bpe_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ``ids``, their number, and the digest of the text that they decode to."""
-    codec = BytePairCodec(spark)
-    decoded_sha256 = F.sha2(codec.decode(F.col("ids")), 256)
-    return codec.encode(docs).withColumns({"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": decoded_sha256})
+    encoded = BytePairCodec(spark).encode(docs, columns=("ids", "n_tokens", "decoded"))
+    return encoded.select("doc_id", "ids", "n_tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
