@@ -9,21 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from obsmart.analytics import aliases, clusters, forecast, frequency, peers, seasonal, spikes
 from obsmart.plans import settings
 from obsmart.schemas import DIM_SERIES, FACTS
-from obsmart.sources.tables import read_table, read_tables
+from obsmart.sources.tables import open_folder, read_table, read_tables
+from obsmart.warehouse import read_facts
+
+
+def _facts_since(spark: SparkSession, data_dir: str, first_month: date) -> DataFrame:
+    return read_facts(open_folder(spark, data_dir), date_from=first_month.replace(day=1))
 
 
 def nearest_peer_series(
     spark: SparkSession, data_dir: str, first_month: date = settings.COMPARISON_START
 ) -> DataFrame:
     """For each series the one that moves most like it: a stand-in when it goes stale, or a duplicate."""
-    return peers.nearest_peers(read_table(spark, data_dir, FACTS), first_month)
+    return peers.nearest_peers(_facts_since(spark, data_dir, first_month), first_month)
 
 
 def series_shape_clusters(
     spark: SparkSession, data_dir: str, first_month: date = settings.COMPARISON_START
 ) -> DataFrame:
     """The series in eight groups by their shape over two years."""
-    return clusters.shape_clusters(read_table(spark, data_dir, FACTS), first_month)
+    return clusters.shape_clusters(_facts_since(spark, data_dir, first_month), first_month)
 
 
 def series_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def monthly_forecast_backtest(
     spark: SparkSession, data_dir: str, first_month: date = settings.FORECAST_HISTORY_START
 ) -> DataFrame:
     """Six-month forecasts from three years of history, beside the values that were held back."""
-    return forecast.backtest(read_table(spark, data_dir, FACTS), first_month)
+    return forecast.backtest(_facts_since(spark, data_dir, first_month), first_month)
 
 
 def infer_series_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
