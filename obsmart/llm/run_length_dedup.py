@@ -20,30 +20,46 @@ from pyspark.sql import functions as F
 from obsmart.llm.arrays import Ragged, common_prefixes, merge_spans, run_starts, running_total
 from obsmart.llm.documents import ROW_KEY
 from obsmart.llm.runtime import map_groups, map_slices, workspace
-from obsmart.llm.winnowing import MARKS, PIECE_KEY, SPANS, Winnower, corpus_texts, covered, find_candidates, with_spans
+from obsmart.llm.winnowing import (
+    MARKS,
+    PIECE_KEY,
+    SPANS,
+    Winnower,
+    corpus_texts,
+    find_candidates,
+    with_spans,
+    without_spans,
+)
 from obsmart.sources.scratch import Scratch
 
 # Two ranks and a position must fit one sort key, which bounds a slice of shards to 2 ** 21 symbols.
 _POSITION_BITS = 21
 MAX_SHARD_BYTES = 2**19
-_SEPARATOR, _FIRST_BYTE, _SYMBOL_BITS = 1, 2, 9
+# Small shards share an index of about this size, whose random reads stay within the processor's cache.
+_INDEX_BYTES = 2**18
+_SEPARATOR, _FIRST_BYTE = 0, 1
 
 
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Sort all suffixes by prefix doubling. Each pass sorts only those that are still tied."""
     size = len(symbols)
-    padded = np.concatenate([symbols, np.zeros(3, np.int64)])
-    keys = sum(padded[shift : shift + size] << _SYMBOL_BITS * (3 - shift) for shift in range(4))
+    codes = np.cumsum(np.bincount(symbols) > 0)
+    bits = int(codes[-1]).bit_length()
+    depth = 2 * _POSITION_BITS // bits
+    padded, keys = np.pad(codes.take(symbols), (0, depth)), np.zeros(size, np.int64)
+    for shift in range(depth):
+        keys <<= bits
+        keys |= padded[shift : shift + size]
     order, ranks = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
     rows = tied = np.arange(size)
-    depth = 4
     while len(tied):
         packed = np.sort(keys << _POSITION_BITS | tied)
         order[rows] = tied = packed & (1 << _POSITION_BITS) - 1
-        firsts = run_starts(packed >> _POSITION_BITS)
-        sizes = np.diff(firsts, append=len(tied))
-        ranks[tied] = own_ranks = np.repeat(rows[firsts] + 1, sizes)
-        still = np.flatnonzero(np.repeat(sizes > 1, sizes))
+        packed >>= _POSITION_BITS
+        is_first = np.ones(len(tied) + 1, bool)
+        np.not_equal(packed[1:], packed[:-1], out=is_first[1:-1])
+        ranks[tied] = own_ranks = np.maximum.accumulate((rows + 1) * is_first[:-1])
+        still = np.flatnonzero(~(is_first[:-1] & is_first[1:]))
         rows, tied = rows[still], tied[still]
         keys = own_ranks[still] << _POSITION_BITS | ranks.take(tied + depth, mode="clip")
         depth *= 2
@@ -67,10 +83,10 @@ class RunLengthIndex:
 
     @classmethod
     def build(cls, pieces: Ragged, copies: np.ndarray) -> RunLengthIndex:
-        """Index distinct pieces of bytes as if each were there as often as it has copies."""
+        """Index distinct pieces of bytes and their copies. A third copy would change no match, so two stand for all."""
         symbols = np.insert(pieces.values.astype(np.uint16) + _FIRST_BYTE, pieces.offsets[1:], _SEPARATOR)
         suffixes = _suffix_array(symbols)
-        first_rows = running_total(np.repeat(copies, pieces.lengths + 1)[suffixes])
+        first_rows = running_total(np.repeat(np.minimum(copies, 2).astype(np.int8), pieces.lengths + 1)[suffixes])
         transform = symbols[suffixes - 1]
         edges = np.append(run_starts(transform), len(symbols))
         heads, bounds = transform[edges[:-1]], first_rows[edges]
@@ -98,13 +114,17 @@ class RunLengthIndex:
         unfinished = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
         above = below = np.zeros(len(lengths), np.int32)
         statistics = np.empty(lengths.sum(), np.int32)
-        for streamed, count in enumerate(unfinished, 1):
+        # While streaming, a row finds its run by one lookup, and all of the run's figures by another.
+        run_of_row = np.repeat(np.arange(len(self.shifts), dtype=np.int32), np.diff(self.bounds))
+        figures = self.bounds[:-1], self.bounds[1:] - 1, self.shifts, self.above, self.below
+        runs = np.stack(figures, axis=1, dtype=np.int32)
+        for streamed, count in enumerate(unfinished.tolist(), 1):
             rows = rows[:count]
-            runs = np.searchsorted(self.bounds, rows, "right") - 1
-            above = np.where(rows == self.bounds[runs], self.above[runs], above[:count] + 1)
-            below = np.where(rows + 1 == self.bounds[runs + 1], self.below[runs], below[:count] + 1)
+            first_row, last_row, shift, new_above, new_below = runs.take(run_of_row.take(rows), axis=0).T
+            above = np.where(rows == first_row, new_above, above[:count] + 1)
+            below = np.where(rows == last_row, new_below, below[:count] + 1)
             statistics[ends[:count] - streamed] = np.minimum(np.maximum(above, below), streamed)
-            rows = rows + self.shifts[runs]
+            rows = rows + shift
         return statistics
 
 
@@ -131,7 +151,7 @@ def _repeated_spans(texts: DataFrame, winnowers: Sequence[Winnower], shard_bytes
     is_crowded = (F.col("anchor_bytes") > shard_bytes) & F.lit(bool(finer))
     pieces = candidates.pieces.select(*PIECE_KEY, "copies", "content", is_crowded.alias("is_crowded"))
     mark = partial(_mark_long_matches, winnower.window)
-    marks = scratch.table(map_groups(pieces.where("NOT is_crowded"), ["anchor"], mark, MARKS, "content"))
+    marks = scratch.table(map_groups(pieces.where("NOT is_crowded"), ["anchor"], mark, MARKS, "content", _INDEX_BYTES))
     crowded = pieces.where("is_crowded").withColumnsRenamed(dict(zip(PIECE_KEY, ROW_KEY)))
     if not crowded.isEmpty():
         marks = marks.union(scratch.table(_repeated_spans(crowded, finer, shard_bytes, scratch)))
@@ -140,11 +160,11 @@ def _repeated_spans(texts: DataFrame, winnowers: Sequence[Winnower], shard_bytes
 
 def _remove(batch: pa.RecordBatch) -> list:
     texts = Ragged.of_bytes(batch["content"])
-    positions, spans = covered(batch["spans"], texts.offsets)
-    return [batch["doc_id"], texts.lengths, spans, texts.without(positions).to_binary()]
+    kept, spans = without_spans(texts, batch["spans"])
+    return [batch["doc_id"], texts.lengths, spans, kept.to_binary()]
 
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**18) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**16) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
     Returns per input row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (byte offsets, ends exclusive) and the

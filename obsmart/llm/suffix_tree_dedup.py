@@ -21,7 +21,16 @@ from obsmart.llm.arrays import Ragged, Words, common_prefixes, ranges, running_t
 from obsmart.llm.documents import words
 from obsmart.llm.runtime import map_groups, map_slices, shuffle_partitions, workspace
 from obsmart.llm.sieve import sifted_join
-from obsmart.llm.winnowing import MARKS, PIECE_KEY, SPANS, Winnower, corpus_texts, covered, find_candidates, with_spans
+from obsmart.llm.winnowing import (
+    MARKS,
+    PIECE_KEY,
+    SPANS,
+    Winnower,
+    corpus_texts,
+    find_candidates,
+    with_spans,
+    without_spans,
+)
 from obsmart.sources.scratch import Scratch
 
 _SPACE = 0x20
@@ -137,8 +146,7 @@ def _mark_maximal_repeats(min_words: int, suffixes: pa.RecordBatch) -> list:
 
 def _remove(batch: pa.RecordBatch) -> list:
     found = Words.of(Ragged.of_bytes(batch["content"]))
-    positions, spans = covered(batch["spans"], found.offsets)
-    kept = Ragged(np.arange(len(found.starts)), found.offsets).without(positions)
+    kept, spans = without_spans(Ragged(np.arange(len(found.starts)), found.offsets), batch["spans"])
     # Words and the gaps between them alternate, so word i is row 2 i + 1 of the text cut at all their edges.
     cut = Ragged(found.data, np.append(0, np.column_stack([found.starts, found.ends]))).to_binary()
     per_text = pa.LargeListArray.from_arrays(kept.offsets, cut.take(2 * kept.values + 1))

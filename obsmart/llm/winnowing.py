@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from obsmart.llm.arrays import Ragged, Words, merge_spans, ranges, run_starts, running_total, scramble
 from obsmart.llm.documents import ROW_KEY, row_key, whole_text
-from obsmart.llm.runtime import map_slices, map_tasks, slice_bounds
+from obsmart.llm.runtime import map_tasks, slice_bounds
+from obsmart.llm.sieve import sifted_join
 from obsmart.operators.skew import join_summary
 from obsmart.sources.scratch import Scratch, materialize
 
@@ -34,7 +35,7 @@ _PIECES = (
     "id_key bigint, text_key bigint, copies bigint, offset int, first_byte int, n_bytes int, "
     "anchor bigint, fingerprint bigint, loops boolean"
 )
-_BLOCK_WINDOWS = 2**15
+_BLOCK_WINDOWS, _BLOCK_PIECES = 2**15, 2**12
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_HASHES = scramble(np.arange(1, 257, dtype=np.uint64))
 
@@ -130,15 +131,17 @@ class Candidates:
         return self.occurrences.join(marks, PIECE_KEY).select(*ROW_KEY, *shifted)
 
 
-def _cut_out(batch: pa.RecordBatch) -> list:
-    """The wanted pieces of some texts. Of repeated rows, one supplies them."""
-    keys = np.column_stack([batch[name].to_numpy() for name in ROW_KEY])
-    batch = batch.take(np.unique(keys, axis=0, return_index=True)[1])
-    texts, wanted = Ragged.of_bytes(batch["content"]), batch["wanted"]
-    first_bytes, sizes, *described = wanted.flatten().flatten()
-    starts = texts.offsets[pc.list_parent_indices(wanted).to_numpy()] + first_bytes.to_numpy()
-    content = Ragged.of_lengths(texts.values[ranges(starts, sizes.to_numpy())], sizes.to_numpy())
-    return [*described, content.to_binary()]
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The wanted pieces of some texts, a bounded number at a time. Of repeated rows, one supplies them."""
+    for batch in (batch[part] for batch in batches for part in slice_bounds(batch["content"])):
+        keys = np.column_stack([batch[name].to_numpy() for name in ROW_KEY])
+        distinct = batch.take(np.unique(keys, axis=0, return_index=True)[1])
+        texts, wanted = Ragged.of_bytes(distinct["content"]), distinct["wanted"].flatten()
+        text_starts = texts.offsets[pc.list_parent_indices(distinct["wanted"]).to_numpy()]
+        for part in (slice(first, first + _BLOCK_PIECES) for first in range(0, len(wanted), _BLOCK_PIECES)):
+            first_bytes, sizes, *described = wanted[part].flatten()
+            positions = ranges(text_starts[part] + first_bytes.to_numpy(), sizes.to_numpy())
+            yield [*described, Ragged.of_lengths(texts.values[positions], sizes.to_numpy()).to_binary()]
 
 
 def find_candidates(texts: DataFrame, winnower: Winnower, scratch: Scratch) -> Candidates:
@@ -159,23 +162,25 @@ def find_candidates(texts: DataFrame, winnower: Winnower, scratch: Scratch) -> C
         wanted = briefly.table(by_text.agg(F.collect_list(piece).alias("wanted")))
 
         schema = "anchor bigint, fingerprint bigint, copies bigint, anchor_bytes bigint, alone boolean, content binary"
-        fetched = map_slices(texts.select(*ROW_KEY, "content").join(wanted, ROW_KEY), _cut_out, schema, "content")
-        return Candidates(scratch.table(fetched), occurrences)
+        sources = sifted_join(texts.select(*ROW_KEY, "content"), wanted, ROW_KEY)
+        return Candidates(scratch.table(map_tasks(sources, _cut_out, schema)), occurrences)
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id`` and ``content`` of every text with its ``spans``, null if it has none. The spans are computed now."""
     gathered = materialize(spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    return texts.join(gathered, ROW_KEY, "left").select("doc_id", "content", "spans")
+    return sifted_join(texts, gathered, ROW_KEY, "left").select("doc_id", "content", "spans")
 
 
-def covered(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-    """For texts that begin at ``offsets``: the positions that their spans cover, and each text's maximal spans."""
-    rows = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
+def without_spans(texts: Ragged, spans: pa.ListArray) -> tuple[Ragged, pa.ListArray]:
+    """The symbols of each text that none of its spans covers, and its maximal spans."""
+    rows = np.repeat(np.arange(len(texts)), pc.list_value_length(spans).fill_null(0).to_numpy())
     # A gap after every text keeps its last span from touching the next text's first.
-    spaced = offsets + np.arange(len(offsets))
+    spaced = texts.offsets + np.arange(len(texts) + 1)
     starts, ends = merge_spans(*(spaced[rows] + edge.to_numpy() for edge in spans.flatten().flatten()))
-    rows = np.searchsorted(spaced, starts, "right") - 1
+    rows, spans_before = np.searchsorted(spaced, starts, "right") - 1, np.searchsorted(starts, spaced)
+    stretches = np.diff(np.column_stack([starts - rows, ends - rows]).ravel(), prepend=0, append=len(texts.values))
+    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    kept = Ragged(texts.values[stays], texts.offsets - running_total(ends - starts)[spans_before])
     merged = pa.StructArray.from_arrays([starts - spaced[rows], ends - spaced[rows]], ["start", "end"])
-    per_text = pa.ListArray.from_arrays(running_total(np.bincount(rows, minlength=len(spans))), merged)
-    return ranges(starts - rows, ends - starts), per_text
+    return kept, pa.ListArray.from_arrays(spans_before, merged)

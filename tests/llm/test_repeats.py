@@ -71,8 +71,8 @@ def boilerplate_rows() -> list[tuple]:
     """Stretches of one passage in many different surroundings, and noise in which short repeats abound."""
     draw, passage = random.Random(0), prose(5, 30).split()
     framed = [
-        f"{prose(100 + number, 6)} {' '.join(passage[draw.randrange(6) : draw.randrange(8, 31)])} {prose(number % 50, 6)}"
-        for number in range(150)
+        f"{prose(100 + seed, 6)} {' '.join(passage[draw.randrange(6) : draw.randrange(8, 31)])} {prose(seed % 50, 6)}"
+        for seed in range(150)
     ]
     return list(enumerate([*framed, *(" ".join(draw.choices("abc", k=60)) for _ in range(30))]))
 
@@ -89,9 +89,9 @@ def test_crowded_anchors_are_cut_again_without_loss(spark):
     check_bytes(spark, boilerplate_rows(), 18, shard_bytes=40)
 
 
-@pytest.mark.parametrize("max_suffixes", [2, 60])
-def test_crowded_prefixes_are_extended_without_loss(spark, max_suffixes):
-    check_words(spark, boilerplate_rows(), 8, max_suffixes=max_suffixes)
+@pytest.mark.parametrize(("window", "max_suffixes"), [(8, 2), (8, 60), (13, 4), (1, 2)])
+def test_crowded_prefixes_are_extended_without_loss(spark, window, max_suffixes):
+    check_words(spark, boilerplate_rows(), window, max_suffixes=max_suffixes)
 
 
 def test_no_documents_give_no_rows(spark):
@@ -127,7 +127,7 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(copies):
 def test_copies_lengthen_runs_but_add_none():
     pieces = Ragged.of_bytes(pa.array([prose(seed, 40) for seed in range(5)]))
     once, often = (RunLengthIndex.build(pieces, np.full(5, copies)) for copies in (1, 10**9))
-    assert np.array_equal(often.bounds, once.bounds * 10**9)
+    assert np.array_equal(often.bounds, once.bounds * 2)
 
 
 @settings(deadline=None)
