@@ -28,6 +28,7 @@ from obsmart.llm.winnowing import (
     Winnower,
     corpus_texts,
     find_candidates,
+    merge_marks,
     with_spans,
     without_spans,
 )
@@ -170,6 +171,6 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 35, max_suff
         suffixes = _suffixes(_with_starts(candidates.pieces, min_words, scratch))
         routed = _with_subtrees(suffixes, min_words, max_suffixes, scratch)
         marks = map_groups(routed, ["subtree"], partial(_mark_maximal_repeats, min_words), MARKS, "label")
-        marked = with_spans(texts, candidates.spans(scratch.table(marks)))
+        marked = with_spans(texts, candidates.spans(scratch.table(merge_marks(marks))))
     cleaned = map_slices(marked, _remove, f"doc_id bigint, n_words bigint, removed {SPANS}, kept binary", "content")
     return cleaned.withColumn("kept", F.col("kept").cast("string"))

@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsmart.llm.arrays import Ragged, Words, merge_spans, ranges, run_starts, running_total, scramble
@@ -131,6 +131,20 @@ class Candidates:
         return self.occurrences.join(marks, PIECE_KEY).select(*ROW_KEY, *shifted)
 
 
+def merge_marks(marks: DataFrame) -> DataFrame:
+    """Each piece's marks united where they overlap or touch, so that its copies multiply as few as possible."""
+    in_order = Window.partitionBy(*PIECE_KEY).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        marks.toDF(*PIECE_KEY, "start", "end")
+        .withColumn("after_gap", F.col("start") > reach)
+        .withColumn("gaps", F.count_if("after_gap").over(in_order))
+        .groupBy(*PIECE_KEY, "gaps")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("gaps")
+    )
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The wanted pieces of some texts, a bounded number at a time. Of repeated rows, one supplies them."""
     for batch in (batch[part] for batch in batches for part in slice_bounds(batch["content"])):
