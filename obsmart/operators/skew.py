@@ -96,7 +96,7 @@ def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str],
 
     Takes the rows of ``cut_into_slices`` or a selection of them, and adds ``position`` (from 1) and the
     ``previous`` and ``following`` value of a column. Each slice is scanned alone. What lies beyond its ends
-    comes from a written summary, which has no more rows than there are ranges and hot keys.
+    comes from a summary, which has no more rows than there are ranges and hot keys.
     """
     in_order = F.struct(*order)
     across = Window.partitionBy(*key).orderBy("slice")
@@ -119,7 +119,7 @@ def with_neighbours(sliced: DataFrame, key: Sequence[str], order: Sequence[str],
     within = Window.partitionBy(*key, "slice").orderBy(*order)
     place = F.row_number().over(within)
     is_last = F.lead(F.lit(False), 1, True).over(within)
-    scanned = sliced.join(materialize(beyond), [*key, "slice"], "left").withColumns(
+    scanned = sliced.join(beyond, [*key, "slice"], "left").withColumns(
         {
             "position": place + F.coalesce("rows_before", F.lit(0)),
             "previous": F.when(place == 1, F.col("before")).otherwise(F.lag(column).over(within)),
