@@ -27,6 +27,7 @@ from obsmart.llm.winnowing import (
     Winnower,
     corpus_texts,
     find_candidates,
+    merge_marks,
     with_spans,
     without_spans,
 )
@@ -154,7 +155,7 @@ def _repeated_spans(texts: DataFrame, winnowers: Sequence[Winnower], shard_bytes
     marks = scratch.table(map_groups(pieces.where("NOT is_crowded"), ["anchor"], mark, MARKS, "content", _INDEX_BYTES))
     crowded = pieces.where("is_crowded").withColumnsRenamed(dict(zip(PIECE_KEY, ROW_KEY)))
     if not crowded.isEmpty():
-        marks = marks.union(scratch.table(_repeated_spans(crowded, finer, shard_bytes, scratch)))
+        marks = marks.union(scratch.table(merge_marks(_repeated_spans(crowded, finer, shard_bytes, scratch))))
     return candidates.spans(marks)
 
 

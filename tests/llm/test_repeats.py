@@ -16,8 +16,9 @@ from hypothesis import strategies as st
 from obsmart.llm.arrays import Ragged, Words
 from obsmart.llm.run_length_dedup import RunLengthIndex, remove_repeated_bytes
 from obsmart.llm.suffix_tree_dedup import internal_nodes, remove_repeated_passages
-from obsmart.llm.winnowing import Winnower
+from obsmart.llm.winnowing import MARKS, Winnower, merge_marks
 from tests.llm.corpus import documents, in_order, odd_rows, prose, split_words
+from tests.rows import listed
 
 
 def brute_force(texts: Sequence[Sequence], window: int) -> list[tuple[int, list, list]]:
@@ -94,6 +95,11 @@ def test_crowded_prefixes_are_extended_without_loss(spark, window, max_suffixes)
     check_words(spark, boilerplate_rows(), window, max_suffixes=max_suffixes)
 
 
+def test_marks_are_united_within_a_piece(spark):
+    marks = [(1, 1, *span) for span in [(0, 9), (2, 4), (9, 12), (13, 15), (13, 15)]] + [(1, 2, 14, 20)]
+    assert listed(merge_marks(spark.createDataFrame(marks, MARKS))) == [(1, 1, 0, 12), (1, 1, 13, 15), (1, 2, 14, 20)]
+
+
 def test_no_documents_give_no_rows(spark):
     check_bytes(spark, [], 200)
     check_words(spark, [], 35)
