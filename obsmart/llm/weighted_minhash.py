@@ -5,8 +5,8 @@ a whole band of samples are candidates, and are linked if their exact similarity
 connected component of links.
 
 No bucket is expanded into pairs. Its members are first compared with one leader, which settles families of copies in
-linear time. Members that still lie in different classes go through a prefix filter, which cannot lose a link, and
-are compared with the classes that it leaves, in tiles of bounded size.
+linear time. Members that still lie in different classes go through a prefix filter, which cannot lose a link. It
+leaves pairs of classes, not of documents, and those are compared in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ FREQUENCY_BINS = 2**18
 
 _TABLE_BITS = 12
 _SAMPLING_ROWS = 1024
+_SMALL_BUCKET = 8
 _TILE = ["label", "probe_block", "member_block"]
 # Keeps rounding from turning a similarity that equals a bound into one below it.
 _SLACK = 1 - 1e-9
@@ -224,19 +225,24 @@ def _prefix_filter(texts: DataFrame, weighting: Weighting, scratch: Scratch) ->
         .select("node", "label", "size", "total", "shingle", F.sum("weight").over(commonest_first).alias("remains"))
         .where(F.col("remains") >= _SLACK * threshold * F.col("total"))
     )
-    # The lighter text of a near pair must share more of itself than the heavier, so fewer of its shingles matter.
-    as_lighter = prefixes.where(F.col("remains") >= 2 * needed * F.col("total"))
-    bounds = F.min("total").alias("lightest"), F.max(F.col("remains") - needed * F.col("total")).alias("spare")
-    classes = as_lighter.groupBy("shingle", F.col("label").alias("other")).agg(*bounds)
-    is_possible = (
-        (F.col("label") != F.col("other"))
-        & (F.col("lightest") <= F.col("total"))
-        & (F.col("remains") >= needed * (F.col("total") + F.col("lightest")))
-        & (F.col("spare") >= needed * F.col("total"))
+    bounds = F.struct(
+        F.count("*").alias("texts"),
+        F.col("label"),
+        F.min("total").alias("lightest"),
+        F.max(F.col("remains") - needed * F.col("total")).alias("spare"),
+        # The lighter text of a near pair must share more of itself than the heavier, so fewer of its shingles matter.
+        F.bool_or(F.col("remains") >= 2 * needed * F.col("total")).alias("can_be_lighter"),
     )
-    possible = join_summary(prefixes, classes, ["shingle"]).where(is_possible)
-    probes = scratch.table(possible.select("node", F.col("other").alias("label"), "size").distinct())
-    return probes, as_lighter.select(probes.columns).distinct().join(probes.select("label"), "label", "left_semi")
+    classes = prefixes.groupBy("shingle", "label").agg(bounds.alias("one")).drop("label")
+    one, other = F.col("one"), F.col("other")
+    lighter = classes.where(one.can_be_lighter).toDF("shingle", "other")
+    met = join_summary(classes.hint("rebalance"), lighter, ["shingle"])
+    can_reach = (one.spare >= needed * other.lightest) & (other.spare >= needed * one.lightest)
+    smaller, larger = F.least(one, other).label.alias("label"), F.greatest(one, other).label.alias("larger")
+    possible = scratch.table(met.where((one.label != other.label) & can_reach).select(smaller, larger).distinct())
+    nodes = prefixes.select("node", "label", "size").distinct()
+    probes = nodes.join(possible, "label").select("node", F.col("larger").alias("label"), "size")
+    return probes, nodes.join(possible.select(F.col("larger").alias("label")), "label", "left_semi")
 
 
 def _has_several(column: str) -> Column:
@@ -246,7 +252,10 @@ def _has_several(column: str) -> Column:
 def _link(nodes: DataFrame, corpus: DataFrame, weighting: Weighting, scratch: Scratch) -> DataFrame:
     """The connected components of the distinct vectors."""
     banded = nodes.select("node", "size", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+    # A large family gets another leader in each band, so that one atypical member cannot leave it unsettled.
+    drawn = F.min_by("node", F.xxhash64("band", "node"))
+    leader = F.when(F.count("*") <= _SMALL_BUCKET, F.min("node")).otherwise(drawn)
+    leaders = banded.groupBy("band").agg(leader.alias("leader"), F.count("*").alias("members"))
     buckets = scratch.table(sifted_join(banded, scratch.table(leaders.where("members > 1").drop("members")), ["band"]))
     wanted = scratch.table(nodes.join(buckets.select("node"), "node", "left_semi").select(*ROW_KEY, "node", "size"))
     texts = scratch.table(sifted_join(corpus, wanted, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "size", "text"))
