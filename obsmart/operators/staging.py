@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsmart.functions.bitmaps import ids_in_word, word_of
-from obsmart.functions.dates import parse_iso_day
+from obsmart.functions.dates import parse_iso_day, utc_day
 from obsmart.functions.evaluation import computed_once
 from obsmart.functions.numbers import fits_value, parse_value
 from obsmart.functions.text import strip_to_null

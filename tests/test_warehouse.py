@@ -146,6 +146,17 @@ def test_a_plain_batch_gets_one_fetch_time_and_its_last_row_wins(spark, warehous
     assert listed(stamped_now.groupBy("fetched_at").count(), "count") == [(2,)]
 
 
+def test_instants_in_a_plain_batch_count_for_their_utc_day(spark, warehouse):
+    batch = spark.sql(
+        "SELECT 'A' series_id, TIMESTAMP '2025-01-31 23:59:59Z' date_id, 3 value, "
+        "TIMESTAMP '2025-02-15 00:30:00+01:00' release_date"
+    )
+    loaded, _ = load.load_batch(warehouse, batch, at("2025-04-01"))
+    assert listed(read_facts(loaded, date_from=day("2025-01-01"))) == [
+        ("A", day("2025-01-31"), 3, day("2025-02-14"), at("2025-04-01"))
+    ]
+
+
 def test_an_unknown_code_or_a_missing_column_fails_a_plain_batch_whole(spark, warehouse):
     batch = plain(spark, ("A", "2025-01-31", 3.0), ("a", "2025-01-31", 3.0))
     with pytest.raises(load.UnknownSeriesError, match="'a'"):
