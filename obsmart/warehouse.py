@@ -154,8 +154,7 @@ def upsert_observations(
     with Scratch(draft.spark) as scratch:
         winners = scratch.table(newest.withColumnRenamed("received_at", "fetched_at").select(*FACTS.columns, "writes"))
         if keep_later:
-            stored = stored_rows(draft, layout.partitions(winners))
-            winners = scratch.table(_without_overtaken(winners, stored, "fetched_at"))
+            winners = scratch.table(_without_overtaken(winners, draft, "fetched_at"))
         tallies = layout.placed(winners).groupBy(PARTITION_COLUMNS).agg(F.sum("writes"), F.count("*"))
         touched = {(period, bucket): counts for period, bucket, *counts in tallies.collect()}
         if not touched:
@@ -171,7 +170,8 @@ def upsert_increment(draft: Draft, writes: DataFrame, delivery_id: str) -> None:
     """Like ``upsert_observations`` for a stream, in the order of ``received_at``, an id column and any ``line_no``.
 
     A streamed row replaces one from a batch, but another streamed row only if it comes later in the order. That
-    makes the outcome independent of how rows fall into increments.
+    makes the outcome independent of how rows fall into increments. A partition that gets only late or redelivered
+    rows is not rewritten.
     """
     line_no = F.col("line_no") if "line_no" in writes.columns else F.lit(0)
     order = F.struct("received_at", delivery_id, line_no).cast(_WRITE_ORDER).alias("write_order")
@@ -179,9 +179,9 @@ def upsert_increment(draft: Draft, writes: DataFrame, delivery_id: str) -> None:
     newest = rounded(last_write_wins(fields, OBSERVATION_KEY, ["write_order"]))
     with Scratch(draft.spark) as scratch:
         winners = scratch.table(newest.withColumn("fetched_at", F.col("write_order.received_at")))
-        if touched := Layout.of(draft).partitions(winners):
-            in_time = _without_overtaken(winners, stored_rows(draft, touched), "write_order")
-            _merge(draft, scratch.table(in_time), touched)
+        in_time = scratch.table(_without_overtaken(winners, draft, "write_order"))
+        if touched := Layout.of(draft).partitions(in_time):
+            _merge(draft, in_time, touched)
 
 
 def stored_rows(warehouse: Snapshot, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -189,8 +189,9 @@ def stored_rows(warehouse: Snapshot, partitions: Collection[Partition] | None =
     return warehouse.read(FACTS.name, partitions, _facts_with(f"write_order {_WRITE_ORDER}"))
 
 
-def _without_overtaken(winners: DataFrame, stored: DataFrame, precedence: str) -> DataFrame:
+def _without_overtaken(winners: DataFrame, warehouse: Snapshot, precedence: str) -> DataFrame:
     """The winners, less those whose stored row is at least as great in one column."""
+    stored = stored_rows(warehouse, Layout.of(warehouse).partitions(winners))
     rivals = stored.select(*OBSERVATION_KEY, F.col(precedence).alias("rival")).where(F.isnotnull("rival"))
     overtaken = rivals.join(winners, OBSERVATION_KEY).where(F.col("rival") >= F.col(precedence))
     return winners.join(overtaken.select(OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")

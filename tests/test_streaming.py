@@ -54,6 +54,18 @@ def test_a_late_row_loses_to_a_streamed_one_but_not_to_a_batch(warehouse, delive
     assert stream(5, "2020-01-05", 60.0) == [1, 60, 7]
 
 
+def test_late_and_redelivered_rows_rewrite_no_partition(warehouse, deliver):
+    def folders_after(*rows):
+        loads.follow_staged(warehouse, deliver(STAGED, *rows)).awaitTermination()
+        return set(current(warehouse).folders("fact_observation"))
+
+    first, late = (2, 1, "2025-01-09", "A", "2024-12-31", 20.0), (1, 1, "2025-01-08", "A", "2024-12-31", 30.0)
+    before = folders_after(first)
+    after = folders_after(first, late, (3, 2, "2025-01-10", "B", "1999-12-31", 8.0))
+    assert ["period=1990" in folder for folder in after - before] == [True]
+    assert values(warehouse) == [1, 20, 8]
+
+
 def test_an_increment_rewrites_only_its_partitions_and_readers_just_scan(warehouse, deliver):
     rows = [(n, 1, "2025-01-02", "B", f"1999-01-0{n}", 10.0 + n) for n in range(1, 4)]
     loads.follow_staged(warehouse, deliver(STAGED, *rows)).awaitTermination()
