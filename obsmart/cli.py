@@ -71,7 +71,7 @@ def _download(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply the catalogue entries and landed payloads of an input folder, and optionally validate the result."""
-    refreshed = refresh.run_refresh(spark, args.input, args.warehouse, args.look_up).warehouse
+    refreshed = refresh.run_refresh(spark, args.input, args.warehouse, args.look_up, args.bare_records).warehouse
     if args.validate:
         watchlist = _watchlist(spark, args)
         validation.require_ok(validation.validate_published(refreshed, watchlist, args.as_of, args.max_age_days))
@@ -79,7 +79,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Refresh month by month from a backlog of payloads, resuming where an earlier run stopped."""
-    entries, payloads = refresh.read_input(spark, args.input)
+    entries, payloads = refresh.read_input(spark, args.input, args.bare_records)
     catch_up.catch_up(open_warehouse(spark, args.warehouse), entries, payloads)
 
 
@@ -196,6 +196,10 @@ def _add_series_option(options: ArgumentParser) -> None:
     options.add_argument("--series", nargs="+", metavar="CODE", help="the watched series (default: the watchlist)")
 
 
+def _add_parsing_options(options: ArgumentParser) -> None:
+    options.add_argument("--bare-records", action="store_true", help="a body that names no columns is all data")
+
+
 def _add_validation_options(options: ArgumentParser) -> None:
     _add_series_option(options)
     options.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
@@ -238,8 +242,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--look-up", metavar="CODE", help="log this series' latest value afterwards")
     options.add_argument("--validate", action="store_true", help="fail unless every watched series is recent")
     _add_validation_options(options)
+    _add_parsing_options(options)
 
-    command("catch-up", _catch_up, "warehouse", "input")
+    _add_parsing_options(command("catch-up", _catch_up, "warehouse", "input"))
 
     options = command("load", _load, "warehouse", "input")
     options.add_argument("--register-unknown", action="store_true", help="add placeholders for unknown codes first")

@@ -12,7 +12,7 @@ from obsmart.jobs.load import commit_load
 from obsmart.jobs.reporting import VIEWS_DATABASE, look_up, publish_views
 from obsmart.operators.attempts import failed_requests, without_superseded
 from obsmart.operators.parsing import rejected_lines, storable_observations
-from obsmart.operators.payloads import attempt_log
+from obsmart.operators.payloads import attempt_log, with_assumed_header
 from obsmart.operators.revisions import LINE_ORDER
 from obsmart.operators.skew import spread, without_groups
 from obsmart.operators.staging import unknown_codes
@@ -90,17 +90,22 @@ def refresh(
     return RefreshResult(refreshed, counts, latest)
 
 
-def read_input(spark: SparkSession, input_dir: str) -> tuple[DataFrame | None, DataFrame]:
-    """The catalogue entries of an input folder, if it has any, and its fetch log."""
+def read_input(spark: SparkSession, input_dir: str, bare_records: bool = False) -> tuple[DataFrame | None, DataFrame]:
+    """The catalogue entries of an input folder, if it has any, and its fetch log.
+
+    With ``bare_records``, a body that does not name its columns is all data; see ``with_assumed_header``.
+    """
     has_entries = files.matches(spark, plain_path(input_dir, ENTRIES))
-    return read_delivery(spark, input_dir, ENTRIES) if has_entries else None, read_delivery(spark, input_dir, PAYLOADS)
+    entries = read_delivery(spark, input_dir, ENTRIES) if has_entries else None
+    payloads = read_delivery(spark, input_dir, PAYLOADS)
+    return entries, with_assumed_header(payloads) if bare_records else payloads
 
 
 def run_refresh(
-    spark: SparkSession, input_dir: str, warehouse_dir: str, series_id: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str, series_id: str | None = None, bare_records: bool = False
 ) -> RefreshResult:
     """Refresh the warehouse at one location from the catalogue entries and the fetch log at another."""
-    entries, payloads = read_input(spark, input_dir)
+    entries, payloads = read_input(spark, input_dir, bare_records)
     return refresh(open_warehouse(spark, warehouse_dir), entries, payloads, series_id)
 
 

@@ -58,6 +58,12 @@ def test_a_missing_warehouse_or_input_is_reported(warehouse, tmp_path, caplog):
     assert "no table fetch_payloads" in caplog.text
 
 
+def test_a_source_without_headers_keeps_its_first_record(spark, warehouse, tmp_path):
+    land(tmp_path, PAYLOADS, [(1, 1, 1, 1, "2025-03-02", 200, "31 Jan 2025,A,3\n28 Feb 2025,A,4")])
+    assert run("refresh", "--warehouse", warehouse.location, "--input", tmp_path, "--bare-records") == 0
+    assert listed(read_facts(open_warehouse(spark, warehouse.location), ["A"]), "value") == [(1,), (2,), (3,), (4,)]
+
+
 def test_loads_add_up_and_maintenance_fills_the_calendar(spark, warehouse, tmp_path, capsys):
     mart = ["--warehouse", warehouse.location]
     land(tmp_path, STAGED, [(1, 1, "2025-01-02", "BASE_RATE", "2025-02-28", 4.5)])
