@@ -15,6 +15,7 @@ from obsmart.operators import staging
 from obsmart.operators.skew import without_groups
 from obsmart.operators.staging import WRITE_ORDER
 from obsmart.schemas import DIM_SERIES, OBSERVATION_FIELDS, STAGED, require_columns
+from obsmart.session import meanwhile
 from obsmart.sources.scratch import Scratch
 from obsmart.sources.snapshots import Draft, Snapshot
 from obsmart.sources.uploads import MALFORMED, PLACE, read_uploads
@@ -105,8 +106,9 @@ def load_staged(warehouse: Snapshot, staged: DataFrame | None) -> LoadResult:
     draft = warehouse.draft()
     with Scratch(warehouse.spark) as scratch:
         rows, codes = accepted_batches(draft, staged, scratch)
-        counts = replace(upsert_observations(draft, rows, WRITE_ORDER), given=_total_rows(codes))
-    return commit_load(draft, counts)
+        with meanwhile(warehouse.spark, _total_rows, codes) as given:
+            counts = upsert_observations(draft, rows, WRITE_ORDER)
+    return commit_load(draft, replace(counts, given=given.result()))
 
 
 def replay_rejected(warehouse: Snapshot, staged: DataFrame) -> LoadResult:

@@ -13,9 +13,10 @@ from obsmart.functions.dates import utc_day
 from obsmart.operators.freshness import with_frequency_label
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.parsing import storable_observations
-from obsmart.operators.skew import HOT_GROUP_ROWS, cut_into_slices, with_neighbours
-from obsmart.operators.staging import WRITE_ORDER, rounded, usable_rows
+from obsmart.operators.skew import HOT_GROUP_ROWS, cut_into_slices, hot_keys, with_neighbours
+from obsmart.operators.staging import WRITE_ORDER, complete_rows, rounded, usable_rows, with_trimmed_codes
 from obsmart.schemas import OBSERVATION_KEY, VALUE
+from obsmart.session import meanwhile
 from obsmart.sources.scratch import materialize
 
 # The order in which the lines of payloads take effect.
@@ -26,9 +27,11 @@ def within_reach(facts: DataFrame, delivered: DataFrame) -> DataFrame:
     """The facts of the delivered series, from their first to their last delivered date.
 
     The spans are written down first. While they are few Spark broadcasts them, and no other fact is shuffled.
+    Codes are trimmed only in the spans, so each way of writing a code has a span of its own.
     """
     bounds = F.min("date_id").alias("first_date"), F.max("date_id").alias("last_date")
-    spans = materialize(delivered.groupBy(F.col("series_id").alias("code")).agg(*bounds))
+    per_code = with_trimmed_codes(delivered.groupBy("series_id").agg(*bounds))
+    spans = materialize(per_code.withColumnRenamed("series_id", "code"))
     return facts.join(spans, F.expr("series_id = code AND date_id BETWEEN first_date AND last_date"), "left_semi")
 
 
@@ -44,8 +47,10 @@ def vintages(staged: DataFrame, facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS
     The stored value, if there is one, comes first and has no ``valid_from``. A write starts a vintage if its
     value differs from the one before. A key that is written very often is scanned in slices.
     """
-    stored = within_reach(facts, usable_rows(staged))
-    writes = cut_into_slices(_all_writes(staged, stored), OBSERVATION_KEY, WRITE_ORDER, hot_rows)
+    # A key is stored once at most, so the staged rows alone tell which keys are hot.
+    with meanwhile(staged.sparkSession, hot_keys, usable_rows(staged), OBSERVATION_KEY, hot_rows) as hot:
+        stored = within_reach(facts, complete_rows(staged))
+    writes = cut_into_slices(_all_writes(staged, stored), OBSERVATION_KEY, WRITE_ORDER, hot=hot.result())
     # A staged value is never null, so only a stored row that nothing follows has neither.
     is_staged_key = F.isnotnull("row_id") | F.isnotnull("following")
     is_change = (F.col("position") == 1) | ~F.col("value").eqNullSafe(F.col("previous"))
@@ -87,7 +92,7 @@ def revision_summary(dim_series: DataFrame, staged: DataFrame, facts: DataFrame)
         "reverted": (low < high) & (final == first),
     }
     histogram = (
-        _all_writes(staged, within_reach(facts.where(F.isnotnull("value")), usable_rows(staged)))
+        _all_writes(staged, within_reach(facts.where(F.isnotnull("value")), complete_rows(staged)))
         .groupBy(OBSERVATION_KEY)
         .agg(F.min(write), F.max(write), F.min("value"), F.max("value"))
         .toDF(*OBSERVATION_KEY, "first", "final", "low", "high")

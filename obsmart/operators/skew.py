@@ -39,7 +39,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
+def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
     """The keys with about ``hot_rows`` rows or more, and as ``shares`` how many times that number they have.
 
     The estimate only picks a key's route. Every row is processed on either route, with the same result. The
@@ -57,7 +57,7 @@ def salted_join(rows: DataFrame, other: DataFrame, key: str, salt_by: str, rows_
     Only hot keys have their partners in ``other`` copied. This is for the joins that adaptive execution
     leaves whole: those with small input and large output, and those followed by an aggregate on the key.
     """
-    hot = _hot_keys(rows, [key], rows_per_salt)
+    hot = hot_keys(rows, [key], rows_per_salt)
     if hot.isEmpty():
         return rows.join(other, key)
     salts = F.ceil("shares")
@@ -73,15 +73,20 @@ def salted_join(rows: DataFrame, other: DataFrame, key: str, salt_by: str, rows_
 
 
 def cut_into_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    hot_rows: int = HOT_GROUP_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``slice``, which cuts hot groups into consecutive stretches for ``with_neighbours``.
 
     Ordinary groups pass through unshuffled, with a null ``slice``. The rows of hot groups, exact copies counted
     once, are divided into as many equal ranges as a shuffle has partitions. The bounds of ranges can differ
-    between two evaluations, so the slices are written down before anything relies on them.
+    between two evaluations, so the slices are written down before anything relies on them. A caller that can
+    find the ``hot_keys`` in a cheaper table than ``rows`` passes them as ``hot``.
     """
-    hot = _hot_keys(rows, key, hot_rows)
+    hot = hot_keys(rows, key, hot_rows) if hot is None else hot
     whole = rows.withColumn("slice", F.lit(None).cast("int"))
     if hot.isEmpty():
         return whole

@@ -27,6 +27,11 @@ def _is_usable() -> Column:
     return fits_value(F.col("value")) & F.isnotnull("date_id") & F.isnotnull("series_id")
 
 
+def complete_rows(staged: DataFrame) -> DataFrame:
+    """The staged rows that have a date and a storable value, for callers that trim the codes after aggregating."""
+    return staged.where(fits_value(F.col("value")) & F.isnotnull("date_id"))
+
+
 def usable_rows(staged: DataFrame) -> DataFrame:
     """The staged rows that have a code, a date and a storable value, with their codes trimmed."""
     require_columns(staged.columns, [*OBSERVATION_KEY, "value"], STAGED.name)
@@ -90,8 +95,8 @@ def distinct_rows(staged: DataFrame, *key: str) -> DataFrame:
 
 def codes_by_batch(staged: DataFrame) -> DataFrame:
     """Per batch and code, the distinct usable ``rows``. A code is trimmed once for each way of writing it."""
-    complete = staged.where(fits_value(F.col("value")) & F.isnotnull("date_id"))
-    return with_trimmed_codes(distinct_rows(complete, "batch_id", "series_id")).where(F.isnotnull("series_id"))
+    as_written = distinct_rows(complete_rows(staged), "batch_id", "series_id")
+    return computed_once(with_trimmed_codes(as_written), "series_id").where(F.isnotnull("series_id"))
 
 
 def uncatalogued(batch_codes: DataFrame, dim_series: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -45,12 +45,12 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, step: Callable[..., object], *arguments: object) -> Iterator[None]:
+def meanwhile(spark: SparkSession, step: Callable[..., object], *arguments: object) -> Iterator[Future]:
     """Run a small, independent step beside a block, so that the cluster does not idle while it is planned and run.
 
-    The block ends only when the step has, and fails if the step does.
+    The block gets the step's future. It ends only when the step has, and fails if the step does.
     """
     with ThreadPoolExecutor(max_workers=1) as pool:
         running = pool.submit(inheritable_thread_target(spark)(step), *arguments)
-        yield
+        yield running
         running.result()
