@@ -8,7 +8,8 @@
 4. A straight line through the year around each period, with the pattern taken out, gives the trend. Unlike a
    moving mean it reaches across gaps and up to the newest period.
 
-Every step is a window within one series, so the facts are shuffled once.
+Every step is a window within one series, so the facts are shuffled once. Each kind of window sorts a task's rows
+anew, so the number of tasks follows the number of facts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.dates import month_number
 from obsmart.functions.numbers import relative_change
 from obsmart.operators.freshness import with_frequency_label
+from obsmart.operators.skew import tasks_for
 from obsmart.operators.timeseries import valued
 from obsmart.sources.scratch import materialize
 
@@ -59,7 +61,7 @@ def _periods(dim_series: DataFrame, facts: DataFrame) -> DataFrame:
     return (
         valued(facts)
         .join(materialize(regular.dropna()), "series_id")
-        .repartition("series_id")
+        .repartition(tasks_for(facts.sparkSession, facts.count()), "series_id")
         .groupBy("series_id", "frequency", "per_year", first_month.alias("month"))
         .agg(F.max("date_id").alias("date_id"), F.max_by("value", "date_id").alias("value"))
         .withColumn("observed", F.col("value").cast("double"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsmart.sources.scratch import materialize
@@ -13,6 +14,16 @@ from obsmart.sources.scratch import materialize
 # A group of this many rows is worth cutting into slices, and is recognised by about this many in a sample.
 HOT_GROUP_ROWS = 200_000
 _SIGHTINGS = 200
+# A row of a dozen bytes in a shuffle can take a kilobyte in a task that sorts or aggregates it several times over.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
+    """The number of partitions that gives every core work, and a task at most ``rows_per_task`` on average.
+
+    Left to itself Spark sizes tasks by compressed bytes, and never makes more than ``spark.sql.shuffle.partitions``.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / (rows_per_task or ROWS_PER_TASK)))
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
