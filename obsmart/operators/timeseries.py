@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from obsmart.functions.dates import month_number, month_start
 from obsmart.functions.numbers import change_columns
 from obsmart.operators.freshness import MAX_AGE_DAYS
+from obsmart.operators.skew import tasks_for
 from obsmart.schemas import OBSERVATION_KEY
 from obsmart.sources.scratch import materialize
 
@@ -88,10 +89,11 @@ def calendar_rollup(facts: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()
     ]
     # Most series are monthly or coarser and give more periods than rows, so aggregating first would enlarge the
-    # shuffle. A series has at most one row per day, so none can overload a task.
+    # shuffle. A series has at most one row per day, so none can overload a task. A task holds all periods of its
+    # series at once, so the number of tasks follows the number of facts.
     return (
         valued(facts)
-        .repartition("series_id")
+        .repartition(tasks_for(facts.sparkSession, facts.count()), "series_id")
         .select("*", F.inline(F.array(*periods)))
         .groupBy("series_id", "grain", "period_start")
         .agg(
