@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from obsmart import warehouse as storage
 from obsmart.jobs import load, setup
 from obsmart.schemas import PAYLOADS, REQUESTS, STAGED
 from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
@@ -66,6 +67,24 @@ def test_late_and_redelivered_rows_rewrite_no_partition(warehouse, deliver):
     assert values(warehouse) == [1, 20, 8]
 
 
+def test_large_upserts_keep_the_order_of_writes_and_spare_partitions_of_late_rows(warehouse, deliver, monkeypatch):
+    def folders_after(*rows):
+        loads.follow_staged(warehouse, deliver(STAGED, *rows)).awaitTermination()
+        return set(current(warehouse).folders("fact_observation"))
+
+    monkeypatch.setattr(storage, "FEW_WINNERS", 0)
+    first = [(8, 1, "2025-01-09", "A", "2024-12-31", 20.0), (9, 1, "2025-01-09", "B", "1999-12-31", 8.0)]
+    late, in_time = (1, 2, "2025-01-08", "A", "2024-12-31", 30.0), (2, 2, "2025-01-08", "A", "2024-11-30", 10.0)
+    before = folders_after(*first)
+    after = folders_after(*first, late, in_time)
+    assert ["period=2020" in folder for folder in after - before] == [True]
+    assert values(warehouse) == [10, 20, 8]
+    folders_after(*first, late, (10, 3, "2025-01-10", "A", "2025-01-31", 40.0))
+    assert values(warehouse) == [10, 20, 40, 8]
+    _, counts = load.load_staged(current(warehouse), frame(warehouse.spark, STAGED, [late]))
+    assert (values(warehouse), counts) == ([10, 30, 40, 8], storage.UpsertCounts(given=1, updated=1))
+
+
 def test_an_increment_rewrites_only_its_partitions_and_readers_just_scan(warehouse, deliver):
     rows = [(n, 1, "2025-01-02", "B", f"1999-01-0{n}", 10.0 + n) for n in range(1, 4)]
     loads.follow_staged(warehouse, deliver(STAGED, *rows)).awaitTermination()
