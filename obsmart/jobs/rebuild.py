@@ -13,8 +13,9 @@ from obsmart.jobs.reporting import VIEWS_DATABASE, commit_with_views
 from obsmart.operators.merge import last_write_wins
 from obsmart.operators.staging import rounded
 from obsmart.schemas import BACKFILL, DIM_DATE, DIM_SERIES, FACTS, OBSERVATION_FIELDS, OBSERVATION_KEY, STAGED
+from obsmart.session import meanwhile
 from obsmart.sources.scratch import Scratch
-from obsmart.sources.snapshots import Snapshot, open_snapshot
+from obsmart.sources.snapshots import Draft, Snapshot, open_snapshot
 from obsmart.sources.tables import read_delivery, read_table
 from obsmart.sources.uploads import as_uploads
 from obsmart.warehouse import add_dates, replace_facts
@@ -22,6 +23,7 @@ from obsmart.warehouse import add_dates, replace_facts
 LINEAGE = "fact_lineage"
 # Of writes received at the same instant, that of the later origin wins.
 ORIGINS = ("payload", "staged", "backfill")
+_TRACE = ("origin", "delivery_id", "position")
 
 
 def _last_writes(rows: DataFrame, origin: str, delivery_id: str, *order: str) -> DataFrame:
@@ -37,6 +39,27 @@ def _last_writes(rows: DataFrame, origin: str, delivery_id: str, *order: str) ->
     )
 
 
+def _admit_rows(
+    draft: Draft, input_dir: str, entries: DataFrame | None, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Write the dimensions with the entries applied, and return the staged and the uploaded rows that they admit."""
+    spark = draft.spark
+    for table in (DIM_SERIES, DIM_DATE):
+        draft.replace(table.name, read_table(spark, input_dir, table))
+    stage_catalogue(draft, entries)
+    staged, _ = load.accepted_batches(draft, read_delivery(spark, input_dir, STAGED), scratch)
+    return staged, load.accepted_uploads(draft, as_uploads(read_table(spark, input_dir, BACKFILL)), scratch)
+
+
+def _write_traced_facts(draft: Draft, stored: DataFrame, winners: DataFrame) -> None:
+    """Write the facts and their lineage, which are the same rows, once: each table reads its columns of the files."""
+    nowhere = F.lit(None).cast("bigint")
+    replace_facts(draft, stored.withColumns(dict(zip(_TRACE, (F.lit("stored"), nowhere, nowhere)))), winners)
+    written, folders = draft.read(FACTS.name), draft.folders(FACTS.name)
+    draft.attach(LINEAGE, written.select(*FACTS.columns, *_TRACE).schema, folders)
+    draft.attach(FACTS.name, written.drop(*_TRACE).schema, folders)
+
+
 def rebuild(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Snapshot:
     """Apply the catalogue entries, payloads, staged batches and uploaded rows of a folder to its stored tables.
 
@@ -48,24 +71,18 @@ def rebuild(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Snapshot
     draft = Snapshot(spark, earlier.location, earlier.version).draft()
     if VIEWS_DATABASE in earlier.marks:
         draft.marks[VIEWS_DATABASE] = earlier.marks[VIEWS_DATABASE]
-    for table in (DIM_SERIES, DIM_DATE):
-        draft.replace(table.name, read_table(spark, input_dir, table))
     entries, payloads = refresh.read_input(spark, input_dir)
-    stage_catalogue(draft, entries)
     with Scratch(spark) as scratch:
-        parsed = refresh.loadable_rows(draft, refresh.parsed_rows(refresh.first_answers(draft, payloads), scratch))
-        staged, _ = load.accepted_batches(draft, read_delivery(spark, input_dir, STAGED), scratch)
-        uploaded = load.accepted_uploads(draft, as_uploads(read_table(spark, input_dir, BACKFILL)), scratch)
+        with meanwhile(spark, _admit_rows, draft, input_dir, entries, scratch) as admitted:
+            parsed = refresh.parsed_rows(refresh.first_answers(draft, payloads), scratch)
+        staged, uploaded = admitted.result()
         writes = [
-            _last_writes(parsed, "payload", "payload_id", "payload_id", "line_no"),
+            _last_writes(refresh.loadable_rows(draft, parsed), "payload", "payload_id", "payload_id", "line_no"),
             _last_writes(staged, "staged", "batch_id", "row_id"),
             _last_writes(uploaded, "backfill", "upload_id", "row_id"),
         ]
         newest = last_write_wins(reduce(DataFrame.union, writes), OBSERVATION_KEY, ["fetched_at", "precedence"])
-        winners = scratch.table(newest.drop("precedence"))
-        untouched = read_table(spark, input_dir, FACTS).join(winners, OBSERVATION_KEY, "left_anti")
-        traced = untouched.withColumn("origin", F.lit("stored")).unionByName(winners, allowMissingColumns=True)
-        facts = draft.replace(LINEAGE, traced).select(FACTS.columns)
-    add_dates(draft, facts)
-    replace_facts(draft, facts)
+        stored, winners = read_table(spark, input_dir, FACTS), scratch.table(newest.drop("precedence"))
+        with meanwhile(spark, add_dates, draft, stored.select("date_id").union(winners.select("date_id"))):
+            _write_traced_facts(draft, stored, winners)
     return commit_with_views(draft)
